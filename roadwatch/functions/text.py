@@ -8,12 +8,12 @@ _CONTROL_CHARACTERS = r"[\x00-\x08\x0e-\x1f\x7f]"
 
 
 def castable_fields(line: Column, count: int) -> Column:
-    """A line split into ``count`` fields and a remainder, ready for ``try_cast`` to an integer.
+    """A line's first ``count`` fields, ready for ``try_cast`` to an integer.
 
     That cast accepts exactly a signed ASCII integer in white space, except that it also trims control
     characters. Those are replaced first, so that they spoil the field they stand in.
     """
-    return F.split(F.regexp_replace(line, _CONTROL_CHARACTERS, "?"), ",", count + 1)
+    return F.split(F.regexp_replace(F.substring_index(line, ",", count), _CONTROL_CHARACTERS, "?"), ",")
 
 
 def two_decimals(value: Column) -> Column:

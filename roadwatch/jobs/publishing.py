@@ -4,11 +4,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadwatch.functions.measures import is_speeding
-from roadwatch.operators.alerts import KINDS, detect, needs_order
+from roadwatch.operators.alerts import KINDS, detect, needs_order, relevant_lines
 from roadwatch.operators.reports import malformed_lines, valid_reports
 from roadwatch.rules import DEFAULT_RULES, Rules
 from roadwatch.scaling.reuse import cached
@@ -31,10 +29,7 @@ def publish_file_alerts(
     The text is read and parsed once. Malformed lines go to ``<output_path>/quarantine``; with ``strict``,
     the first one fails the job and nothing is published.
     """
-    parsed = parse_scan(scan_lines(spark, input_path), strict)
-    if not needs_order(kinds):
-        parsed = parsed.where(F.isnotnull("bad_field") | is_speeding(rules.speed_limit_mph))
-
+    parsed = relevant_lines(parse_scan(scan_lines(spark, input_path), strict), kinds, rules)
     with _publishing(Location(spark, output_path), [*kinds, "quarantine"]) as draft, cached(parsed):
         malformed_lines(parsed).to(StructType.fromDDL(QUARANTINE_SCHEMA)).write.parquet(f"{draft}/quarantine")
         reports = valid_reports(number_lines(parsed) if needs_order(kinds) else parsed)

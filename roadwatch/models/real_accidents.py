@@ -11,7 +11,7 @@ from roadwatch.operators.incidents import PILEUP, with_pileup
 from roadwatch.operators.reports import complete_reports
 from roadwatch.operators.standstills import approaching_traffic
 from roadwatch.rules import MAX_GAP_S
-from roadwatch.scaling.ranges import ANY_LENGTH, join_seconds_in_span
+from roadwatch.scaling.ranges import ANY_LENGTH, SHORT, group_seconds_by_span
 from roadwatch.scaling.reuse import materialize
 from roadwatch.schema import STOP, TRACK
 
@@ -53,19 +53,16 @@ def _own_behaviour(stops: DataFrame, reports: DataFrame) -> DataFrame:
         .agg(F.avg("spd").alias("spd"), F.expr("avg(int(lane BETWEEN 1 AND 3)) AS in_lane"))
     )
     start, end = wide("time1") - 2 * MAX_GAP_S, wide("time1") + 3 * MAX_GAP_S
-    return (
-        join_seconds_in_span(stops.select(*STOP), seconds, TRACK, start, end, ANY_LENGTH[:1])
-        .groupBy(*STOP)
-        .agg(
-            F.expr("max_by(spd, if(time < time1, time, NULL)) AS approach_spd"),
-            F.expr("avg(int(spd = 0)) FILTER (WHERE time >= time1) AS at_rest"),
-            F.expr("avg(in_lane) FILTER (WHERE time >= time1) AS in_lane"),
-        )
+    return group_seconds_by_span(stops.select(*STOP), seconds, TRACK, start, end, SHORT).agg(
+        F.expr("max_by(spd, if(time < time1, time, NULL)) AS approach_spd"),
+        F.expr("avg(int(spd = 0)) FILTER (WHERE time >= time1) AS at_rest"),
+        F.expr("avg(in_lane) FILTER (WHERE time >= time1) AS in_lane"),
     )
 
 
 def _verdicts(stops: DataFrame, patrol_checks: DataFrame) -> DataFrame:
     key = ["vid", "xway"]
     seconds = patrol_checks.dropna().groupBy(*key, "time").agg(F.max(F.struct("check_id", "is_accident")).alias("last"))
-    checked = join_seconds_in_span(stops.select(*STOP, "time2"), seconds, key, wide("time1"), wide("time2"), ANY_LENGTH)
-    return checked.groupBy(*STOP).agg(F.max("last")["is_accident"].alias("label"))
+    spans = stops.select(*STOP, "time2")
+    checked = group_seconds_by_span(spans, seconds, key, wide("time1"), wide("time2"), ANY_LENGTH)
+    return checked.agg(F.max("last")["is_accident"].alias("label")).drop("time2")

@@ -7,8 +7,9 @@ from roadwatch.functions.measures import average_mph, distance, elapsed, floor_t
 from roadwatch.models import HOLDOUT_FROM_S
 from roadwatch.models.scoring import plausible_mph, with_score
 from roadwatch.operators.reports import complete_reports
-from roadwatch.operators.sections import number_visits, summarize_visits, track_timeline
+from roadwatch.operators.sections import at_either_end, inside_section, summarize_visits, track_timeline
 from roadwatch.rules import RADAR_SECTION, Section
+from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.reuse import materialize
 from roadwatch.scaling.timeline import previous
 from roadwatch.schema import FULL_TIME_ORDER, ROAD, SEGMENT, TRACK
@@ -48,11 +49,12 @@ def _entries(reports: DataFrame, section: Section) -> DataFrame:
     def speed_since(steps: int) -> Column:
         return average_mph(distance(previous("pos", steps), "pos"), elapsed(previous("time", steps), "time"))
 
-    tracks = track_timeline(reports, FULL_TIME_ORDER).with_previous("time", "pos", steps=_RUN_UP_REPORTS)
+    tracks = track_timeline(reports, FULL_TIME_ORDER, _RUN_UP_REPORTS).with_previous("pos")
     run_up = F.coalesce(*map(speed_since, range(_RUN_UP_REPORTS, 0, -1)))
-    at_an_end = F.when(F.col("seg").isin(section.lo, section.hi), F.col("place"))
     visits = summarize_visits(
-        number_visits(tracks, section), entry_spd=F.min_by("spd", at_an_end), run_up_spd=F.min_by(run_up, at_an_end)
+        inside_section(tracks, section),
+        entry_spd=run.first("spd", at_either_end()),
+        run_up_spd=run.first(run_up, at_either_end()),
     )
     alerted = (F.col("avg_spd") > section.limit_mph).alias("alerted")
     return visits.where(F.isnotnull("avg_spd")).select(*TRACK, "time1", "time2", "entry_spd", "run_up_spd", alerted)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import elapsed
 from roadwatch.operators.reports import complete_reports
 from roadwatch.rules import ACCIDENT_RUN_LENGTH
+from roadwatch.scaling import run_measures as run
+from roadwatch.scaling.reuse import materialize
 from roadwatch.scaling.timeline import Timeline, previous
-from roadwatch.schema import PASSAGE
+from roadwatch.schema import PASSAGE, STOP
 
 ACCIDENT_ALERT_FIELDS = ("time1", "time2", "vid", "xway", "seg", "dir", "pos")
 
@@ -23,15 +25,25 @@ ACCIDENT_ALERT_FIELDS = ("time1", "time2", "vid", "xway", "seg", "dir", "pos")
 PASSAGE_ORDER = ("time", "pos")
 
 
-def passage_timeline(reports: DataFrame, order: Sequence[str] = PASSAGE_ORDER) -> Timeline:
+def passage_timeline(reports: DataFrame, reach: int, order: Sequence[str] = PASSAGE_ORDER) -> Timeline:
     """Each passage's complete reports, in the given order."""
-    return Timeline.of(complete_reports(reports), PASSAGE, [column for column in order if column not in PASSAGE])
+    return Timeline.of(complete_reports(reports), PASSAGE, [name for name in order if name not in PASSAGE], reach)
 
 
-def sliding_windows(passages: Timeline, size: int) -> DataFrame:
-    """Each report with the ``size - 1`` before it; ``time1`` is null until the window is full."""
-    rows = passages.with_previous("time", "pos", steps=size - 1).rows
-    return rows.withColumns({"time1": previous("time", size - 1), "time2": F.col("time")})
+def long_passages(reports: DataFrame, min_reports: int) -> DataFrame:
+    """The reports of the passages long enough to hold a run. Most are not: a segment takes about a minute."""
+    return passage_timeline(reports, reach=0).without_short_keys(min_reports).rows.select(*reports.columns)
+
+
+def sliding_windows(passages: Timeline) -> DataFrame:
+    """Each report with those before it within the timeline's reach; ``time1`` is null until the window is full."""
+    rows = passages.with_previous("time", "pos").rows
+    return rows.withColumns({"time1": previous("time", passages.reach), "time2": F.col("time")})
+
+
+def alerting_windows(passages: Timeline) -> DataFrame:
+    """The sliding windows that hold one position throughout."""
+    return sliding_windows(passages).where(stands_still(passages.reach + 1))
 
 
 def stands_still(size: int, max_gap: int | None = None) -> Column:
@@ -46,7 +58,7 @@ def stands_still(size: int, max_gap: int | None = None) -> Column:
 def recent_reports(reports: DataFrame, size: int = ACCIDENT_RUN_LENGTH) -> DataFrame:
     """Every full window of ``size`` consecutive reports of a passage, with its positions as text."""
     positions = F.concat_ws(",", *(previous("pos", step) for step in reversed(range(size))))
-    windows = sliding_windows(passage_timeline(reports), size).where(F.isnotnull("time1"))
+    windows = sliding_windows(passage_timeline(reports, size - 1)).where(F.isnotnull("time1"))
     return windows.select(*PASSAGE, "time1", "time2", positions.alias("positions"))
 
 
@@ -54,29 +66,30 @@ def accident_alerts(
     reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH, order: Sequence[str] = PASSAGE_ORDER
 ) -> DataFrame:
     """One alert per window of ``run_length`` equal positions. Windows overlap, so a long stop repeats."""
-    return _alerts(passage_timeline(reports, order), run_length)
+    return alerting_windows(passage_timeline(reports, run_length - 1, order)).select(*ACCIDENT_ALERT_FIELDS)
 
 
 def accident_alerts_without_repeats(reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH) -> DataFrame:
     """``accident_alerts`` with resent readings (same passage, time and position) counted once."""
-    resent = previous("time").eqNullSafe(F.col("time")) & previous("pos").eqNullSafe(F.col("pos"))
-    return _alerts(passage_timeline(reports).with_previous("time", "pos").where(~resent), run_length)
+    readings = materialize(long_passages(reports, run_length).select(*PASSAGE, *PASSAGE_ORDER).distinct())
+    passages = Timeline.of(readings, PASSAGE, PASSAGE_ORDER, run_length - 1)
+    return alerting_windows(passages).select(*ACCIDENT_ALERT_FIELDS)
 
 
 def stop_episodes(reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH) -> DataFrame:
     """One row per standstill: a whole run of at least ``run_length`` equal positions."""
-    unmoved = previous("pos") == F.col("pos")
-    runs = passage_timeline(reports).with_previous("time", "pos").with_run_number("run", unmoved)
     # Nearly every report starts a run. Those rows are left out, since the next one knows their time.
+    unmoved = passage_timeline(reports, reach=2).with_previous("time", "pos").where(previous("pos") == F.col("pos"))
+    episodes = unmoved.summarize_runs(
+        "episode",
+        continues=previous("pos", 2) == F.col("pos"),
+        pos=run.least("pos"),
+        time1=run.least(previous("time")),
+        time2=run.greatest("time"),
+        later_reports=run.count(),
+    )
     return (
-        runs.rows.where(unmoved)
-        .groupBy(*PASSAGE, "pos", "run")
-        .agg(F.min(previous("time")).alias("time1"), F.max("time").alias("time2"), (F.count("*") + 1).alias("reports"))
+        episodes.selectExpr(*STOP, "time2", "later_reports + 1 AS reports")
         .where(F.col("reports") >= run_length)
         .withColumn("alerts", F.col("reports") - (run_length - 1))
-        .drop("run")
     )
-
-
-def _alerts(passages: Timeline, run_length: int) -> DataFrame:
-    return sliding_windows(passages, run_length).where(stands_still(run_length)).select(*ACCIDENT_ALERT_FIELDS)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.measures import is_speeding
 from roadwatch.functions.text import two_decimals
 from roadwatch.operators.accidents import ACCIDENT_ALERT_FIELDS, accident_alerts
 from roadwatch.operators.sections import SECTION_ALERT_FIELDS, section_speed_alerts
@@ -34,6 +35,13 @@ def needs_order(kinds: Iterable[str]) -> bool:
     return any(kind != SPEEDING for kind in kinds)
 
 
+def relevant_lines(parsed: DataFrame, kinds: Iterable[str], rules: Rules) -> DataFrame:
+    """The parsed lines that a job has to keep: for the speed radar alone, just the speeding and the malformed."""
+    if needs_order(kinds):
+        return parsed
+    return parsed.where(F.isnotnull("bad_field") | is_speeding(rules.speed_limit_mph))
+
+
 def printable_fields(kind: str) -> list[Column]:
     """The fields of an alert line, in order: plain integers, and a speed with two decimals."""
     return [two_decimals(F.col(name)).alias(name) if name == "avg_spd" else F.col(name) for name in ALERT_FIELDS[kind]]

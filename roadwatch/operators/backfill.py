@@ -26,7 +26,7 @@ def backfill_changes(archive: DataFrame, backfill: DataFrame) -> DataFrame:
         .agg(F.bool_or(up_to_date).alias("up_to_date"), F.bool_or(F.col("origin") != "added").alias("delivered"))
     )
     return (
-        stored.join(winners.select("*"), READING, "right")
+        stored.join(winners, READING, "right")
         .where("up_to_date IS NOT TRUE")
         .selectExpr(*READING, "winner.*", "if(delivered, 'replaced', 'added') AS origin")
     )

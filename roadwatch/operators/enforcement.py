@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import elapsed, floor_to, is_speeding, wide
 from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, all_alerts
 from roadwatch.operators.reports import complete_reports
-from roadwatch.operators.sections import SECTION_ALERT_FIELDS, section_speed_alerts, track_timeline, visits_with_endings
+from roadwatch.operators.sections import section_speed_alerts, track_timeline, visits_with_endings
 from roadwatch.operators.speeding import speeding_episodes
 from roadwatch.rules import DEFAULT_RULES, RADAR_SECTION, Rules, Section
-from roadwatch.scaling.ranges import ANY_LENGTH, join_seconds_in_span
+from roadwatch.scaling.ranges import ANY_LENGTH, SHORT, group_seconds_by_span
 from roadwatch.schema import ROAD, TRACK
 
 
@@ -29,18 +29,14 @@ def section_alert_evidence(reports: DataFrame, rules: Rules = DEFAULT_RULES) ->
         )
     )
     # With a bound on silence, a traversal can't last long without as many reports.
-    widths = ANY_LENGTH if rules.section.max_gap is None else ANY_LENGTH[:1]
+    widths = ANY_LENGTH if rules.section.max_gap is None else SHORT
     alerts = section_speed_alerts(reports, rules.section)
-    return (
-        join_seconds_in_span(alerts, seconds, TRACK, wide("time1"), wide("time2"), widths)
-        .groupBy(*SECTION_ALERT_FIELDS)
-        .agg(
-            F.sum("reports").alias("reports"),
-            (F.sum("total_spd") / F.sum("reports")).alias("mean_spd"),
-            F.max("max_spd").alias("max_spd"),
-            F.sum("speeding_alerts").alias("speeding_alerts"),
-        )
-        .withColumn("understated", F.col("avg_spd") > F.col("max_spd"))
+    return group_seconds_by_span(alerts, seconds, TRACK, wide("time1"), wide("time2"), widths).agg(
+        F.sum("reports").alias("reports"),
+        (F.sum("total_spd") / F.sum("reports")).alias("mean_spd"),
+        F.max("max_spd").alias("max_spd"),
+        F.sum("speeding_alerts").alias("speeding_alerts"),
+        (F.col("avg_spd") > F.max("max_spd")).alias("understated"),
     )
 
 

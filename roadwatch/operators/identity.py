@@ -14,7 +14,8 @@ from roadwatch.schema import TRACK
 
 # Seconds that can lie between two reports of a unit: one interval, or two or three where reports were
 # lost. Beside each stands its handicap in metres, so that a rare interval must fit better to be chosen.
-_INTERVAL_HANDICAPS = {30: 0, 29: 15, 31: 15, 32: 15, 60: 100, 59: 160, 61: 160, 62: 160, 90: 220}
+_USUAL_INTERVAL_S = 30
+_INTERVAL_HANDICAPS = {_USUAL_INTERVAL_S: 0, 29: 15, 31: 15, 32: 15, 60: 100, 59: 160, 61: 160, 62: 160, 90: 220}
 
 # The worst fit, in metres and with its handicap, at which two reports still count as one vehicle's.
 _MAX_MISFIT_M = 400
@@ -28,7 +29,7 @@ def shared_id_suspects(reports: DataFrame, max_metres_per_s: int = 100, min_jump
     One bad position already makes two jumps, there and back, hence the default of three.
     """
     order = ("time", "xway", "pos")
-    sightings = Timeline.of(complete_reports(reports), ["vid"], order).with_previous(*order).rows
+    sightings = Timeline.of(complete_reports(reports), ["vid"], order, reach=1).with_previous(*order).rows
     same_highway = previous("xway") == F.col("xway")
     moved = distance(previous("pos"), "pos")
     repeated = same_highway & (gap_before() == 0) & (moved == 0)
@@ -75,17 +76,26 @@ def _predecessors(sightings: DataFrame) -> DataFrame:
     A sighting's speed tells where its vehicle was one interval earlier. It claims the sighting nearest to
     that place, and where several claim the same one, the best fit wins and the others start new tracks.
     """
-    handicaps = F.map_from_arrays(F.lit(list(_INTERVAL_HANDICAPS)), F.lit(list(_INTERVAL_HANDICAPS.values())))
+    # Most sightings fit the usual interval better than any handicap, and need try no other.
+    unbeatable = min(handicap for handicap in _INTERVAL_HANDICAPS.values() if handicap)
+    settled = materialize(_claims(sightings, sightings, {_USUAL_INTERVAL_S: 0}).where(F.col("misfit") < unbeatable))
+    others = _claims(sightings.join(settled, "node", "left_anti"), sightings, _INTERVAL_HANDICAPS)
+    contested = settled.unionByName(others).groupBy("parent")
+    return contested.agg(F.min_by("node", F.struct("misfit", "seen_at", "pos")).alias("node"))
+
+
+def _claims(seekers: DataFrame, sightings: DataFrame, handicaps: dict[int, int]) -> DataFrame:
+    """Each seeker's best-fitting ``parent`` over the given intervals, if any fits well enough."""
+    intervals = F.explode(F.map_from_arrays(F.lit(list(handicaps)), F.lit(list(handicaps.values()))))
     travelled = F.round(wide("spd") * F.col("seconds") / MPH_PER_METRE_PER_SECOND)
-    origins = sightings.select("*", F.explode(handicaps).alias("seconds", "handicap")).select(
-        *TRACK, (wide("time") - F.col("seconds")).alias("time"), (progress() - travelled).alias("at"), "node", "handicap"
+    origins = seekers.select("*", F.col("time").alias("seen_at"), intervals.alias("seconds", "handicap")).withColumns(
+        {"time": wide("time") - F.col("seconds"), "at": progress() - travelled}
     )
     earlier = sightings.select(*TRACK, wide("time").alias("time"), progress().alias("at"), "node")
-    candidates = (
-        as_of_join(both_ways(origins, "at"), both_ways(earlier, "at"), [*TRACK, "time", "side"], on="at", into="found")
-        .selectExpr("node", "found.node AS parent", "struct(at - found.at + handicap AS misfit, time, side) AS fit")
-        .where(F.col("fit.misfit") <= _MAX_MISFIT_M)
+    nearest = as_of_join(both_ways(origins, "at"), both_ways(earlier, "at"), [*TRACK, "time", "side"], "at", "found")
+    return (
+        nearest.withColumn("misfit", F.expr("at - found.at + handicap"))
+        .where(F.col("misfit") <= _MAX_MISFIT_M)
+        .groupBy("node", "seen_at", "pos")
+        .agg(F.expr("min_by(found.node, struct(misfit, seconds, side)) AS parent"), F.min("misfit").alias("misfit"))
     )
-    claims = candidates.groupBy("node").agg(F.min_by("parent", "fit").alias("parent"), F.min("fit.misfit").alias("fit"))
-    contested = claims.join(sightings, "node").groupBy("parent")
-    return contested.agg(F.min_by("node", F.struct("fit", "time", "pos")).alias("node"))

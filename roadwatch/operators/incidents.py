@@ -24,7 +24,8 @@ _ROAD_AND_TIME = (*ROAD, "level", "block")
 def with_pileup(stops: DataFrame) -> DataFrame:
     """Number, per position, the groups of standstills that overlap in time, directly or through others."""
     spots = Timeline.of(materialize(stops), _SPOT, ["time1", "time2"]).with_earlier_max(blocked_until=F.col("time2"))
-    return spots.with_run_number("pileup", F.col("time1") <= F.col("blocked_until")).rows.select(*stops.columns, "pileup")
+    numbered = spots.with_run_number("pileup", continues=F.col("time1") <= F.col("blocked_until"))
+    return numbered.rows.select(*stops.columns, "pileup")
 
 
 def multi_vehicle_accidents(stops: DataFrame) -> DataFrame:

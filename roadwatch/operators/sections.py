@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import average_mph, distance, elapsed
 from roadwatch.operators.reports import complete_reports, gap_before
 from roadwatch.rules import RADAR_SECTION, SEGMENT_COUNT, Section
+from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.reuse import lookup_table
 from roadwatch.scaling.timeline import Timeline, following, previous
 from roadwatch.schema import REPORT_FIELDS, TIME_ORDER, TRACK
@@ -24,51 +25,47 @@ SECTION_ALERT_FIELDS = ("time1", "time2", "vid", "xway", "dir", "avg_spd")
 log = logging.getLogger(__name__)
 
 
-def track_timeline(reports: DataFrame, order: Sequence[str] = TIME_ORDER) -> Timeline:
+def track_timeline(reports: DataFrame, order: Sequence[str] = TIME_ORDER, reach: int = 1) -> Timeline:
     """Each vehicle's complete reports on one side of a highway, in the given order."""
-    return Timeline.of(complete_reports(reports), TRACK, order)
+    return Timeline.of(complete_reports(reports), TRACK, order, reach)
 
 
-def number_visits(tracks: Timeline, section: Section, bridged: Column | None = None) -> Timeline:
-    """Keep the reports inside the section and number each track's visits from 1 as ``visit``.
+def inside_section(tracks: Timeline, section: Section, bridged: Column | None = None) -> Timeline:
+    """The reports inside the section, with what is needed to tell where visits begin.
 
     The silence before a report for which ``bridged`` holds never splits a visit.
     """
     max_gap = F.lit(section.max_gap).cast("int")
     if bridged is not None:
         max_gap = F.when(~bridged, max_gap)
-    inside = _with_neighbours(tracks).where(F.col("seg").between(section.lo, section.hi))
-    inside = inside.with_columns(lo=F.lit(section.lo), hi=F.lit(section.hi), max_gap=max_gap)
-    return inside.with_run_number("visit", _continues_visit())
+    inside = tracks.with_previous("time", "seg").where(F.col("seg").between(section.lo, section.hi))
+    return inside.with_columns(lo=F.lit(section.lo), hi=F.lit(section.hi), max_gap=max_gap)
 
 
-def summarize_visits(visits: Timeline, **extra: Column) -> DataFrame:
-    """One row per visit with its start (``time1, seg1, pos1``), its end and ``avg_spd``.
+def at_either_end() -> Column:
+    """Whether a report of ``inside_section`` lies in the first or the last segment."""
+    return F.expr("seg IN (lo, hi)")
 
-    Whatever a visit lacks is null. ``extra`` names further aggregates over its reports.
-    """
-    places = {bound: F.when(F.col("seg") == F.col(bound), F.col("place")) for bound in ("lo", "hi")}
-    entered_low = F.min(places["lo"]) == F.least(F.min(places["lo"]), F.min(places["hi"]))
-
-    def start(field: str) -> Column:
-        return F.when(entered_low, F.min_by(field, places["lo"])).otherwise(F.min_by(field, places["hi"]))
 
-    def end(field: str) -> Column:
-        return F.when(entered_low, F.max_by(field, places["hi"])).otherwise(F.max_by(field, places["lo"]))
+def summarize_visits(inside: Timeline, **extra: run.Measure) -> DataFrame:
+    """One row per ``visit`` with its start (``time1, seg1, pos1``), its end and ``avg_spd``.
 
-    summaries = visits.rows.groupBy(*visits.key, "visit").agg(
-        *(start(field).alias(f"{field}1") for field in TIME_ORDER),
-        *(end(field).alias(f"{field}2") for field in TIME_ORDER),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
-    return average_speed(summaries)
+    Whatever a visit lacks is null. ``extra`` names further measures of its reports.
+    """
+    at_start = at_either_end()
+    at_bound = {bound: F.expr(f"seg = {bound}") for bound in ("lo", "hi")}
+    start = {f"{field}1": run.first(field, at_start) for field in TIME_ORDER}
+    lasts = {f"_{bound}_{field}": run.last(field, there) for bound, there in at_bound.items() for field in TIME_ORDER}
+    end = {f"{field}2": F.expr(f"if(seg1 = _lo_seg, _hi_{field}, _lo_{field})") for field in TIME_ORDER}
+    visits = inside.summarize_runs("visit", _continues_visit(), **start, **lasts, **extra)
+    return average_speed(visits.withColumns(end).drop(*lasts))
 
 
 def visits_with_endings(tracks: Timeline, section: Section, bridged: Column | None = None) -> DataFrame:
     """``summarize_visits`` plus each visit's last report, and ``next_time`` of the report after it."""
-    visits = number_visits(tracks.with_following("time"), section, bridged)
-    last = {f"last_{field}": F.max_by(field, "place") for field in TIME_ORDER}
-    return summarize_visits(visits, **last, next_time=F.max_by(following("time"), "place"))
+    inside = inside_section(tracks.with_following("time"), section, bridged)
+    last = {f"last_{field}": run.last(field) for field in TIME_ORDER}
+    return summarize_visits(inside, **last, next_time=run.last(following("time")))
 
 
 def average_speed(spans: DataFrame) -> DataFrame:
@@ -83,14 +80,15 @@ def too_fast(visits: DataFrame, section: Section) -> DataFrame:
 
 def section_visits(reports: DataFrame, section: Section = RADAR_SECTION) -> DataFrame:
     """The reports inside the section, each with the number of its visit."""
-    return number_visits(track_timeline(reports), section).rows.select(*REPORT_FIELDS, "visit")
+    inside = inside_section(track_timeline(reports), section)
+    return inside.with_run_number("visit", _continues_visit()).rows.select(*REPORT_FIELDS, "visit")
 
 
 def section_traversals(
     reports: DataFrame, section: Section = RADAR_SECTION, order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
     """The visits that touch both ends of the section, with their start, end and average speed."""
-    visits = summarize_visits(number_visits(track_timeline(reports, order), section))
+    visits = summarize_visits(inside_section(track_timeline(reports, order), section))
     return visits.where(F.isnotnull("time2")).select(*TRACK, "visit", "time1", "pos1", "time2", "pos2", "avg_spd")
 
 
@@ -113,11 +111,12 @@ def multi_section_traversals(reports: DataFrame, sections: DataFrame) -> DataFra
 
     slots = lookup_table(sections.withColumn("slot", F.explode(F.sequence(on_road("lo"), on_road("hi")))))
     covers = (on_road("seg") == F.col("slot")) & F.col("seg").between(F.col("lo"), F.col("hi"))
-    inside = _with_neighbours(track_timeline(reports)).fan_out(lambda rows: rows.join(slots, covers), "section_id")
+    tracks = track_timeline(reports).with_previous("time", "seg")
+    inside = tracks.transform(lambda rows: rows.join(slots, covers), split_by=["section_id"])
 
     # A report between the ends matters only if it opens a visit.
-    telling = inside.where(F.col("seg").isin(F.col("lo"), F.col("hi")) | ~_continues_visit())
-    visits = summarize_visits(telling.with_run_number("visit", _continues_visit()), limit_mph=F.max("limit_mph"))
+    telling = inside.where(at_either_end() | ~_continues_visit())
+    visits = summarize_visits(telling, limit_mph=run.greatest("limit_mph"))
     return visits.where(F.isnotnull("avg_spd")).select("section_id", "limit_mph", *SECTION_ALERT_FIELDS)
 
 
@@ -143,10 +142,6 @@ def _setting_problem() -> Column:
     )
 
 
-def _with_neighbours(tracks: Timeline) -> Timeline:
-    return tracks.with_previous("time", "seg").with_place()
-
-
 def _continues_visit() -> Column:
     was_inside = previous("seg").between(F.col("lo"), F.col("hi"))
     heard_in_time = F.isnull("max_gap") | (gap_before() <= F.col("max_gap"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import is_speeding
 from roadwatch.operators.reports import complete_reports, gap_before
 from roadwatch.rules import MAX_GAP_S, SPEED_LIMIT_MPH
+from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.ranges import as_of_join
 from roadwatch.scaling.reuse import fits_broadcast, materialize
 from roadwatch.scaling.timeline import Timeline, previous
@@ -21,20 +22,16 @@ def speeding_alerts(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFra
 
 def speeding_episodes(reports: DataFrame, limit: int = SPEED_LIMIT_MPH, max_gap: int = MAX_GAP_S) -> DataFrame:
     """One offence per unbroken run of speeding reports; a slower report or a silence ends it."""
-    tracks = Timeline.of(complete_reports(reports), TRACK, FULL_TIME_ORDER).with_previous("time", "spd")
-    continues = (previous("spd") > limit) & (gap_before() <= max_gap)
-    return (
-        tracks.where(is_speeding(limit))
-        .with_run_number("episode", continues)
-        .rows.groupBy(*TRACK, "episode")
-        .agg(
-            F.min("time").alias("time1"),
-            F.max("time").alias("time2"),
-            F.count("*").alias("reports"),
-            F.max("spd").alias("max_spd"),
-        )
-        .drop("episode")
+    tracks = Timeline.of(complete_reports(reports), TRACK, FULL_TIME_ORDER, reach=1).with_previous("time", "spd")
+    episodes = tracks.where(is_speeding(limit)).summarize_runs(
+        "episode",
+        continues=(previous("spd") > limit) & (gap_before() <= max_gap),
+        time1=run.least("time"),
+        time2=run.greatest("time"),
+        reports=run.count(),
+        max_spd=run.greatest("spd"),
     )
+    return episodes.drop("episode")
 
 
 def posted_limit_alerts(reports: DataFrame, sign_changes: DataFrame, default: int = SPEED_LIMIT_MPH) -> DataFrame:

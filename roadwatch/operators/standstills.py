@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import elapsed, heading, wide
@@ -11,8 +11,8 @@ from roadwatch.operators.reports import complete_reports
 from roadwatch.operators.sections import section_speed_alerts
 from roadwatch.operators.speeding import speeding_alerts
 from roadwatch.rules import ACCIDENT_RUN_LENGTH, DEFAULT_RULES, Rules
-from roadwatch.scaling.ranges import join_seconds_in_span
-from roadwatch.scaling.reuse import materialize
+from roadwatch.scaling.ranges import SHORT, group_seconds_by_span, interleave, probe_rows
+from roadwatch.scaling.reuse import lookup_table, materialize
 from roadwatch.schema import ROAD, SEGMENT, STOP
 
 
@@ -42,15 +42,11 @@ def speeding_before_accident(reports: DataFrame, lead_up_s: int = 600, rules: Ru
         .groupBy(*key, "time")
         .agg(F.count("spd").alias("spot"), F.max("spd").alias("spd"), F.count_if(F.isnull("spd")).alias("section"))
     )
-    stops = stop_episodes(reports, rules.run_length)
-    return (
-        join_seconds_in_span(stops, seconds, key, wide("time1") - lead_up_s, wide("time1") - 1, [lead_up_s])
-        .groupBy(*STOP)
-        .agg(
-            F.coalesce(F.sum("spot"), F.lit(0)).alias("speeding_alerts"),
-            F.max("spd").alias("max_spd"),
-            F.coalesce(F.sum("section"), F.lit(0)).alias("section_alerts"),
-        )
+    stops = stop_episodes(reports, rules.run_length).select(*STOP)
+    return group_seconds_by_span(stops, seconds, key, wide("time1") - lead_up_s, wide("time1") - 1, SHORT).agg(
+        F.coalesce(F.sum("spot"), F.lit(0)).alias("speeding_alerts"),
+        F.max("spd").alias("max_spd"),
+        F.coalesce(F.sum("section"), F.lit(0)).alias("section_alerts"),
     )
 
 
@@ -62,24 +58,33 @@ def accident_traffic_impact(reports: DataFrame, run_length: int = ACCIDENT_RUN_L
 def approaching_traffic(stops: DataFrame, reports: DataFrame, window_s: int = 300, segments: int = 3) -> DataFrame:
     """The number and mean speed of other vehicles' reports just before and just after each standstill began.
 
-    The approach is the standstill's segment and those behind it, ``segments`` in all. Traffic is totalled
-    per segment and second, and the standing vehicle's own share is subtracted afterwards, so the work
-    per standstill doesn't grow with the density of the traffic.
+    The approach is the standstill's segment and those behind it, ``segments`` in all. Each segment's
+    running totals are read at the windows' edges, and the standing vehicle's own are subtracted, so the
+    work per standstill doesn't grow with the density of the traffic.
     """
     behind = F.explode(F.array(*(wide("seg") - heading() * steps for steps in range(segments))))
     approaches = stops.select(*STOP, behind.alias("approach"))
+    edges = approaches.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumn(
+        "time", wide("time1") + F.col("edge") * window_s - 1
+    )
     traffic = complete_reports(reports).withColumn("approach", wide("seg"))
-    start, end = wide("time1") - window_s, wide("time1") + (window_s - 1)
 
-    def nearby(rows: DataFrame, key: Sequence[str], sign: int) -> DataFrame:
-        seconds = rows.groupBy(*key, "time").agg((sign * F.count("*")).alias("n"), (sign * F.sum("spd")).alias("spd"))
-        return join_seconds_in_span(approaches, seconds, key, start, end, [window_s])
+    def totals_at_edges(rows: DataFrame, key: Sequence[str], sign: int) -> DataFrame:
+        timeline = interleave(edges, rows.select(*key, "time", "spd"), key, ["time"]).with_running_sum(
+            reports=F.expr(f"if(spd IS NULL, 0, {sign})"), total_spd=F.expr(f"{sign}L * coalesce(spd, 0)")
+        )
+        return probe_rows(timeline).select(*STOP, "edge", "reports", "total_spd")
+
+    def growth(column: str, start: int) -> Column:
+        return F.expr(f"sum(CASE edge WHEN {start} THEN -{column} WHEN {start + 1} THEN {column} END)")
 
     own = ["vid", *ROAD, "approach"]
-    signed = nearby(traffic, own[1:], 1).unionByName(nearby(traffic.join(approaches, own, "left_semi"), own, -1))
+    signed = totals_at_edges(traffic, own[1:], 1).unionByName(
+        totals_at_edges(traffic.join(lookup_table(approaches.select(*own).distinct()), own, "left_semi"), own, -1)
+    )
     measures = []
-    for side, happened in {"before": F.expr("time < time1"), "after": F.expr("time >= time1")}.items():
-        count = F.coalesce(F.sum(F.when(happened, F.col("n"))), F.lit(0))
-        speed = F.try_divide(F.sum(F.when(happened, F.col("spd"))), count)
+    for side, start in (("before", -1), ("after", 0)):
+        count = growth("reports", start)
+        speed = F.try_divide(growth("total_spd", start), count)
         measures += [count.alias(f"reports_{side}"), speed.alias(f"spd_{side}")]
     return signed.groupBy(*STOP).agg(*measures)

@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import average_mph, distance, elapsed, floor_to, is_speeding, wide
+from roadwatch.functions.measures import distance, elapsed, floor_to, is_speeding, wide
 from roadwatch.operators.accidents import accident_alerts
 from roadwatch.operators.reports import complete_reports, gap_before
-from roadwatch.operators.sections import number_visits, section_traversals, track_timeline
+from roadwatch.operators.sections import (
+    average_speed,
+    inside_section,
+    section_traversals,
+    summarize_visits,
+    track_timeline,
+)
 from roadwatch.rules import RADAR_SECTION, SPEED_LIMIT_MPH, Section
+from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.graphs import numbered_nodes, with_component
 from roadwatch.scaling.reuse import materialize
 from roadwatch.scaling.timeline import Timeline
-from roadwatch.schema import ROAD, SEGMENT, TRACK
+from roadwatch.schema import ROAD, SEGMENT, TIME_ORDER, TRACK
 
 # A cell is one segment during one five-minute window.
 CELL_SECONDS = 300
@@ -20,22 +27,17 @@ CELL = (*SEGMENT, "window_start")
 
 def vehicle_trips(reports: DataFrame, max_pause: int = 300, limit: int = SPEED_LIMIT_MPH) -> DataFrame:
     """Cut each track into trips at pauses of over ``max_pause`` seconds, and measure each from end to end."""
-    tracks = track_timeline(reports).with_previous("time").with_place()
-    metres = distance(F.min_by("pos", "place"), F.max_by("pos", "place"))
-    return (
-        tracks.with_run_number("trip", gap_before() <= max_pause)
-        .rows.groupBy(*TRACK, "trip")
-        .agg(
-            F.min("time").alias("time1"),
-            F.max("time").alias("time2"),
-            F.min_by("seg", "place").alias("seg1"),
-            F.max_by("seg", "place").alias("seg2"),
-            metres.alias("distance_m"),
-            average_mph(metres, elapsed(F.min("time"), F.max("time"))).alias("avg_spd"),
-            F.count("*").alias("reports"),
-            F.count_if(is_speeding(limit)).alias("speeding_alerts"),
-        )
-        .drop("trip")
+    trips = track_timeline(reports).with_previous("time").summarize_runs(
+        "trip",
+        continues=gap_before() <= max_pause,
+        **{f"{field}1": run.first(field) for field in TIME_ORDER},
+        **{f"{field}2": run.last(field) for field in TIME_ORDER},
+        reports=run.count(),
+        speeding_alerts=run.count(is_speeding(limit)),
+    )
+    metres = distance("pos1", "pos2").alias("distance_m")
+    return average_speed(trips).select(
+        *TRACK, "time1", "time2", "seg1", "seg2", metres, "avg_spd", "reports", "speeding_alerts"
     )
 
 
@@ -76,9 +78,9 @@ def section_occupancy(reports: DataFrame, section: Section = RADAR_SECTION) -> D
     Each visit adds one vehicle at its first second and removes it after its last. A visit that begins
     in the second in which the vehicle's previous one ended is counted from the next.
     """
-    visits = number_visits(track_timeline(reports), section).with_earlier_max(counted=F.col("time"))
-    stays = visits.rows.groupBy(*TRACK, "visit").agg(
-        F.min(F.greatest("time", wide("counted") + 1)).alias("arrives"), (wide(F.max("time")) + 1).alias("leaves")
+    inside = inside_section(track_timeline(reports), section).with_earlier_max(counted=F.col("time"))
+    stays = summarize_visits(
+        inside, arrives=run.least(F.greatest("time", wide("counted") + 1)), leaves=run.greatest(wide("time") + 1)
     )
     moves = F.expr("inline(array(struct(arrives AS time, 1 AS change), struct(leaves AS time, -1 AS change)))")
     seconds = materialize(
@@ -86,7 +88,8 @@ def section_occupancy(reports: DataFrame, section: Section = RADAR_SECTION) -> D
         .groupBy(*ROAD, "time")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("visits"))
     )
-    levels = Timeline.of(seconds, ROAD, ["time"]).with_previous("time").with_running_sum(present=F.col("change"))
+    roads = Timeline.of(seconds, ROAD, ["time"], reach=1)
+    levels = roads.with_previous("time").with_running_sum(present=F.col("change"))
     was_occupied = F.col("present") > F.col("change")
     return levels.rows.groupBy(*ROAD).agg(
         F.sum("visits").alias("visits"),

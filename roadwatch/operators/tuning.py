@@ -15,7 +15,7 @@ from roadwatch.rules import DEFAULT_RULES, RADAR_SECTION, SEGMENT_COUNT, Rules,
 from roadwatch.scaling.ranges import interleave, probe_rows
 from roadwatch.scaling.reuse import materialize
 from roadwatch.scaling.timeline import Timeline
-from roadwatch.schema import ROAD
+from roadwatch.schema import PASSAGE, ROAD, TIME_ORDER, TRACK
 
 
 def allowed_delay_sweep(
@@ -27,13 +27,14 @@ def allowed_delay_sweep(
     of its own. Only the few reports that could matter under some bound are copied for those runs.
     """
 
-    def per_delay(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("delay_s", F.explode(F.lit(list(delays)))).where(arrived_within(F.col("delay_s")))
+    def per_delay(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> Timeline:
+        copied = rows.withColumn("delay_s", F.explode(F.lit(list(delays)))).where(arrived_within(F.col("delay_s")))
+        return Timeline.of(materialize(copied.select("delay_s", *key, *order)), ["delay_s", *key], order, reach)
 
-    tracks = _near_section(sections.track_timeline(reports), rules.section).fan_out(per_delay, "delay_s")
-    visits = sections.summarize_visits(sections.number_visits(tracks, rules.section))
-    passages = accidents.passage_timeline(reports).without_short_keys(rules.run_length).fan_out(per_delay, "delay_s")
-    windows = accidents.sliding_windows(passages, rules.run_length)
+    tracks = per_delay(_near_section(reports, rules.section), TRACK, TIME_ORDER, 1)
+    visits = sections.summarize_visits(sections.inside_section(tracks, rules.section))
+    lingering = accidents.long_passages(reports, rules.run_length)
+    passages = per_delay(lingering, PASSAGE, accidents.PASSAGE_ORDER, rules.run_length - 1)
 
     tallies = [
         F.struct(
@@ -47,7 +48,7 @@ def allowed_delay_sweep(
     parts = [
         complete_reports(reports).agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies")),
         visits.where(F.col("avg_spd") > rules.section.limit_mph).selectExpr("delay_s", "1 AS section_alerts"),
-        windows.where(accidents.stands_still(rules.run_length)).selectExpr("delay_s", "1 AS accident_alerts"),
+        accidents.alerting_windows(passages).selectExpr("delay_s", "1 AS accident_alerts"),
     ]
     merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna(0)
     return merged.groupBy("delay_s").agg(*(F.sum(name).alias(name) for name in merged.columns[1:]))
@@ -124,12 +125,12 @@ def accident_rule_accuracy(
     )
 
 
-def _near_section(tracks: Timeline, section: Section) -> Timeline:
+def _near_section(reports: DataFrame, section: Section) -> DataFrame:
     """Drop the outside reports that come too long after any inside one to be what ends a visit."""
     inside = F.col("seg").between(section.lo, section.hi)
-    tracks = tracks.with_running_max(last_inside=F.when(inside, F.col("time")))
+    tracks = sections.track_timeline(reports, reach=0).with_running_max(last_inside=F.when(inside, F.col("time")))
     since = elapsed("last_inside", "time")
-    return tracks.where(since.isNotNull() if section.max_gap is None else since <= section.max_gap)
+    return tracks.rows.where(since.isNotNull() if section.max_gap is None else since <= section.max_gap)
 
 
 def _catch_by_limit(measurements: DataFrame, kind: str, limits: Sequence[int]) -> DataFrame:

@@ -7,7 +7,6 @@ SPEED_LIMIT_MPH = 90
 ACCIDENT_RUN_LENGTH = 4
 
 # Vehicles report every 30 seconds; a gap of over 31 is a silence.
-REPORT_INTERVAL_S = 30
 MAX_GAP_S = 31
 
 # How long the live jobs wait for a report.

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import floor_to, wide
 from roadwatch.scaling.timeline import Timeline
 
-# Block widths for spans of unknown length: one of them covers any 32-bit span in a few hundred blocks.
+# Block widths, in seconds, for spans of some minutes, and for spans of unknown length: one of those
+# covers any 32-bit span in a few hundred blocks.
+SHORT = (2**8,)
 ANY_LENGTH = (2**8, 2**16, 2**24)
 
 _IS_PROBE = "_is_probe"
@@ -51,20 +53,21 @@ def both_ways(rows: DataFrame, *columns: str) -> DataFrame:
     return sided.withColumns({column: wide(column) * F.col("side") for column in columns})
 
 
-def join_seconds_in_span(
+def group_seconds_by_span(
     spans: DataFrame, seconds: DataFrame, key: Sequence[str], start: Column, end: Column, widths: Sequence[int]
-) -> DataFrame:
-    """Left-join each span to the rows of its key whose ``time`` lies from ``start`` to ``end``.
+) -> GroupedData:
+    """One group per distinct span, with the rows of its key whose ``time`` lies from ``start`` to ``end``.
 
-    ``seconds`` must be aggregated to one row per key and ``time``. The join is an equi-join on blocks
-    of time, so a span meets at most one row per second near it, however busy its key is. Each span
-    uses the greatest of the ascending ``widths`` that it is longer than, or else the first.
+    ``seconds`` must be aggregated to one row per key and ``time``. The two are joined on blocks of time,
+    so a span meets at most one row per second near it, however busy its key is. Each span uses the
+    greatest of the ascending ``widths`` that it is longer than, or else the first. An empty block adds a
+    row of nulls to its group, which aggregates other than ``count("*")`` skip.
     """
     width = F.lit(widths[0])
     for wider in widths[1:]:
         width = F.when(end - start >= wider, wider).otherwise(width)
     blocks = F.sequence(floor_to(start, width), floor_to(end, width), width.cast("long"))
-    spans = spans.select("*", width.alias("_width"), F.explode(blocks).alias("_block"))
+    tiles = spans.select("*", width.alias("_width"), F.explode(blocks).alias("_block"))
 
     shared = [*key, "_width", "_block"]
     other = {column: f"_second_{column}" for column in shared}
@@ -74,7 +77,7 @@ def join_seconds_in_span(
         .withColumnsRenamed(other)
     )
     matches = [F.col(column) == F.col(other[column]) for column in shared] + [F.col("time").between(start, end)]
-    return spans.join(seconds, matches, "left").drop("_width", "_block", *other.values())
+    return tiles.join(seconds, matches, "left").groupBy(*spans.columns)
 
 
 def meet_in_time_blocks(spans: DataFrame, instants: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,99 +3,125 @@
 Vehicle id 0 is shared by every unit that was never set up, so one key can hold a large part of the
 feed. Fixed time buckets wouldn't tame it, because more traffic means fuller buckets rather than
 more of them. The cuts are therefore drawn from a sample. They only decide how work is shared out:
-any cuts give the same results.
+any sample gives the same results.
+
+Slices overlap a little, so that a row near a cut still finds its neighbours. The overlap runs from
+``reach`` sampled rows before a cut to ``reach`` after it. Sampled rows are real rows, so it holds at
+least that many on each side.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from roadwatch.scaling.reuse import cached
+from roadwatch.scaling.reuse import cached, materialize
 
-# A key with fewer rows than this is sorted faster by one task than it could be cut and rejoined.
-MIN_SLICE_ROWS_SETTING = "spark.roadwatch.minSliceRows"
-MIN_SLICE_ROWS = 500_000
+# The columns that slicing adds: a row's slice, null if its key isn't cut, and 1 on its copy in an overlap.
+SLICE, OVERLAP = "_slice", "_overlap"
 
-# Input that Spark's statistics put below this many bytes per row of one slice isn't worth sampling.
-_BYTES_PER_ROW = 32
+MIN_SLICE_ROWS_SETTING = "spark.roadwatch.minSliceRows"
+MIN_SLICE_ROWS = 100_000
 
-# Slices hold about one shuffle partition's share of the rows, unless this setting asks for more.
+# Into how many slices the whole input would be cut if it were one key. That bounds the sample and the cuts.
 SLICE_COUNT_SETTING = "spark.roadwatch.sliceCount"
 MAX_SLICE_COUNT = 50_000
 
+# Several slices per shuffle partition even out their hashing. Nothing is cut until one key fills that many.
+_SLICES_PER_PARTITION = 4
+
+# Input that Spark's statistics put below this size per row of a smallest slice isn't worth a sampling scan.
+_NEGLIGIBLE_BYTES = 80
+
 _SAMPLES_PER_SLICE = 100
 _SEED = 1
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """Where the oversized keys are cut.
-
-    ``bounds`` is a constant sorted array with the last row of every slice but a key's final one.
-    It has at most about ``MAX_SLICE_COUNT`` entries, however large the data.
-    """
+class Sliced(NamedTuple):
+    """Rows with ``SLICE`` and ``OVERLAP``, the order they were cut in, and a test for the keys that were cut."""
 
-    bounds: Column
-    count: int
+    rows: DataFrame
+    order: tuple[str, ...]
     oversized: Column
-    inside_ties: bool
 
-    def slice_of(self, row: Column) -> Column:
-        """How many bounds lie below the row, by binary search; null for a key that isn't cut."""
-        strides = [2**power for power in reversed(range(self.count.bit_length()))]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.bounds, passed + stride - 1) < row, passed + stride).otherwise(passed)
+class _Cuts(NamedTuple):
+    """Sorted rows, three per cut: the start of its overlap, the cut itself, and the end of its overlap."""
 
-        return F.when(self.oversized, F.aggregate(F.lit(strides), F.lit(0), advance))
+    bounds: list[dict]
+    oversized: Column
+    too_many_ties: bool
 
 
-def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Sample the rows in one scan and choose cuts; ``None`` if every key fits in one slice."""
+def slice_oversized_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> Sliced | None:
+    """Cut the keys that would overload a task; ``None`` if there are none."""
+    cuts = _find_cuts(rows, key, order, reach)
+    if cuts is None:
+        return None
+    if cuts.too_many_ties:
+        # No cut can part equal rows. Random numbers tell them apart, stored so that retries see the same ones.
+        tied = materialize(rows.where(cuts.oversized).withColumn("_tie", F.rand()))
+        rows = tied.unionByName(rows.where(~cuts.oversized).withColumn("_tie", F.lit(0.0)))
+        order = (*order, "_tie")
+        cuts = _find_cuts(rows, key, order, reach)
+        if cuts is None:
+            return None
+    return Sliced(_assign_slices(rows, [*key, *order], cuts), tuple(order), cuts.oversized)
+
+
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> _Cuts | None:
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if _estimated_bytes(rows) <= min_rows * _BYTES_PER_ROW:
+    if _estimated_bytes(rows) <= min_rows * _NEGLIGIBLE_BYTES:
         return None
-    slices = min(int(conf.get(SLICE_COUNT_SETTING, conf.get("spark.sql.shuffle.partitions"))), MAX_SLICE_COUNT)
-    step = min(_SAMPLES_PER_SLICE, min_rows)
+    usual_count = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    slices = min(int(conf.get(SLICE_COUNT_SETTING, str(usual_count))), MAX_SLICE_COUNT)
+    step = max(min(_SAMPLES_PER_SLICE, min_rows), 2 * reach + 1)
 
-    with cached(rows.select(*key, *order).sample(step / min_rows, _SEED)) as sample:
+    with cached(rows.select(*key, *order).sample(min(1.0, step / min_rows), _SEED)) as sample:
         sampled, largest = sample.groupBy(*key).count().agg(F.sum("count"), F.max("count")).first()
-        if not sampled or largest <= max(step, sampled / slices):
+        if not sampled or largest <= _SLICES_PER_PARTITION * max(step, sampled / slices):
             return None
-        thinned = sample.sample(min(1.0, slices * step / sampled), _SEED + 1)
-        return _cut_every(thinned, key, order, step)
+        return _cut_every(sample.sample(min(1.0, slices * step / sampled), _SEED + 1), key, order, step, reach)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _cut_every(sample: DataFrame, key: Sequence[str], order: Sequence[str], step: int) -> Cuts | None:
-    key_hash = F.xxhash64(F.lit(_SEED), *key)
-    ranked = sample.select(
-        F.struct(*key, *order).alias("bound"),
+def _cut_every(sample: DataFrame, key: Sequence[str], order: Sequence[str], step: int, reach: int) -> _Cuts:
+    """Cut each key after every ``step`` sampled rows, unless its ties would make two overlaps meet."""
+    along = Window.partitionBy(*key).orderBy(*order)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row, key_hash = F.struct(*key, *order), F.xxhash64(F.lit(_SEED), *key)
+    values = sample.groupBy(*key, *order).count()
+    placed = values.select(
         key_hash.alias("key_hash"),
-        F.row_number().over(Window.partitionBy(*key).orderBy(*order)).alias("rank"),
+        F.array(F.lag(row, reach).over(along), row, F.lead(row, reach).over(along)).alias("bounds"),
+        (F.sum("count").over(along) % step < F.col("count")).alias("is_cut"),
+        (F.max("count").over(whole) * (2 * reach + 1) > step).alias("tied"),
     )
-    found = (
-        ranked.where(F.col("rank") % step == 0)
-        .agg(
-            F.to_json(F.sort_array(F.collect_set("bound"))).alias("bounds"),
-            F.size(F.collect_set("bound")).alias("distinct"),
-            F.count("*").alias("drawn"),
-            F.collect_set("key_hash").alias("key_hashes"),
-        )
+    usable = F.when(~F.col("tied") & F.col("bounds")[2].isNotNull(), F.col("bounds"))
+    bounds, key_hashes, tied = (
+        placed.where("is_cut")
+        .agg(F.to_json(F.sort_array(F.flatten(F.collect_list(usable)))), F.collect_set("key_hash"), F.bool_or("tied"))
         .first()
     )
-    if not found.drawn:
-        return None
-    return Cuts(
-        bounds=F.from_json(F.lit(found.bounds), ArrayType(sample.schema)),
-        count=found.distinct,
-        oversized=key_hash.isin(found.key_hashes),
-        inside_ties=found.distinct < found.drawn,
-    )
+    return _Cuts(json.loads(bounds), key_hash.isin(key_hashes), bool(tied))
+
+
+def _assign_slices(rows: DataFrame, columns: Sequence[str], cuts: _Cuts) -> DataFrame:
+    """Count the bounds below each row by binary search, unrolled so that it compiles with the scan."""
+    rows = rows.withColumns({"_row": F.when(cuts.oversized, F.struct(*columns)), "_zone": F.when(cuts.oversized, 0)})
+    bounds_type = ArrayType(rows.schema["_row"].dataType)
+    for power in reversed(range(len(cuts.bounds).bit_length())):
+        level = F.from_json(F.lit(json.dumps(cuts.bounds[2**power - 1 :: 2 ** (power + 1)])), bounds_type)
+        above = F.when(F.get(level, F.col("_zone")) < F.col("_row"), 1).otherwise(0)
+        rows = rows.withColumn("_zone", F.col("_zone") * 2 + above)
+    homes = """CASE _zone % 3 WHEN 1 THEN array(_zone DIV 3, _zone DIV 3 + 1)
+                              WHEN 2 THEN array(_zone DIV 3 + 1, _zone DIV 3)
+                              ELSE array(_zone DIV 3) END"""
+    return rows.selectExpr("*", f"posexplode({homes}) AS ({OVERLAP}, {SLICE})").drop("_row", "_zone")

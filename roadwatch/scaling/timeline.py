@@ -1,9 +1,9 @@
 """Window functions over ordered rows that stay balanced when one key holds much of the data.
 
-Without an oversized key, every method here is one ordinary window function, and a chain of them
-shares one shuffle and one sort. An oversized key is cut into slices that are windowed in parallel.
-What a slice must know about the others (the rows next to it, the total before it) is one small row,
-which is computed beforehand and joined in.
+Each method is an ordinary window function, and a chain of them shares one shuffle and one sort. An
+oversized key is cut into slices that are windowed in parallel and then joined up exactly: neighbours
+come from the slices' overlap, running totals get the total of the earlier slices, and a run that
+crosses a cut is merged from the summaries of its pieces.
 """
 
 from __future__ import annotations
@@ -15,163 +15,164 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadwatch.scaling.reuse import lookup_table, materialize
-from roadwatch.scaling.slicing import Cuts, find_cuts
+from roadwatch.scaling.run_measures import PLACE, Measure
+from roadwatch.scaling.slicing import OVERLAP, SLICE, slice_oversized_keys
 
-_SLICE = "_slice"
+Aggregate = Callable[[Column], Column]
 
 
 def previous(column: str, steps: int = 1) -> Column:
     """The value ``steps`` rows back, after ``Timeline.with_previous``; null if there is no such row."""
-    return F.col(_shifted_name(column, -steps) if steps else column)
+    return F.col(f"_{column}_back{steps}" if steps else column)
 
 
 def following(column: str) -> Column:
     """The value in the next row, after ``Timeline.with_following``; null in a key's last row."""
-    return F.col(_shifted_name(column, 1))
-
-
-def _shifted_name(column: str, offset: int) -> str:
-    return f"_{column}_{'next' if offset > 0 else 'back'}{abs(offset)}"
+    return F.col(f"_{column}_next")
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ascending ``order`` within each ``key``.
 
-    Keys must not be null, and rows that tie in the order must be interchangeable for the caller.
+    The rows must be the same on every evaluation, and their keys not null. Rows that tie in the order
+    must be interchangeable for the caller. ``reach`` is how many rows back or ahead can be looked at.
     """
 
-    rows: DataFrame
+    _overlapping: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Cuts | None = None
+    reach: int
+    _oversized: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Arrange the rows. This scans them once for oversized keys, so materialize costly input first."""
-        cuts = find_cuts(rows, key, order)
-        if cuts is not None and cuts.inside_ties:
-            # Copies of one row fill several slices. Random numbers tell them apart, and are stored
-            # so that a retried task sees the same ones.
-            rows, order = materialize(rows.withColumn("_tie", F.rand())), (*order, "_tie")
-            cuts = find_cuts(rows, key, order)
-        if cuts is not None:
-            rows = rows.withColumn(_SLICE, cuts.slice_of(F.struct(*key, *order)))
-        return cls(rows, tuple(key), tuple(order), cuts)
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int = 0) -> Timeline:
+        """Arrange the rows. Large input is scanned once for oversized keys, so materialize it if it is costly."""
+        rows, order, oversized = slice_oversized_keys(rows, key, order, reach) or (rows, tuple(order), None)
+        return cls(rows, tuple(key), order, reach, oversized)
 
-    def where(self, condition: Column) -> Timeline:
-        """Keep some rows; later steps see only those."""
-        return replace(self, rows=self.rows.where(condition))
+    @property
+    def is_sliced(self) -> bool:
+        return self._oversized is not None
 
-    def with_columns(self, **columns: Column) -> Timeline:
-        """Add columns that depend on their own row alone."""
-        return replace(self, rows=self.rows.withColumns(columns))
+    @property
+    def rows(self) -> DataFrame:
+        """Each row once, with the columns added so far. Those starting with ``_`` are working columns."""
+        return self._overlapping.where(f"{OVERLAP} = 0") if self.is_sliced else self._overlapping
 
-    def transform(self, row_by_row: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Apply a step that keeps every column and treats each row on its own."""
-        return replace(self, rows=row_by_row(self.rows))
+    def with_previous(self, *columns: str) -> Timeline:
+        """Make ``previous(column, steps)`` available, as far back as the reach."""
+        window = self._neighbours
+        steps = range(1, self.reach + 1)
+        return self.with_columns(**{f"_{name}_back{n}": F.lag(name, n).over(window) for name in columns for n in steps})
 
-    def without_short_keys(self, min_rows: int) -> Timeline:
-        """Save later steps the keys that have fewer than ``min_rows`` rows. Sliced keys always stay."""
-        sized = self.with_columns(_size=F.count("*").over(Window.partitionBy(*self._partition)))
-        long_enough = F.col("_size") >= min_rows
-        return sized.where(long_enough if self.cuts is None else long_enough | F.isnotnull(_SLICE))
+    def with_following(self, *columns: str) -> Timeline:
+        """Make ``following(column)`` available."""
+        window = self._neighbours
+        return self.with_columns(**{f"_{name}_next": F.lead(name).over(window) for name in columns})
 
-    def fan_out(self, expand: Callable[[DataFrame], DataFrame], by: str) -> Timeline:
-        """Copy rows into separate timelines, told apart by the column ``by`` that ``expand`` adds."""
-        return replace(self, rows=expand(self.rows), key=(*self.key, by))
+    def with_columns(self, **columns: Column) -> Timeline:
+        return replace(self, _overlapping=self._overlapping.withColumns(columns))
 
-    def with_place(self) -> Timeline:
-        """Add ``place``, a number that rises along each key: a cheap stand-in for the whole order."""
-        place = F.row_number().over(self._window).cast("long")
-        if self.cuts is not None:
-            place += F.shiftleft(F.coalesce(_SLICE, F.lit(0)).cast("long"), 32)
-        return self.with_columns(place=place)
+    def transform(self, row_by_row: Callable[[DataFrame], DataFrame], split_by: Sequence[str] = ()) -> Timeline:
+        """Filter, extend or copy rows, keeping their columns. New columns in ``split_by`` join the key.
 
-    def with_previous(self, *columns: str, steps: int = 1) -> Timeline:
-        """Make ``previous(column, n)`` available up to ``steps`` rows back, for columns without nulls."""
-        return self._with_shifted(columns, [-step for step in range(1, steps + 1)])
+        Neighbours can't be asked for afterwards, since the overlap may no longer hold them.
+        """
+        return replace(self, _overlapping=row_by_row(self.rows), key=(*self.key, *split_by), reach=0)
 
-    def with_following(self, *columns: str) -> Timeline:
-        """Make ``following(column)`` available, for columns without nulls."""
-        return self._with_shifted(columns, [1])
+    def where(self, condition: Column) -> Timeline:
+        return self.transform(lambda rows: rows.where(condition))
+
+    def without_short_keys(self, min_rows: int) -> Timeline:
+        """Spare later steps the keys that have fewer than ``min_rows`` rows. Sliced keys always stay."""
+        sized = self.with_columns(_size=F.count("*").over(Window.partitionBy(*self._partition)))
+        long_enough = F.col("_size") >= min_rows
+        return sized.where(long_enough | self._oversized if self.is_sliced else long_enough)
 
     def with_running_sum(self, **values: Column) -> Timeline:
         """Add the sum of each value, which must not be null, up to and including the row."""
-        return self._with_running(values, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)), 0)
+        return self._with_running(values, F.sum, _plus, last_row=0)
 
     def with_running_max(self, **values: Column) -> Timeline:
         """Add the greatest of each value up to and including the row, skipping nulls."""
-        return self._with_running(values, F.max, F.greatest, 0)
+        return self._with_running(values, F.max, F.greatest, last_row=0)
 
     def with_earlier_max(self, **values: Column) -> Timeline:
         """Add the greatest of each value among the rows before this one, skipping nulls."""
-        return self._with_running(values, F.max, F.greatest, -1)
+        return self._with_running(values, F.max, F.greatest, last_row=-1)
 
     def with_run_number(self, name: str, continues: Column) -> Timeline:
-        """Number runs from 1. A row starts a new run unless ``continues`` is true."""
-        return self.with_running_sum(**{name: F.when(continues, 0).otherwise(1)})
+        """Number each key's runs from 1. A row starts a new run unless ``continues`` is true."""
+        return self.with_running_sum(**{name: _opens(continues)})
+
+    def summarize_runs(self, name: str, continues: Column, **measures: Measure) -> DataFrame:
+        """One row per run of ``with_run_number``: its key, its number and the measures of its rows."""
+        window = self._window
+        place = F.row_number().over(window).cast("long")
+        if self.is_sliced:
+            place += F.expr(f"shiftleft(coalesce({SLICE}, 0), 32)")
+        number = F.sum(_opens(continues)).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        grouped = self.rows.withColumns({name: number, PLACE: place}).groupBy(*self._partition, name)
+        if not self.is_sliced:
+            return grouped.agg(*(measure.whole(column) for column, measure in measures.items()))
+
+        # A slice's run 0 began in an earlier slice, so adding the runs before gives both pieces one number.
+        pieces = materialize(grouped.agg(*(part for column, m in measures.items() for part in m.of_piece(column))))
+        cut = pieces.where(self._oversized)
+        merged = (
+            self._carry_over(cut, cut, {name: (F.col(name) > 0).cast("long")}, F.sum, _plus)
+            .groupBy(*self.key, name)
+            .agg(*(measure.merged(column) for column, measure in measures.items()))
+        )
+        return merged.unionByName(pieces.where(~self._oversized).select(*merged.columns))
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.key] if self.cuts is None else [*self.key, _SLICE]
+        return [*self.key, SLICE] if self.is_sliced else [*self.key]
 
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
-    def _with_shifted(self, columns: Sequence[str], offsets: Sequence[int]) -> Timeline:
-        window = self._window
-        wanted = {_shifted_name(column, offset): (column, offset) for column in columns for offset in offsets}
-        shifted = {name: F.lag(column, -offset).over(window) for name, (column, offset) in wanted.items()}
-        if self.cuts is None:
-            return self.with_columns(**shifted)
-
-        def beyond_slice(column: str, offset: int) -> Column:
-            return F.get("_beyond", F.lit(0) if offset > 0 else -offset - F.col("_row"))[column]
-
-        rows = (
-            self.rows.withColumns({**shifted, "_row": F.row_number().over(window)})
-            .join(self._rows_beyond_slices(columns, len(offsets), ahead=offsets[0] > 0), self._partition, "left")
-            .withColumns({name: F.coalesce(name, beyond_slice(*source)) for name, source in wanted.items()})
-        )
-        return replace(self, rows=rows.drop("_row", "_beyond"))
-
-    def _rows_beyond_slices(self, columns: Sequence[str], count: int, ahead: bool) -> DataFrame:
-        """Per slice, the ``count`` rows next to it on one side, nearest first."""
-        outward = F.asc if ahead else F.desc
-        in_slice = Window.partitionBy(*self._partition).orderBy(*map(outward, self.order))
-        further_out = Window.partitionBy(*self.key).orderBy(outward(_SLICE), "_depth").rowsBetween(1, count)
-        return lookup_table(
-            self.rows.where(self.cuts.oversized)
-            .withColumn("_depth", F.row_number().over(in_slice))
-            .where(F.col("_depth") <= count)
-            .withColumn("_beyond", F.collect_list(F.struct(*columns)).over(further_out))
-            .groupBy(*self._partition)
-            .agg(F.max_by("_beyond", "_depth").alias("_beyond"))
-        )
+    @property
+    def _neighbours(self) -> WindowSpec:
+        if not self.reach:
+            raise ValueError("neighbours need a timeline with a reach, and before any filter")
+        return self._window
 
     def _with_running(
-        self,
-        values: dict[str, Column],
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        last_row: int,
+        self, values: dict[str, Column], aggregate: Aggregate, combine: Callable[..., Column], last_row: int
     ) -> Timeline:
         so_far = self._window.rowsBetween(Window.unboundedPreceding, last_row)
-        running = self.with_columns(**{name: aggregate(value).over(so_far) for name, value in values.items()})
-        if self.cuts is None:
-            return running
+        rows = self.rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+        if self.is_sliced:
+            rows = self._carry_over(rows, self.rows.where(self._oversized), values, aggregate, combine)
+        return replace(self, _overlapping=rows, reach=0)
 
+    def _carry_over(
+        self,
+        rows: DataFrame,
+        source: DataFrame,
+        values: dict[str, Column],
+        aggregate: Aggregate,
+        combine: Callable[..., Column],
+    ) -> DataFrame:
+        """Combine each named column of ``rows`` with the aggregate of its value over the earlier slices."""
         before = {name: f"_{name}_before" for name in values}
-        earlier_slices = Window.partitionBy(*self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = lookup_table(
-            self.rows.where(self.cuts.oversized)
-            .groupBy(*self._partition)
+        earlier_slices = Window.partitionBy(*self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        per_slice = lookup_table(
+            source.groupBy(*self._partition)
             .agg(*(aggregate(value).alias(before[name]) for name, value in values.items()))
             .withColumns({column: aggregate(F.col(column)).over(earlier_slices) for column in before.values()})
         )
-        rows = running.rows.join(carried, self._partition, "left").withColumns(
-            {name: combine(F.col(name), F.col(column)) for name, column in before.items()}
-        )
-        return replace(self, rows=rows.drop(*before.values()))
+        combined = {name: combine(F.col(name), F.col(column)) for name, column in before.items()}
+        return rows.join(per_slice, self._partition, "left").withColumns(combined).drop(*before.values())
+
+
+def _opens(continues: Column) -> Column:
+    return F.when(continues, 0).otherwise(1)
+
+
+def _plus(own: Column, before: Column) -> Column:
+    return own + F.coalesce(before, F.lit(0))

@@ -7,15 +7,17 @@ over many tasks, which a per-key state function can't do.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import elapsed, wide
 from roadwatch.operators.accidents import ACCIDENT_ALERT_FIELDS, sliding_windows, stands_still
-from roadwatch.operators.reports import gap_before
 from roadwatch.operators.sections import too_fast, visits_with_endings
 from roadwatch.rules import Section
+from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.timeline import Timeline, following, previous
 from roadwatch.schema import PASSAGE, TIME_ORDER, TRACK
 from roadwatch.sources.batch_tables import Handover, KeyedTable
@@ -49,13 +51,13 @@ class MicroBatch:
             return F.lit(self.final)
         return F.coalesce(second < self.horizon, F.lit(False))
 
-    def resume(self, remembered: DataFrame, key: Sequence[str]) -> Timeline:
+    def resume(self, remembered: DataFrame, key: Sequence[str], reach: int) -> Timeline:
         """A timeline of the reports, preceded by each key's ``memory`` array. Those rows have ``turn`` < 0."""
         earlier = remembered.select("*", F.posexplode("memory").alias("index", "report")).selectExpr(
             *key, "report.*", "index - size(memory) AS turn"
         )
         rows = self.reports.withColumn("turn", F.lit(0)).unionByName(earlier, allowMissingColumns=True)
-        return Timeline.of(rows, key, ["turn", *(column for column in self.order if column not in key)])
+        return Timeline.of(rows, key, ["turn", *(column for column in self.order if column not in key)], reach)
 
 
 class SectionRadar:
@@ -71,7 +73,7 @@ class SectionRadar:
 
     def advance(self, batch: MicroBatch) -> DataFrame:
         """The alerts of the visits that this batch closes."""
-        tracks = batch.resume(self._visits.received_by(batch.number), TRACK)
+        tracks = batch.resume(self._visits.received_by(batch.number), TRACK, reach=1)
         # The reports between the remembered ones are gone, so the gaps among those aren't silences.
         visits = visits_with_endings(tracks, self._section, bridged=F.col("turn") < 0)
 
@@ -103,7 +105,8 @@ class AccidentDetector:
 
     def advance(self, batch: MicroBatch) -> DataFrame:
         """The alerts whose last report is in this batch."""
-        windows = sliding_windows(batch.resume(self._recall(batch), PASSAGE).with_following("time"), self._run_length)
+        passages = batch.resume(self._recall(batch), PASSAGE, self._run_length - 1)
+        windows = sliding_windows(passages.with_following("time"))
 
         remember = following("time").isNull()
         if self._idle_s is not None:
@@ -137,25 +140,28 @@ class StopTracker:
 
     def advance(self, batch: MicroBatch) -> DataFrame:
         """The standstills that are still ``open``, or that this batch closes as ``moved_on`` or ``silent``."""
-        # An open run comes back as its last report, standing for all of its reports.
-        resumed = self._runs.received_by(batch.number).where("status = 'open'").withColumnRenamed("time2", "time")
-        fresh = batch.reports.selectExpr(*TRACK, *TIME_ORDER, "time AS time1", "1L AS reports")
-        tracks = Timeline.of(fresh.unionByName(resumed, allowMissingColumns=True), TRACK, TIME_ORDER)
-        tracks = tracks.with_previous(*TIME_ORDER).with_following("time").with_running_sum(seen=F.col("reports"))
-
-        unmoved = (previous("seg") == F.col("seg")) & (previous("pos") == F.col("pos"))
-        opening = F.when(unmoved & (gap_before() <= self._silence_s), None).otherwise(F.expr("seen - reports"))
-        raised = F.when(F.expr("seen - seen_before_run") >= self._run_length, F.coalesce("raised_time", "time"))
-        runs = (
-            tracks.with_running_max(seen_before_run=opening)
-            .rows.groupBy(*PASSAGE, "pos", "seen_before_run")
-            .agg(
-                F.min("time1").alias("time1"),
-                F.min(raised).alias("raised_time"),
-                F.max("time").alias("time2"),
-                F.sum("reports").alias("reports"),
-                F.max_by(following("time"), "seen").alias("next_time"),
-            )
+        reach = self._run_length - 1
+        # An open run comes back as copies of its last report, enough to fill a window. The first bears its count.
+        memory = f"""transform(sequence(1, least(reports, {reach})), copy ->
+                         struct(time2 AS time, seg, pos, time1, raised_time, if(copy = 1, reports, 0) AS reports))"""
+        remembered = self._runs.received_by(batch.number).where("status = 'open'").withColumn("memory", F.expr(memory))
+        tracks = batch.resume(remembered, TRACK, reach).with_previous(*TIME_ORDER).with_following("time", "pos")
+
+        def stands_for(size: int) -> Column:
+            same_segment = [previous("seg", steps) == F.col("seg") for steps in range(1, size)]
+            return reduce(and_, same_segment, stands_still(size, self._silence_s))
+
+        may_stay = F.coalesce(following("pos") == F.col("pos"), F.lit(True))
+        runs = tracks.where(stands_for(2) | may_stay).summarize_runs(
+            "run",
+            continues=stands_for(2),
+            seg=run.least("seg"),
+            pos=run.least("pos"),
+            time1=run.least(F.coalesce("time1", "time")),
+            raised_time=run.least(F.coalesce("raised_time", F.when(stands_for(self._run_length), F.col("time")))),
+            time2=run.greatest("time"),
+            reports=run.total(F.coalesce("reports", F.lit(1))),
+            next_time=run.last(following("time")),
         )
 
         deadline = wide("time2") + self._silence_s

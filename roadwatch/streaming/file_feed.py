@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadwatch.functions.measures import floor_to
-from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING
+from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING, relevant_lines
 from roadwatch.operators.reports import malformed_lines, valid_reports
 from roadwatch.operators.speeding import speeding_alerts
 from roadwatch.rules import DEFAULT_RULES, Rules
@@ -46,9 +46,12 @@ class FileFeedJob(StreamingJob):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"lines": stream.writeStream.foreachBatch(self._process)}
 
+    def _parse(self, scanned: DataFrame) -> DataFrame:
+        return parse_scan(scanned, self.strict)
+
     def _process(self, rows: DataFrame, number: int) -> None:
         final = self.holds_back and rows.where(END_OF_INPUT).count() > 0
-        with cached(parse_scan(rows.where(f"NOT {END_OF_INPUT}").drop(END_OF_INPUT), self.strict)) as parsed:
+        with cached(self._parse(rows.where(f"NOT {END_OF_INPUT}").drop(END_OF_INPUT))) as parsed:
             self.quarantine.append(number, malformed_lines(parsed))
             self._consume(number, parsed, final)
 
@@ -78,6 +81,9 @@ class FileAlerts(FileFeedJob):
     def result(self) -> DataFrame:
         return read_alerts(self.spark, self.output_path, self.kinds)
 
+    def _parse(self, scanned: DataFrame) -> DataFrame:
+        return relevant_lines(super()._parse(scanned), self.kinds, self.rules)
+
     def _consume(self, number: int, parsed: DataFrame, final: bool) -> None:
         if SPEEDING in self.kinds:
             append_alerts(speeding_alerts(parsed, self.rules.speed_limit_mph), SPEEDING, self.output, number)
@@ -121,6 +127,7 @@ class DistinctReportLoader(FileFeedJob):
         hour = floor_to("time", 3600)
         # Usually two or three, and 32-bit seconds span only 1.2 million.
         hours = parsed.agg(F.collect_set(hour)).first()[0]
-        arrived = valid_reports(number_lines(parsed)).groupBy(*REPORT_FIELDS).agg(F.min("file_id").alias("first_file_id"))
+        reports = valid_reports(number_lines(parsed))
+        arrived = reports.groupBy(*REPORT_FIELDS).agg(F.min("file_id").alias("first_file_id"))
         new = arrived.join(self._table.read().where(F.col("hour_start").isin(hours)), [*REPORT_FIELDS], "left_anti")
         self._table.append(number, new.withColumn("hour_start", hour).sortWithinPartitions("time"))
