@@ -4,6 +4,8 @@ Each step writes only what it changes, in one atomic batch, and works out from t
 is still to do. A run that was stopped anywhere is finished by running it again. Run one at a time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ class ReportArchive:
         self._reports = KeyedTable(folder / "reports", f"{ARCHIVE_SCHEMA}, origin string", READING)
         self._set_aside = BatchTable(folder / "set_aside", ARCHIVE_SCHEMA)
 
+    def exists(self) -> bool:
+        return self._reports.next_number() > 0
+
     def create(self, reports: DataFrame) -> None:
         """Store the live feed's reports as they are."""
         self._reports.create(reports.withColumn("origin", F.lit("kept")))
@@ -39,8 +44,9 @@ class ReportArchive:
         if not changes.isEmpty():
             self._reports.upsert(self._reports.next_number(), changes)
 
-    def read(self) -> DataFrame:
-        return self._reports.read()
+    def read(self, vehicles: DataFrame | None = None) -> DataFrame:
+        """All reports, or those of the ids in ``vehicles``."""
+        return self._reports.read(narrow=_of_vehicles(vehicles))
 
     def set_aside(self) -> DataFrame:
         """The backfill rows that lacked a field."""
@@ -57,26 +63,52 @@ class AlertArchive:
         self._lines = KeyedTable(Location(spark, path), schema, ["kind", "value"])
         self._rules = rules
 
+    def exists(self) -> bool:
+        return self._lines.next_number() > 0
+
     def create(self, reports: DataFrame) -> None:
         """Store the alerts of a full run."""
         self._lines.create(all_alerts(reports, self._rules).groupBy(*self._LINE).agg(F.count("*").alias("copies")))
 
-    def refresh(self, merged: DataFrame, backfill: DataFrame) -> DataFrame:
-        """Catch up with a backfill that ``merged`` includes. Returns the lines whose number changed.
+    def refresh(self, vehicles: DataFrame, their_reports: DataFrame) -> DataFrame:
+        """Rerun the detectors for some vehicles, given all their reports. Returns the lines whose number changed.
 
-        Every alert depends on one vehicle's reports alone, so only the backfill's vehicles are rerun.
+        Every alert depends on one vehicle's reports alone, so the other vehicles' alerts stay right.
         """
-        vehicles = lookup_table(complete_reports(backfill).select("vid").distinct())
-        changed = materialize(
-            differing_counts(
-                self._LINE,
-                count_before=self._lines.read(narrow=lambda lines: lines.join(vehicles, "vid", "left_semi")),
-                count_after=all_alerts(materialize(merged.join(vehicles, "vid", "left_semi")), self._rules),
-            )
-        )
+        rerun = all_alerts(materialize(their_reports), self._rules)
+        changed = materialize(differing_counts(self._LINE, count_before=self.read(vehicles), count_after=rerun))
         if not changed.isEmpty():
             self._lines.upsert(self._lines.next_number(), changed.withColumnRenamed("count_after", "copies"))
         return changed.drop("vid")
 
-    def read(self) -> DataFrame:
-        return self._lines.read().where("copies > 0")
+    def read(self, vehicles: DataFrame | None = None) -> DataFrame:
+        """All lines, or those of the ids in ``vehicles``."""
+        return self._lines.read(narrow=_of_vehicles(vehicles)).where("copies > 0")
+
+
+def create_store(reports: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Store reports in ``<path>/archive`` and their alerts in ``<path>/alerts``."""
+    archive, alerts = _open_store(reports.sparkSession, path, rules)
+    if alerts.exists():
+        raise FileExistsError(f"{path} already holds a store")
+    if not archive.exists():
+        archive.create(reports)
+    alerts.create(archive.read())
+
+
+def apply_backfill(backfill: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Merge a backfill into a store and refresh its alerts. Returns the lines to retract and to add."""
+    archive, alerts = _open_store(backfill.sparkSession, path, rules)
+    if not alerts.exists():
+        raise FileNotFoundError(f"{path} holds no store")
+    archive.merge(backfill)
+    vehicles = lookup_table(complete_reports(backfill).select("vid").distinct())
+    return alerts.refresh(vehicles, archive.read(vehicles))
+
+
+def _open_store(spark: SparkSession, path: str, rules: Rules) -> tuple[ReportArchive, AlertArchive]:
+    return ReportArchive(spark, f"{path}/archive"), AlertArchive(spark, f"{path}/alerts", rules)
+
+
+def _of_vehicles(vehicles: DataFrame | None) -> Callable[[DataFrame], DataFrame] | None:
+    return None if vehicles is None else lambda rows: rows.join(vehicles, "vid", "left_semi")

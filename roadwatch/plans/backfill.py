@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.jobs.backfill import AlertArchive, ReportArchive
+from roadwatch.jobs.backfill import ReportArchive, apply_backfill, create_store
 from roadwatch.plans import rules_sql as sql
 from roadwatch.session import scratch_folder
 from roadwatch.sources.tables import read_archive, read_table
@@ -29,9 +29,9 @@ UNION ALL BY NAME SELECT *, 'added' AS origin FROM winners ANTI JOIN position_re
 
 def refresh_alerts_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's alerts, bring them up to date with the backfill and list what changed."""
-    alerts = AlertArchive(spark, scratch_folder(spark, "alerts"))
-    alerts.create(read_archive(spark, data_dir))
-    return alerts.refresh(merge_backfill(spark, data_dir), read_table(spark, data_dir, "backfill_reports"))
+    store = scratch_folder(spark, "store")
+    create_store(read_archive(spark, data_dir), store)
+    return apply_backfill(read_table(spark, data_dir, "backfill_reports"), store)
 
 
 REFRESH_ALERTS_AFTER_BACKFILL_SQL = f"""

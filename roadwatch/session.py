@@ -9,19 +9,34 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-# Recording the Python call site of every column makes plans ten times slower to build, and the live
-# jobs build theirs once per micro-batch.
-JOB_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_JOB_SETTINGS = {
+    # Recording the Python call site of every column makes plans ten times slower to build, and the
+    # streaming jobs build theirs once per micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark remove an intermediate result from the shared folder once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def job_session(name: str) -> SparkSession:
+    """The session that spark-submit configured. Streaming state is kept off the heap unless it says otherwise."""
+    spark = SparkSession.builder.appName(name).config(map=_JOB_SETTINGS).getOrCreate()
+    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    return spark
 
 
 def local_session(name: str, cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on this machine, for trials and tests. On a cluster, spark-submit configures it."""
+    """A session on this machine, for trials and tests."""
     defaults = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        **JOB_SETTINGS,
+        **_JOB_SETTINGS,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName(name)
     return builder.config(map=defaults | (settings or {})).getOrCreate()
