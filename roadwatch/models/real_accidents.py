@@ -12,7 +12,7 @@ from roadwatch.operators.reports import complete_reports
 from roadwatch.operators.standstills import approaching_traffic
 from roadwatch.rules import MAX_GAP_S
 from roadwatch.scaling.ranges import ANY_LENGTH, SHORT, group_seconds_by_span
-from roadwatch.scaling.reuse import materialize
+from roadwatch.scaling.reuse import lookup_table, materialize, prefilter
 from roadwatch.schema import STOP, TRACK
 
 
@@ -25,10 +25,10 @@ def accident_classifier(reports: DataFrame, patrol_checks: DataFrame, holdout_fr
     stops = materialize(with_pileup(stop_episodes(reports)))
     company = stops.groupBy(*PILEUP).agg((F.min("vid") != F.max("vid")).alias("has_company"))
     examples = materialize(
-        stops.join(company, [*PILEUP])
-        .join(_own_behaviour(stops, reports), [*STOP])
-        .join(approaching_traffic(stops, reports, segments=1), [*STOP])
-        .join(_verdicts(stops, patrol_checks), [*STOP])
+        stops.join(approaching_traffic(stops, reports, segments=1), [*STOP])
+        .join(lookup_table(company), [*PILEUP])
+        .join(lookup_table(_own_behaviour(stops, reports)), [*TRACK, "time1"])
+        .join(lookup_table(_verdicts(stops, patrol_checks)), ["vid", "xway", "time1", "time2"])
         .withColumn("held_out", F.col("time1") >= holdout_from)
     )
     features = {
@@ -47,13 +47,12 @@ def accident_classifier(reports: DataFrame, patrol_checks: DataFrame, holdout_fr
 def _own_behaviour(stops: DataFrame, reports: DataFrame) -> DataFrame:
     """What the vehicle reported from two intervals before it stopped until three after."""
     seconds = (
-        complete_reports(reports)
-        .join(stops.select(*TRACK).distinct(), [*TRACK], "left_semi")
+        prefilter(complete_reports(reports), stops.select(*TRACK))
         .groupBy(*TRACK, "time")
         .agg(F.avg("spd").alias("spd"), F.expr("avg(int(lane BETWEEN 1 AND 3)) AS in_lane"))
     )
     start, end = wide("time1") - 2 * MAX_GAP_S, wide("time1") + 3 * MAX_GAP_S
-    return group_seconds_by_span(stops.select(*STOP), seconds, TRACK, start, end, SHORT).agg(
+    return group_seconds_by_span(stops.select(*TRACK, "time1").distinct(), seconds, TRACK, start, end, SHORT).agg(
         F.expr("max_by(spd, if(time < time1, time, NULL)) AS approach_spd"),
         F.expr("avg(int(spd = 0)) FILTER (WHERE time >= time1) AS at_rest"),
         F.expr("avg(in_lane) FILTER (WHERE time >= time1) AS in_lane"),
@@ -63,6 +62,6 @@ def _own_behaviour(stops: DataFrame, reports: DataFrame) -> DataFrame:
 def _verdicts(stops: DataFrame, patrol_checks: DataFrame) -> DataFrame:
     key = ["vid", "xway"]
     seconds = patrol_checks.dropna().groupBy(*key, "time").agg(F.max(F.struct("check_id", "is_accident")).alias("last"))
-    spans = stops.select(*STOP, "time2")
+    spans = stops.select(*key, "time1", "time2").distinct()
     checked = group_seconds_by_span(spans, seconds, key, wide("time1"), wide("time2"), ANY_LENGTH)
-    return checked.agg(F.max("last")["is_accident"].alias("label")).drop("time2")
+    return checked.agg(F.max("last")["is_accident"].alias("label"))

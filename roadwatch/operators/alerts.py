@@ -47,7 +47,7 @@ def printable_fields(kind: str) -> list[Column]:
     return [two_decimals(F.col(name)).alias(name) if name == "avg_spd" else F.col(name) for name in ALERT_FIELDS[kind]]
 
 
-def format_alerts(alerts: DataFrame, kind: str) -> DataFrame:
+def format_alerts(alerts: DataFrame, kind: str, *extra_columns: str) -> DataFrame:
     """Bring alerts to one layout: ``kind, vid, xway``, the ``moment`` they were raised and their line ``value``."""
     return alerts.select(
         F.lit(kind).alias("kind"),
@@ -55,6 +55,7 @@ def format_alerts(alerts: DataFrame, kind: str) -> DataFrame:
         "xway",
         F.col("time" if kind == SPEEDING else "time2").alias("moment"),
         F.concat_ws(",", *printable_fields(kind)).alias("value"),
+        *extra_columns,
     )
 
 

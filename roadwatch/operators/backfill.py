@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.reports import complete_reports
-from roadwatch.scaling.reuse import lookup_table
+from roadwatch.scaling.reuse import materialize, prefilter
 from roadwatch.schema import VERSION_ORDER
 
 READING = ["vid", "time"]
-_VERSION = ("received", *VERSION_ORDER)
 
 
 def backfill_changes(archive: DataFrame, backfill: DataFrame) -> DataFrame:
@@ -18,15 +17,18 @@ def backfill_changes(archive: DataFrame, backfill: DataFrame) -> DataFrame:
     that reading (origin ``kept``), and ``added`` otherwise. Readings that a backfill has already brought
     up to that version are left out, so backfills can be repeated or applied in any order.
     """
-    winners = lookup_table(complete_reports(backfill).groupBy(*READING).agg(F.max(F.struct(*_VERSION)).alias("winner")))
-    up_to_date = (F.col("origin") != "kept") & (F.struct(*_VERSION) >= F.col("winner"))
+    version = F.struct("received", *VERSION_ORDER)
+    winners = materialize(complete_reports(backfill).groupBy(*READING).agg(F.max(version).alias("winner")))
     stored = (
-        archive.join(winners, READING)
+        prefilter(archive, winners.select(*READING))
         .groupBy(*READING)
-        .agg(F.bool_or(up_to_date).alias("up_to_date"), F.bool_or(F.col("origin") != "added").alias("delivered"))
+        .agg(
+            F.max(F.when(F.col("origin") != "kept", version)).alias("applied"),
+            F.bool_or(F.col("origin") != "added").alias("delivered"),
+        )
     )
     return (
-        stored.join(winners, READING, "right")
-        .where("up_to_date IS NOT TRUE")
+        winners.join(stored, READING, "left")
+        .where("applied IS NULL OR applied < winner")
         .selectExpr(*READING, "winner.*", "if(delivered, 'replaced', 'added') AS origin")
     )

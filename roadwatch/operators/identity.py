@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import distance, progress, wide
+from roadwatch.operators.alerts import ACCIDENT, SECTION, detect, format_alerts
 from roadwatch.operators.reports import complete_reports, gap_before
-from roadwatch.rules import MPH_PER_METRE_PER_SECOND
+from roadwatch.rules import DEFAULT_RULES, MPH_PER_METRE_PER_SECOND, Rules
 from roadwatch.scaling.graphs import numbered_nodes, trace_roots
 from roadwatch.scaling.ranges import as_of_join, both_ways
 from roadwatch.scaling.reuse import lookup_table, materialize
@@ -52,12 +53,35 @@ def untangle_shared_ids(reports: DataFrame) -> DataFrame:
     track gets a ``unit_id`` of its own. Any other id is one track and keeps its ``vid`` as ``unit_id``.
     Put ``unit_id`` in place of ``vid`` to run a detector on the separated vehicles.
     """
-    reports = complete_reports(reports)
-    suspects = lookup_table(shared_id_suspects(reports).select("vid"))
-    shared = reports.join(suspects, "vid", "left_semi")
-    separated = shared.join(_tracks(shared), [*_SIGHTING]).withColumn("unit_id", F.xxhash64("vid", "track"))
-    trusted = reports.join(suspects, "vid", "left_anti").withColumns({"track": F.lit(1), "unit_id": F.col("vid")})
-    return separated.unionByName(trusted).select(*reports.columns, "track", "unit_id")
+    suspects = _suspect_ids(reports)
+    trusted = complete_reports(reports).join(suspects, "vid", "left_anti")
+    untouched = trusted.withColumns({"track": F.lit(1), "unit_id": F.col("vid")})
+    return _separated(reports, suspects).unionByName(untouched).select(*reports.columns, "track", "unit_id")
+
+
+def untangled_alerts(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The section and accident alerts of the separate vehicles behind each suspect id.
+
+    Interleaved reports of several vehicles hide most of these. Each ``value`` is an ordinary alert line
+    with the shared id in it, and ``track`` says which of that id's vehicles raised it.
+    """
+    separated = materialize(_separated(reports, _suspect_ids(reports)))
+    units = separated.select("unit_id", "vid", "track").distinct()
+
+    def alerts_of(kind: str) -> DataFrame:
+        alerts = detect(separated.withColumn("vid", F.col("unit_id")), kind, rules)
+        return format_alerts(alerts.withColumnRenamed("vid", "unit_id").join(units, "unit_id"), kind, "track")
+
+    return alerts_of(SECTION).unionByName(alerts_of(ACCIDENT))
+
+
+def _suspect_ids(reports: DataFrame) -> DataFrame:
+    return lookup_table(shared_id_suspects(reports).select("vid"))
+
+
+def _separated(reports: DataFrame, suspects: DataFrame) -> DataFrame:
+    shared = complete_reports(reports).join(suspects, "vid", "left_semi")
+    return shared.join(_tracks(shared), [*_SIGHTING]).withColumn("unit_id", F.xxhash64("vid", "track"))
 
 
 def _tracks(reports: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from roadwatch.operators.hazards import nearest_ahead
 from roadwatch.rules import SEGMENT_METRES
 from roadwatch.scaling.graphs import numbered_nodes, trace_roots, with_component
 from roadwatch.scaling.ranges import both_ways, interleave, meet_in_time_blocks, probe_rows
-from roadwatch.scaling.reuse import materialize
+from roadwatch.scaling.reuse import lookup_table, materialize
 from roadwatch.scaling.timeline import Timeline
 from roadwatch.schema import ROAD, STOP
 
@@ -66,7 +66,7 @@ def incident_clusters(stops: DataFrame, reach_m: int = SEGMENT_METRES) -> DataFr
         F.count("*").alias("episodes"),
         F.count_distinct("vid").alias("vehicles"),
     )
-    return members.select(*STOP, "component").join(incidents, "component").drop("component")
+    return members.select(*STOP, "component").join(lookup_table(incidents), "component").drop("component")
 
 
 def secondary_accident_chains(stops: DataFrame, reach_m: int = SEGMENT_METRES) -> DataFrame:

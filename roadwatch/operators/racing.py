@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import floor_to
 from roadwatch.scaling.graphs import with_component
-from roadwatch.scaling.reuse import materialize
+from roadwatch.scaling.reuse import lookup_table, materialize
 
 
 def racing_groups(section_alerts: DataFrame, within_s: int = 30, few_passes: int = 12) -> DataFrame:
@@ -38,7 +38,8 @@ def racing_groups(section_alerts: DataFrame, within_s: int = 30, few_passes: int
     )
     convoys = materialize(with_component(convoys, links))
     groups = convoys.groupBy("component").agg(F.min("node").alias("group_vid"), F.sum("size").alias("group_size"))
-    return vehicles.join(convoys.join(groups, "component"), "node").select("vid", "partners", "group_vid", "group_size")
+    grouped = convoys.join(lookup_table(groups), "component")
+    return vehicles.join(grouped, "node").select("vid", "partners", "group_vid", "group_size")
 
 
 def _convoys(passes: DataFrame, few_passes: int) -> DataFrame:
@@ -47,12 +48,14 @@ def _convoys(passes: DataFrame, few_passes: int) -> DataFrame:
     Such a convoy is matched once for all its members. ``busy`` vehicles stand alone, and their passes
     are never gathered into an ``itinerary``.
     """
-    counted = passes.join(passes.groupBy("vid").count(), "vid").withColumn("busy", F.col("count") > few_passes)
-    vehicles = counted.groupBy("vid", "count", "busy").agg(
-        F.expr("sort_array(collect_list(if(busy, NULL, pass))) AS itinerary")
+    busy = materialize(passes.groupBy("vid").count().where(F.col("count") > few_passes))
+    itineraries = materialize(passes.join(busy, "vid", "left_anti")).groupBy("vid").agg(
+        F.count("*").alias("count"), F.sort_array(F.collect_list("pass")).alias("itinerary")
     )
-    leaders = vehicles.groupBy("itinerary").agg(F.min("vid").alias("leader"))
-    return vehicles.join(leaders, "itinerary").withColumn("node", F.expr("if(busy, vid, leader)"))
+    leaders = materialize(itineraries.groupBy("itinerary").agg(F.min("vid").alias("node")))
+    alone = busy.withColumn("node", F.col("vid"))
+    vehicles = itineraries.join(leaders, "itinerary").unionByName(alone, allowMissingColumns=True)
+    return vehicles.withColumn("busy", F.isnull("itinerary"))
 
 
 def _joined_on_two_passes(leaders: DataFrame, within_s: int) -> DataFrame:

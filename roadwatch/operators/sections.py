@@ -18,7 +18,7 @@ from roadwatch.rules import RADAR_SECTION, SEGMENT_COUNT, Section
 from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.reuse import lookup_table
 from roadwatch.scaling.timeline import Timeline, following, previous
-from roadwatch.schema import REPORT_FIELDS, TIME_ORDER, TRACK
+from roadwatch.schema import FULL_TIME_ORDER, REPORT_FIELDS, TIME_ORDER, TRACK
 
 SECTION_ALERT_FIELDS = ("time1", "time2", "vid", "xway", "dir", "avg_spd")
 
@@ -73,6 +73,13 @@ def average_speed(spans: DataFrame) -> DataFrame:
     return spans.withColumn("avg_spd", average_mph(distance("pos1", "pos2"), elapsed("time1", "time2")))
 
 
+def leg_speeds(reports: DataFrame) -> DataFrame:
+    """The average speed from each report to its track's next, beside the ``spd`` that the later one showed."""
+    legs = track_timeline(reports, FULL_TIME_ORDER).with_previous("time", "pos").rows.where(gap_before() > 0)
+    ends = {"time1": previous("time"), "pos1": previous("pos"), "time2": F.col("time"), "pos2": F.col("pos")}
+    return average_speed(legs.withColumns(ends).select(*TRACK, *ends, "spd"))
+
+
 def too_fast(visits: DataFrame, section: Section) -> DataFrame:
     """The alerts among summarized visits. The limit is compared with the unrounded speed."""
     return visits.where(F.col("avg_spd") > section.limit_mph).select(*SECTION_ALERT_FIELDS)

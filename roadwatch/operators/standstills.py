@@ -12,7 +12,7 @@ from roadwatch.operators.sections import section_speed_alerts
 from roadwatch.operators.speeding import speeding_alerts
 from roadwatch.rules import ACCIDENT_RUN_LENGTH, DEFAULT_RULES, Rules
 from roadwatch.scaling.ranges import SHORT, group_seconds_by_span, interleave, probe_rows
-from roadwatch.scaling.reuse import lookup_table, materialize
+from roadwatch.scaling.reuse import lookup_table, materialize, prefilter
 from roadwatch.schema import ROAD, SEGMENT, STOP
 
 
@@ -42,12 +42,16 @@ def speeding_before_accident(reports: DataFrame, lead_up_s: int = 600, rules: Ru
         .groupBy(*key, "time")
         .agg(F.count("spd").alias("spot"), F.max("spd").alias("spd"), F.count_if(F.isnull("spd")).alias("section"))
     )
-    stops = stop_episodes(reports, rules.run_length).select(*STOP)
-    return group_seconds_by_span(stops, seconds, key, wide("time1") - lead_up_s, wide("time1") - 1, SHORT).agg(
+    stops = materialize(stop_episodes(reports, rules.run_length).select(*STOP))
+    lead_ups = stops.select(*key, "time1").distinct()
+    recorded = group_seconds_by_span(lead_ups, seconds, key, wide("time1") - lead_up_s, wide("time1") - 1, SHORT).agg(
         F.coalesce(F.sum("spot"), F.lit(0)).alias("speeding_alerts"),
         F.max("spd").alias("max_spd"),
         F.coalesce(F.sum("section"), F.lit(0)).alias("section_alerts"),
     )
+    return stops.join(lookup_table(recorded), lead_ups.columns).select(
+        *STOP, "speeding_alerts", "max_spd", "section_alerts"
+    )
 
 
 def accident_traffic_impact(reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH) -> DataFrame:
@@ -79,9 +83,8 @@ def approaching_traffic(stops: DataFrame, reports: DataFrame, window_s: int = 30
         return F.expr(f"sum(CASE edge WHEN {start} THEN -{column} WHEN {start + 1} THEN {column} END)")
 
     own = ["vid", *ROAD, "approach"]
-    signed = totals_at_edges(traffic, own[1:], 1).unionByName(
-        totals_at_edges(traffic.join(lookup_table(approaches.select(*own).distinct()), own, "left_semi"), own, -1)
-    )
+    own_traffic = prefilter(traffic, approaches.select(*own))
+    signed = totals_at_edges(traffic, own[1:], 1).unionByName(totals_at_edges(own_traffic, own, -1))
     measures = []
     for side, start in (("before", -1), ("after", 0)):
         count = growth("reports", start)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.jobs.publishing import publish_archive_alerts
-from roadwatch.operators import accidents, alerts, sections, speeding
+from roadwatch.operators import accidents, alerts, hazards, sections, speeding
 from roadwatch.plans import rules_sql as sql
+from roadwatch.scaling.reuse import materialize
 from roadwatch.session import scratch_folder
 from roadwatch.sources.alert_files import read_alerts
 from roadwatch.sources.tables import read_archive, read_table
@@ -50,6 +51,22 @@ WHERE spd > coalesce(s.limit_mph, 90)
 """
 
 
+def average_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section radar's measurement between any two consecutive reports, to check gauges all along the road."""
+    return sections.leg_speeds(read_archive(spark, data_dir))
+
+
+AVERAGE_SPEED_SQL = f"""
+SELECT *, abs(pos2::BIGINT - pos1) / (time2::BIGINT - time1) * 2.2369362920544::DOUBLE AS avg_spd
+FROM (
+    SELECT vid, xway, dir, lag(time) OVER w AS time1, lag(pos) OVER w AS pos1, time AS time2, pos AS pos2, spd
+    FROM ({sql.COMPLETE_REPORTS_SQL})
+    WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY {sql.BY_TIME})
+)
+WHERE time2 > time1
+"""
+
+
 def section_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports in segments 52 to 56, grouped into numbered visits."""
     return sections.section_visits(read_archive(spark, data_dir))
@@ -124,6 +141,14 @@ def stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 STOP_EPISODES_SQL = sql.stop_episodes()
 
 
+def accident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sightings within 3 km behind an accident alert of the last 31 seconds, late reports included."""
+    return hazards.accident_warnings(read_archive(spark, data_dir), materialize(accident_alerts(spark, data_dir)))
+
+
+ACCIDENT_WARNINGS_SQL = sql.accident_warnings()
+
+
 def format_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of all three detectors in one table, each with the line that is published for it."""
     return alerts.all_alerts(read_archive(spark, data_dir))

@@ -68,16 +68,7 @@ def stream_accident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_archive(spark, data_dir), live_feed.AccidentWarnings).result()
 
 
-STREAM_ACCIDENT_WARNINGS_SQL = f"""
-SELECT time, vid, xway, dir, pos, min(ahead)::INT AS distance_m
-FROM (
-    SELECT r.*, (a.pos::BIGINT - r.pos) * CASE WHEN r.dir = 0 THEN 1 ELSE -1 END AS ahead
-    FROM ({ON_TIME_REPORTS_SQL}) r JOIN ({STREAM_ACCIDENT_ALERTS_SQL}) a
-      ON a.vid <> r.vid AND a.xway = r.xway AND a.dir = r.dir AND a.time2 BETWEEN r.time::BIGINT - 31 AND r.time
-)
-WHERE ahead BETWEEN 1 AND 3000
-GROUP BY ALL
-"""
+STREAM_ACCIDENT_WARNINGS_SQL = sql.accident_warnings(ON_TIME_REPORTS_SQL)
 
 
 def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,8 @@ HAVING jumps >= 3
 def untangle_shared_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with each shared id split into the tracks of separate vehicles."""
     return identity.untangle_shared_ids(read_archive(spark, data_dir))
+
+
+def untangled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section and accident alerts of the vehicles that hide behind shared ids."""
+    return identity.untangled_alerts(read_archive(spark, data_dir))

@@ -93,6 +93,19 @@ def accident_alerts(reports: str = COMPLETE_REPORTS_SQL, order: str = BY_TIME, c
     """
 
 
+def accident_warnings(reports: str = COMPLETE_REPORTS_SQL) -> str:
+    return f"""
+    SELECT time, vid, xway, dir, pos, min(ahead)::INT AS distance_m
+    FROM (
+        SELECT r.*, (a.pos::BIGINT - r.pos) * CASE WHEN r.dir = 0 THEN 1 ELSE -1 END AS ahead
+        FROM ({reports}) r JOIN ({accident_alerts(reports)}) a
+          ON a.vid <> r.vid AND a.xway = r.xway AND a.dir = r.dir AND a.time2 BETWEEN r.time::BIGINT - 31 AND r.time
+    )
+    WHERE ahead BETWEEN 1 AND 3000
+    GROUP BY ALL
+    """
+
+
 def stop_episodes(run_length: int = 4) -> str:
     return f"""
     SELECT vid, xway, seg, dir, pos, min(time) AS time1, max(time) AS time2,

@@ -34,6 +34,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize one side of a join: it is broadcast if its count allows, and shuffled otherwise."""
+    """Materialize one side of a join, and broadcast it if its count allows.
+
+    Otherwise both sides get a shuffle of their own, which is what lets adaptive execution split a hot key
+    of the other side. It can't do that when a table is joined straight to an aggregate of itself.
+    """
     rows = materialize(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a coming shuffle the rows that match none of the keys. With too many keys, all rows stay."""
+    keys = materialize(keys.distinct())
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows

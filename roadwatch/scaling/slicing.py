@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadwatch.scaling.reuse import cached, materialize
+from roadwatch.session import SHUFFLE_PARTITIONS_SETTING
 
 # The columns that slicing adds: a row's slice, null if its key isn't cut, and 1 on its copy in an overlap.
 SLICE, OVERLAP = "_slice", "_overlap"
@@ -75,9 +76,9 @@ def slice_oversized_keys(rows: DataFrame, key: Sequence[str], order: Sequence[st
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> _Cuts | None:
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if _estimated_bytes(rows) <= min_rows * _NEGLIGIBLE_BYTES:
+    if _input_bytes(rows) <= min_rows * _NEGLIGIBLE_BYTES:
         return None
-    usual_count = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    usual_count = _SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS_SETTING))
     slices = min(int(conf.get(SLICE_COUNT_SETTING, str(usual_count))), MAX_SLICE_COUNT)
     step = max(min(_SAMPLES_PER_SLICE, min_rows), 2 * reach + 1)
 
@@ -88,8 +89,10 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach:
         return _cut_every(sample.sample(min(1.0, slices * step / sampled), _SEED + 1), key, order, step, reach)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of everything that the rows are read from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def _cut_every(sample: DataFrame, key: Sequence[str], order: Sequence[str], step: int, reach: int) -> _Cuts:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _JOB_SETTINGS = {
     # Recording the Python call site of every column makes plans ten times slower to build, and the
@@ -32,7 +33,7 @@ def job_session(name: str) -> SparkSession:
 def local_session(name: str, cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, for trials and tests."""
     defaults = {
-        "spark.sql.shuffle.partitions": "8",
+        SHUFFLE_PARTITIONS_SETTING: "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -18,6 +18,7 @@ from roadwatch.operators.accidents import ACCIDENT_ALERT_FIELDS, sliding_windows
 from roadwatch.operators.sections import too_fast, visits_with_endings
 from roadwatch.rules import Section
 from roadwatch.scaling import run_measures as run
+from roadwatch.scaling.reuse import lookup_table
 from roadwatch.scaling.timeline import Timeline, following, previous
 from roadwatch.schema import PASSAGE, TIME_ORDER, TRACK
 from roadwatch.sources.batch_tables import Handover, KeyedTable
@@ -124,9 +125,9 @@ class AccidentDetector:
         return stored.where("alert").select(*ACCIDENT_ALERT_FIELDS)
 
     def _recall(self, batch: MicroBatch) -> DataFrame:
-        if self._idle_s is not None:
+        if self._idle_s is not None or batch.number == 0:
             return self._windows.received_by(batch.number)
-        touched = batch.reports.select(*PASSAGE).distinct()
+        touched = lookup_table(batch.reports.select(*PASSAGE).distinct())
         return self._history.read(batch.number, lambda history: history.join(touched, [*PASSAGE], "left_semi"))
 
 

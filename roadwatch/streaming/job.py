@@ -34,6 +34,9 @@ class StreamingJob(ABC):
     # Whether the job holds results back that only later input, or the end of it, can settle.
     holds_back: ClassVar[bool] = False
 
+    # Whether it aggregates in Spark's state store, whose number of partitions is fixed by the first run.
+    uses_state_store: ClassVar[bool] = False
+
     @property
     def output(self) -> Location:
         return Location(self.spark, self.output_path)

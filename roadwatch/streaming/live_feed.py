@@ -56,6 +56,8 @@ class LiveSpeedingAlerts(LiveFeedJob):
 class VehiclePositions(LiveFeedJob):
     """Keeps each vehicle's latest complete report and its number of reports. A late one never wins."""
 
+    uses_state_store = True
+
     def __post_init__(self) -> None:
         schema = ARCHIVE_SCHEMA.replace("received int", "reports bigint")
         self._table = KeyedTable(self.output / "positions", schema, ["vid"])

@@ -31,6 +31,8 @@ _END_S = 2**33
 class WindowJob(OnTimeJob):
     """Aggregates the on-time reports over event time. After its final run, it accepts no more input."""
 
+    uses_state_store = True
+
     def run(self, final: bool = False) -> None:
         super().run(final)
         if final:

@@ -78,7 +78,7 @@ def test_a_clone_that_hid_a_speeder_is_split_off(spark):
     untangled = identity.untangle_shared_ids(reports)
     assert bag(untangled.groupBy("vid", "track", "spd").count()) == bag([(7, 1, 90, 10), (7, 2, 50, 10), (8, 1, 50, 2)])
     assert section_speed_alerts(reports).count() == 0
-    assert section_speed_alerts(untangled.withColumn("vid", F.col("unit_id"))).count() == 1
+    assert bag(identity.untangled_alerts(reports)) == bag([("section", 7, 0, 240, "60,240,7,0,0,90.00", 1)])
 
 
 def test_vehicles_given_one_id_are_told_apart_again(spark, recordings):

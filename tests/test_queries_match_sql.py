@@ -73,6 +73,7 @@ def test_only_estimates_and_models_lack_sql():
         "section_alert_prediction",
         "segment_speed_forecast",
         "untangle_shared_ids",
+        "untangled_alerts",
     }
 
 
