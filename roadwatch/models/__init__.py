@@ -1,4 +1,4 @@
 """Models trained with Spark MLlib on features that are computed with DataFrames."""
 
-# By default, models learn from the first three hours of a recording and are judged on the rest.
+# By default, models learn from the first three hours of a recording and are tested on the rest.
 HOLDOUT_FROM_S = 10_800

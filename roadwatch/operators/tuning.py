@@ -99,7 +99,7 @@ def accident_rule_accuracy(
     )
     checks = patrol_checks.dropna().select("vid", "xway", "time", "is_accident")
     reach = {f"reach_{length}": F.when(F.col("reports") >= length, F.col("time2")) for length in run_lengths}
-    judged = probe_rows(interleave(checks, stops, ["vid", "xway"], ["time"]).with_running_max(**reach))
+    checked = probe_rows(interleave(checks, stops, ["vid", "xway"], ["time"]).with_running_max(**reach))
 
     real = F.col("is_accident")
     matrices = []
@@ -115,7 +115,7 @@ def accident_rule_accuracy(
             )
         )
     return (
-        judged.agg(F.array(*matrices).alias("matrices"))
+        checked.agg(F.array(*matrices).alias("matrices"))
         .select(F.inline("matrices"))
         .selectExpr(
             "*",

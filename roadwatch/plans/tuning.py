@@ -71,7 +71,7 @@ def accident_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACCIDENT_RULE_ACCURACY_SQL = f"""
 WITH stops AS MATERIALIZED ({sql.stop_episodes(2)}),
-judged AS (
+checked AS (
     SELECT run_length, is_accident,
            EXISTS (FROM stops s WHERE s.vid = c.vid AND s.xway = c.xway AND c.time BETWEEN time1 AND time2
                                   AND reports >= run_length) AS flagged
@@ -84,6 +84,6 @@ SELECT run_length::INT AS run_length,
        count(*) FILTER (NOT flagged AND NOT is_accident) AS true_neg,
        true_pos / nullif(true_pos + false_pos, 0) AS alert_precision,
        true_pos / nullif(true_pos + false_neg, 0) AS alert_recall
-FROM range(2, 11) AS lengths (run_length) LEFT JOIN judged USING (run_length)
+FROM range(2, 11) AS lengths (run_length) LEFT JOIN checked USING (run_length)
 GROUP BY lengths.run_length
 """

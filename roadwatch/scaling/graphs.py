@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.scaling.reuse import materialize
+from roadwatch.scaling.reuse import materialize, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contraction (Bögeholz, Brand and Todor, ICDE 2020): each pass merges every node into the neighbour
     with the smallest hash, so the graph shrinks geometrically, long chains included.
     """
-    edges = materialize(_simplified(edges))
+    edges = written_table(_simplified(edges))
     merges = []
     for salt in count():
-        merge = materialize(_smallest_neighbours(edges, salt))
+        merge = written_table(_smallest_neighbours(edges, salt))
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
-        edges = materialize(_simplified(edges))
+        edges = written_table(_simplified(edges))
         if edges.isEmpty():
             break
 
@@ -51,7 +51,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     Every pass doubles the distance that a node has climbed, and nodes that have arrived drop out of
     the join.
     """
-    climbed = materialize(
+    climbed = written_table(
         parents.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("arrived"))
     )
     while not (climbing := climbed.where(~F.col("arrived"))).isEmpty():
@@ -62,7 +62,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
             F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
         )
-        climbed = materialize(climbed.where("arrived").unionByName(further))
+        climbed = written_table(climbed.where("arrived").unionByName(further))
     return climbed.drop("arrived")
 
 

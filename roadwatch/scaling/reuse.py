@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.session import shared_folder
+from roadwatch.session import scratch_folder, shared_folder
 
 # Lookup tables have a few numeric columns, so this many rows stay within some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -18,6 +18,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet files. Use it in loops.
+
+    A checkpoint keeps the optimizer's estimate of its size. Joins multiply estimates, so after a dozen passes
+    they are numbers of millions of digits and planning stalls. The size of a table is measured afresh.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions inside the block. Lost partitions are recomputed."""

@@ -117,9 +117,9 @@ class AccidentDetector:
             for steps in reversed(range(self._run_length - 1))
         )
         memory = F.when(remember, F.filter(F.array(*recent), lambda report: report["time"].isNotNull()))
-        judged = windows.withColumns({"memory": memory, "alert": stands_still(self._run_length, self._idle_s)})
+        marked = windows.withColumns({"memory": memory, "alert": stands_still(self._run_length, self._idle_s)})
 
-        stored = self._windows.leave(batch.number, judged.where(remember | F.col("alert")))
+        stored = self._windows.leave(batch.number, marked.where(remember | F.col("alert")))
         if self._idle_s is None:
             self._history.upsert(batch.number, stored.where("memory IS NOT NULL"))
         return stored.where("alert").select(*ACCIDENT_ALERT_FIELDS)

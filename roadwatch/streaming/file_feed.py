@@ -40,8 +40,8 @@ class FileFeedJob(StreamingJob):
     def _consume(self, number: int, parsed: DataFrame, final: bool) -> None:
         """Handle one micro-batch of ``parse_scan`` rows."""
 
-    def _source(self, **options: int) -> DataFrame:
-        return scan_lines(self.spark, self.input_path, streaming=True, **options)
+    def _source(self) -> DataFrame:
+        return scan_lines(self.spark, self.input_path, streaming=True, **self._file_options)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"lines": stream.writeStream.foreachBatch(self._process)}

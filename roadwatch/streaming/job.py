@@ -14,7 +14,7 @@ from roadwatch.sources.locations import Location
 END_OF_INPUT = "end_of_input"
 
 # Options that may differ between runs, because they don't change what the stored state means.
-_RUN_OPTIONS = ("spark", "input_path", "output_path", "max_files", "strict")
+_RUN_OPTIONS = ("spark", "input_path", "output_path", "max_files", "strict", "stream")
 
 
 @dataclass
@@ -26,7 +26,7 @@ class StreamingJob(ABC):
     """
 
     spark: SparkSession
-    input_path: str
+    input_path: str | None
     output_path: str
     _: KW_ONLY
     max_files: int | None = None
@@ -63,17 +63,22 @@ class StreamingJob(ABC):
         """What the job has published so far."""
 
     @abstractmethod
-    def _source(self, **options: int) -> DataFrame:
+    def _source(self) -> DataFrame:
         """The input as a stream."""
 
     @abstractmethod
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by name. A row with ``END_OF_INPUT`` set is a signal and has no other values."""
 
+    @property
+    def _file_options(self) -> dict[str, str | int]:
+        limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
+        # By default Spark silently skips a file that was last modified a week before the newest.
+        return {"maxFileAge": "36500d", **limit}
+
     def _start(self, **trigger: Any) -> list[StreamingQuery]:
         self._claim_output()
-        limits = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
-        stream = self._source(**limits).withColumn(END_OF_INPUT, F.lit(False))
+        stream = self._source().withColumn(END_OF_INPUT, F.lit(False))
         if self.holds_back:
             # The signal is a second source, so Spark's offsets deliver it exactly once like any input.
             signals = self.state / "signals"

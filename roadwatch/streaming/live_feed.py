@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from roadwatch.functions.measures import wide
 from roadwatch.functions.validity import feed_fault
@@ -28,10 +29,14 @@ from roadwatch.streaming.job import END_OF_INPUT, StreamingJob
 
 @dataclass(kw_only=True)
 class LiveFeedJob(StreamingJob):
-    """Reads the live feed as it is."""
+    """Reads the live feed from ``input_path``, unless ``stream`` supplies it from another source such as Kafka."""
 
-    def _source(self, **options: int) -> DataFrame:
-        reader = self.spark.readStream.schema(ARCHIVE_SCHEMA).options(**options)
+    stream: DataFrame | None = None
+
+    def _source(self) -> DataFrame:
+        if self.stream is not None:
+            return self.stream.to(StructType.fromDDL(ARCHIVE_SCHEMA))
+        reader = self.spark.readStream.schema(ARCHIVE_SCHEMA).options(**self._file_options)
         return reader.parquet(str(self.input_path), recursiveFileLookup=True)
 
 
@@ -99,16 +104,16 @@ class OnTimeJob(LiveFeedJob):
     def _screen(self, rows: DataFrame, number: int, fault: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Set aside the reports with a fault. Returns the others, and the micro-batch's tally."""
         is_report = ~F.col(END_OF_INPUT)
-        judged = rows.withColumn("fault", F.when(is_report, fault))
-        tally = judged.agg(
+        screened = rows.withColumn("fault", F.when(is_report, fault))
+        tally = screened.agg(
             F.count_if(is_report).alias("reports"),
             F.count("fault").alias("set_aside"),
             F.max("received").alias("clock"),
             (F.count_if(END_OF_INPUT) > 0).alias("final"),
         ).first()
         if tally.set_aside:
-            self.set_aside.append(number, judged.where("fault IS NOT NULL"))
-        on_time = judged.where(is_report & F.isnull("fault")).drop("fault", END_OF_INPUT)
+            self.set_aside.append(number, screened.where("fault IS NOT NULL"))
+        on_time = screened.where(is_report & F.isnull("fault")).drop("fault", END_OF_INPUT)
         return on_time, {"batch": number, **tally.asDict()}
 
 

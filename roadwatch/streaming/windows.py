@@ -29,7 +29,11 @@ _END_S = 2**33
 
 @dataclass(kw_only=True)
 class WindowJob(OnTimeJob):
-    """Aggregates the on-time reports over event time. After its final run, it accepts no more input."""
+    """Aggregates the on-time reports over event time. After its final run, it accepts no more input.
+
+    If files arrive out of order, a report can find its window already published. Spark then leaves it out
+    and counts it in the query's progress, as ``numRowsDroppedByWatermark``.
+    """
 
     uses_state_store = True
 

@@ -136,7 +136,7 @@ def test_an_instant_shares_one_block_with_each_span_that_covers_it(spark, spans_
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
-    groups = [range(0, 600), range(1000, 1200), *(range(start, start + 2) for start in range(-20, -2, 2))]
+    groups = [range(10_000, 60_000), range(1000, 1200), *(range(start, start + 2) for start in range(-20, -2, 2))]
     edges = [(node, node + 1) for group in (groups[0], *groups[2:]) for node in group[:-1]]
     edges += [(1100, node) for node in groups[1]] + edges[:5] + [(7777, 7777)]
     labels = connected_components(frame(spark, edges, "a long, b long"))
@@ -145,8 +145,9 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
 
 
 def test_roots_of_deep_and_wide_trees(spark):
-    links = [(node, node - 1) for node in range(1, 130)] + [(node, 1000) for node in range(1001, 1050)]
-    expected = [(node, 0, node) for node in range(1, 130)] + [(node, 1000, 1) for node in range(1001, 1050)]
+    deep, wide = range(1, 20_000), range(-50, -1)
+    links = [(node, node - 1) for node in deep] + [(node, -1) for node in wide]
+    expected = [(node, 0, node) for node in deep] + [(node, -1, 1) for node in wide]
     assert bag(trace_roots(frame(spark, links, "node long, parent long"))) == Counter(expected)
 
 

@@ -9,10 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from roadwatch.cli import main
 from roadwatch.operators.alerts import ACCIDENT, SECTION, SPEEDING
+from roadwatch.plans import live_jobs
+from roadwatch.schema import ARCHIVE_SCHEMA
 from roadwatch.sources.batch_tables import BatchTable
+from roadwatch.sources.tables import read_archive
 from roadwatch.streaming import live_feed, windows
 from roadwatch.streaming.file_feed import DistinctReportLoader, FileAlerts
-from tests.support.frames import bag, frame, report
+from roadwatch.streaming.replay import replay
+from tests.support.frames import bag, frame, report, run_sql
 from tests.support.worked_examples import alert_lines, input_lines
 
 
@@ -43,10 +47,10 @@ class Feed:
         job.run(final)
         return job.result()
 
-    def remembered(self, name):
-        """The vehicles of which the last micro-batch kept a memory."""
-        table = BatchTable(self.job().state / name, "vid bigint, memory array<struct<time: int>>")
-        return {row.vid for row in table.read(table.numbers()[-1:]).where("memory IS NOT NULL").collect()}
+    def remembered(self, name, condition="memory IS NOT NULL"):
+        """The vehicles that the last micro-batch handed on."""
+        newest = max((self.output / "_state" / name).glob("batch=*"), key=lambda path: int(path.name.split("=")[1]))
+        return {row.vid for row in self.spark.read.parquet(str(newest)).where(condition).collect()}
 
 
 @pytest.fixture
@@ -120,6 +124,13 @@ def test_a_strict_stream_stops_at_a_malformed_line_and_can_go_on_leniently(feed_
     assert feed.job().result().count() == 1
 
 
+def test_a_file_with_an_old_modification_time_is_not_skipped(feed_for):
+    feed = feed_for(FileAlerts, kinds=[SPEEDING])
+    (feed.inbox / "feed-0").write_text("0,1,95,0,1,0,10,0\n")
+    feed.send()
+    assert feed.send("30,1,95,0,1,0,10,0").count() == 2
+
+
 def test_a_started_job_picks_up_files_as_they_arrive(feed_for):
     feed = feed_for(FileAlerts, kinds=[SPEEDING])
     (query,) = feed.job().start(every_s=0.1)
@@ -187,6 +198,7 @@ def test_a_stop_enters_the_board_at_its_fourth_report_and_is_updated_when_it_clo
     assert board(report(200, 1), report(230, 1, pos=9), tick(491)) == bag(
         [(1, 0, 130, 200, 5, "moved_on", 230), (2, 0, 130, 130, 4, "silent", 430)]
     )
+    assert feed.remembered("runs", "status = 'open'") == {1, 99}
 
 
 def test_an_alert_warns_reports_of_later_micro_batches_while_it_is_fresh(feed_for):
@@ -223,6 +235,31 @@ def test_a_silence_is_announced_without_a_further_report_of_the_vehicle(feed_for
     assert bag(announced.select("vid", "last_time", "timeout_time")) == bag([(2, 0, 31)])
 
 
+def test_a_live_job_takes_any_streaming_source(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "feed.csv").write_text("0,1,0,0,1,0,10,7,5\n" * 4)
+    stream = spark.readStream.csv(str(tmp_path / "in"), ARCHIVE_SCHEMA)
+    job = live_feed.LiveAccidentAlerts(spark, None, tmp_path / "out", stream=stream)
+    job.run(final=True)
+    assert job.result().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        (live_feed.LiveSectionAlerts, live_jobs.STREAM_SECTION_SPEED_ALERTS_SQL),
+        (live_feed.AccidentWarnings, live_jobs.STREAM_ACCIDENT_WARNINGS_SQL),
+        (live_feed.StopBoard, live_jobs.STREAM_STOP_STATUS_SQL),
+    ],
+    ids=["section alerts", "warnings", "stop board"],
+)
+@pytest.mark.parametrize("deliveries", [1, 7])
+def test_how_the_feed_is_cut_does_not_matter(spark, rough_tables, job_type, sql, deliveries):
+    job = replay(read_archive(spark, rough_tables), job_type, deliveries)
+    assert job.counts().count() == deliveries
+    assert bag(job.result()) == bag(run_sql(rough_tables, sql)[1])
+
+
 def test_a_live_command_passes_its_settings_on(spark, feed_for):
     feed = feed_for(live_feed.LiveAccidentAlerts)
     feed.deliver(report(0, delay=100), report(30, delay=100))
