@@ -1,22 +1,29 @@
 """The command line. ``python -m roadwatch --help`` lists the jobs."""
 
-import argparse
 import inspect
-from collections.abc import Sequence
+from argparse import SUPPRESS, ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.jobs.backfill import apply_backfill, create_store
-from roadwatch.jobs.publishing import publish_file_alerts
+from roadwatch.jobs.backfill import apply_backfill, compact_store, create_store
+from roadwatch.jobs.publishing import publish_archive_alerts, publish_file_alerts
 from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING
+from roadwatch.operators.quality import report_file_audit
 from roadwatch.plans.catalog import ready_made_queries
 from roadwatch.rules import ACCIDENT_RUN_LENGTH, RADAR_SECTION, SPEED_LIMIT_MPH, Rules, Section
 from roadwatch.schema import ARCHIVE_SCHEMA
 from roadwatch.session import job_session
+from roadwatch.sources.report_files import read_lines
 from roadwatch.streaming import live_feed, windows
 from roadwatch.streaming.file_feed import DistinctReportLoader, FileAlerts, ReportLoader
 from roadwatch.streaming.job import StreamingJob
 
+AddCommand = Callable[..., ArgumentParser]
+
+_TEXT_INPUT = "a report file, or a folder of them"
+_PARQUET_INPUT = "reports in Parquet"
+
 _DETECTOR_COMMANDS = {
     "speed-radar": ([SPEEDING], "alert on every report above the speed limit"),
     "section-radar": ([SECTION], "alert on vehicles whose average speed over a section is too high"),
@@ -24,16 +31,16 @@ _DETECTOR_COMMANDS = {
     "all-alerts": (KINDS, "run all three detectors on one reading of the files"),
 }
 
-_LIVE_JOBS = {
-    "live-speeding": live_feed.LiveSpeedingAlerts,
-    "live-section": live_feed.LiveSectionAlerts,
-    "live-accidents": live_feed.LiveAccidentAlerts,
-    "live-warnings": live_feed.AccidentWarnings,
-    "live-stops": live_feed.StopBoard,
-    "live-positions": live_feed.VehiclePositions,
-    "live-traffic": windows.SegmentTraffic,
-    "live-speeding-rate": windows.SpeedingRate,
-    "live-silences": windows.SilentVehicles,
+_LIVE_COMMANDS = {
+    "live-speeding": (live_feed.LiveSpeedingAlerts, "run the speed radar on the live feed"),
+    "live-section": (live_feed.LiveSectionAlerts, "run the section radar on the live feed"),
+    "live-accidents": (live_feed.LiveAccidentAlerts, "run the accident detector on the live feed"),
+    "live-warnings": (live_feed.AccidentWarnings, "warn vehicles of accident alerts ahead of them"),
+    "live-stops": (live_feed.StopBoard, "keep a board of open and closed standstills"),
+    "live-positions": (live_feed.VehiclePositions, "keep each vehicle's last known position"),
+    "live-traffic": (windows.SegmentTraffic, "publish traffic figures per segment and window"),
+    "live-speeding-rate": (windows.SpeedingRate, "publish each highway's share of speeding reports"),
+    "live-silences": (windows.SilentVehicles, "announce vehicles that miss a report"),
 }
 
 # Settings that become options of the live jobs that have them.
@@ -50,32 +57,78 @@ _LIVE_SETTINGS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    """Run one command, in the given session or else in the one that spark-submit configured."""
+    parser = ArgumentParser(prog="roadwatch", description="Highway telemetry jobs for Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, summary: str, reads: str, handler: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        command = commands.add_parser(
+            name, help=summary, description=summary, formatter_class=ArgumentDefaultsHelpFormatter
+        )
+        command.add_argument("--input", required=True, default=SUPPRESS, help=reads)
+        command.add_argument("--output", default=f"roadwatch-output/{name}", help="the job's own folder")
+        command.set_defaults(handler=handler)
+        return command
+
+    _add_file_commands(add)
+    _add_live_commands(add)
+    _add_archive_commands(add)
+    options = parser.parse_args(arguments)
     options.handler(spark or job_session(f"roadwatch {options.command}"), options)
 
 
-def _run_detectors(spark: SparkSession, options: argparse.Namespace) -> None:
-    rules = Rules(options.speed_limit, _section(options), options.run_length)
+def _add_file_commands(add: AddCommand) -> None:
+    for name, (kinds, summary) in _DETECTOR_COMMANDS.items():
+        command = add(name, summary, _TEXT_INPUT, _run_detectors)
+        command.add_argument("--stream", action="store_true", help="take only files that are new since the last run")
+        _add_rule_options(command, kinds)
+        _add_strict_option(command)
+        _add_stream_options(command)
+
+    command = add("load-reports", "load new report files into a table", "a folder of report files", _load_reports)
+    command.add_argument("--distinct", action="store_true", help="store each distinct report only once")
+    _add_strict_option(command)
+    _add_stream_options(command)
+
+    add("audit-files", "list the files that a strict run would reject, and where", _TEXT_INPUT, _audit_files)
+
+
+def _run_detectors(spark: SparkSession, options: Namespace) -> None:
     if options.stream or options.final or options.follow is not None or options.max_files is not None:
-        _run_stream(FileAlerts, spark, options, kinds=options.kinds, rules=rules, strict=options.strict)
+        _run_stream(FileAlerts, spark, options, kinds=options.kinds, rules=_rules(options), strict=options.strict)
     else:
-        publish_file_alerts(spark, options.input, options.output, options.kinds, rules, options.strict)
+        publish_file_alerts(spark, options.input, options.output, options.kinds, _rules(options), options.strict)
 
 
-def _load_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load_reports(spark: SparkSession, options: Namespace) -> None:
     _run_stream(DistinctReportLoader if options.distinct else ReportLoader, spark, options, strict=options.strict)
 
 
-def _run_live_job(spark: SparkSession, options: argparse.Namespace) -> None:
+def _audit_files(spark: SparkSession, options: Namespace) -> None:
+    report_file_audit(read_lines(spark, options.input)).write.csv(f"{options.output}/audit", header=True)
+
+
+def _add_live_commands(add: AddCommand) -> None:
+    for name, (job_type, summary) in _LIVE_COMMANDS.items():
+        command = add(name, summary, "a folder in which Parquet reports arrive", _run_live_job)
+        for setting, parameter in inspect.signature(job_type).parameters.items():
+            if setting in _LIVE_SETTINGS:
+                flag = f"--{setting.replace('_', '-')}"
+                command.add_argument(flag, type=int, default=parameter.default, help=_LIVE_SETTINGS[setting])
+        if job_type is live_feed.LiveSectionAlerts:
+            _add_section_options(command)
+        _add_stream_options(command)
+
+
+def _run_live_job(spark: SparkSession, options: Namespace) -> None:
+    job_type, _ = _LIVE_COMMANDS[options.command]
     settings = {name: value for name, value in vars(options).items() if name in _LIVE_SETTINGS}
     if "segments" in options:
-        settings["section"] = _section(options)
-    _run_stream(_LIVE_JOBS[options.command], spark, options, **settings)
+        settings["section"] = _rules(options).section
+    _run_stream(job_type, spark, options, **settings)
 
 
-def _run_stream(
-    job_type: type[StreamingJob], spark: SparkSession, options: argparse.Namespace, **settings: object
-) -> None:
+def _run_stream(job_type: type[StreamingJob], spark: SparkSession, options: Namespace, **settings: object) -> None:
     job = job_type(spark, options.input, options.output, max_files=options.max_files, **settings)
     if options.follow is None:
         job.run(options.final)
@@ -84,92 +137,77 @@ def _run_stream(
         spark.streams.awaitAnyTermination()
 
 
-def _create_store(spark: SparkSession, options: argparse.Namespace) -> None:
-    create_store(spark.read.schema(ARCHIVE_SCHEMA).parquet(options.input), options.output)
+def _add_archive_commands(add: AddCommand) -> None:
+    command = add("archive-alerts", "publish an archive's alerts as CSV files", _PARQUET_INPUT, _publish_archive_alerts)
+    _add_rule_options(command, KINDS)
 
+    add("store", "store an archive and its alerts, ready for backfills", _PARQUET_INPUT, _create_store)
 
-def _apply_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    changed = apply_backfill(spark.read.schema(ARCHIVE_SCHEMA).parquet(options.input), options.store)
-    changed.write.parquet(options.output)
+    command = add("backfill", "upsert into a store, and list the alerts that change", _PARQUET_INPUT, _apply_backfill)
+    command.add_argument("--store", default="roadwatch-output/store", help="the output folder of the store command")
+    command.add_argument("--compact", action="store_true", help="rewrite the store afterwards, for faster reading")
 
+    command = add("query", "write a ready-made query's result as Parquet", "the folder of tables", _run_query)
+    command.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of %(choices)s")
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    ready_made_queries()[options.name](spark, options.input).write.parquet(f"{options.output}/{options.name}")
 
+def _publish_archive_alerts(spark: SparkSession, options: Namespace) -> None:
+    publish_archive_alerts(_typed_reports(spark, options), options.output, options.kinds, _rules(options))
 
-def _section(options: argparse.Namespace) -> Section:
-    return Section(*options.segments, options.section_limit, options.max_gap)
 
+def _create_store(spark: SparkSession, options: Namespace) -> None:
+    create_store(_typed_reports(spark, options), options.output)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roadwatch", description="Highway telemetry jobs for Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, summary: str, reads: str, **defaults: object) -> argparse.ArgumentParser:
-        command = commands.add_parser(
-            name, help=summary, description=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
-        )
-        command.add_argument("--input", required=True, default=argparse.SUPPRESS, help=reads)
-        command.add_argument("--output", default=f"roadwatch-output/{name}", help="the job's own folder")
-        command.set_defaults(**defaults)
-        return command
+def _apply_backfill(spark: SparkSession, options: Namespace) -> None:
+    # Appended, because by now the store has changed: an existing folder must not cost the list.
+    apply_backfill(_typed_reports(spark, options), options.store).write.mode("append").parquet(options.output)
+    if options.compact:
+        compact_store(spark, options.store)
 
-    section = {
-        "segments": (RADAR_SECTION.lo, RADAR_SECTION.hi),
-        "section_limit": RADAR_SECTION.limit_mph,
-        "max_gap": RADAR_SECTION.max_gap,
-    }
-    rules = {"speed_limit": SPEED_LIMIT_MPH, "run_length": ACCIDENT_RUN_LENGTH, **section}
-    for name, (kinds, summary) in _DETECTOR_COMMANDS.items():
-        command = add(name, summary, "a report file or a folder of them", handler=_run_detectors, kinds=kinds, **rules)
-        _add_rule_options(command, kinds)
-        _add_strict_option(command)
-        command.add_argument("--stream", action="store_true", help="take only files that are new since the last run")
-        _add_stream_options(command)
-
-    command = add("load-reports", "load new files into a table", "a folder of report files", handler=_load_reports)
-    command.add_argument("--distinct", action="store_true", help="store each distinct report only once")
-    _add_strict_option(command)
-    _add_stream_options(command)
 
-    for name, job_type in _LIVE_JOBS.items():
-        summary = inspect.getdoc(job_type).splitlines()[0]
-        command = add(name, summary, "a folder of arriving Parquet reports", handler=_run_live_job)
-        for setting, parameter in inspect.signature(job_type).parameters.items():
-            if setting in _LIVE_SETTINGS:
-                flag = f"--{setting.replace('_', '-')}"
-                command.add_argument(flag, type=int, default=parameter.default, help=_LIVE_SETTINGS[setting])
-        if job_type is live_feed.LiveSectionAlerts:
-            command.set_defaults(**section)
-            _add_rule_options(command, [SECTION])
-        _add_stream_options(command)
+def _run_query(spark: SparkSession, options: Namespace) -> None:
+    ready_made_queries()[options.name](spark, options.input).write.parquet(f"{options.output}/{options.name}")
 
-    add("store", "store an archive and its alerts, ready for backfills", "Parquet reports", handler=_create_store)
-    summary = "upsert a backfill into a store, and list the alerts to retract and to add"
-    command = add("backfill", summary, "Parquet backfill reports", handler=_apply_backfill)
-    command.add_argument("--store", default="roadwatch-output/store", help="the output folder of the store command")
 
-    command = add("query", "write a ready-made query's result as Parquet", "the folder of tables", handler=_run_query)
-    command.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of %(choices)s")
-    return parser
+def _typed_reports(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(options.input)
 
 
-def _add_rule_options(command: argparse.ArgumentParser, kinds: Sequence[str]) -> None:
+def _add_rule_options(command: ArgumentParser, kinds: Sequence[str]) -> None:
+    command.set_defaults(kinds=kinds)
     if SPEEDING in kinds:
-        command.add_argument("--speed-limit", type=int, metavar="MPH", help="highest allowed reported speed")
+        command.add_argument("--speed-limit", type=int, default=SPEED_LIMIT_MPH, help=_LIVE_SETTINGS["limit_mph"])
     if SECTION in kinds:
-        command.add_argument("--segments", type=int, nargs=2, metavar=("LO", "HI"), help="the ends of the section")
-        command.add_argument("--section-limit", type=float, metavar="MPH", help="highest allowed average speed")
-        command.add_argument("--max-gap", type=_seconds_or_none, help="longest silence within a visit, or 'none'")
+        _add_section_options(command)
     if ACCIDENT in kinds:
-        command.add_argument("--run-length", type=int, help=_LIVE_SETTINGS["run_length"])
+        command.add_argument("--run-length", type=int, default=ACCIDENT_RUN_LENGTH, help=_LIVE_SETTINGS["run_length"])
+
+
+def _add_section_options(command: ArgumentParser) -> None:
+    usual = RADAR_SECTION
+    command.add_argument("--segments", type=int, nargs=2, default=(usual.lo, usual.hi), help="the ends of the section")
+    command.add_argument("--section-limit", type=float, default=usual.limit_mph, help="highest allowed average speed")
+    command.add_argument(
+        "--max-gap", type=_seconds_or_none, default=usual.max_gap, help="longest silence within a visit, or 'none'"
+    )
+
+
+def _rules(options: Namespace) -> Rules:
+    """The rules that the command has options for, and the defaults for the rest."""
+    has_section = "segments" in options
+    return Rules(
+        speed_limit_mph=getattr(options, "speed_limit", SPEED_LIMIT_MPH),
+        section=Section(*options.segments, options.section_limit, options.max_gap) if has_section else RADAR_SECTION,
+        run_length=getattr(options, "run_length", ACCIDENT_RUN_LENGTH),
+    )
 
 
-def _add_strict_option(command: argparse.ArgumentParser) -> None:
+def _add_strict_option(command: ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on a malformed line instead of quarantining it")
 
 
-def _add_stream_options(command: argparse.ArgumentParser) -> None:
+def _add_stream_options(command: ArgumentParser) -> None:
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--follow", type=float, metavar="SECONDS", help="keep streaming, and look for files this often")
     ending.add_argument("--final", action="store_true", help="the stream has ended: settle whatever is still open")

@@ -4,8 +4,6 @@ Each step writes only what it changes, in one atomic batch, and works out from t
 is still to do. A run that was stopped anywhere is finished by running it again. Run one at a time.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,55 +18,72 @@ from roadwatch.sources.batch_tables import BatchTable, KeyedTable
 from roadwatch.sources.locations import Location
 
 
-class ReportArchive:
+class _StoredByVehicle:
+    """A keyed table with a ``vid`` column."""
+
+    def __init__(self, table: KeyedTable) -> None:
+        self._table = table
+
+    def exists(self) -> bool:
+        return self._table.next_number() > 0
+
+    def read(self, vehicles: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the ids in ``vehicles``."""
+        if vehicles is None:
+            return self._table.read()
+        return self._table.read(narrow=lambda rows: rows.join(vehicles, "vid", "left_semi"))
+
+    def compact(self) -> None:
+        """Rewrite the table with its changes folded in, so that reading it is a plain scan again."""
+        self._table.compact()
+
+    def _apply(self, changes: DataFrame) -> None:
+        if not changes.isEmpty():
+            self._table.upsert(self._table.next_number(), changes)
+
+
+class ReportArchive(_StoredByVehicle):
     """Reports with their ``origin``: ``kept`` from the live feed, or ``replaced`` or ``added`` by a backfill."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         folder = Location(spark, path)
-        self._reports = KeyedTable(folder / "reports", f"{ARCHIVE_SCHEMA}, origin string", READING)
+        super().__init__(KeyedTable(folder / "reports", f"{ARCHIVE_SCHEMA}, origin string", READING))
         self._set_aside = BatchTable(folder / "set_aside", ARCHIVE_SCHEMA)
 
-    def exists(self) -> bool:
-        return self._reports.next_number() > 0
-
     def create(self, reports: DataFrame) -> None:
         """Store the live feed's reports as they are."""
-        self._reports.create(reports.withColumn("origin", F.lit("kept")))
+        self._table.create(reports.withColumn("origin", F.lit("kept")))
 
     def merge(self, backfill: DataFrame) -> None:
         """Upsert a backfill, and set its incomplete rows aside."""
         incomplete = materialize(backfill.where(~is_complete()).to(self._set_aside.schema).exceptAll(self.set_aside()))
         if not incomplete.isEmpty():
             self._set_aside.append(self._set_aside.next_number(), incomplete)
-        changes = materialize(backfill_changes(self.read(), backfill))
-        if not changes.isEmpty():
-            self._reports.upsert(self._reports.next_number(), changes)
-
-    def read(self, vehicles: DataFrame | None = None) -> DataFrame:
-        """All reports, or those of the ids in ``vehicles``."""
-        return self._reports.read(narrow=_of_vehicles(vehicles))
+        self._apply(materialize(backfill_changes(self.read(), backfill)))
 
     def set_aside(self) -> DataFrame:
         """The backfill rows that lacked a field."""
         return self._set_aside.read()
 
 
-class AlertArchive:
-    """Alert lines, each stored once with its number of ``copies``."""
+class AlertArchive(_StoredByVehicle):
+    """Alert lines, each stored once with its number of ``copies``.
+
+    A refresh also stores each changed line's ``count_before``, so ``<path>/changes`` is a lasting log of
+    retractions and additions.
+    """
 
     _LINE = ("kind", "value", "vid")
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
-        schema = "kind string, value string, vid bigint, copies bigint"
-        self._lines = KeyedTable(Location(spark, path), schema, ["kind", "value"])
+        schema = "kind string, value string, vid bigint, copies bigint, count_before bigint"
+        super().__init__(KeyedTable(Location(spark, path), schema, ["kind", "value"]))
         self._rules = rules
 
-    def exists(self) -> bool:
-        return self._lines.next_number() > 0
-
     def create(self, reports: DataFrame) -> None:
         """Store the alerts of a full run."""
-        self._lines.create(all_alerts(reports, self._rules).groupBy(*self._LINE).agg(F.count("*").alias("copies")))
+        lines = all_alerts(reports, self._rules).groupBy(*self._LINE).agg(F.count("*").alias("copies"))
+        self._table.create(lines.withColumn("count_before", F.lit(0)))
 
     def refresh(self, vehicles: DataFrame, their_reports: DataFrame) -> DataFrame:
         """Rerun the detectors for some vehicles, given all their reports. Returns the lines whose number changed.
@@ -77,13 +92,11 @@ class AlertArchive:
         """
         rerun = all_alerts(materialize(their_reports), self._rules)
         changed = materialize(differing_counts(self._LINE, count_before=self.read(vehicles), count_after=rerun))
-        if not changed.isEmpty():
-            self._lines.upsert(self._lines.next_number(), changed.withColumnRenamed("count_after", "copies"))
+        self._apply(changed.withColumnRenamed("count_after", "copies"))
         return changed.drop("vid")
 
     def read(self, vehicles: DataFrame | None = None) -> DataFrame:
-        """All lines, or those of the ids in ``vehicles``."""
-        return self._lines.read(narrow=_of_vehicles(vehicles)).where("copies > 0")
+        return super().read(vehicles).where("copies > 0").select(*self._LINE, "copies")
 
 
 def create_store(reports: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -106,9 +119,11 @@ def apply_backfill(backfill: DataFrame, path: str, rules: Rules = DEFAULT_RULES)
     return alerts.refresh(vehicles, archive.read(vehicles))
 
 
-def _open_store(spark: SparkSession, path: str, rules: Rules) -> tuple[ReportArchive, AlertArchive]:
-    return ReportArchive(spark, f"{path}/archive"), AlertArchive(spark, f"{path}/alerts", rules)
+def compact_store(spark: SparkSession, path: str) -> None:
+    """Fold all backfills so far into both tables. This also happens by itself, after every so many."""
+    for table in _open_store(spark, path, DEFAULT_RULES):
+        table.compact()
 
 
-def _of_vehicles(vehicles: DataFrame | None) -> Callable[[DataFrame], DataFrame] | None:
-    return None if vehicles is None else lambda rows: rows.join(vehicles, "vid", "left_semi")
+def _open_store(spark: SparkSession, path: str, rules: Rules) -> tuple[ReportArchive, AlertArchive]:
+    return ReportArchive(spark, f"{path}/archive"), AlertArchive(spark, f"{path}/alerts", rules)

@@ -53,7 +53,9 @@ def _publishing(output: Location, names: Sequence[str]) -> Iterator[str]:
         if (output / name).exists():
             raise FileExistsError(f"{(output / name).path} holds the results of an earlier run")
     draft = output.draft()
-    yield draft.path
-    for name in names:
-        (draft / name).move_to(output / name)
-    draft.remove()
+    try:
+        yield draft.path
+        for name in names:
+            (draft / name).move_to(output / name)
+    finally:
+        draft.remove()

@@ -63,6 +63,7 @@ def with_event_time(reports: DataFrame) -> DataFrame:
     all reports received in an earlier second. ``behind`` says that the clock had already passed it.
     """
     reports = complete_reports(reports).withColumn("event_ms", wide("time") * 1000)
+    # The clock is global, so it runs over one row per second of receipt rather than over the reports.
     seconds = materialize(reports.groupBy("received").agg(F.max("event_ms").alias("newest")))
     clock = Timeline.of(seconds, (), ["received"]).with_earlier_max(clock_ms=F.col("newest")).rows
     behind = F.coalesce(F.col("event_ms") < F.col("clock_ms"), F.lit(False))

@@ -1,9 +1,8 @@
 """What the detectors would find under other settings: delays, limits, sites and run lengths."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import elapsed, is_speeding
@@ -33,25 +32,15 @@ def allowed_delay_sweep(
 
     tracks = per_delay(_near_section(reports, rules.section), TRACK, TIME_ORDER, 1)
     visits = sections.summarize_visits(sections.inside_section(tracks, rules.section))
+    fast_visits = visits.where(F.col("avg_spd") > rules.section.limit_mph)
     lingering = accidents.long_passages(reports, rules.run_length)
     passages = per_delay(lingering, PASSAGE, accidents.PASSAGE_ORDER, rules.run_length - 1)
 
-    tallies = [
-        F.struct(
-            F.lit(delay).alias("delay_s"),
-            F.count_if(arrived_within(delay)).alias("kept"),
-            F.count_if(~arrived_within(delay)).alias("dropped"),
-            F.count_if(arrived_within(delay) & is_speeding(rules.speed_limit_mph)).alias("speeding_alerts"),
-        )
-        for delay in delays
-    ]
-    parts = [
-        complete_reports(reports).agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies")),
-        visits.where(F.col("avg_spd") > rules.section.limit_mph).selectExpr("delay_s", "1 AS section_alerts"),
-        accidents.alerting_windows(passages).selectExpr("delay_s", "1 AS accident_alerts"),
-    ]
-    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna(0)
-    return merged.groupBy("delay_s").agg(*(F.sum(name).alias(name) for name in merged.columns[1:]))
+    found = {"section_alerts": fast_visits, "accident_alerts": accidents.alerting_windows(passages)}
+    sweep = _reports_by_delay(reports, delays, rules.speed_limit_mph)
+    for name, alerts in found.items():
+        sweep = sweep.join(alerts.groupBy("delay_s").agg(F.count("*").alias(name)), "delay_s", "left")
+    return sweep.fillna(0)
 
 
 def radar_limit_sweep(
@@ -92,39 +81,48 @@ def accident_rule_accuracy(
     A check lies in a standstill exactly if the standstills begun by then reach up to it, so one
     running maximum per run length replaces a join of checks with standstills.
     """
-    stops = materialize(
-        accidents.stop_episodes(reports, min(run_lengths)).selectExpr(
-            "vid", "xway", "time1 AS time", "time2", "reports"
-        )
-    )
+    episodes = accidents.stop_episodes(reports, min(run_lengths))
+    stops = materialize(episodes.selectExpr("vid", "xway", "time1 AS time", "time2", "reports"))
     checks = patrol_checks.dropna().select("vid", "xway", "time", "is_accident")
     reach = {f"reach_{length}": F.when(F.col("reports") >= length, F.col("time2")) for length in run_lengths}
     checked = probe_rows(interleave(checks, stops, ["vid", "xway"], ["time"]).with_running_max(**reach))
 
-    real = F.col("is_accident")
-    matrices = []
-    for length in run_lengths:
-        flagged = F.expr(f"coalesce(reach_{length} >= time, false)")
-        matrices.append(
-            F.struct(
-                F.lit(length).alias("run_length"),
-                F.count_if(flagged & real).alias("true_pos"),
-                F.count_if(flagged & ~real).alias("false_pos"),
-                F.count_if(~flagged & real).alias("false_neg"),
-                F.count_if(~flagged & ~real).alias("true_neg"),
-            )
-        )
-    return (
-        checked.agg(F.array(*matrices).alias("matrices"))
-        .select(F.inline("matrices"))
-        .selectExpr(
-            "*",
-            "try_divide(true_pos, true_pos + false_pos) AS alert_precision",
-            "try_divide(true_pos, true_pos + false_neg) AS alert_recall",
-        )
+    def confusion_matrix(length: int) -> dict[str, Column]:
+        flagged, real = F.expr(f"coalesce(reach_{length} >= time, false)"), F.col("is_accident")
+        return {
+            "run_length": F.lit(length),
+            "true_pos": F.count_if(flagged & real),
+            "false_pos": F.count_if(flagged & ~real),
+            "false_neg": F.count_if(~flagged & real),
+            "true_neg": F.count_if(~flagged & ~real),
+        }
+
+    return _row_per_setting(checked, map(confusion_matrix, run_lengths)).selectExpr(
+        "*",
+        "try_divide(true_pos, true_pos + false_pos) AS alert_precision",
+        "try_divide(true_pos, true_pos + false_neg) AS alert_recall",
     )
 
 
+def _row_per_setting(rows: DataFrame, settings: Iterable[dict[str, Column]]) -> DataFrame:
+    """Compute every setting's aggregates in one pass. Each gets its row even if there is no input."""
+    results = (F.struct(*(value.alias(name) for name, value in aggregates.items())) for aggregates in settings)
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _reports_by_delay(reports: DataFrame, delays: Sequence[int], speed_limit: int) -> DataFrame:
+    def tally(delay: int) -> dict[str, Column]:
+        kept = arrived_within(delay)
+        return {
+            "delay_s": F.lit(delay),
+            "kept": F.count_if(kept),
+            "dropped": F.count_if(~kept),
+            "speeding_alerts": F.count_if(kept & is_speeding(speed_limit)),
+        }
+
+    return _row_per_setting(complete_reports(reports), map(tally, delays))
+
+
 def _near_section(reports: DataFrame, section: Section) -> DataFrame:
     """Drop the outside reports that come too long after any inside one to be what ends a visit."""
     inside = F.col("seg").between(section.lo, section.hi)
@@ -134,16 +132,18 @@ def _near_section(reports: DataFrame, section: Section) -> DataFrame:
 
 
 def _catch_by_limit(measurements: DataFrame, kind: str, limits: Sequence[int]) -> DataFrame:
-    per_vehicle = measurements.groupBy("vid").agg(
-        F.count("*").alias("measured"), *(F.expr(f"count_if(speed > {limit}) AS `above {limit}`") for limit in limits)
-    )
-    rows = (
-        F.expr(
-            f"""struct({limit} AS limit_mph,
-                       coalesce(sum(`above {limit}`), 0) AS alerts,
-                       count_if(`above {limit}` > 0) AS vehicles,
-                       sum(`above {limit}`) / sum(measured) AS alert_share)"""
-        )
-        for limit in limits
-    )
-    return per_vehicle.agg(F.array(*rows).alias("rows")).select(F.lit(kind).alias("kind"), F.inline("rows"))
+    """Count per vehicle first, which makes the distinct vehicles under every limit a plain count."""
+    above = F.array(*(F.count_if(F.col("speed") > limit) for limit in limits))
+    per_vehicle = measurements.groupBy("vid").agg(F.count("*").alias("measured"), above.alias("above"))
+
+    def catch(index: int) -> dict[str, Column]:
+        alerts = F.col("above")[index]
+        return {
+            "kind": F.lit(kind),
+            "limit_mph": F.lit(limits[index]),
+            "alerts": F.coalesce(F.sum(alerts), F.lit(0)),
+            "vehicles": F.count_if(alerts > 0),
+            "alert_share": F.sum(alerts) / F.sum("measured"),
+        }
+
+    return _row_per_setting(per_vehicle, map(catch, range(len(limits))))

@@ -74,6 +74,7 @@ def slice_oversized_keys(rows: DataFrame, key: Sequence[str], order: Sequence[st
 
 
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> _Cuts | None:
+    """Sample the rows in one scan, at the rate that the smallest slices need, and thin it out for larger ones."""
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     if _input_bytes(rows) <= min_rows * _NEGLIGIBLE_BYTES:
@@ -96,7 +97,10 @@ def _input_bytes(rows: DataFrame) -> int:
 
 
 def _cut_every(sample: DataFrame, key: Sequence[str], order: Sequence[str], step: int, reach: int) -> _Cuts:
-    """Cut each key after every ``step`` sampled rows, unless its ties would make two overlaps meet."""
+    """Cut each key after every ``step`` sampled rows, unless its ties would make two overlaps meet.
+
+    The sample has ``step`` rows per slice, so what is collected here is bounded by the slice count.
+    """
     along = Window.partitionBy(*key).orderBy(*order)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row, key_hash = F.struct(*key, *order), F.xxhash64(F.lit(_SEED), *key)
@@ -117,7 +121,11 @@ def _cut_every(sample: DataFrame, key: Sequence[str], order: Sequence[str], step
 
 
 def _assign_slices(rows: DataFrame, columns: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Count the bounds below each row by binary search, unrolled so that it compiles with the scan."""
+    """Find each row's ``_zone``, the number of bounds below it, and from that its slice and any overlap.
+
+    The binary search is unrolled into one projection per level, so that it compiles together with the scan.
+    Zones come in threes: inside a slice, just before a cut, and just after it.
+    """
     rows = rows.withColumns({"_row": F.when(cuts.oversized, F.struct(*columns)), "_zone": F.when(cuts.oversized, 0)})
     bounds_type = ArrayType(rows.schema["_row"].dataType)
     for power in reversed(range(len(cuts.bounds).bit_length())):

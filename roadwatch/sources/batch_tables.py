@@ -99,13 +99,20 @@ class KeyedTable:
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """Let each row, one per key, replace all stored rows of its key. Returns false for a repeated batch."""
         written = self._changes.append(number, rows)
-        copy, changes = self._parts(before=number)
+        _, changes = self._parts(before=number)
         if len(changes) >= self._compact_every:
-            self._copies.append(number - 1, self.read(before=number))
+            # Without this batch, since a repeat of it will need the table as it was before.
+            self.compact(before=number)
+        return written
+
+    def compact(self, before: int | None = None) -> None:
+        """Fold the upserts, or those before a batch, into a new full copy."""
+        copy, changes = self._parts(before)
+        if changes:
+            self._copies.append(changes[-1], self.read(before))
             # The generation just replaced stays for readers that are still on it.
             self._copies.discard_before(max(copy, default=0))
             self._changes.discard_before(changes[0])
-        return written
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table now, or as it was before a batch. ``narrow`` picks keys before versions are compared."""

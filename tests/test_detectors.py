@@ -3,7 +3,7 @@ import logging
 import pytest
 
 from roadwatch.operators import accidents, sections, speeding
-from roadwatch.operators.alerts import KINDS, SECTION, detect, format_alerts
+from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING, detect, format_alerts
 from roadwatch.rules import DEFAULT_RULES, Rules, Section
 from roadwatch.scaling import reuse
 from roadwatch.sources.tables import TABLE_SCHEMAS, read_archive
@@ -68,7 +68,7 @@ def test_impossible_rules_are_refused():
         Rules(run_length=1)
 
 
-@pytest.mark.parametrize(("kind", "shuffles"), zip(KINDS, (0, 1, 1)))
+@pytest.mark.parametrize(("kind", "shuffles"), [(SPEEDING, 0), (SECTION, 1), (ACCIDENT, 1)])
 def test_a_detector_shuffles_and_sorts_at_most_once_and_runs_no_python(spark, recordings, kind, shuffles):
     plan = physical_plan(detect(read_archive(spark, recordings / "sf0.001"), kind))
     assert plan.count("Exchange") == plan.count("Sort") == shuffles

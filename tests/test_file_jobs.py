@@ -11,7 +11,7 @@ from roadwatch.operators.alerts import ACCIDENT, SECTION, SPEEDING
 from roadwatch.session import setting
 from roadwatch.sources.report_files import read_lines, read_reports, write_lines
 from roadwatch.sources.tables import read_table
-from tests.support.frames import bag
+from tests.support.frames import bag, frame, report
 from tests.support.worked_examples import alert_lines, input_lines
 
 COMMANDS = {SPEEDING: "speed-radar", SECTION: "section-radar", ACCIDENT: "accident-detector"}
@@ -58,11 +58,25 @@ def test_the_query_command_writes_a_table(spark, tmp_path, rough_tables):
     assert spark.read.parquet(str(tmp_path / "radar_limit_sweep")).count() == 18
 
 
+def test_the_archive_command_publishes_a_folder_per_kind(spark, tmp_path):
+    frame(spark, [report(0, spd=80)] * 2).write.parquet(str(tmp_path / "archive"))
+    rules = ["--speed-limit", "79", "--run-length", "2"]
+    main(["archive-alerts", "--input", str(tmp_path / "archive"), "--output", str(tmp_path / "out"), *rules], spark)
+    assert [published(tmp_path / "out" / kind) for kind in COMMANDS] == [["0,1,0,80"] * 2, [], ["0,0,1,0,10,0,0"]]
+
+
+def test_the_audit_command_says_where_a_strict_run_would_fail(spark, tmp_path, inbox):
+    (inbox / "1.txt").write_text("30,1,50,0,1,0,10,0\n0,2,50,0,1,0,10,0\n")
+    (inbox / "2.txt").write_text("60,1,50,0,1,0,10,0\n60,2,50\n")
+    main(["audit-files", "--input", str(inbox), "--output", str(tmp_path)], spark)
+    assert published(tmp_path / "audit")[:2] == ["1,2,0,,true,0,30,1", "2,2,1,2,false,60,60,0"]
+
+
 def test_a_strict_run_publishes_nothing_and_can_be_repeated_once_the_file_is_mended(spark, tmp_path, inbox):
     (inbox / "reports.txt").write_text("0,1,95,0,1,0,10,100\n0,2,20,0,x,0,10,100\n")
     with pytest.raises(PySparkException, match="malformed report, field 5.*reports.txt"):
         publish_file_alerts(spark, inbox, tmp_path / "out", [SPEEDING], strict=True)
-    assert not (tmp_path / "out" / SPEEDING).exists()
+    assert not list((tmp_path / "out").iterdir())
 
     (inbox / "reports.txt").write_text("0,1,95,0,1,0,10,100\n")
     publish_file_alerts(spark, inbox, tmp_path / "out", [SPEEDING], strict=True)

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadwatch.plans import (
@@ -55,11 +57,38 @@ SLICED = [
 ]
 
 
-def assert_matches_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, str(data_dir))
-    columns, expected = run_sql(data_dir, SQL[name])
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
+@pytest.fixture(scope="module")
+def finished_runs():
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, finished_runs, name):
+    """The columns and rows of the test's query on a folder of tables.
+
+    Small queries mostly wait for Spark's scheduler, so the first case of a test runs the queries of all its
+    selected cases side by side.
+    """
+
+    def run(query_name, data_dir):
+        result = QUERIES[query_name](spark, str(data_dir))
+        return result.columns, bag(result)
+
+    def look_up(data_dir):
+        if request.function not in finished_runs:
+            names = [case.callspec.params["name"] for case in request.session.items if case.obj is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                finished_runs[request.function] = {each: pool.submit(run, each, data_dir) for each in names}
+        return finished_runs[request.function][name].result()
+
+    return look_up
+
+
+def assert_matches_sql(result_on, name, data_dir):
+    expected_columns, expected = run_sql(data_dir, SQL[name])
+    columns, rows = result_on(data_dir)
+    assert columns == expected_columns
+    assert rows == bag(expected)
     return expected
 
 
@@ -78,24 +107,24 @@ def test_only_estimates_and_models_lack_sql():
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_rough_tables(spark, rough_tables, name):
-    assert assert_matches_sql(spark, name, rough_tables), "the tables should give the query something to find"
+def test_on_rough_tables(result_on, rough_tables, name):
+    assert assert_matches_sql(result_on, name, rough_tables), "the tables should give the query something to find"
 
 
 @pytest.mark.parametrize("name", [name for name in SQL if not name.startswith("stream_")])
-def test_on_a_recording(spark, recordings, name):
-    assert_matches_sql(spark, name, recordings / "sf0.01")
+def test_on_a_recording(result_on, recordings, name):
+    assert_matches_sql(result_on, name, recordings / "sf0.01")
 
 
 @pytest.mark.parametrize("name", SLICED)
-def test_with_oversized_keys(spark, lopsided_tables, tiny_slices, name):
-    assert assert_matches_sql(spark, name, lopsided_tables)
+def test_with_oversized_keys(result_on, lopsided_tables, tiny_slices, name):
+    assert assert_matches_sql(result_on, name, lopsided_tables)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
+def test_on_empty_tables(result_on, tmp_path, name):
     write_tables(tmp_path)
     if name in SQL:
-        assert_matches_sql(spark, name, tmp_path)
+        assert_matches_sql(result_on, name, tmp_path)
     else:
-        assert QUERIES[name](spark, str(tmp_path)).collect() == []
+        assert result_on(tmp_path)[1] == bag([])

@@ -1,11 +1,12 @@
 import pytest
 
+from roadwatch.cli import main
 from roadwatch.jobs.backfill import AlertArchive, ReportArchive, apply_backfill, create_store
 from roadwatch.operators.alerts import all_alerts
 from roadwatch.sources.batch_tables import BatchTable, Handover, KeyedTable
 from roadwatch.sources.locations import Location
 from roadwatch.sources.tables import read_archive, read_table
-from tests.support.frames import bag, frame, report
+from tests.support.frames import bag, frame, physical_plan, report
 
 SCHEMA = "key int, value int"
 
@@ -76,3 +77,17 @@ def test_a_stopped_backfill_is_finished_by_repeating_it_and_then_changes_nothing
     assert files_in(tmp_path) == before
     with pytest.raises(FileExistsError):
         create_store(backfill, tmp_path)
+
+
+def test_the_backfill_command_lists_what_changed_and_can_compact_the_store(spark, tmp_path):
+    frame(spark, [report(0, spd=95), report(30, spd=97)]).write.parquet(str(tmp_path / "live"))
+    frame(spark, [report(0, spd=96, delay=9000)]).write.parquet(str(tmp_path / "late"))
+    live, late, store, changed = (str(tmp_path / name) for name in ("live", "late", "store", "changed"))
+    main(["store", "--input", live, "--output", store], spark)
+    main(["backfill", "--input", late, "--store", store, "--output", changed, "--compact"], spark)
+
+    assert bag(spark.read.parquet(changed)) == bag([("speeding", "0,1,0,95", 1, 0), ("speeding", "0,1,0,96", 0, 1)])
+    assert bag(AlertArchive(spark, f"{store}/alerts").read().select("value")) == bag([("0,1,0,96",), ("30,1,0,97",)])
+    archive = ReportArchive(spark, f"{store}/archive").read()
+    assert bag(archive.select("spd", "origin")) == bag([(96, "replaced"), (97, "kept")])
+    assert "Join" not in physical_plan(archive)
