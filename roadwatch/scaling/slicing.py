@@ -34,8 +34,10 @@ MAX_SLICE_COUNT = 50_000
 # Several slices per shuffle partition even out their hashing. Nothing is cut until one key fills that many.
 _SLICES_PER_PARTITION = 4
 
-# Input that Spark's statistics put below this size per row of a smallest slice isn't worth a sampling scan.
-_NEGLIGIBLE_BYTES = 80
+# Input of fewer rows than this many smallest slices isn't worth a sampling scan. Where Spark knows only
+# its size, rows are taken to be as small as well-compressed reports.
+_NEGLIGIBLE_SLICES = 15
+_BYTES_PER_ROW = 8
 
 _SAMPLES_PER_SLICE = 100
 _SEED = 1
@@ -77,7 +79,7 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach:
     """Sample the rows in one scan, at the rate that the smallest slices need, and thin it out for larger ones."""
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if _input_bytes(rows) <= min_rows * _NEGLIGIBLE_BYTES:
+    if _estimated_input_rows(rows) <= min_rows * _NEGLIGIBLE_SLICES:
         return None
     usual_count = _SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS_SETTING))
     slices = min(int(conf.get(SLICE_COUNT_SETTING, str(usual_count))), MAX_SLICE_COUNT)
@@ -90,10 +92,14 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach:
         return _cut_every(sample.sample(min(1.0, slices * step / sampled), _SEED + 1), key, order, step, reach)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of everything that the rows are read from."""
+def _estimated_input_rows(rows: DataFrame) -> int:
+    """What Spark's statistics say about all the sources that the rows are computed from."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    statistics = (sources.apply(index).stats() for index in range(sources.size()))
+    return sum(
+        known.rowCount().get() if known.rowCount().isDefined() else known.sizeInBytes() // _BYTES_PER_ROW
+        for known in statistics
+    )
 
 
 def _cut_every(sample: DataFrame, key: Sequence[str], order: Sequence[str], step: int, reach: int) -> _Cuts:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,16 +18,10 @@ _JOB_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def job_session(name: str) -> SparkSession:
-    """The session that spark-submit configured. Streaming state is kept off the heap unless it says otherwise."""
-    spark = SparkSession.builder.appName(name).config(map=_JOB_SETTINGS).getOrCreate()
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    return spark
+    """The session that spark-submit configured."""
+    return SparkSession.builder.appName(name).config(map=_JOB_SETTINGS).getOrCreate()
 
 
 def local_session(name: str, cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
@@ -57,6 +51,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply, for the block, those settings that the session has no value of its own for."""
+    with ExitStack() as applied:
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                applied.enter_context(setting(spark, name, value))
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, made ready for ``DataFrame.checkpoint``.
 

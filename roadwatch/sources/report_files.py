@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.text import natural_sort_key
 from roadwatch.operators.reports import parse_reports, valid_reports
-from roadwatch.scaling.reuse import lookup_table
+from roadwatch.scaling.reuse import lookup_table, materialize
 from roadwatch.schema import LINE_ORDER, REPORT_FIELDS
 
 QUARANTINE_SCHEMA = "file string, bad_field int, line string"
@@ -31,7 +31,7 @@ def read_reports(spark: SparkSession, path: str, streaming: bool = False, strict
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Report files as a table of ``(file_id, line_no, line)``."""
-    return number_lines(mark_rows(scan_lines(spark, path))).select(*LINE_ORDER, "line")
+    return number_lines(materialize(mark_rows(scan_lines(spark, path)))).select(*LINE_ORDER, "line")
 
 
 def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
@@ -58,7 +58,10 @@ def parse_scan(scanned: DataFrame, strict: bool) -> DataFrame:
 
 
 def number_lines(marked: DataFrame) -> DataFrame:
-    """Turn ``file, split, row`` into ``file_id, line_no``, by counting each split instead of sorting lines."""
+    """Turn ``file, split, row`` into ``file_id, line_no``, by counting each split instead of sorting lines.
+
+    The rows are read twice, so they must be cached or materialized: a second scan might be split differently.
+    """
     id_text = F.coalesce(
         F.nullif(F.regexp_extract("file", r"/file_id=(-?\d+)/", 1), F.lit("")),
         F.regexp_extract("file", r"(\d+)[^/]*$", 1),

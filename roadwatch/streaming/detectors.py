@@ -91,7 +91,7 @@ class SectionRadar:
 
 
 class AccidentDetector:
-    """Alerts on runs of equal positions. Of each passage it remembers one report fewer than a run.
+    """Alerts on runs of equal positions. Of each passage it remembers the unfinished run at its end.
 
     With ``idle_s``, a longer silence breaks a run and erases the memory. Without, memories last for ever.
     They then sit in a keyed table, to which a batch writes only the passages that it touches.
@@ -112,11 +112,7 @@ class AccidentDetector:
         remember = following("time").isNull()
         if self._idle_s is not None:
             remember &= ~batch.has_passed(wide("time") + self._idle_s)
-        recent = (
-            F.struct(previous("time", steps).alias("time"), previous("pos", steps).alias("pos"))
-            for steps in reversed(range(self._run_length - 1))
-        )
-        memory = F.when(remember, F.filter(F.array(*recent), lambda report: report["time"].isNotNull()))
+        memory = F.when(remember, self._trailing_run())
         marked = windows.withColumns({"memory": memory, "alert": stands_still(self._run_length, self._idle_s)})
 
         stored = self._windows.leave(batch.number, marked.where(remember | F.col("alert")))
@@ -124,6 +120,16 @@ class AccidentDetector:
             self._history.upsert(batch.number, stored.where("memory IS NOT NULL"))
         return stored.where("alert").select(*ACCIDENT_ALERT_FIELDS)
 
+    def _trailing_run(self) -> Column:
+        """The window's last reports, oldest first, as far back as they share its position and can matter."""
+        reports = [
+            F.struct(previous("time", steps).alias("time"), "pos") for steps in reversed(range(self._run_length - 1))
+        ]
+        trailing = F.array(reports[-1])
+        for size in range(2, self._run_length):
+            trailing = F.when(stands_still(size), F.array(*reports[-size:])).otherwise(trailing)
+        return trailing
+
     def _recall(self, batch: MicroBatch) -> DataFrame:
         if self._idle_s is not None or batch.number == 0:
             return self._windows.received_by(batch.number)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadwatch.session import default_settings
 from roadwatch.sources.locations import Location
 
 END_OF_INPUT = "end_of_input"
@@ -16,6 +17,16 @@ END_OF_INPUT = "end_of_input"
 # Options that may differ between runs, because they don't change what the stored state means.
 _RUN_OPTIONS = ("spark", "input_path", "output_path", "max_files", "strict", "stream")
 
+# State grows with the fleet, so it is kept off the heap and committed as changes. Session windows are
+# merged before the shuffle, which spares the task that holds a shared id.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 @dataclass
 class StreamingJob(ABC):
@@ -85,10 +96,12 @@ class StreamingJob(ABC):
             signals.create_folder()
             ends = self.spark.readStream.text(signals.path).select(F.lit(True).alias(END_OF_INPUT))
             stream = stream.unionByName(ends, allowMissingColumns=True)
-        return [
-            writer.option("checkpointLocation", (self.state / "checkpoints" / name).path).trigger(**trigger).start()
-            for name, writer in self._writers(stream).items()
-        ]
+        checkpoints = self.state / "checkpoints"
+        with default_settings(self.spark, _STATE_STORE_DEFAULTS if self.uses_state_store else {}):
+            return [
+                writer.option("checkpointLocation", (checkpoints / name).path).trigger(**trigger).start()
+                for name, writer in self._writers(stream).items()
+            ]
 
     @staticmethod
     def _await(queries: list[StreamingQuery]) -> None:
