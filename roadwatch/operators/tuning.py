@@ -124,11 +124,20 @@ def _reports_by_delay(reports: DataFrame, delays: Sequence[int], speed_limit: in
 
 
 def _near_section(reports: DataFrame, section: Section) -> DataFrame:
-    """Drop the outside reports that come too long after any inside one to be what ends a visit."""
+    """The reports that can shape a visit under some bound on lateness.
+
+    An outside report can end a visit only if it comes soon after an inside one. Those of one second on one
+    side of the section all do the same, as do copies of an inside report, so the first to arrive stands in.
+    """
     inside = F.col("seg").between(section.lo, section.hi)
-    tracks = sections.track_timeline(reports, reach=0).with_running_max(last_inside=F.when(inside, F.col("time")))
+    tracks = sections.track_timeline(reports.where("received >= time"), reach=0)
     since = elapsed("last_inside", "time")
-    return tracks.rows.where(since.isNotNull() if section.max_gap is None else since <= section.max_gap)
+    near = tracks.with_running_max(last_inside=F.when(inside, F.col("time"))).rows.where(
+        since.isNotNull() if section.max_gap is None else since <= section.max_gap
+    )
+    place = F.greatest(F.lit(section.lo - 1), F.least("seg", F.lit(section.hi + 1)))
+    alike = near.groupBy(*TRACK, "time", place.alias("seg"), F.when(inside, F.col("pos")).otherwise(0).alias("pos"))
+    return alike.agg(F.min("received").alias("received"))
 
 
 def _catch_by_limit(measurements: DataFrame, kind: str, limits: Sequence[int]) -> DataFrame:

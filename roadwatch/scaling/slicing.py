@@ -137,7 +137,7 @@ def _assign_slices(rows: DataFrame, columns: Sequence[str], cuts: _Cuts) -> Data
     for power in reversed(range(len(cuts.bounds).bit_length())):
         level = F.from_json(F.lit(json.dumps(cuts.bounds[2**power - 1 :: 2 ** (power + 1)])), bounds_type)
         above = F.when(F.get(level, F.col("_zone")) < F.col("_row"), 1).otherwise(0)
-        rows = rows.withColumn("_zone", F.col("_zone") * 2 + above)
+        rows = rows.withColumn("_zone", F.shiftleft("_zone", 1).bitwiseOR(above))
     homes = """CASE _zone % 3 WHEN 1 THEN array(_zone DIV 3, _zone DIV 3 + 1)
                               WHEN 2 THEN array(_zone DIV 3 + 1, _zone DIV 3)
                               ELSE array(_zone DIV 3) END"""

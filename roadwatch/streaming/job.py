@@ -59,7 +59,7 @@ class StreamingJob(ABC):
     def run(self, final: bool = False) -> None:
         """Process what has arrived and stop. ``final`` says that no more will, and settles what is held back."""
         if final and self.holds_back:
-            if self.max_files is not None:
+            if self._may_need_several_batches:
                 # The signal would otherwise join the first of several micro-batches.
                 self._await(self._start(availableNow=True))
             (self.state / "signals").put_json(f"{uuid.uuid4().hex}.json", END_OF_INPUT)
@@ -81,6 +81,11 @@ class StreamingJob(ABC):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by name. A row with ``END_OF_INPUT`` set is a signal and has no other values."""
 
+    @property
+    def _may_need_several_batches(self) -> bool:
+        """Whether the source can hand over less than everything that has arrived."""
+        return self.max_files is not None
+
     @property
     def _file_options(self) -> dict[str, str | int]:
         limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}

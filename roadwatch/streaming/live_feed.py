@@ -33,6 +33,10 @@ class LiveFeedJob(StreamingJob):
 
     stream: DataFrame | None = None
 
+    @property
+    def _may_need_several_batches(self) -> bool:
+        return self.stream is not None or super()._may_need_several_batches
+
     def _source(self) -> DataFrame:
         if self.stream is not None:
             return self.stream.to(StructType.fromDDL(ARCHIVE_SCHEMA))

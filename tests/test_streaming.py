@@ -235,10 +235,11 @@ def test_a_silence_is_announced_without_a_further_report_of_the_vehicle(feed_for
     assert bag(announced.select("vid", "last_time", "timeout_time")) == bag([(2, 0, 31)])
 
 
-def test_a_live_job_takes_any_streaming_source(spark, tmp_path):
+def test_a_live_job_takes_any_streaming_source_even_a_throttled_one(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "feed.csv").write_text("0,1,0,0,1,0,10,7,5\n" * 4)
-    stream = spark.readStream.csv(str(tmp_path / "in"), ARCHIVE_SCHEMA)
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "in" / name).write_text("0,1,0,0,1,0,10,7,5\n" * 2)
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).csv(str(tmp_path / "in"), ARCHIVE_SCHEMA)
     job = live_feed.LiveAccidentAlerts(spark, None, tmp_path / "out", stream=stream)
     job.run(final=True)
     assert job.result().count() == 1
