@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from roadwatch.cli import main
 from roadwatch.jobs.publishing import publish_file_alerts
 from roadwatch.operators.alerts import ACCIDENT, SECTION, SPEEDING
+from roadwatch.scaling.reuse import cached
 from roadwatch.session import setting
-from roadwatch.sources.report_files import read_lines, read_reports, write_lines
+from roadwatch.sources.report_files import mark_rows, number_lines, read_lines, read_reports, scan_lines, write_lines
 from roadwatch.sources.tables import read_table
 from tests.support.frames import bag, frame, report
 from tests.support.worked_examples import alert_lines, input_lines
@@ -116,6 +117,22 @@ def test_lines_make_an_exact_round_trip_through_files(spark, tmp_path, rough_tab
     assert bag(read_lines(spark, tmp_path / "files")) == bag(lines)
 
 
+def test_line_numbers_are_the_same_after_cached_partitions_are_lost(spark, tmp_path, rough_tables):
+    lines = read_table(spark, rough_tables, "report_lines")
+    write_lines(lines, tmp_path / "files")
+    with cached(mark_rows(scan_lines(spark, tmp_path / "files"))) as marked:
+        numbered = number_lines(marked)
+        # Drop the cached blocks behind Spark's back, as the loss of their executors would.
+        context = spark.sparkContext._jsc
+        blocks, rdd_id = context.sc().env().blockManager(), max(context.getPersistentRDDs().keys())
+        first_block = spark._jvm.org.apache.spark.storage.RDDBlockId(rdd_id, 0)
+        assert blocks.getStatus(first_block).isDefined()
+        blocks.removeRdd(rdd_id)
+        assert blocks.getStatus(first_block).isEmpty()
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+            assert bag(numbered.select(*lines.columns)) == bag(lines)
+
+
 def test_loading_twice_leaves_the_same_table_and_accounts_for_every_line(spark, tmp_path, rough_tables):
     lines = read_table(spark, rough_tables, "report_lines")
     write_lines(lines, tmp_path / "files")
