@@ -10,8 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, eq
+from operator import eq
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -47,12 +46,11 @@ class Condition:
     above: bool
     threshold: float
 
-    def column(self) -> Column:
-        value = F.col(self.statistic)
-        return value > self.threshold if self.above else value <= self.threshold
+    def sql(self, number_format: str = ".17e") -> str:
+        return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:{number_format}}"
 
     def __str__(self) -> str:
-        return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:.4g}"
+        return self.sql(".4g")
 
 
 Rule = tuple[Condition, ...]
@@ -67,7 +65,7 @@ class RuleEnsemble:
 
     def probability(self) -> Column:
         """The model as an expression over the columns named in ``STATISTICS``."""
-        terms = [_holds(rule).cast("double") * weight for rule, weight in self.weights.items()]
+        terms = [F.expr(_indicator(rule)) * weight for rule, weight in self.weights.items()]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:
@@ -106,7 +104,7 @@ def fit_rule_ensemble(
     rules = _candidate_rules(examples, trees, depth) if good and bad else []
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-    met = array_to_vector(F.array(*(_holds(rule).cast("double") for rule in rules)))
+    met = array_to_vector(F.expr(f"array({', '.join(map(_indicator, rules))})"))
     regression = LogisticRegression(regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5)
     fitted = regression.fit(examples.select("label", met.alias("features")))
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
@@ -139,8 +137,9 @@ def _candidate_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
     return sorted(set(tree_paths(fitted.toDebugString)))
 
 
-def _holds(rule: Rule) -> Column:
-    return reduce(and_, (condition.column() for condition in rule))
+def _indicator(rule: Rule) -> str:
+    """SQL for 1 where the rule holds, and 0 elsewhere."""
+    return f"double({' AND '.join(condition.sql() for condition in rule)})"
 
 
 def _balanced_sum(terms: list[Column]) -> Column:
