@@ -99,7 +99,7 @@ def write_archive(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLa
 
     manifest = _sorted_shards(records, index, layout).mapInArrow(write_shards, from_arrow_schema(_MANIFEST_SCHEMA))
     draft = folder.draft()
-    manifest.write.json(draft.path)
+    manifest.repartition(1).sortWithinPartitions("file").write.json(draft.path)
     draft.move_to(folder / MANIFEST)
     return read_manifest(spark, path)
 
