@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import stored
-from roadwatch.llm.texts import chunk_slices, lower_case_words, text_bytes
+from roadwatch.llm.texts import chunk_slices, lower_case_words, prefer_small_batches, text_bytes
 from roadwatch.llm.word_classes import BOUNDARY, Clustering, cluster_units
 
 _ENDING_BYTES = 3
@@ -94,6 +94,7 @@ def train_class_model(
     """
     if classes < 1 or smoothing <= 0 or held_words < clustered_words:
         raise ValueError("the model needs a class, positive smoothing, and held_words of at least clustered_words")
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(text_bytes().alias("text"))
     counted = texts.mapInArrow(_count_words, "word binary, count long")
     vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))

@@ -18,7 +18,7 @@ from itertools import pairwise
 # What a unigram model takes off its lowest score for a character that it has no piece for.
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class PieceLattice:

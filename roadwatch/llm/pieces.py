@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from roadwatch.llm.piece_lattice import PieceLattice
-from roadwatch.llm.texts import chunk_slices, text_bytes
+from roadwatch.llm.texts import chunk_slices, prefer_small_batches, text_bytes
 
 MARK = "\u2581"
 
 # A task forgets the encodings of its words once it holds this many.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 
 _ID_BYTES = array("i").itemsize
 
@@ -42,6 +42,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     A null or empty text has no tokens. Decoding is exact unless the model's normalisation loses something. It
     always loses a ``▁`` in the text itself, which comes back as a space.
     """
+    prefer_small_batches(docs.sparkSession)
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)

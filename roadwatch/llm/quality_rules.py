@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import collect_at_most
 from roadwatch.llm.text_statistics import CHARACTER_CLASSES, character_histogram, duplicate_lines, repeated_words
-from roadwatch.llm.texts import chunk_slices, lower_case_words, measure_texts, text_bytes, text_hash
+from roadwatch.llm.texts import (
+    chunk_slices,
+    lower_case_words,
+    measure_texts,
+    prefer_small_batches,
+    text_bytes,
+    text_hash,
+)
 
 # Every task holds all references, so a language column with more values than this is refused.
 MAX_LANGUAGES = 500
@@ -74,6 +81,7 @@ def learn_references(
     Every text weighs the same, so that neither one huge text nor a flood of copies can make itself the norm.
     A language needs ``min_texts`` such texts. Rows without a language count as one only if no other qualifies.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(
         F.col(language).cast("string").alias("language"), text_bytes().alias("text"), text_hash().alias("text_hash")
     )

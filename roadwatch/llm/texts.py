@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
@@ -19,10 +19,21 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A task's working memory is a multiple of this, or of its longest text.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The multipliers of the SplitMix64 finaliser, and the 64-bit golden ratio.
 _MIX_1, _MIX_2, _GOLDEN = map(np.uint64, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 8 MB at a time instead of 64, unless it has a setting of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
