@@ -21,7 +21,14 @@ _INTERVAL_HANDICAPS = {_USUAL_INTERVAL_S: 0, 29: 15, 31: 15, 32: 15, 60: 100, 59
 # The worst fit, in metres and with its handicap, at which two reports still count as one vehicle's.
 _MAX_MISFIT_M = 400
 
-_SIGHTING = (*TRACK, "time", "pos")
+# The handicap, in metres, of supposing that a position froze while the gauge ran on.
+_FROZEN_HANDICAP_M = 10
+
+# Places are measured in fractions of a metre. The lane shifts a place by less than half a metre, so it
+# decides only between vehicles that stand side by side.
+_STEPS_PER_METRE = 16
+
+_SIGHTING = (*TRACK, "time", "pos", "lane")
 
 
 def shared_id_suspects(reports: DataFrame, max_metres_per_s: int = 100, min_jumps: int = 3) -> DataFrame:
@@ -89,7 +96,7 @@ def _tracks(reports: DataFrame) -> DataFrame:
     sightings = numbered_nodes(reports.groupBy(*_SIGHTING).agg(F.min("spd").alias("spd")))
     chains = trace_roots(_predecessors(sightings))
     rooted = materialize(sightings.join(chains, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    starts = Timeline.of(rooted.where("root = node"), ["vid"], ["time", "xway", "dir", "pos"])
+    starts = Timeline.of(rooted.where("root = node"), ["vid"], ["time", "xway", "dir", "pos", "lane"])
     numbers = starts.with_running_sum(track=F.lit(1)).rows.select("root", "track")
     return rooted.join(numbers, "root").select(*_SIGHTING, "track")
 
@@ -98,28 +105,39 @@ def _predecessors(sightings: DataFrame) -> DataFrame:
     """``(node, parent)`` by dead reckoning.
 
     A sighting's speed tells where its vehicle was one interval earlier. It claims the sighting nearest to
-    that place, and where several claim the same one, the best fit wins and the others start new tracks.
+    that place, or one on its own spot in case its position is frozen. Where several claim the same one, the
+    best fit wins and the others start new tracks.
     """
     # Most sightings fit the usual interval better than any handicap, and need try no other.
     unbeatable = min(handicap for handicap in _INTERVAL_HANDICAPS.values() if handicap)
     settled = materialize(_claims(sightings, sightings, {_USUAL_INTERVAL_S: 0}).where(F.col("misfit") < unbeatable))
     others = _claims(sightings.join(settled, "node", "left_anti"), sightings, _INTERVAL_HANDICAPS)
     contested = settled.unionByName(others).groupBy("parent")
-    return contested.agg(F.min_by("node", F.struct("misfit", "seen_at", "pos")).alias("node"))
+    return contested.agg(F.min_by("node", F.struct("misfit", "seen_at", "pos", "lane")).alias("node"))
 
 
 def _claims(seekers: DataFrame, sightings: DataFrame, handicaps: dict[int, int]) -> DataFrame:
     """Each seeker's best-fitting ``parent`` over the given intervals, if any fits well enough."""
     intervals = F.explode(F.map_from_arrays(F.lit(list(handicaps)), F.lit(list(handicaps.values()))))
     travelled = F.round(wide("spd") * F.col("seconds") / MPH_PER_METRE_PER_SECOND)
-    origins = seekers.select("*", F.col("time").alias("seen_at"), intervals.alias("seconds", "handicap")).withColumns(
-        {"time": wide("time") - F.col("seconds"), "at": progress() - travelled}
+    place = progress() * _STEPS_PER_METRE + F.pmod("lane", F.lit(_STEPS_PER_METRE // 2))
+    guesses = seekers.select("*", F.col("time").alias("seen_at"), intervals.alias("seconds", "handicap")).withColumn(
+        "frozen", F.explode(F.array_distinct(F.array(F.lit(False), travelled != 0)))
+    )
+    origins = guesses.withColumns(
+        {
+            "time": wide("time") - F.col("seconds"),
+            "at": place - F.when(F.col("frozen"), 0).otherwise(travelled * _STEPS_PER_METRE),
+            "handicap": F.col("handicap") + F.when(F.col("frozen"), _FROZEN_HANDICAP_M).otherwise(0),
+        }
     )
-    earlier = sightings.select(*TRACK, wide("time").alias("time"), progress().alias("at"), "node")
+    earlier = sightings.select(*TRACK, wide("time").alias("time"), place.alias("at"), "node")
     nearest = as_of_join(both_ways(origins, "at"), both_ways(earlier, "at"), [*TRACK, "time", "side"], "at", "found")
+    metres_off = (F.col("at") - F.col("found.at")) / _STEPS_PER_METRE
     return (
-        nearest.withColumn("misfit", F.expr("at - found.at + handicap"))
-        .where(F.col("misfit") <= _MAX_MISFIT_M)
-        .groupBy("node", "seen_at", "pos")
-        .agg(F.expr("min_by(found.node, struct(misfit, seconds, side)) AS parent"), F.min("misfit").alias("misfit"))
+        nearest.withColumn("misfit", metres_off + F.col("handicap"))
+        # A frozen position may flicker by a metre.
+        .where((F.col("misfit") <= _MAX_MISFIT_M) & (~F.col("frozen") | (metres_off < 1.5)))
+        .groupBy("node", "seen_at", "pos", "lane")
+        .agg(F.expr("min_by(found.node, struct(misfit, seconds, found.at)) AS parent"), F.min("misfit").alias("misfit"))
     )

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.operators import enforcement, identity, traffic
+from roadwatch.operators.alerts import ACCIDENT, SECTION, detect
 from roadwatch.operators.sections import section_speed_alerts
 from roadwatch.plans.detectors import FORMAT_ALERTS_SQL
 from roadwatch.plans.rules_sql import COMPLETE_REPORTS_SQL, rounded_down
+from roadwatch.scaling.reuse import materialize
 from roadwatch.sources.tables import read_archive
 from tests.support.frames import bag, frame, report, run_sql
 
@@ -81,9 +83,33 @@ def test_a_clone_that_hid_a_speeder_is_split_off(spark):
     assert bag(identity.untangled_alerts(reports)) == bag([("section", 7, 0, 240, "60,240,7,0,0,90.00", 1)])
 
 
-def test_vehicles_given_one_id_are_told_apart_again(spark, recordings):
+def test_frozen_positions_and_vehicles_side_by_side_keep_their_accident_alerts(spark):
+    frozen = [report(30 * n, 7, spd=55, pos=17_000) for n in range(8)]
+    moving = [report(30 * n + 5, 7, spd=50, seg=(pos := 90_000 + 671 * n) // 1609, pos=pos) for n in range(8)]
+    abreast = [report(30 * n + 9, 7, spd=0, lane=lane, seg=20, pos=33_000) for n in range(4) for lane in (1, 2)]
+    reports = frame(spark, frozen + moving + abreast)
+    assert dict(identity.untangle_shared_ids(reports).groupBy("track").count().collect()) == {1: 8, 2: 8, 3: 4, 4: 4}
+    assert dict(identity.untangled_alerts(reports).groupBy("track").count().collect()) == {1: 5, 3: 1, 4: 1}
+
+
+@pytest.fixture(scope="module")
+def known_vehicles(spark, recordings):
+    """Reports of vehicles with ids of their own, and the same reports untangled after all were given one id."""
     known = read_archive(spark, recordings / "sf0.01").where("vid > 0").dropna()
-    rows = identity.untangle_shared_ids(known.withColumns({"true_vid": F.col("vid"), "vid": F.lit(0)})).collect()
+    tangled = known.withColumns({"true_vid": F.col("vid"), "vid": F.lit(0)})
+    return known, materialize(identity.untangle_shared_ids(tangled))
+
+
+@pytest.mark.parametrize("kind", [SECTION, ACCIDENT])
+def test_untangled_vehicles_raise_their_true_alerts(known_vehicles, kind):
+    known, untangled = known_vehicles
+    truth, found = (bag(detect(rows, kind).drop("vid")) for rows in (known, untangled.withColumn("vid", F.col("unit_id"))))
+    assert (truth & found).total() >= 0.95 * max(truth.total(), found.total()) > 0
+
+
+def test_vehicles_given_one_id_are_told_apart_again(known_vehicles):
+    known, untangled = known_vehicles
+    rows = untangled.collect()
     assert len(rows) == known.count()
 
     owners, journeys = defaultdict(Counter), defaultdict(set)
