@@ -3,16 +3,20 @@
 Two alerts of different vehicles *meet* if they start on the same road at about the same time, and
 two vehicles with at least two meetings are *partners*. On a busy road every alert meets many others
 by chance, so meetings are not listed. Instead each vehicle's own passes are taken two at a time, and
-vehicles are joined on both passes at once, which leaves little but real partners. The few vehicles
-with too many passes for that, such as shared ids, have their meetings counted directly.
+vehicles are joined on both passes at once, which leaves little but real partners. Only a vehicle with
+more pairs of passes than meetings, such as a shared id, has its meetings counted directly.
+
+Vehicles whose passes meet exactly the same others form a convoy, which is matched once and counted by
+its size. A pack that travels together therefore costs no more than a single vehicle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import floor_to
 from roadwatch.scaling.graphs import with_component
 from roadwatch.scaling.reuse import lookup_table, materialize
+from roadwatch.schema import ROAD
 
 
 def racing_groups(section_alerts: DataFrame, within_s: int = 30, few_passes: int = 12) -> DataFrame:
@@ -21,7 +25,7 @@ def racing_groups(section_alerts: DataFrame, within_s: int = 30, few_passes: int
     A group is everything joined by chains of partners. ``few_passes`` only chooses between the two
     ways of finding a vehicle's partners and never changes the result.
     """
-    passes = materialize(section_alerts.selectExpr("vid", "struct(xway, dir, bigint(time1) AS time) AS pass"))
+    passes = materialize(_passes_that_meet(section_alerts, within_s))
     vehicles = materialize(_convoys(passes, few_passes))
     leaders = vehicles.where("vid = node")
     links = _joined_on_two_passes(leaders.where("NOT busy"), within_s).unionByName(
@@ -42,13 +46,34 @@ def racing_groups(section_alerts: DataFrame, within_s: int = 30, few_passes: int
     return vehicles.join(grouped, "node").select("vid", "partners", "group_vid", "group_size")
 
 
+def _passes_that_meet(section_alerts: DataFrame, within_s: int) -> DataFrame:
+    """``(vid, pass, meetings)`` for the alerts that meet another vehicle's.
+
+    Seconds that have the same alerts within reach can stand in for each other, so a pass gets the first of them.
+    """
+    passes = materialize(section_alerts.selectExpr("vid", *ROAD, "bigint(time1) AS time"))
+    seconds = passes.groupBy(*ROAD, "time").agg(F.count("*").alias("n"), F.min("vid").alias("lo"), F.max("vid").alias("hi"))
+    in_reach = Window.partitionBy(*ROAD).orderBy("time").rangeBetween(-within_s, within_s)
+    reached = seconds.withColumns(
+        {
+            "reach": F.struct(F.min("time").over(in_reach), F.max("time").over(in_reach)),
+            "meetings": F.sum("n").over(in_reach),
+            "has_company": F.min("lo").over(in_reach) != F.max("hi").over(in_reach),
+        }
+    )
+    first = F.min("time").over(Window.partitionBy(*ROAD, "reach")).alias("time")
+    shared = reached.where("has_company").select(*ROAD, "time", F.struct(*ROAD, first).alias("pass"), "meetings")
+    return passes.join(lookup_table(shared), [*ROAD, "time"]).select("vid", "pass", "meetings")
+
+
 def _convoys(passes: DataFrame, few_passes: int) -> DataFrame:
     """One row per vehicle. Those with exactly the same passes share a ``node``: their smallest id.
 
     Such a convoy is matched once for all its members. ``busy`` vehicles stand alone, and their passes
     are never gathered into an ``itinerary``.
     """
-    busy = materialize(passes.groupBy("vid").count().where(F.col("count") > few_passes))
+    totals = passes.groupBy("vid").agg(F.count("*").alias("count"), F.sum("meetings").alias("meetings"))
+    busy = materialize(totals.where(f"count > {few_passes} AND count > sqrt(meetings)").drop("meetings"))
     itineraries = materialize(passes.join(busy, "vid", "left_anti")).groupBy("vid").agg(
         F.count("*").alias("count"), F.sort_array(F.collect_list("pass")).alias("itinerary")
     )

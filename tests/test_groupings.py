@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import Row
 
+from roadwatch.operators import racing
 from roadwatch.operators.incidents import incident_clusters, secondary_accident_chains
 from roadwatch.operators.racing import racing_groups
 from tests.support.frames import bag, frame
@@ -92,3 +93,13 @@ def test_racing_groups(spark, few_passes):
 
     found = racing_groups(frame(spark, alerts, "vid long, xway long, dir int, time1 int"), few_passes=few_passes)
     assert bag(found) == bag(expected)
+
+
+def test_a_dense_pack_is_matched_once_whatever_its_members_do_alone(spark, monkeypatch):
+    pack = [(vid, 0, 0, 1000 * lap + (vid * (lap + 1)) % 31) for vid in range(500) for lap in range(15)]
+    alone = [(vid, 1, 0, 100 * vid) for vid in range(500)]
+    links, with_component = [], racing.with_component
+    monkeypatch.setattr(racing, "with_component", lambda nodes, edges: links.append(edges) or with_component(nodes, edges))
+    found = racing_groups(frame(spark, pack + alone, "vid long, xway long, dir int, time1 int"))
+    assert bag(found) == bag((vid, 499, 0, 500) for vid in range(500))
+    assert links[0].count() == 0
