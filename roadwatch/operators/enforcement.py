@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from roadwatch.functions.measures import elapsed, floor_to, is_speeding, wide
 from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, all_alerts
 from roadwatch.operators.reports import complete_reports
-from roadwatch.operators.sections import section_speed_alerts, track_timeline, visits_with_endings
-from roadwatch.operators.speeding import speeding_episodes
+from roadwatch.operators.sections import (
+    inside_section,
+    section_speed_alerts,
+    summarize_visits,
+    too_fast,
+    track_timeline,
+    visits_with_endings,
+)
+from roadwatch.operators.speeding import episodes_along
 from roadwatch.rules import DEFAULT_RULES, RADAR_SECTION, Rules, Section
-from roadwatch.scaling.ranges import ANY_LENGTH, SHORT, group_seconds_by_span
-from roadwatch.schema import ROAD, TRACK
+from roadwatch.scaling.ranges import ANY_LENGTH, SHORT, group_seconds_by_span, near_spans
+from roadwatch.scaling.reuse import materialize
+from roadwatch.schema import FULL_TIME_ORDER, ROAD, TRACK
 
 
 def section_alert_evidence(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -18,8 +26,11 @@ def section_alert_evidence(reports: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
     ``understated`` marks an average above every one of them, which points to a gauge that reads low.
     """
+    # With a bound on silence, a traversal can't last long without as many reports.
+    span = TRACK, wide("time1"), wide("time2"), ANY_LENGTH if rules.section.max_gap is None else SHORT
+    alerts = materialize(section_speed_alerts(reports, rules.section))
     seconds = (
-        complete_reports(reports)
+        near_spans(alerts, complete_reports(reports), *span)
         .groupBy(*TRACK, "time")
         .agg(
             F.count("*").alias("reports"),
@@ -28,10 +39,7 @@ def section_alert_evidence(reports: DataFrame, rules: Rules = DEFAULT_RULES) ->
             F.count_if(is_speeding(rules.speed_limit_mph)).alias("speeding_alerts"),
         )
     )
-    # With a bound on silence, a traversal can't last long without as many reports.
-    widths = ANY_LENGTH if rules.section.max_gap is None else SHORT
-    alerts = section_speed_alerts(reports, rules.section)
-    return group_seconds_by_span(alerts, seconds, TRACK, wide("time1"), wide("time2"), widths).agg(
+    return group_seconds_by_span(alerts, seconds, *span).agg(
         F.sum("reports").alias("reports"),
         (F.sum("total_spd") / F.sum("reports")).alias("mean_spd"),
         F.max("max_spd").alias("max_spd"),
@@ -95,8 +103,11 @@ def vehicle_alert_record(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def top_offenders(reports: DataFrame, places: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each highway's vehicles with the most speeding episodes and section alerts; ties go to the smaller id."""
-    spot = speeding_episodes(reports, rules.speed_limit_mph).selectExpr("xway", "vid", "true AS spot")
-    section = section_speed_alerts(reports, rules.section).selectExpr("xway", "vid", "false AS spot")
+    # Both offences read one timeline, so Spark shuffles the reports once and reuses that exchange.
+    tracks = track_timeline(reports, FULL_TIME_ORDER)
+    spot = episodes_along(tracks, rules.speed_limit_mph).selectExpr("xway", "vid", "true AS spot")
+    visits = summarize_visits(inside_section(tracks, rules.section))
+    section = too_fast(visits, rules.section).selectExpr("xway", "vid", "false AS spot")
     ranking = Window.partitionBy("xway").orderBy(F.desc("offences"), "vid")
     return (
         spot.unionByName(section)

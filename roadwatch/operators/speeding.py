@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import is_speeding
+from roadwatch.functions.measures import is_speeding, wide
 from roadwatch.operators.reports import complete_reports, gap_before
 from roadwatch.rules import MAX_GAP_S, SPEED_LIMIT_MPH
 from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.ranges import as_of_join
-from roadwatch.scaling.reuse import fits_broadcast, materialize
+from roadwatch.scaling.reuse import MAX_BROADCAST_ROWS
 from roadwatch.scaling.timeline import Timeline, previous
 from roadwatch.schema import FULL_TIME_ORDER, SEGMENT, TRACK
 
@@ -22,8 +22,13 @@ def speeding_alerts(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFra
 
 def speeding_episodes(reports: DataFrame, limit: int = SPEED_LIMIT_MPH, max_gap: int = MAX_GAP_S) -> DataFrame:
     """One offence per unbroken run of speeding reports; a slower report or a silence ends it."""
-    tracks = Timeline.of(complete_reports(reports), TRACK, FULL_TIME_ORDER, reach=1).with_previous("time", "spd")
-    episodes = tracks.where(is_speeding(limit)).summarize_runs(
+    return episodes_along(Timeline.of(complete_reports(reports), TRACK, FULL_TIME_ORDER, reach=1), limit, max_gap)
+
+
+def episodes_along(tracks: Timeline, limit: int, max_gap: int = MAX_GAP_S) -> DataFrame:
+    """``speeding_episodes`` on a timeline of tracks in ``FULL_TIME_ORDER``."""
+    speeding = tracks.with_previous("time", "spd").where(is_speeding(limit))
+    episodes = speeding.summarize_runs(
         "episode",
         continues=(previous("spd") > limit) & (gap_before() <= max_gap),
         time1=run.least("time"),
@@ -53,8 +58,11 @@ def posted_limit_alerts(reports: DataFrame, sign_changes: DataFrame, default: in
 
 
 def _above_lowest_limit(reports: DataFrame, changes: DataFrame, default: int) -> DataFrame:
-    """Spare the shuffle those reports that no limit ever posted in their segment would catch."""
-    lowest = materialize(changes.groupBy(*SEGMENT).agg(F.min("limit_mph").alias("lowest")))
-    if not fits_broadcast(lowest):
-        return reports
-    return reports.join(F.broadcast(lowest), [*SEGMENT], "left").where(F.col("spd") > F.least("lowest", F.lit(default)))
+    """Spare the shuffle those reports that no limit ever posted in their segment would catch.
+
+    Segments are hashed into a bounded number of slots, and those that share one share the lowest of their limits.
+    """
+    slot = F.pmod(F.xxhash64(*map(wide, SEGMENT)), F.lit(MAX_BROADCAST_ROWS))
+    lowest = changes.groupBy(slot.alias("slot")).agg(F.min("limit_mph").alias("lowest"))
+    placed = reports.join(F.broadcast(lowest), slot == F.col("slot"), "left")
+    return placed.where(F.col("spd") > F.least("lowest", F.lit(default)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import floor_to, wide
+from roadwatch.scaling.reuse import prefilter
 from roadwatch.scaling.timeline import Timeline
 
 # Block widths, in seconds, for spans of some minutes, and for spans of unknown length: one of those
@@ -80,6 +81,16 @@ def group_seconds_by_span(
     return tiles.join(seconds, matches, "left").groupBy(*spans.columns)
 
 
+def near_spans(
+    spans: DataFrame, rows: DataFrame, key: Sequence[str], start: Column, end: Column, widths: Sequence[int]
+) -> DataFrame:
+    """The rows whose ``time`` lies in a span of their key, and some near them, found without shuffling the rows."""
+    width = widths[-1]
+    blocks = F.explode(F.sequence(floor_to(start, width), floor_to(end, width), F.lit(width).cast("long")))
+    placed = rows.withColumn("_block", floor_to("time", width))
+    return prefilter(placed, spans.select(*key, blocks.alias("_block"))).drop("_block")
+
+
 def meet_in_time_blocks(spans: DataFrame, instants: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add ``level`` and ``block`` to both tables, so that equal values mean "the span covers the instant".
 

@@ -11,6 +11,9 @@ from roadwatch.session import scratch_folder, shared_folder
 # Lookup tables have a few numeric columns, so this many rows stay within some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A prefilter's Bloom filter is a table of at most this many 64-bit words, of which a key sets three bits in one.
+_BLOOM_WORDS = 1 << 20
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
@@ -54,7 +57,19 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a coming shuffle the rows that match none of the keys. With too many keys, all rows stay."""
-    keys = materialize(keys.distinct())
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+def prefilter(rows: DataFrame, keys: DataFrame, keep_matches: bool = True) -> DataFrame:
+    """Spare a coming shuffle the rows that match none of the keys; without ``keep_matches``, give just those.
+
+    The keys are broadcast as a Bloom filter of bounded size, so some other rows pass as matches: about 1% with
+    five million keys, and 20% with twenty million. The same keys always let the same rows pass.
+    """
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(key_hash, F.lit(_BLOOM_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key_hash, skipped).cast("int"))
+        for skipped in (40, 46, 52)
+    )
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), matches, "left_semi" if keep_matches else "left_anti")

@@ -29,16 +29,11 @@ MIN_SLICE_ROWS = 100_000
 
 # Into how many slices the whole input would be cut if it were one key. That bounds the sample and the cuts.
 SLICE_COUNT_SETTING = "spark.roadwatch.sliceCount"
-MAX_SLICE_COUNT = 50_000
+MAX_DEFAULT_SLICE_COUNT = 50_000
 
 # Several slices per shuffle partition even out their hashing. Nothing is cut until one key fills that many.
 _SLICES_PER_PARTITION = 4
 
-# Input of fewer rows than this many smallest slices isn't worth a sampling scan. Where Spark knows only
-# its size, rows are taken to be as small as well-compressed reports.
-_NEGLIGIBLE_SLICES = 15
-_BYTES_PER_ROW = 8
-
 _SAMPLES_PER_SLICE = 100
 _SEED = 1
 
@@ -59,8 +54,12 @@ class _Cuts(NamedTuple):
     too_many_ties: bool
 
 
-def slice_oversized_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> Sliced | None:
+def slice_oversized_keys(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int, max_key_rows: int | None
+) -> Sliced | None:
     """Cut the keys that would overload a task; ``None`` if there are none."""
+    if max_key_rows is not None and max_key_rows <= _SLICES_PER_PARTITION * _min_slice_rows(rows):
+        return None
     cuts = _find_cuts(rows, key, order, reach)
     if cuts is None:
         return None
@@ -77,12 +76,9 @@ def slice_oversized_keys(rows: DataFrame, key: Sequence[str], order: Sequence[st
 
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> _Cuts | None:
     """Sample the rows in one scan, at the rate that the smallest slices need, and thin it out for larger ones."""
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if _estimated_input_rows(rows) <= min_rows * _NEGLIGIBLE_SLICES:
-        return None
-    usual_count = _SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS_SETTING))
-    slices = min(int(conf.get(SLICE_COUNT_SETTING, str(usual_count))), MAX_SLICE_COUNT)
+    conf, min_rows = rows.sparkSession.conf, _min_slice_rows(rows)
+    usual_count = min(_SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS_SETTING)), MAX_DEFAULT_SLICE_COUNT)
+    slices = int(conf.get(SLICE_COUNT_SETTING, str(usual_count)))
     step = max(min(_SAMPLES_PER_SLICE, min_rows), 2 * reach + 1)
 
     with cached(rows.select(*key, *order).sample(min(1.0, step / min_rows), _SEED)) as sample:
@@ -92,14 +88,8 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach:
         return _cut_every(sample.sample(min(1.0, slices * step / sampled), _SEED + 1), key, order, step, reach)
 
 
-def _estimated_input_rows(rows: DataFrame) -> int:
-    """What Spark's statistics say about all the sources that the rows are computed from."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    statistics = (sources.apply(index).stats() for index in range(sources.size()))
-    return sum(
-        known.rowCount().get() if known.rowCount().isDefined() else known.sizeInBytes() // _BYTES_PER_ROW
-        for known in statistics
-    )
+def _min_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
 
 def _cut_every(sample: DataFrame, key: Sequence[str], order: Sequence[str], step: int, reach: int) -> _Cuts:

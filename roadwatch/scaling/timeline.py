@@ -46,9 +46,15 @@ class Timeline:
     _oversized: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int = 0) -> Timeline:
-        """Arrange the rows. Large input is scanned once for oversized keys, so materialize it if it is costly."""
-        rows, order, oversized = slice_oversized_keys(rows, key, order, reach) or (rows, tuple(order), None)
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int = 0, max_key_rows: int | None = None
+    ) -> Timeline:
+        """Arrange the rows. They are scanned once for oversized keys, so materialize them if they are costly.
+
+        A caller that has counted its rows can give ``max_key_rows``, which spares small input that scan.
+        """
+        sliced = slice_oversized_keys(rows, key, order, reach, max_key_rows)
+        rows, order, oversized = sliced or (rows, tuple(order), None)
         return cls(rows, tuple(key), order, reach, oversized)
 
     @property

@@ -5,12 +5,11 @@ job is stopped after each and resumes from its checkpoint, as it would after a r
 """
 
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.session import SHUFFLE_PARTITIONS_SETTING, scratch_folder, setting
+from roadwatch.session import scratch_folder
 from roadwatch.sources.locations import Location
 from roadwatch.sources.report_files import write_lines
 from roadwatch.streaming.file_feed import FileFeedJob
@@ -38,13 +37,9 @@ def replay[Job: StreamingJob](
 
     inbox.create_folder()
     names = [name for number in range(deliveries) if (staged / (name := f"delivery={number}")).exists()]
-    # Adaptive execution can't merge the partitions of a stateful query, and each commits files in every
-    # micro-batch, so more of them than cores would only add overhead.
-    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-    with setting(spark, SHUFFLE_PARTITIONS_SETTING, str(partitions)) if job.uses_state_store else nullcontext():
-        for name in names:
-            (staged / name).move_to(inbox / name)
-            job.run(final=name == names[-1])
+    for name in names:
+        (staged / name).move_to(inbox / name)
+        job.run(final=name == names[-1])
     return job
 
 

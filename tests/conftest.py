@@ -10,7 +10,10 @@ from tests.support.rough_tables import write_rough_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("roadwatch tests", settings={"spark.driver.memory": "4g"})
+    # The tests run thousands of tiny queries, on which the JVM's optimising compiler never pays off.
+    jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    settings = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": jvm}
+    session = local_session("roadwatch tests", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -18,6 +21,8 @@ def spark():
 @pytest.fixture(scope="session")
 def recordings() -> Path:
     """The folder that holds the recorded tables in three sizes: sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -41,3 +41,20 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run the query, and give the rows written by each of its shuffles. A reused shuffle counts once."""
+
+    def written_below(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from written_below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from written_below(node.plan())
+        for index in range(node.children().size()):
+            yield from written_below(node.children().apply(index))
+
+    rows.collect()
+    return list(written_below(rows._jdf.queryExecution().executedPlan()))

@@ -63,9 +63,10 @@ def write_rough_tables(folder: Path, seed: int = 0, copies: int = 0) -> str:
         (9, None, 56, 60.0, 31),
         (10, 52, 56, None, 31),
     ]
+    low_gauge = [(30 * n, 77, 80 + n, 0, 1, 0, 1400 * n // 1609, 1400 * n, 30 * n) for n in range(15)]
     return write_tables(
         folder,
-        position_reports=reports,
+        position_reports=reports + low_gauge,
         report_lines=_lines(rng, reports),
         backfill_reports=backfill,
         speed_limits=limits,

@@ -2,12 +2,12 @@ import logging
 
 import pytest
 
-from roadwatch.operators import accidents, sections, speeding
+from roadwatch.operators import accidents, enforcement, sections, speeding
 from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING, detect, format_alerts
 from roadwatch.rules import DEFAULT_RULES, Rules, Section
-from roadwatch.scaling import reuse
+from roadwatch.session import setting
 from roadwatch.sources.tables import TABLE_SCHEMAS, read_archive
-from tests.support.frames import bag, frame, physical_plan, report
+from tests.support.frames import bag, frame, physical_plan, report, shuffled_rows
 from tests.support.worked_examples import alert_lines, input_lines
 
 
@@ -39,10 +39,11 @@ def test_a_null_in_an_unused_field_voids_the_report(spark):
     assert bag(speeding.speeding_alerts(reports)) == bag([(0, 1, 0, 99)])
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few signs", "too many signs to broadcast"])
+@pytest.mark.parametrize("broadcast_rows", [1000, 1], ids=["few signs", "more signs than slots"])
 def test_the_latest_sign_change_sets_the_limit(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(reuse, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(speeding, "MAX_BROADCAST_ROWS", broadcast_rows)
     changes = [(1, 0, 0, 10, 100, 40), (2, 0, 0, 10, 100, 70), (3, 0, 0, 10, 200, 110), (4, 0, 0, 10, 300, None)]
+    changes.append((5, 0, 0, 11, 0, 10))
     reports = [report(time, spd=spd) for time in (99, 100, 200, 300) for spd in (70, 71, 91)]
     alerts = speeding.posted_limit_alerts(frame(spark, reports), frame(spark, changes, TABLE_SCHEMAS["speed_limits"]))
     assert bag(alerts.select("time", "spd", "limit_mph", "change_id")) == bag(
@@ -75,3 +76,11 @@ def test_a_detector_shuffles_and_sorts_at_most_once_and_runs_no_python(spark, re
     assert "PushedFilters: [IsNotNull" in plan
     assert "received" not in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("operator", [enforcement.top_offenders, enforcement.section_alert_evidence])
+def test_following_up_on_alerts_shuffles_the_archive_once(spark, recordings, operator):
+    reports = read_archive(spark, recordings / "sf0.01")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        whole, second, *_ = sorted(shuffled_rows(operator(reports)), reverse=True)
+    assert (second if operator is enforcement.top_offenders else whole) < reports.count() / 4

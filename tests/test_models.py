@@ -79,7 +79,7 @@ def test_section_alerts_are_foreseen(spark, recordings):
 )
 def test_later_reports_do_not_change_a_prediction(spark, recordings, model, prediction, known_until):
     reports, now = read_archive(spark, recordings / "sf0.01"), 12_599
-    altered = reports.withColumn("spd", F.expr(f"if(time > {now}, spd % 7, spd)"))
+    altered = reports.withColumns({name: F.expr(f"if(time > {now}, {name} % 7, {name})") for name in ("spd", "pos")})
     before, after = (
         bag(model(rows).where(f"{known_until} <= {now}").selectExpr(known_until, f"round({prediction}, 5)"))
         for rows in (reports, altered)

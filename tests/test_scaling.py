@@ -89,6 +89,22 @@ def test_no_window_gets_more_than_a_task_share_of_a_key_with_a_third_of_the_rows
     assert largest < total / 16
 
 
+def test_a_key_is_sliced_by_its_rows_however_few_bytes_they_take(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("0 AS key", "id DIV 1000 AS at").write.parquet(str(tmp_path / "rows"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert Timeline.of(spark.read.parquet(str(tmp_path / "rows")), ["key"], ["at"], reach=1).is_sliced
+
+
+@pytest.mark.parametrize(("words", "most_extra"), [(1 << 20, 0), (64, 2500)], ids=["roomy filter", "crowded filter"])
+def test_a_prefilter_keeps_every_match_and_splits_the_rows_in_two(spark, monkeypatch, words, most_extra):
+    monkeypatch.setattr(reuse, "_BLOOM_WORDS", words)
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 10).selectExpr("int(id) AS id")
+    passed, rest = ({row.id for row in reuse.prefilter(rows, keys, keep).collect()} for keep in (True, False))
+    assert rest == set(range(10_000)) - passed
+    assert set(range(0, 10_000, 10)) <= passed
+    assert len(passed) <= 1000 + most_extra
+
+
 def test_as_of_join(spark, tiny_slices):
     rng = random.Random(4)
     probes = [(rng.randrange(3), rng.randrange(-5, 60)) for _ in range(200)]
