@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.jobs.backfill import apply_backfill, compact_store, create_store
 from roadwatch.jobs.publishing import publish_archive_alerts, publish_file_alerts
+from roadwatch.jobs.upkeep import RetainedArchive, clean_reports
 from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING
 from roadwatch.operators.quality import report_file_audit
 from roadwatch.plans.catalog import ready_made_queries
@@ -17,7 +18,7 @@ from roadwatch.session import job_session
 from roadwatch.sources.report_files import read_lines
 from roadwatch.streaming import live_feed, windows
 from roadwatch.streaming.file_feed import DistinctReportLoader, FileAlerts, ReportLoader
-from roadwatch.streaming.job import StreamingJob
+from roadwatch.streaming.job import StreamingJob, superseded_state
 
 AddCommand = Callable[..., ArgumentParser]
 
@@ -73,6 +74,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     _add_file_commands(add)
     _add_live_commands(add)
     _add_archive_commands(add)
+    command = commands.add_parser("superseded-state", help="print the state folders that a stream no longer needs")
+    command.add_argument("--input", required=True, help="the streaming job's output folder")
+    command.set_defaults(handler=_print_superseded_state)
     options = parser.parse_args(arguments)
     options.handler(spark or job_session(f"roadwatch {options.command}"), options)
 
@@ -94,7 +98,7 @@ def _add_file_commands(add: AddCommand) -> None:
 
 
 def _run_detectors(spark: SparkSession, options: Namespace) -> None:
-    if options.stream or options.final or options.follow is not None or options.max_files is not None:
+    if options.stream or options.final or options.follow is not None:
         _run_stream(FileAlerts, spark, options, kinds=options.kinds, rules=_rules(options), strict=options.strict)
     else:
         publish_file_alerts(spark, options.input, options.output, options.kinds, _rules(options), options.strict)
@@ -129,7 +133,7 @@ def _run_live_job(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run_stream(job_type: type[StreamingJob], spark: SparkSession, options: Namespace, **settings: object) -> None:
-    job = job_type(spark, options.input, options.output, max_files=options.max_files, **settings)
+    job = job_type(spark, options.input, options.output, **settings)
     if options.follow is None:
         job.run(options.final)
     else:
@@ -137,16 +141,28 @@ def _run_stream(job_type: type[StreamingJob], spark: SparkSession, options: Name
         spark.streams.awaitAnyTermination()
 
 
+def _print_superseded_state(spark: SparkSession, options: Namespace) -> None:
+    for path in superseded_state(spark, options.input):
+        print(path)
+
+
 def _add_archive_commands(add: AddCommand) -> None:
     command = add("archive-alerts", "publish an archive's alerts as CSV files", _PARQUET_INPUT, _publish_archive_alerts)
     _add_rule_options(command, KINDS)
 
-    add("store", "store an archive and its alerts, ready for backfills", _PARQUET_INPUT, _create_store)
+    command = add("store", "store an archive and its alerts, ready for backfills", _PARQUET_INPUT, _create_store)
+    _add_rule_options(command, KINDS)
 
     command = add("backfill", "upsert into a store, and list the alerts that change", _PARQUET_INPUT, _apply_backfill)
     command.add_argument("--store", default="roadwatch-output/store", help="the output folder of the store command")
     command.add_argument("--compact", action="store_true", help="rewrite the store afterwards, for faster reading")
 
+    add("clean", "split an archive into a validated table and a quarantine", _PARQUET_INPUT, _clean)
+
+    command = add("expire", "keep a copy of an archive without old reports, but for evidence", _PARQUET_INPUT, _expire)
+    command.add_argument("--cutoff", type=int, required=True, default=SUPPRESS, help="first second of receipt to keep")
+    _add_rule_options(command, KINDS)
+
     command = add("query", "write a ready-made query's result as Parquet", "the folder of tables", _run_query)
     command.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of %(choices)s")
 
@@ -156,7 +172,7 @@ def _publish_archive_alerts(spark: SparkSession, options: Namespace) -> None:
 
 
 def _create_store(spark: SparkSession, options: Namespace) -> None:
-    create_store(_typed_reports(spark, options), options.output)
+    create_store(_typed_reports(spark, options), options.output, _rules(options))
 
 
 def _apply_backfill(spark: SparkSession, options: Namespace) -> None:
@@ -166,6 +182,17 @@ def _apply_backfill(spark: SparkSession, options: Namespace) -> None:
         compact_store(spark, options.store)
 
 
+def _clean(spark: SparkSession, options: Namespace) -> None:
+    clean_reports(_typed_reports(spark, options), options.output)
+
+
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    archive = RetainedArchive(spark, options.output)
+    archive.store(_typed_reports(spark, options))
+    for path in archive.expire(options.cutoff, _rules(options)):
+        print(f"superseded, and still holds expired reports: {path}")
+
+
 def _run_query(spark: SparkSession, options: Namespace) -> None:
     ready_made_queries()[options.name](spark, options.input).write.parquet(f"{options.output}/{options.name}")
 
@@ -211,7 +238,6 @@ def _add_stream_options(command: ArgumentParser) -> None:
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--follow", type=float, metavar="SECONDS", help="keep streaming, and look for files this often")
     ending.add_argument("--final", action="store_true", help="the stream has ended: settle whatever is still open")
-    command.add_argument("--max-files", type=int, help="most files in one micro-batch of the stream")
 
 
 def _seconds_or_none(text: str) -> int | None:

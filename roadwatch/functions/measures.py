@@ -17,6 +17,11 @@ def floor_to(value: Column | str, step: int | Column) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
+def floor_div(value: Column | str, divisor: int | Column) -> Column:
+    """The exact quotient by a positive divisor, rounded down."""
+    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
+
+
 def elapsed(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``."""
     return wide(end) - wide(start)

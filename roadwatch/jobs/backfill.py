@@ -4,35 +4,34 @@ Each step writes only what it changes, in one atomic batch, and works out from t
 is still to do. A run that was stopped anywhere is finished by running it again. Run one at a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.functions.measures import floor_to
 from roadwatch.functions.validity import is_complete
-from roadwatch.operators.alerts import all_alerts, differing_counts
+from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING, detect, differing_counts, format_alerts
 from roadwatch.operators.backfill import READING, backfill_changes
 from roadwatch.operators.reports import complete_reports
-from roadwatch.rules import DEFAULT_RULES, Rules
-from roadwatch.scaling.reuse import lookup_table, materialize
-from roadwatch.schema import ARCHIVE_SCHEMA
+from roadwatch.rules import DEFAULT_RULES, Rules, Section
+from roadwatch.scaling.reuse import materialize, prefilter
+from roadwatch.schema import ARCHIVE_SCHEMA, PASSAGE, TRACK
 from roadwatch.sources.batch_tables import BatchTable, KeyedTable
 from roadwatch.sources.locations import Location
 
+# An alert depends only on the reports that share these columns with it.
+_SCOPES = {SPEEDING: READING, SECTION: TRACK, ACCIDENT: PASSAGE}
 
-class _StoredByVehicle:
-    """A keyed table with a ``vid`` column."""
 
+class _Stored:
     def __init__(self, table: KeyedTable) -> None:
         self._table = table
 
     def exists(self) -> bool:
         return self._table.next_number() > 0
 
-    def read(self, vehicles: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the ids in ``vehicles``."""
-        if vehicles is None:
-            return self._table.read()
-        return self._table.read(narrow=lambda rows: rows.join(vehicles, "vid", "left_semi"))
-
     def compact(self) -> None:
         """Rewrite the table with its changes folded in, so that reading it is a plain scan again."""
         self._table.compact()
@@ -42,88 +41,138 @@ class _StoredByVehicle:
             self._table.upsert(self._table.next_number(), changes)
 
 
-class ReportArchive(_StoredByVehicle):
-    """Reports with their ``origin``: ``kept`` from the live feed, or ``replaced`` or ``added`` by a backfill."""
+class ReportArchive(_Stored):
+    """Reports with their ``origin``: ``kept`` from the live feed, or ``replaced`` or ``added`` by a backfill.
+
+    They are partitioned by the hour of their time, and a merge reads only the hours that its backfill mentions.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        folder = Location(spark, path)
-        super().__init__(KeyedTable(folder / "reports", f"{ARCHIVE_SCHEMA}, origin string", READING))
+        folder, schema = Location(spark, path), f"{ARCHIVE_SCHEMA}, origin string, hour_start bigint"
+        super().__init__(KeyedTable(folder / "reports", schema, READING, partitions=["hour_start"]))
         self._set_aside = BatchTable(folder / "set_aside", ARCHIVE_SCHEMA)
+        self._replaced = BatchTable(folder / "replaced", ARCHIVE_SCHEMA)
 
     def create(self, reports: DataFrame) -> None:
         """Store the live feed's reports as they are."""
-        self._table.create(reports.withColumn("origin", F.lit("kept")))
+        self._table.create(reports.withColumns({"origin": F.lit("kept"), "hour_start": _hour()}))
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("hour_start")
 
     def merge(self, backfill: DataFrame) -> None:
-        """Upsert a backfill, and set its incomplete rows aside."""
+        """Upsert a backfill. Its incomplete rows are set aside, and the rows that it replaces are kept apart."""
         incomplete = materialize(backfill.where(~is_complete()).to(self._set_aside.schema).exceptAll(self.set_aside()))
         if not incomplete.isEmpty():
             self._set_aside.append(self._set_aside.next_number(), incomplete)
-        self._apply(materialize(backfill_changes(self.read(), backfill)))
+        touched = materialize(self.touched_by(backfill))
+        changes = materialize(backfill_changes(touched, backfill).withColumn("hour_start", _hour()))
+        if not changes.isEmpty():
+            self._replaced.append(self._replaced.next_number(), touched.join(changes, READING, "left_semi"))
+            self._apply(changes)
+
+    def touched_by(self, backfill: DataFrame) -> DataFrame:
+        """The stored rows of the backfill's readings, and a few others."""
+        readings = complete_reports(backfill).select(*READING)
+        # Usually a handful, and 32-bit seconds span only 1.2 million.
+        hours = readings.agg(F.collect_set(_hour())).first()[0]
+        return prefilter(self._table.read().where(F.col("hour_start").isin(hours)), readings)
 
     def set_aside(self) -> DataFrame:
         """The backfill rows that lacked a field."""
         return self._set_aside.read()
 
+    def replaced(self) -> DataFrame:
+        """The versions that backfills have replaced. A merge that was stopped and repeated may list them twice."""
+        return self._replaced.read()
+
 
-class AlertArchive(_StoredByVehicle):
-    """Alert lines, each stored once with its number of ``copies``.
+class AlertArchive(_Stored):
+    """Alert lines, each stored once with its number of ``copies``, and the rules that raised them.
 
     A refresh also stores each changed line's ``count_before``, so ``<path>/changes`` is a lasting log of
     retractions and additions.
     """
 
-    _LINE = ("kind", "value", "vid")
+    _LINE = ("kind", "value", "vid", "scope")
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
-        schema = "kind string, value string, vid bigint, copies bigint, count_before bigint"
-        super().__init__(KeyedTable(Location(spark, path), schema, ["kind", "value"]))
-        self._rules = rules
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "kind string, value string, vid bigint, scope bigint, copies bigint, count_before bigint"
+        self._folder = Location(spark, path)
+        super().__init__(KeyedTable(self._folder, schema, ["kind", "value"]))
 
-    def create(self, reports: DataFrame) -> None:
+    @property
+    def rules(self) -> Rules:
+        saved = self._folder.get_json("rules.json")
+        return Rules(**saved | {"section": Section(**saved["section"])})
+
+    def create(self, reports: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
         """Store the alerts of a full run."""
-        lines = all_alerts(reports, self._rules).groupBy(*self._LINE).agg(F.count("*").alias("copies"))
+        self._folder.put_json("rules.json", asdict(rules))
+        if self.rules != rules:
+            raise ValueError(f"{self._folder.path} was begun with {self.rules}")
+        lines = self._lines(dict.fromkeys(KINDS, reports)).groupBy(*self._LINE).agg(F.count("*").alias("copies"))
         self._table.create(lines.withColumn("count_before", F.lit(0)))
 
-    def refresh(self, vehicles: DataFrame, their_reports: DataFrame) -> DataFrame:
-        """Rerun the detectors for some vehicles, given all their reports. Returns the lines whose number changed.
+    def refresh(self, versions: DataFrame, reports: DataFrame) -> DataFrame:
+        """Rerun the detectors around changed reports, and return the lines whose number changed.
 
-        Every alert depends on one vehicle's reports alone, so the other vehicles' alerts stay right.
+        ``versions`` holds those reports as they were and as they are, and ``reports`` is the whole archive. Reports
+        and stored alerts pass the same prefilter, so a scope that it lets through by chance comes out unchanged.
         """
-        rerun = all_alerts(materialize(their_reports), self._rules)
-        changed = materialize(differing_counts(self._LINE, count_before=self.read(vehicles), count_after=rerun))
+        scopes = materialize(versions.select(F.explode(F.array(*map(_scope, KINDS))).alias("scope")))
+        nearby = {kind: materialize(prefilter(reports.withColumn("scope", _scope(kind)), scopes)) for kind in KINDS}
+        before = prefilter(self._table.read(), scopes)
+        changed = materialize(differing_counts(self._LINE, count_before=before, count_after=self._lines(nearby)))
         self._apply(changed.withColumnRenamed("count_after", "copies"))
-        return changed.drop("vid")
+        return changed.drop("vid", "scope")
+
+    def read(self) -> DataFrame:
+        return self._table.read().where("copies > 0").select("kind", "value", "vid", "copies")
 
-    def read(self, vehicles: DataFrame | None = None) -> DataFrame:
-        return super().read(vehicles).where("copies > 0").select(*self._LINE, "copies")
+    def _lines(self, reports_by_kind: dict[str, DataFrame]) -> DataFrame:
+        rules = self.rules
+        lines = (
+            format_alerts(detect(reports, kind, rules).withColumn("scope", _scope(kind)), kind, "scope")
+            for kind, reports in reports_by_kind.items()
+        )
+        return reduce(DataFrame.unionByName, lines)
 
 
 def create_store(reports: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Store reports in ``<path>/archive`` and their alerts in ``<path>/alerts``."""
-    archive, alerts = _open_store(reports.sparkSession, path, rules)
+    """Store reports in ``<path>/archive`` and their alerts in ``<path>/alerts``. The store keeps its rules."""
+    archive, alerts = _open_store(reports.sparkSession, path)
     if alerts.exists():
         raise FileExistsError(f"{path} already holds a store")
     if not archive.exists():
         archive.create(reports)
-    alerts.create(archive.read())
+    alerts.create(archive.read(), rules)
 
 
-def apply_backfill(backfill: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def apply_backfill(backfill: DataFrame, path: str) -> DataFrame:
     """Merge a backfill into a store and refresh its alerts. Returns the lines to retract and to add."""
-    archive, alerts = _open_store(backfill.sparkSession, path, rules)
+    archive, alerts = _open_store(backfill.sparkSession, path)
     if not alerts.exists():
         raise FileNotFoundError(f"{path} holds no store")
     archive.merge(backfill)
-    vehicles = lookup_table(complete_reports(backfill).select("vid").distinct())
-    return alerts.refresh(vehicles, archive.read(vehicles))
+    new = complete_reports(backfill).to(archive.replaced().schema)
+    old = archive.replaced().join(new, READING, "left_semi")
+    return alerts.refresh(new.unionByName(old), archive.read())
 
 
 def compact_store(spark: SparkSession, path: str) -> None:
     """Fold all backfills so far into both tables. This also happens by itself, after every so many."""
-    for table in _open_store(spark, path, DEFAULT_RULES):
+    for table in _open_store(spark, path):
         table.compact()
 
 
-def _open_store(spark: SparkSession, path: str, rules: Rules) -> tuple[ReportArchive, AlertArchive]:
-    return ReportArchive(spark, f"{path}/archive"), AlertArchive(spark, f"{path}/alerts", rules)
+def _open_store(spark: SparkSession, path: str) -> tuple[ReportArchive, AlertArchive]:
+    return ReportArchive(spark, f"{path}/archive"), AlertArchive(spark, f"{path}/alerts")
+
+
+def _hour() -> Column:
+    return floor_to("time", 3600)
+
+
+def _scope(kind: str) -> Column:
+    return F.xxhash64(F.lit(kind), *_SCOPES[kind])

@@ -9,11 +9,10 @@ from pyspark.sql.types import StructType
 from roadwatch.operators.alerts import KINDS, detect, needs_order, relevant_lines
 from roadwatch.operators.reports import malformed_lines, valid_reports
 from roadwatch.rules import DEFAULT_RULES, Rules
-from roadwatch.scaling.reuse import cached
 from roadwatch.schema import LINE_ORDER
 from roadwatch.sources.alert_files import write_alerts
 from roadwatch.sources.locations import Location
-from roadwatch.sources.report_files import QUARANTINE_SCHEMA, number_lines, parse_scan, scan_lines
+from roadwatch.sources.report_files import QUARANTINE_SCHEMA, number_lines, parsed_scan, scan_lines
 
 
 def publish_file_alerts(
@@ -26,11 +25,11 @@ def publish_file_alerts(
 ) -> None:
     """Run detectors over report files in line order, and write ``<output_path>/<kind>`` for each.
 
-    The text is read and parsed once. Malformed lines go to ``<output_path>/quarantine``; with ``strict``,
+    The text is parsed once. Malformed lines go to ``<output_path>/quarantine``; with ``strict``,
     the first one fails the job and nothing is published.
     """
-    parsed = relevant_lines(parse_scan(scan_lines(spark, input_path), strict), kinds, rules)
-    with _publishing(Location(spark, output_path), [*kinds, "quarantine"]) as draft, cached(parsed):
+    scan = parsed_scan(scan_lines(spark, input_path), strict, relevant_lines(kinds, rules))
+    with _publishing(Location(spark, output_path), [*kinds, "quarantine"]) as draft, scan as parsed:
         malformed_lines(parsed).to(StructType.fromDDL(QUARANTINE_SCHEMA)).write.parquet(f"{draft}/quarantine")
         reports = valid_reports(number_lines(parsed) if needs_order(kinds) else parsed)
         for kind in kinds:
@@ -53,6 +52,7 @@ def _publishing(output: Location, names: Sequence[str]) -> Iterator[str]:
         if (output / name).exists():
             raise FileExistsError(f"{(output / name).path} holds the results of an earlier run")
     draft = output.draft()
+    draft.create_folder()
     try:
         yield draft.path
         for name in names:

@@ -35,11 +35,9 @@ def needs_order(kinds: Iterable[str]) -> bool:
     return any(kind != SPEEDING for kind in kinds)
 
 
-def relevant_lines(parsed: DataFrame, kinds: Iterable[str], rules: Rules) -> DataFrame:
-    """The parsed lines that a job has to keep: for the speed radar alone, just the speeding and the malformed."""
-    if needs_order(kinds):
-        return parsed
-    return parsed.where(F.isnotnull("bad_field") | is_speeding(rules.speed_limit_mph))
+def relevant_lines(kinds: Iterable[str], rules: Rules) -> Column | None:
+    """Which parsed lines a job has to keep, if not all: for the speed radar alone, the speeding and the malformed."""
+    return None if needs_order(kinds) else F.isnotnull("bad_field") | is_speeding(rules.speed_limit_mph)
 
 
 def printable_fields(kind: str) -> list[Column]:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.reports import complete_reports
-from roadwatch.scaling.reuse import materialize, prefilter
 from roadwatch.schema import VERSION_ORDER
 
 READING = ["vid", "time"]
@@ -13,19 +12,17 @@ READING = ["vid", "time"]
 def backfill_changes(archive: DataFrame, backfill: DataFrame) -> DataFrame:
     """The rows to upsert, by vehicle and time, into an archive that has an ``origin`` column.
 
+    Only the archive's rows of the backfill's readings matter, so narrow a large archive to those first.
+
     The latest complete upload of each reading wins. It is ``replaced`` if the live feed had delivered
     that reading (origin ``kept``), and ``added`` otherwise. Readings that a backfill has already brought
     up to that version are left out, so backfills can be repeated or applied in any order.
     """
     version = F.struct("received", *VERSION_ORDER)
-    winners = materialize(complete_reports(backfill).groupBy(*READING).agg(F.max(version).alias("winner")))
-    stored = (
-        prefilter(archive, winners.select(*READING))
-        .groupBy(*READING)
-        .agg(
-            F.max(F.when(F.col("origin") != "kept", version)).alias("applied"),
-            F.bool_or(F.col("origin") != "added").alias("delivered"),
-        )
+    winners = complete_reports(backfill).groupBy(*READING).agg(F.max(version).alias("winner"))
+    stored = archive.groupBy(*READING).agg(
+        F.max(F.when(F.col("origin") != "kept", version)).alias("applied"),
+        F.bool_or(F.col("origin") != "added").alias("delivered"),
     )
     return (
         winners.join(stored, READING, "left")

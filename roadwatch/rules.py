@@ -7,8 +7,12 @@ SPEED_LIMIT_MPH = 90
 ACCIDENT_RUN_LENGTH = 4
 
 # Vehicles report every 30 seconds; a gap of over 31 is a silence.
+REPORT_INTERVAL_S = 30
 MAX_GAP_S = 31
 
+# Anything faster is a wrong position rather than a vehicle.
+MAX_METRES_PER_S = 100
+
 # How long the live jobs wait for a report.
 ALLOWED_DELAY_S = 60
 

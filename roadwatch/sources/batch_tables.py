@@ -5,29 +5,40 @@ never changed afterwards. Like Spark's streaming checkpoints, this needs a file
 are atomic.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadwatch.scaling.reuse import prefilter
 from roadwatch.sources.locations import Location
 
 _PREFIX = "batch="
 
 
 class BatchTable:
-    """An append-only table; Parquet unless ``file_format`` says otherwise."""
+    """An append-only table; Parquet unless ``file_format`` says otherwise.
 
-    def __init__(self, folder: Location, schema: str, file_format: str = "parquet") -> None:
+    ``partitions`` names the last columns of the schema, by which each batch is divided into folders.
+    """
+
+    def __init__(
+        self, folder: Location, schema: str, file_format: str = "parquet", partitions: Sequence[str] = ()
+    ) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._format = file_format
+        self._partitions = list(partitions)
         self._written: set[int] = set()
 
     def numbers(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return sorted(int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX))
+        return _batch_numbers(self.folder)
+
+    def paths(self, numbers: Iterable[int] | None = None) -> list[str]:
+        """The folders of the given batches, or of all."""
+        return [self._batch(number).path for number in (self.numbers() if numbers is None else numbers)]
 
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
@@ -37,15 +48,21 @@ class BatchTable:
         if self._batch(number).exists():
             return False
         draft = self.folder.draft()
-        rows.to(self.schema).write.format(self._format).save(draft.path)
+        rows.to(self.schema).write.save(draft.path, self._format, partitionBy=self._partitions or None)
         draft.move_to(self._batch(number))
         self._written.add(number)
         return True
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        paths = [self._batch(number).path for number in (self.numbers() if numbers is None else numbers)]
-        return self.folder.spark.read.schema(self.schema).format(self._format).load(paths)
+        return self.read_numbered(numbers).select(*self.schema.names)
+
+    def read_numbered(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """Like ``read``, with the number of each row's ``batch``."""
+        paths = self.paths(numbers)
+        schema = StructType(list(self.schema)).add("batch", "long")
+        options = {"basePath": self.folder.path} if paths else {}
+        return self.folder.spark.read.load(paths, self._format, schema, **options)
 
     def discard_before(self, number: int) -> None:
         """Remove superseded batches, but only those that this very object wrote."""
@@ -58,7 +75,11 @@ class BatchTable:
 
 
 class Handover:
-    """The rows that each micro-batch leaves for the next one."""
+    """The rows that each micro-batch leaves for the next one.
+
+    A run removes the batches that it wrote once they are superseded. It never removes those of an earlier run,
+    but ``superseded_handovers`` lists them.
+    """
 
     def __init__(self, folder: Location, schema: str) -> None:
         self._table = BatchTable(folder, schema)
@@ -81,9 +102,11 @@ class KeyedTable:
     ``compact_every`` upserts a new full copy is written, which bounds the work of a read.
     """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], compact_every: int = 16) -> None:
-        self._copies = BatchTable(folder / "full", schema)
-        self._changes = BatchTable(folder / "changes", schema)
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], compact_every: int = 16, partitions: Sequence[str] = ()
+    ) -> None:
+        self._copies = BatchTable(folder / "full", schema, partitions=partitions)
+        self._changes = BatchTable(folder / "changes", schema, partitions=partitions)
         self._key = list(key)
         self._compact_every = compact_every
 
@@ -114,25 +137,25 @@ class KeyedTable:
             self._copies.discard_before(max(copy, default=0))
             self._changes.discard_before(changes[0])
 
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table now, or as it was before a batch. ``narrow`` picks keys before versions are compared."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a batch. Rows of the full copy that no upsert touches aren't shuffled."""
         copy, changes = self._parts(before)
-        narrow = narrow or (lambda rows: rows)
+        stored = self._copies.read(copy)
         if not changes:
-            return narrow(self._copies.read(copy))
-        latest = self._latest(changes, narrow)
+            return stored
+        latest = self._latest(changes)
         if not copy:
             return latest
-        return latest.unionByName(narrow(self._copies.read(copy)).join(latest, self._key, "left_anti"))
+        keys = self._changes.read(changes).select(*self._key)
+        spared = prefilter(stored, keys).join(keys, self._key, "left_anti")
+        return latest.unionByName(spared).unionByName(prefilter(stored, keys, keep_matches=False))
 
-    def _latest(self, numbers: list[int], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = self._changes.read(numbers)
+    def _latest(self, numbers: list[int]) -> DataFrame:
         if len(numbers) == 1:
-            return narrow(rows).select(*rows.columns)
-        number = F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)/[^/]+$", 1).cast("long")
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_number")))
-        aged = narrow(rows.withColumn("_number", number)).withColumn("_age", age)
-        return aged.where("_age = 1").select(*rows.columns)
+            return self._changes.read(numbers)
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
+        aged = self._changes.read_numbered(numbers).withColumn("_age", age)
+        return aged.where("_age = 1").select(*self._changes.schema.names)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest full copy, if there is one, and the upserts since."""
@@ -141,3 +164,12 @@ class KeyedTable:
             for table in (self._copies, self._changes)
         )
         return copies[-1:], [number for number in changes if number > max(copies, default=-1)]
+
+
+def superseded_handovers(folder: Location) -> list[str]:
+    """The batches of a ``Handover`` that no micro-batch, new or repeated, will read again."""
+    return [(folder / f"{_PREFIX}{number}").path for number in _batch_numbers(folder)[:-2]]
+
+
+def _batch_numbers(folder: Location) -> list[int]:
+    return sorted(int(name.removeprefix(_PREFIX)) for name in folder.names() if name.startswith(_PREFIX))

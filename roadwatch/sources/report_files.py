@@ -5,33 +5,58 @@ number in the file's name, or else 0. Files with one id are read as parts of one
 their paths. Large files are split among tasks like any other input.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.text import natural_sort_key
 from roadwatch.operators.reports import parse_reports, valid_reports
-from roadwatch.scaling.reuse import lookup_table, materialize
+from roadwatch.scaling.reuse import cached, lookup_table, materialize
 from roadwatch.schema import LINE_ORDER, REPORT_FIELDS
 
 QUARANTINE_SCHEMA = "file string, bad_field int, line string"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+# The endings by which Hadoop recognises a compressed file.
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
 
 def scan_lines(spark: SparkSession, path: str, streaming: bool = False, **options: str | int) -> DataFrame:
-    """Every ``line`` under a path, with its ``file`` and the ``split`` of that file it was read in."""
+    """Every ``line`` under a path, with its ``file``, the ``split`` it was read in, and the bytes of file and line."""
     reader = spark.readStream if streaming else spark.read
     # Only a line feed ends a line. A carriage return is white space within it.
-    lines = reader.options(**options).text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line")
+    return (
+        reader.options(**options)
+        .text(str(path), lineSep="\n", recursiveFileLookup=True)
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "value AS line",
+            "_metadata.file_size AS file_bytes",
+            "octet_length(value) + 1 AS line_bytes",
+        )
+    )
 
 
 def read_reports(spark: SparkSession, path: str, streaming: bool = False, strict: bool = False) -> DataFrame:
-    """The eight typed fields of every valid line, as a table or a stream. With ``strict``, other lines fail."""
-    return valid_reports(parse_reports(scan_lines(spark, path, streaming), strict)).select(*REPORT_FIELDS)
+    """The eight typed fields of every valid line, as a table or a stream. With ``strict``, other lines fail.
+
+    A bare stream can't see a byte-order mark at the start of a file. ``ReportLoader`` and the other jobs do.
+    """
+    lines = scan_lines(spark, path, streaming)
+    if not streaming:
+        lines = _with_byte_order_marks(lines, _files_with_byte_order_mark(lines))
+    return valid_reports(parse_reports(lines, strict)).select(*REPORT_FIELDS)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Report files as a table of ``(file_id, line_no, line)``."""
-    return number_lines(materialize(mark_rows(scan_lines(spark, path)))).select(*LINE_ORDER, "line")
+    scanned = scan_lines(spark, path)
+    lines = _with_byte_order_marks(scanned, _files_with_byte_order_mark(scanned))
+    return number_lines(materialize(lines)).select(*LINE_ORDER, "line")
 
 
 def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
@@ -52,9 +77,30 @@ def mark_rows(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("row", F.monotonically_increasing_id())
 
 
-def parse_scan(scanned: DataFrame, strict: bool) -> DataFrame:
-    """Parse and mark scanned lines. Only malformed ones keep their text, so the result is cheap to cache."""
-    return mark_rows(parse_reports(scanned, strict)).withColumn("line", F.expr("if(bad_field IS NULL, NULL, line)"))
+@contextmanager
+def parsed_scan(scanned: DataFrame, strict: bool, needed: Column | None = None) -> Iterator[DataFrame]:
+    """The scanned lines, or those ``needed``, parsed, marked and cached. Only malformed ones keep their text."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        parsed = parse_reports(lines, strict).withColumn("line", F.expr("if(bad_field IS NULL, NULL, line)"))
+        return parsed if needed is None else parsed.where(needed)
+
+    with cached(parse(mark_rows(scanned))) as parsed:
+        affected = _files_with_byte_order_mark(parsed if needed is None else scanned)
+        if affected is None:
+            yield parsed
+            return
+    with cached(parse(_with_byte_order_marks(scanned, affected))) as parsed:
+        yield parsed
+
+
+def file_id() -> Column:
+    """The id of ``file``."""
+    id_text = F.coalesce(
+        F.nullif(F.regexp_extract(_decoded_path(), r"/file_id=(-?\d+)/", 1), F.lit("")),
+        F.regexp_extract(_decoded_path(), r"(\d+)[^/]*$", 1),
+    )
+    return F.coalesce(id_text.try_cast("long"), F.lit(0))
 
 
 def number_lines(marked: DataFrame) -> DataFrame:
@@ -62,16 +108,40 @@ def number_lines(marked: DataFrame) -> DataFrame:
 
     The rows are read twice, so they must be cached or materialized: a second scan might be split differently.
     """
-    id_text = F.coalesce(
-        F.nullif(F.regexp_extract("file", r"/file_id=(-?\d+)/", 1), F.lit("")),
-        F.regexp_extract("file", r"(\d+)[^/]*$", 1),
-    )
-    up_to_here = Window.partitionBy("file_id").orderBy(natural_sort_key(F.col("file")), "file", "split")
+    up_to_here = Window.partitionBy("file_id").orderBy(natural_sort_key(_decoded_path()), "file", "split")
     splits = (
         marked.groupBy("file", "split")
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .withColumn("file_id", F.coalesce(id_text.try_cast("long"), F.lit(0)))
+        .withColumn("file_id", file_id())
         .select("file", "split", "file_id", (F.sum("lines").over(up_to_here) - F.col("last_row")).alias("shift"))
     )
     numbered = marked.join(lookup_table(splits), ["file", "split"]).withColumn("line_no", F.expr("row + shift"))
-    return numbered.drop("file", "split", "row", "shift")
+    return numbered.drop("file", "split", "row", "shift", "file_bytes", "line_bytes")
+
+
+def _decoded_path() -> Column:
+    """``file`` without its percent-escapes, whose digits aren't part of the name."""
+    return F.coalesce(F.try_url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), "file")
+
+
+def _files_with_byte_order_mark(lines: DataFrame) -> DataFrame | None:
+    """Spark's reader drops a mark that opens a file, and then the lines add up to three bytes less than the file.
+
+    That is two if the last line has no line feed. The size of a compressed file tells nothing.
+    """
+    dropped = F.max("file_bytes") - F.sum("line_bytes")
+    has_mark = F.when(~F.col("file").rlike(_COMPRESSED), dropped).isin(2, 3)
+    files = lines.groupBy("file").agg(has_mark.alias("has_mark")).where("has_mark")
+    files = files.select("file", F.lit(0).alias("split"))
+    return None if files.isEmpty() else lookup_table(files)
+
+
+def _with_byte_order_marks(scanned: DataFrame, openings: DataFrame | None) -> DataFrame:
+    """``mark_rows``, with the mark put back on the first line of each ``(file, split)`` in ``openings``."""
+    marked = mark_rows(scanned)
+    if openings is None:
+        return marked
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy("row")) == 1
+    line = F.when(is_first, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    restored = marked.join(openings, openings.columns, "left_semi").withColumn("line", line)
+    return restored.unionByName(marked.join(openings, openings.columns, "left_anti"))

@@ -8,6 +8,7 @@ over many tasks, which a per-key state function can't do.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -18,14 +19,17 @@ from roadwatch.operators.accidents import ACCIDENT_ALERT_FIELDS, sliding_windows
 from roadwatch.operators.sections import too_fast, visits_with_endings
 from roadwatch.rules import Section
 from roadwatch.scaling import run_measures as run
-from roadwatch.scaling.reuse import lookup_table
+from roadwatch.scaling.reuse import prefilter
 from roadwatch.scaling.timeline import Timeline, following, previous
 from roadwatch.schema import PASSAGE, TIME_ORDER, TRACK
-from roadwatch.sources.batch_tables import Handover, KeyedTable
+from roadwatch.sources.batch_tables import BatchTable, Handover
 from roadwatch.sources.locations import Location
 
 _PASSAGE_SCHEMA = "vid bigint, xway bigint, seg int, dir int"
 
+# A micro-batch reads the accident history in at most this many ranges of vehicle ids.
+_ID_RANGES = 16
+
 STOP_SCHEMA = (
     f"{_PASSAGE_SCHEMA}, pos int, time1 int, raised_time int, time2 int, reports bigint, status string, "
     "closed_time bigint"
@@ -36,12 +40,13 @@ STOP_SCHEMA = (
 class MicroBatch:
     """Complete reports that follow, in ``order``, all those of earlier batches.
 
-    Every report with a time below ``horizon`` has been delivered by now. A feed that is taken in line
-    order has no horizon.
+    There are at most ``size`` of them. Every report with a time below ``horizon`` has been delivered by
+    now. A feed that is taken in line order has no horizon.
     """
 
     number: int
     reports: DataFrame
+    size: int
     order: Sequence[str]
     final: bool
     horizon: int | None = None
@@ -58,16 +63,17 @@ class MicroBatch:
             *key, "report.*", "index - size(memory) AS turn"
         )
         rows = self.reports.withColumn("turn", F.lit(0)).unionByName(earlier, allowMissingColumns=True)
-        return Timeline.of(rows, key, ["turn", *(column for column in self.order if column not in key)], reach)
+        order = ["turn", *(column for column in self.order if column not in key)]
+        return Timeline.of(rows, key, order, reach, max_key_rows=self.size)
 
 
 class SectionRadar:
     """Alerts on visits as they close. Of an open visit it remembers the start, the end so far and the last report."""
 
-    def __init__(self, state: Location, section: Section) -> None:
+    def __init__(self, handovers: Location, section: Section) -> None:
         self._section = section
         self._visits = Handover(
-            state / "visits",
+            handovers / "visits",
             "vid bigint, xway bigint, dir int, time1 int, time2 int, avg_spd double, "
             "memory array<struct<time: int, seg: int, pos: int>>",
         )
@@ -93,16 +99,18 @@ class SectionRadar:
 class AccidentDetector:
     """Alerts on runs of equal positions. Of each passage it remembers the unfinished run at its end.
 
-    With ``idle_s``, a longer silence breaks a run and erases the memory. Without, memories last for ever.
-    They then sit in a keyed table, to which a batch writes only the passages that it touches.
+    With ``idle_s``, a longer silence breaks a run and erases the memory. Without, memories last for ever. Each
+    batch then appends those of its own passages to ``history``, sorted by vehicle, and nothing is ever rewritten.
+    Parquet's statistics let a later batch skip the ranges of ids that it has no reports of.
     """
 
-    def __init__(self, state: Location, run_length: int, idle_s: int | None = None) -> None:
-        memories = f"{_PASSAGE_SCHEMA}, memory array<struct<time: int, pos: int>>"
+    def __init__(self, handovers: Location, history: Location, run_length: int, idle_s: int | None = None) -> None:
+        memory = "memory array<struct<time: int, pos: int>>"
+        schema = f"{_PASSAGE_SCHEMA}, {memory}, pos int, time1 int, time2 int, alert boolean"
         self._run_length = run_length
         self._idle_s = idle_s
-        self._windows = Handover(state / "windows", f"{memories}, pos int, time1 int, time2 int, alert boolean")
-        self._history = KeyedTable(state / "history", memories, PASSAGE)
+        self._windows = Handover(handovers / "windows", schema)
+        self._history = BatchTable(history, schema)
 
     def advance(self, batch: MicroBatch) -> DataFrame:
         """The alerts whose last report is in this batch."""
@@ -115,9 +123,12 @@ class AccidentDetector:
         memory = F.when(remember, self._trailing_run())
         marked = windows.withColumns({"memory": memory, "alert": stands_still(self._run_length, self._idle_s)})
 
-        stored = self._windows.leave(batch.number, marked.where(remember | F.col("alert")))
+        notable = marked.where(remember | F.col("alert"))
         if self._idle_s is None:
-            self._history.upsert(batch.number, stored.where("memory IS NOT NULL"))
+            self._history.append(batch.number, notable.sortWithinPartitions("vid"))
+            stored = self._history.read([batch.number])
+        else:
+            stored = self._windows.leave(batch.number, notable)
         return stored.where("alert").select(*ACCIDENT_ALERT_FIELDS)
 
     def _trailing_run(self) -> Column:
@@ -133,17 +144,18 @@ class AccidentDetector:
     def _recall(self, batch: MicroBatch) -> DataFrame:
         if self._idle_s is not None or batch.number == 0:
             return self._windows.received_by(batch.number)
-        touched = lookup_table(batch.reports.select(*PASSAGE).distinct())
-        return self._history.read(batch.number, lambda history: history.join(touched, [*PASSAGE], "left_semi"))
+        history = self._history.read_numbered(range(batch.number)).where(_covering_ids(batch.reports))
+        touched = prefilter(history.where("memory IS NOT NULL"), batch.reports.select(*PASSAGE))
+        return touched.groupBy(*PASSAGE).agg(F.max_by("memory", "batch").alias("memory"))
 
 
 class StopTracker:
     """Follows standstills from the report that raises them to their end. Remembers one row per live track."""
 
-    def __init__(self, state: Location, run_length: int, silence_s: int) -> None:
+    def __init__(self, handovers: Location, run_length: int, silence_s: int) -> None:
         self._run_length = run_length
         self._silence_s = silence_s
-        self._runs = Handover(state / "runs", STOP_SCHEMA)
+        self._runs = Handover(handovers / "runs", STOP_SCHEMA)
 
     def advance(self, batch: MicroBatch) -> DataFrame:
         """The standstills that are still ``open``, or that this batch closes as ``moved_on`` or ``silent``."""
@@ -182,3 +194,14 @@ class StopTracker:
         )
         stored = self._runs.leave(batch.number, runs.where("status = 'open' OR raised_time IS NOT NULL"))
         return stored.where("raised_time IS NOT NULL")
+
+
+def _covering_ids(reports: DataFrame) -> Column:
+    """A few ranges of ``vid`` that hold all the reports' vehicles, with the widest gaps between those left out."""
+    # Blocks widen with the size of an id, 1024 to each doubling, so any ids fill a bounded number of them.
+    block = F.signum("vid") * F.floor(F.log2(F.abs(F.col("vid").cast("double")) + 1) * 1024)
+    blocks = sorted(row[1:] for row in reports.groupBy(block).agg(F.min("vid"), F.max("vid")).collect())
+    widest = sorted(range(1, len(blocks)), key=lambda at: blocks[at - 1][1] - blocks[at][0])[: _ID_RANGES - 1]
+    edges = pairwise(sorted({0, *widest, len(blocks)}))
+    ranges = [f"(vid >= {blocks[start][0]}L AND vid <= {blocks[end - 1][1]}L)" for start, end in edges]
+    return F.expr(" OR ".join(ranges) or "false")

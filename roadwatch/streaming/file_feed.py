@@ -4,7 +4,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,13 +13,13 @@ from roadwatch.operators.alerts import ACCIDENT, KINDS, SECTION, SPEEDING, relev
 from roadwatch.operators.reports import malformed_lines, valid_reports
 from roadwatch.operators.speeding import speeding_alerts
 from roadwatch.rules import DEFAULT_RULES, Rules
-from roadwatch.scaling.reuse import cached
+from roadwatch.scaling.reuse import prefilter
 from roadwatch.schema import LINE_ORDER, REPORT_FIELDS
 from roadwatch.sources.alert_files import append_alerts, read_alerts
 from roadwatch.sources.batch_tables import BatchTable
-from roadwatch.sources.report_files import QUARANTINE_SCHEMA, number_lines, parse_scan, scan_lines
+from roadwatch.sources.report_files import QUARANTINE_SCHEMA, file_id, number_lines, parsed_scan, scan_lines
 from roadwatch.streaming.detectors import AccidentDetector, MicroBatch, SectionRadar
-from roadwatch.streaming.job import END_OF_INPUT, StreamingJob
+from roadwatch.streaming.job import END_OF_INPUT, FILE_OPTIONS, StreamingJob
 
 _REPORT_SCHEMA = ", ".join(f"{name} int" for name in REPORT_FIELDS)
 
@@ -28,33 +28,48 @@ _REPORT_SCHEMA = ", ".join(f"{name} int" for name in REPORT_FIELDS)
 class FileFeedJob(StreamingJob):
     """Parses arriving lines once, and puts each malformed one in ``<output_path>/quarantine``.
 
-    With ``strict``, a malformed line stops the job before anything of its micro-batch is published.
+    With ``strict``, a malformed line stops the job before anything of its micro-batch is published. A job that
+    depends on the order of files still takes one that arrives after a file with a greater id, and lists it in
+    ``<output_path>/late_files``.
     """
 
     strict: bool = False
 
     def __post_init__(self) -> None:
         self.quarantine = BatchTable(self.output / "quarantine", QUARANTINE_SCHEMA)
+        self.late_files = BatchTable(self.output / "late_files", "file string, file_id bigint, arrived_after bigint")
 
     @abstractmethod
     def _consume(self, number: int, parsed: DataFrame, final: bool) -> None:
-        """Handle one micro-batch of ``parse_scan`` rows."""
+        """Handle one micro-batch of ``parsed_scan`` rows."""
 
     def _source(self) -> DataFrame:
-        return scan_lines(self.spark, self.input_path, streaming=True, **self._file_options)
+        return scan_lines(self.spark, self.input_path, streaming=True, **FILE_OPTIONS)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"lines": stream.writeStream.foreachBatch(self._process)}
 
-    def _parse(self, scanned: DataFrame) -> DataFrame:
-        return parse_scan(scanned, self.strict)
+    def _needed_lines(self) -> Column | None:
+        return None
 
     def _process(self, rows: DataFrame, number: int) -> None:
-        final = self.holds_back and rows.where(END_OF_INPUT).count() > 0
-        with cached(self._parse(rows.where(f"NOT {END_OF_INPUT}").drop(END_OF_INPUT))) as parsed:
+        final = self.holds_back and self._was_told_of_the_end and rows.where(END_OF_INPUT).count() > 0
+        lines = rows.where(f"NOT {END_OF_INPUT}").drop(END_OF_INPUT)
+        with parsed_scan(lines, self.strict, self._needed_lines()) as parsed:
             self.quarantine.append(number, malformed_lines(parsed))
             self._consume(number, parsed, final)
 
+    def _check_order(self, number: int, parsed: DataFrame) -> int:
+        """List the micro-batch's late files, and return its number of lines."""
+        progress = self.state / "greatest_file_id"
+        greatest = progress.get_json(f"{number - 1}.json") if number else -(2**63)
+        files = parsed.groupBy("file").count().withColumns({"file_id": file_id(), "arrived_after": F.lit(greatest)})
+        lines, first, last = files.agg(F.sum("count"), F.min("file_id"), F.max("file_id")).first()
+        if lines and first < greatest:
+            self.late_files.append(number, files.where("file_id < arrived_after"))
+        progress.put_json(f"{number}.json", max(greatest, last) if lines else greatest)
+        return lines or 0
+
 
 @dataclass(kw_only=True)
 class FileAlerts(FileFeedJob):
@@ -69,8 +84,8 @@ class FileAlerts(FileFeedJob):
             raise ValueError(f"kinds must be some of {KINDS}, got {self.kinds}")
         self.kinds = tuple(kind for kind in KINDS if kind in self.kinds)
         detectors = {
-            SECTION: SectionRadar(self.state, self.rules.section),
-            ACCIDENT: AccidentDetector(self.state, self.rules.run_length),
+            SECTION: SectionRadar(self.handovers, self.rules.section),
+            ACCIDENT: AccidentDetector(self.handovers, self.state / "history", self.rules.run_length),
         }
         self._detectors = {kind: detector for kind, detector in detectors.items() if kind in self.kinds}
 
@@ -81,14 +96,15 @@ class FileAlerts(FileFeedJob):
     def result(self) -> DataFrame:
         return read_alerts(self.spark, self.output_path, self.kinds)
 
-    def _parse(self, scanned: DataFrame) -> DataFrame:
-        return relevant_lines(super()._parse(scanned), self.kinds, self.rules)
+    def _needed_lines(self) -> Column | None:
+        return relevant_lines(self.kinds, self.rules)
 
     def _consume(self, number: int, parsed: DataFrame, final: bool) -> None:
         if SPEEDING in self.kinds:
             append_alerts(speeding_alerts(parsed, self.rules.speed_limit_mph), SPEEDING, self.output, number)
         if self._detectors:
-            batch = MicroBatch(number, valid_reports(number_lines(parsed)), LINE_ORDER, final)
+            size = self._check_order(number, parsed)
+            batch = MicroBatch(number, valid_reports(number_lines(parsed)), size, LINE_ORDER, final)
             for kind, detector in self._detectors.items():
                 append_alerts(detector.advance(batch), kind, self.output, number)
 
@@ -113,21 +129,30 @@ class DistinctReportLoader(FileFeedJob):
     """Appends to ``<output_path>/reports`` only the reports that it lacks, with the first file that held each.
 
     The table itself is the memory, so a copy is recognised however late it comes and no state store
-    has to hold the whole feed. Only the stored hours that a micro-batch mentions are read.
+    has to hold the whole feed. It is partitioned into blocks of ``block_s`` seconds. A micro-batch reads only
+    the blocks that it mentions, and shuffles only the stored reports that it may repeat.
     """
 
+    block_s: int = 900
+
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._table = BatchTable(self.output / "reports", f"{_REPORT_SCHEMA}, first_file_id bigint, hour_start bigint")
+        schema = f"{_REPORT_SCHEMA}, first_file_id bigint, block_start bigint"
+        self._table = BatchTable(self.output / "reports", schema, partitions=["block_start"])
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("hour_start")
+        return self._table.read().drop("block_start")
+
+    def stored_among(self, reports: DataFrame) -> DataFrame:
+        """The stored reports that equal one of these, and a few others."""
+        # Usually a handful, and 32-bit seconds span only a few million.
+        blocks = reports.agg(F.collect_set(floor_to("time", self.block_s))).first()[0]
+        return prefilter(self._table.read().where(F.col("block_start").isin(blocks)), reports.select(*REPORT_FIELDS))
 
     def _consume(self, number: int, parsed: DataFrame, final: bool) -> None:
-        hour = floor_to("time", 3600)
-        # Usually two or three, and 32-bit seconds span only 1.2 million.
-        hours = parsed.agg(F.collect_set(hour)).first()[0]
+        self._check_order(number, parsed)
         reports = valid_reports(number_lines(parsed))
         arrived = reports.groupBy(*REPORT_FIELDS).agg(F.min("file_id").alias("first_file_id"))
-        new = arrived.join(self._table.read().where(F.col("hour_start").isin(hours)), [*REPORT_FIELDS], "left_anti")
-        self._table.append(number, new.withColumn("hour_start", hour).sortWithinPartitions("time"))
+        new = arrived.join(self.stored_among(valid_reports(parsed)), [*REPORT_FIELDS], "left_anti")
+        new = new.withColumn("block_start", floor_to("time", self.block_s))
+        self._table.append(number, new.hint("rebalance", "block_start"))

@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import KW_ONLY, asdict, dataclass, fields, is_dataclass
+from dataclasses import asdict, dataclass, fields, is_dataclass
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadwatch.session import default_settings
+from roadwatch.sources.batch_tables import superseded_handovers
 from roadwatch.sources.locations import Location
 
 END_OF_INPUT = "end_of_input"
 
+_HANDOVERS = "_state/handovers"
+
+# By default Spark silently skips a file that was last modified a week before the newest.
+FILE_OPTIONS = {"maxFileAge": "36500d"}
+
 # Options that may differ between runs, because they don't change what the stored state means.
-_RUN_OPTIONS = ("spark", "input_path", "output_path", "max_files", "strict", "stream")
+_RUN_OPTIONS = ("spark", "input_path", "output_path", "strict", "stream")
 
 # State grows with the fleet, so it is kept off the heap and committed as changes. Session windows are
 # merged before the shuffle, which spares the task that holds a shared id.
@@ -33,14 +39,13 @@ class StreamingJob(ABC):
     """Follows the files that arrive under ``input_path``.
 
     Results and recovery state both live in ``output_path``, which the job must have to itself.
-    ``max_files`` bounds the files per micro-batch; Spark then takes them by modification time.
+    A micro-batch takes every file that has arrived, so a backlog is one large batch job. There is no
+    cap on its files, because Spark would pick them by modification time instead of in their own order.
     """
 
     spark: SparkSession
     input_path: str | None
     output_path: str
-    _: KW_ONLY
-    max_files: int | None = None
 
     # Whether the job holds results back that only later input, or the end of it, can settle.
     holds_back: ClassVar[bool] = False
@@ -56,6 +61,11 @@ class StreamingJob(ABC):
     def state(self) -> Location:
         return self.output / "_state"
 
+    @property
+    def handovers(self) -> Location:
+        """Where micro-batches leave rows for the next one, in a folder per ``Handover``."""
+        return self.output / _HANDOVERS
+
     def run(self, final: bool = False) -> None:
         """Process what has arrived and stop. ``final`` says that no more will, and settles what is held back."""
         if final and self.holds_back:
@@ -84,13 +94,12 @@ class StreamingJob(ABC):
     @property
     def _may_need_several_batches(self) -> bool:
         """Whether the source can hand over less than everything that has arrived."""
-        return self.max_files is not None
+        return False
 
     @property
-    def _file_options(self) -> dict[str, str | int]:
-        limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
-        # By default Spark silently skips a file that was last modified a week before the newest.
-        return {"maxFileAge": "36500d", **limit}
+    def _was_told_of_the_end(self) -> bool:
+        """Whether any micro-batch can hold a signal."""
+        return bool((self.state / "signals").names())
 
     def _start(self, **trigger: Any) -> list[StreamingQuery]:
         self._claim_output()
@@ -125,3 +134,12 @@ class StreamingJob(ABC):
         self.state.put_json("job.json", claim)
         if (owner := self.state.get_json("job.json")) != claim:
             raise ValueError(f"{self.output_path} belongs to {owner}, not to {claim}")
+
+
+def superseded_state(spark: SparkSession, output_path: str) -> list[str]:
+    """The state folders that earlier runs of a job left behind and that it will never read again.
+
+    A run removes only what it wrote itself, so a job that is restarted often needs these expired for it.
+    """
+    handovers = Location(spark, output_path) / _HANDOVERS
+    return [path for name in sorted(handovers.names()) for path in superseded_handovers(handovers / name)]

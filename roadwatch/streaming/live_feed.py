@@ -21,10 +21,11 @@ from roadwatch.operators.hazards import WARNING_RANGE_M, accident_warnings
 from roadwatch.operators.reports import complete_reports
 from roadwatch.operators.speeding import speeding_alerts
 from roadwatch.rules import ACCIDENT_RUN_LENGTH, ALLOWED_DELAY_S, MAX_GAP_S, RADAR_SECTION, SPEED_LIMIT_MPH, Section
+from roadwatch.scaling.reuse import cached
 from roadwatch.schema import ARCHIVE_SCHEMA, STOP, TIME_ORDER, VERSION_ORDER
 from roadwatch.sources.batch_tables import BatchTable, Handover, KeyedTable
 from roadwatch.streaming.detectors import STOP_SCHEMA, AccidentDetector, MicroBatch, SectionRadar, StopTracker
-from roadwatch.streaming.job import END_OF_INPUT, StreamingJob
+from roadwatch.streaming.job import END_OF_INPUT, FILE_OPTIONS, StreamingJob
 
 
 @dataclass(kw_only=True)
@@ -35,12 +36,12 @@ class LiveFeedJob(StreamingJob):
 
     @property
     def _may_need_several_batches(self) -> bool:
-        return self.stream is not None or super()._may_need_several_batches
+        return self.stream is not None
 
     def _source(self) -> DataFrame:
         if self.stream is not None:
             return self.stream.to(StructType.fromDDL(ARCHIVE_SCHEMA))
-        reader = self.spark.readStream.schema(ARCHIVE_SCHEMA).options(**self._file_options)
+        reader = self.spark.readStream.schema(ARCHIVE_SCHEMA).options(**FILE_OPTIONS)
         return reader.parquet(str(self.input_path), recursiveFileLookup=True)
 
 
@@ -113,6 +114,7 @@ class OnTimeJob(LiveFeedJob):
             F.count_if(is_report).alias("reports"),
             F.count("fault").alias("set_aside"),
             F.max("received").alias("clock"),
+            F.max(F.when(F.isnull("fault"), F.col("time"))).alias("newest"),
             (F.count_if(END_OF_INPUT) > 0).alias("final"),
         ).first()
         if tally.set_aside:
@@ -130,7 +132,7 @@ class EventOrderJob(OnTimeJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._waiting = Handover(self.state / "waiting", ARCHIVE_SCHEMA)
+        self._waiting = Handover(self.handovers / "waiting", ARCHIVE_SCHEMA)
 
     @abstractmethod
     def _consume(self, batch: MicroBatch) -> None:
@@ -140,19 +142,24 @@ class EventOrderJob(OnTimeJob):
         return {"reports": stream.writeStream.foreachBatch(self._process)}
 
     def _process(self, rows: DataFrame, number: int) -> None:
-        horizon = self._counts.get_json(f"{number - 1}.json")["horizon"] if number else -(2**31)
+        before = self._counts.get_json(f"{number - 1}.json") if number else {"horizon": -(2**31), "max_waiting": 0}
+        horizon = before["horizon"]
         fault = F.coalesce(feed_fault(self.delay_s), F.when(F.col("time") < horizon, "overtaken"))
-        on_time, tally = self._screen(rows, number, fault)
-
-        if tally["clock"] is not None:
-            horizon = max(horizon, tally["clock"] - self.delay_s)
-        if tally["final"]:
-            horizon += self.delay_s + 1
-        self._counts.put_json(f"{number}.json", {**tally, "horizon": horizon})
-
-        reports = on_time.unionByName(self._waiting.received_by(number))
-        self._waiting.leave(number, reports.where(F.col("time") >= horizon))
-        self._consume(MicroBatch(number, reports.where(F.col("time") < horizon), TIME_ORDER, tally["final"], horizon))
+        with cached(rows):
+            on_time, tally = self._screen(rows, number, fault)
+            if tally["clock"] is not None:
+                horizon = max(horizon, tally["clock"] - self.delay_s)
+            if tally["final"]:
+                horizon += self.delay_s + 1
+            size = tally["reports"] + before["max_waiting"]
+            all_earlier_passed = horizon > before["horizon"] + self.delay_s
+            tally |= {"horizon": horizon, "max_waiting": tally["reports"] if all_earlier_passed else size}
+            self._counts.put_json(f"{number}.json", tally)
+
+            reports = on_time.unionByName(self._waiting.received_by(number))
+            self._waiting.leave(number, reports.where(F.col("time") >= horizon))
+            passed = reports.where(F.col("time") < horizon)
+            self._consume(MicroBatch(number, passed, size, TIME_ORDER, tally["final"], horizon))
 
 
 @dataclass(kw_only=True)
@@ -164,7 +171,7 @@ class LiveSectionAlerts(EventOrderJob):
     def __post_init__(self) -> None:
         super().__post_init__()
         schema = "time1 int, time2 int, vid bigint, xway bigint, dir int, avg_spd double"
-        self._radar = SectionRadar(self.state, self.section)
+        self._radar = SectionRadar(self.handovers, self.section)
         self._alerts = BatchTable(self.output / "alerts", schema)
 
     def result(self) -> DataFrame:
@@ -184,7 +191,7 @@ class LiveAccidentAlerts(EventOrderJob):
     def __post_init__(self) -> None:
         super().__post_init__()
         schema = "time1 int, time2 int, vid bigint, xway bigint, seg int, dir int, pos int"
-        self._detector = AccidentDetector(self.state, self.run_length, self.idle_s)
+        self._detector = AccidentDetector(self.handovers, self.state / "history", self.run_length, self.idle_s)
         self._alerts = BatchTable(self.output / "alerts", schema)
 
     def result(self) -> DataFrame:
@@ -206,8 +213,8 @@ class AccidentWarnings(EventOrderJob):
     def __post_init__(self) -> None:
         super().__post_init__()
         sighting = "vid bigint, xway bigint, dir int, pos int"
-        self._detector = AccidentDetector(self.state, self.run_length, self.idle_s)
-        self._fresh = Handover(self.state / "fresh_alerts", f"{sighting}, time2 int")
+        self._detector = AccidentDetector(self.handovers, self.state / "history", self.run_length, self.idle_s)
+        self._fresh = Handover(self.handovers / "fresh_alerts", f"{sighting}, time2 int")
         self._warnings = BatchTable(self.output / "warnings", f"time int, {sighting}, distance_m int")
 
     def result(self) -> DataFrame:
@@ -229,7 +236,7 @@ class StopBoard(EventOrderJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._tracker = StopTracker(self.state, self.run_length, self.silence_s)
+        self._tracker = StopTracker(self.handovers, self.run_length, self.silence_s)
         self._board = KeyedTable(self.output / "board", STOP_SCHEMA, STOP)
 
     def result(self) -> DataFrame:

@@ -6,17 +6,20 @@ state row per window. Each window is appended to ``<output_path>/windows`` once,
 
 from abc import abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadwatch.functions.measures import is_speeding, wide
+from roadwatch.functions.measures import floor_to, is_speeding, wide
 from roadwatch.functions.validity import feed_fault
 from roadwatch.operators.traffic import CELL_SECONDS
 from roadwatch.rules import MAX_GAP_S, RADAR_SECTION, SPEED_LIMIT_MPH, Section
+from roadwatch.scaling.reuse import cached
 from roadwatch.schema import FULL_TIME_ORDER, SEGMENT, TRACK
+from roadwatch.sources.batch_tables import BatchTable
 from roadwatch.streaming.job import END_OF_INPUT
 from roadwatch.streaming.live_feed import OnTimeJob
 
@@ -30,8 +33,8 @@ _END_S = 2**33
 class WindowJob(OnTimeJob):
     """Aggregates the on-time reports over event time. After its final run, it accepts no more input.
 
-    If files arrive out of order, a report can find its window already published. Spark then leaves it out
-    and counts it in the query's progress, as ``numRowsDroppedByWatermark``.
+    If files arrive out of order, a report can find its window already final. The watermark then leaves it out,
+    and it is set aside as ``overtaken``.
     """
 
     uses_state_store = True
@@ -42,25 +45,30 @@ class WindowJob(OnTimeJob):
             self.state.put_json("closed.json", END_OF_INPUT)
 
     def result(self) -> DataFrame:
-        folder = self.output / "windows"
-        schema = self._aggregate(self._timed(self._source().withColumn(END_OF_INPUT, F.lit(False)))).schema
-        return self.spark.read.schema(schema).load([folder.path] if folder.exists() else [], "parquet")
+        return self._windows.read()
 
     @abstractmethod
     def _aggregate(self, reports: DataFrame) -> DataFrame:
         """The windows over a stream of reports with a watermarked ``event_time``."""
 
+    @abstractmethod
+    def _window_end(self) -> Column:
+        """The second at which the first window that a report goes into ends."""
+
+    @cached_property
+    def _windows(self) -> BatchTable:
+        windows = self._aggregate(self._timed(self._source().withColumn(END_OF_INPUT, F.lit(False))))
+        return BatchTable(self.output / "windows", windows.schema.toNullable().toDDL())
+
     def _start(self, **trigger: Any) -> list[StreamingQuery]:
         if (self.state / "closed.json").exists():
             raise RuntimeError(f"every window in {self.output_path} is closed; new input needs a new output folder")
         return super()._start(**trigger)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = self._aggregate(self._timed(stream))
-        return {
-            "windows": windows.writeStream.format("parquet").option("path", (self.output / "windows").path),
-            "set_aside": stream.writeStream.foreachBatch(self._account),
-        }
+        # One query carries both, so reports are accounted for in the very micro-batch that aggregates them.
+        windows = self._aggregate(self._timed(stream)).select(F.struct("*").alias("final_window"))
+        return {"windows": stream.unionByName(windows, allowMissingColumns=True).writeStream.foreachBatch(self._publish)}
 
     def _timed(self, stream: DataFrame) -> DataFrame:
         # The end signal moves the watermark past every window but its own, which is never published.
@@ -70,9 +78,19 @@ class WindowJob(OnTimeJob):
         timed = usable.withColumn("event_time", F.timestamp_seconds(second))
         return timed.withWatermark("event_time", f"{self.delay_s + 1} seconds")
 
-    def _account(self, rows: DataFrame, number: int) -> None:
-        _, tally = self._screen(rows, number, feed_fault(self.delay_s))
-        self._counts.put_json(f"{number}.json", tally)
+    def _publish(self, rows: DataFrame, number: int) -> None:
+        # Spark drops what ends at or before the previous batch's watermark, which follows the batch before that.
+        watermark = self._newest_time(number - 2) - self.delay_s - 1
+        fault = F.coalesce(feed_fault(self.delay_s), F.when(self._window_end() <= watermark, "overtaken"))
+        with cached(rows):
+            _, tally = self._screen(rows.where("final_window IS NULL"), number, fault)
+            newest = max(time for time in (tally["newest"], self._newest_time(number - 1)) if time is not None)
+            self._counts.put_json(f"{number}.json", tally | {"newest": newest})
+            self._windows.append(number, rows.where("final_window IS NOT NULL").select("final_window.*"))
+
+    def _newest_time(self, number: int) -> int:
+        """The greatest time of an on-time report up to and including that batch."""
+        return self._counts.get_json(f"{number}.json")["newest"] if number >= 0 else -_ORIGIN_S
 
 
 @dataclass(kw_only=True)
@@ -82,6 +100,9 @@ class SegmentTraffic(WindowJob):
     window_s: int = CELL_SECONDS
     limit_mph: int = SPEED_LIMIT_MPH
 
+    def _window_end(self) -> Column:
+        return floor_to("time", self.window_s) + self.window_s
+
     def _aggregate(self, reports: DataFrame) -> DataFrame:
         # Streams have no distinct count, and a set per segment would be unbounded: count vehicles' rows.
         per_vehicle = reports.groupBy(*SEGMENT, "vid", _window("event_time", self.window_s)).agg(
@@ -112,6 +133,9 @@ class SpeedingRate(WindowJob):
         if self.window_s % self.slide_s:
             raise ValueError(f"the window ({self.window_s} s) must be a multiple of the slide ({self.slide_s} s)")
 
+    def _window_end(self) -> Column:
+        return floor_to("time", self.slide_s) + self.slide_s
+
     def _aggregate(self, reports: DataFrame) -> DataFrame:
         # Totals per slide come first, so that only they are copied into the overlapping windows.
         slides = reports.groupBy("xway", _window("event_time", self.slide_s)).agg(
@@ -132,6 +156,9 @@ class SilentVehicles(WindowJob):
     max_gap: int = MAX_GAP_S
     section: Section = RADAR_SECTION
 
+    def _window_end(self) -> Column:
+        return wide("time") + self.max_gap + 0.5
+
     def _aggregate(self, reports: DataFrame) -> DataFrame:
         # A session closes at its last report plus the gap. Half a second keeps that off any report's time.
         sessions = reports.groupBy(*TRACK, F.session_window("event_time", f"{self.max_gap}.5 seconds"))

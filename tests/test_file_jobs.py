@@ -100,6 +100,36 @@ def test_lines_count_as_delivered_even_when_their_times_go_back(spark, tmp_path,
     assert published(tmp_path / "out" / ACCIDENT) == ["90,0,1,0,10,0,500"]
 
 
+@pytest.mark.parametrize("command", ["speed-radar", "all-alerts"])
+@pytest.mark.parametrize("mode", [[], ["--stream"]], ids=["batch", "stream"])
+def test_a_byte_order_mark_spoils_a_first_line_like_any_other(spark, tmp_path, inbox, command, mode):
+    marked = "\ufeff0,1,95,0,1,0,10,0"
+    (inbox / "1.txt").write_text(f"{marked}\n30,1,96,0,1,0,10,900\n", "utf-8")
+    (inbox / "2.txt").write_text(marked, "utf-8")
+    (inbox / "3.txt").write_text("60,1,97,0,1,0,10,1800,é\r", "utf-8")
+    arguments = [command, "--input", str(inbox), *mode, "--output"]
+    with pytest.raises(PySparkException, match="malformed report, field 1"):
+        main([*arguments, str(tmp_path / "strict"), "--strict"], spark)
+    main([*arguments, str(tmp_path / "out")], spark)
+    assert published(tmp_path / "out" / SPEEDING) == ["30,1,0,96", "60,1,0,97"]
+    assert [row.line for row in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()] == [marked] * 2
+
+
+def test_the_readers_keep_a_byte_order_mark_of_a_file_that_is_split_among_tasks(spark, inbox):
+    lines = ["\ufeff0,1,95,0,1,0,10,0", *(f"{time},1,95,0,1,0,10,0" for time in range(1, 50))]
+    (inbox / "1.txt").write_text("\n".join(lines), "utf-8")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        assert [row.line for row in sorted(read_lines(spark, inbox).collect())] == lines
+        assert read_reports(spark, inbox).count() == 49
+
+
+def test_escapes_in_a_path_are_not_taken_for_a_file_id(spark, inbox):
+    names = {7: "north gate-7.csv", 8: "north gate-8.csv", 9: "süd+% 9.csv"}
+    for name in names.values():
+        (inbox / name).write_text(name, "utf-8")
+    assert bag(read_lines(spark, inbox)) == bag((number, 1, name) for number, name in names.items())
+
+
 def test_line_numbers_survive_the_splitting_of_files_among_tasks(spark, inbox):
     rng = random.Random(6)
     files = {number: [str(rng.random()) * rng.choice([0, 1, 1, 40]) for _ in range(60)] for number in (2, 10, 11)}

@@ -10,10 +10,12 @@ from roadwatch.plans import (
     enforcement,
     file_jobs,
     live_jobs,
+    movement,
     quality,
     standstills,
     traffic,
     tuning,
+    upkeep,
 )
 from roadwatch.plans.catalog import ready_made_queries
 from tests.support.frames import bag, run_sql
@@ -33,7 +35,7 @@ SQL = {
     "stream_load_reports": file_jobs.DISTINCT_REPORTS_SQL,
 } | {
     name: sql
-    for module in (backfill, detectors, enforcement, live_jobs, quality, standstills, traffic, tuning)
+    for module in (backfill, detectors, enforcement, live_jobs, movement, quality, standstills, traffic, tuning, upkeep)
     for name in QUERIES
     if (sql := getattr(module, f"{name.upper()}_SQL", None))
 }
@@ -43,15 +45,19 @@ SLICED = [
     "accident_alerts_without_repeats",
     "accident_traffic_impact",
     "allowed_delay_sweep",
+    "incident_clusters",
     "multi_section_alerts",
     "posted_limit_alerts",
     "recent_reports",
     "report_file_audit",
+    "secondary_accident_chains",
     "section_occupancy",
     "section_radar_job",
     "section_traversals",
     "section_visit_outcomes",
     "section_visits",
+    "stream_accident_alerts",
+    "stream_section_speed_alerts",
     "stream_stop_status",
     "with_event_time",
 ]

@@ -1,12 +1,15 @@
+import re
+
 import pytest
 
 from roadwatch.cli import main
 from roadwatch.jobs.backfill import AlertArchive, ReportArchive, apply_backfill, create_store
 from roadwatch.operators.alerts import all_alerts
+from roadwatch.session import setting
 from roadwatch.sources.batch_tables import BatchTable, Handover, KeyedTable
 from roadwatch.sources.locations import Location
 from roadwatch.sources.tables import read_archive, read_table
-from tests.support.frames import bag, frame, physical_plan, report
+from tests.support.frames import bag, frame, physical_plan, report, shuffled_rows
 
 SCHEMA = "key int, value int"
 
@@ -91,3 +94,20 @@ def test_the_backfill_command_lists_what_changed_and_can_compact_the_store(spark
     archive = ReportArchive(spark, f"{store}/archive").read()
     assert bag(archive.select("spd", "origin")) == bag([(96, "replaced"), (97, "kept")])
     assert "Join" not in physical_plan(archive)
+
+
+def test_a_store_keeps_its_rules_and_retracts_alerts_where_a_corrected_report_used_to_be(spark, tmp_path):
+    frame(spark, [report(0, spd=0), report(30, spd=0)]).write.parquet(str(tmp_path / "live"))
+    rules = ["--speed-limit", "70", "--run-length", "2"]
+    main(["store", "--input", str(tmp_path / "live"), "--output", str(tmp_path / "store"), *rules], spark)
+    changed = apply_backfill(frame(spark, [report(30, spd=75, xway=5, delay=9000)]), tmp_path / "store")
+    assert bag(changed) == bag([("accident", "0,30,1,0,10,0,0", 1, 0), ("speeding", "30,1,5,75", 0, 1)])
+
+
+def test_untouched_reports_are_neither_shuffled_nor_read_for_a_merge(spark, tmp_path):
+    archive, backfill = ReportArchive(spark, tmp_path), frame(spark, [report(0, spd=51, delay=9000)])
+    archive.create(frame(spark, [report(time) for time in range(8000)]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert re.search(r"PartitionFilters: \[[^\]]*hour_start", physical_plan(archive.touched_by(backfill)))
+        archive.merge(backfill)
+        assert max(shuffled_rows(archive.read())) < 10

@@ -1,6 +1,8 @@
 """What the streaming jobs do between the first file and the last. All input is made up for the tests."""
 
 import os
+import re
+import shutil
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ from roadwatch.sources.tables import read_archive
 from roadwatch.streaming import live_feed, windows
 from roadwatch.streaming.file_feed import DistinctReportLoader, FileAlerts
 from roadwatch.streaming.replay import replay
-from tests.support.frames import bag, frame, report, run_sql
+from tests.support.frames import bag, frame, physical_plan, report, run_sql
 from tests.support.worked_examples import alert_lines, input_lines
 
 
@@ -27,6 +29,8 @@ class Feed:
         self.spark, self.inbox, self.output = spark, folder / "inbox", folder / "output"
         self.job = partial(job_type, spark, str(self.inbox), str(self.output), **settings)
         self.files = 0
+        # Modification times say nothing about the order of files, so here they fall.
+        self.clock_step = -1
         self.inbox.mkdir()
 
     def deliver(self, *rows):
@@ -36,7 +40,7 @@ class Feed:
             draft.write_text("".join(f"{line}\n" for line in rows))
         else:
             pq.write_table(frame(self.spark, rows).toArrow(), draft)
-        os.utime(draft, (10**9 + self.files,) * 2)
+        os.utime(draft, (10**9 + self.files * self.clock_step,) * 2)
         draft.rename(self.inbox / f"feed-{self.files}")
 
     def send(self, *rows, final=False):
@@ -49,7 +53,8 @@ class Feed:
 
     def remembered(self, name, condition="memory IS NOT NULL"):
         """The vehicles that the last micro-batch handed on."""
-        newest = max((self.output / "_state" / name).glob("batch=*"), key=lambda path: int(path.name.split("=")[1]))
+        batches = (self.output / "_state" / "handovers" / name).glob("batch=*")
+        newest = max(batches, key=lambda path: int(path.name.split("=")[1]))
         return {row.vid for row in self.spark.read.parquet(str(newest)).where(condition).collect()}
 
 
@@ -80,13 +85,75 @@ def tick(time):
 
 @pytest.mark.parametrize("kind", [SECTION, ACCIDENT])
 def test_worked_examples_one_small_file_at_a_time(feed_for, kind):
-    feed = feed_for(FileAlerts, kinds=[kind], max_files=1)
+    feed = feed_for(FileAlerts, kinds=[kind])
     lines = input_lines(kind)
     for start in range(0, len(lines), 9):
-        feed.deliver(*lines[start : start + 9])
+        feed.send(*lines[start : start + 9])
     assert sorted(row.value for row in feed.send(final=True).collect()) == alert_lines(kind)
 
 
+@pytest.mark.parametrize("clock_step", [0, -1], ids=["equal times", "falling times"])
+def test_a_backlog_of_text_files_is_taken_in_the_order_of_their_ids(feed_for, clock_step):
+    feed = feed_for(FileAlerts, kinds=[ACCIDENT])
+    feed.files, feed.clock_step = 7, clock_step
+    for time in (0, 30, 60, 90):
+        feed.deliver(f"{time},1,0,0,1,0,10,7")
+    assert [row.value for row in feed.send().collect()] == ["0,90,1,0,10,0,7"]
+
+
+@pytest.mark.parametrize(("job_type", "rows"), [(live_feed.LiveAccidentAlerts, 1), (windows.SegmentTraffic, 4)])
+def test_a_backlog_of_the_live_feed_loses_no_report(feed_for, job_type, rows):
+    feed = feed_for(job_type)
+    for time in (0, 400, 800, 1200):
+        feed.deliver(report(time))
+    assert feed.send(final=True).count() == rows
+    assert feed.job().set_aside.read().count() == 0
+
+
+def test_a_file_that_comes_after_a_later_one_is_listed(feed_for):
+    feed = feed_for(DistinctReportLoader)
+    feed.send("30,1,50,0,1,0,10,7")
+    (feed.inbox / "feed-0").write_text("0,1,50,0,1,0,10,7\n")
+    assert feed.send().count() == 2
+    assert bag(feed.job().late_files.read().drop("file")) == bag([(0, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "last_dropped", "counted"),
+    [
+        (windows.SegmentTraffic, 299, "sum(reports)"),
+        (windows.SpeedingRate, 299, "sum(reports) / 10"),
+        (windows.SilentVehicles, 268, "count(*)"),
+    ],
+)
+def test_exactly_what_a_watermark_drops_is_set_aside(feed_for, job_type, last_dropped, counted):
+    feed = feed_for(job_type)
+    feed.send(tick(361))
+    published = feed.send(report(last_dropped, vid=1), report(last_dropped + 1, vid=2), final=True)
+    assert published.where("xway = 0").selectExpr(counted).first()[0] == 1
+    assert bag(feed.job().set_aside.read().select("vid", "fault")) == bag([(1, "overtaken")])
+
+
+def test_a_job_goes_on_without_the_state_that_is_listed_as_superseded(spark, feed_for, capsys):
+    feed = feed_for(live_feed.LiveAccidentAlerts, idle_s=120)
+    for time in (0, 100, 200):
+        feed.send(report(time))
+    main(["superseded-state", "--input", str(feed.output)], spark)
+    listed = capsys.readouterr().out.splitlines()
+    assert [path.split("/handovers/")[1] for path in listed] == ["waiting/batch=0", "windows/batch=0"]
+    for path in listed:
+        shutil.rmtree(path)
+    assert feed.send(report(300), final=True).count() == 1
+
+
+def test_the_loader_reads_only_the_blocks_of_time_that_arrive(spark, feed_for):
+    feed = feed_for(DistinctReportLoader)
+    feed.send("0,1,50,0,1,0,10,0", "1,1,50,0,1,0,10,0", "5000,1,50,0,1,0,10,0")
+    stored = feed.job().stored_among(frame(spark, [report(0)]))
+    assert re.search(r"PartitionFilters: \[[^\]]*block_start", physical_plan(stored))
+    assert [row.time for row in stored.collect()] == [0]
+
+
 def test_in_line_order_only_its_own_vehicle_or_the_end_closes_a_visit(feed_for):
     feed = feed_for(FileAlerts, kinds=[SECTION])
     crossings = [line for vid in (1, 2) for line in (f"0,{vid},70,0,1,0,52,0", f"30,{vid},70,0,1,0,56,900")]
@@ -217,10 +284,12 @@ def test_positions_ignore_late_reports_and_count_once_across_a_crash(feed_for, m
     assert bag(positions.select("time", "pos", "reports")) == bag([(100, 3000, 2)])
 
 
-def test_a_window_is_published_once_when_it_is_final(feed_for):
+def test_a_window_is_published_once_when_it_is_final_even_across_a_crash(feed_for, monkeypatch):
     feed = feed_for(windows.SegmentTraffic)
     assert feed.send(report(0, vid=1), tick(359)).count() == 0
-    published = feed.send(report(299, vid=2, delay=60), report(1, delay=358), tick(361))
+    with crash_after_writing(monkeypatch, "windows"):
+        feed.send(report(299, vid=2, delay=60), report(1, delay=358), tick(361))
+    published = feed.send()
     assert bag(published.select("xway", "window_start", "vehicles")) == bag([(0, 0, 2)])
     assert feed.send(final=True).count() == 2
     assert feed.job().set_aside.read().count() == 1
