@@ -1,100 +1,160 @@
 """The pigeonhole join: from texts to candidate groups, such that any two linked texts share a group.
 
-A text is a *node*, named by its hash, so exact copies are one. Pairs are never listed:
+A text is a *node*, named by its hash, so exact copies are one. It has a numbered *sketch* in each of its size
+bands. Pairs are never listed:
 
-1. Block signatures are shuffled once, packed in arrays, and only those that several nodes hold come back.
-2. Each node ignores as many of its commonest signatures as it can spare. That is what keeps boilerplate from
-   gathering unrelated texts. All nodes rank signatures alike, so linked ones keep the rarest that they share.
+1. Block signatures are shuffled once, packed in arrays, and only those that several sketches hold come back.
+2. Each sketch ignores as many of its commonest signatures as it can spare. That is what keeps boilerplate from
+   gathering unrelated texts. All rank signatures alike, so linked ones keep the rarest that they share.
 3. Near copies share many signatures. Their buckets are merged into one group, so they are compared once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadwatch.llm.parity_sketch import BAND_MASK, Similarity, run_starts
+from roadwatch.llm.parity_sketch import Signatures, Similarity, run_starts
 from roadwatch.llm.tables import shuffle_partitions, stored
 from roadwatch.llm.texts import chunk_slices
+from roadwatch.session import default_settings
 
-# A lane is a range of signatures that one task matches in memory. It holds those of this much text.
+# A lane is a share of the signatures that one task matches in memory. It holds those of this much text.
 _LANE_BYTES = 8 << 20
 
-_PACKED = "lane int, known_shared boolean, signature array<long>, node array<long>, spare array<int>"
-
 # How often a bucket's name is replaced by that of a neighbouring bucket. More merges, but never loses, groups.
 _MERGE_STEPS = 2
 
+# Sketches are numbered in the order of the rows, so a retried task that sees another order must redo its stage.
+_CONSISTENT_RETRIES = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
+
+_SKETCH = pa.struct({"sketch": pa.int64(), "node": pa.int64(), "n_shingles": pa.int64(), "spare": pa.int64()})
+
+# A parcel holds signatures, each with its sketch as a short offset, or else it describes sketches.
+_PARCELS = pa.schema(
+    {
+        "lane": pa.int32(),
+        "crowded": pa.bool_(),
+        "first_sketch": pa.int64(),
+        "signatures": pa.list_(pa.int64()),
+        "offsets": pa.list_(pa.int16()),
+        "described": pa.list_(_SKETCH),
+    }
+)
+_MATCHES = pa.schema(
+    {"signature": pa.int64(), "holders": pa.int64(), "first_holder": pa.int64(), **{f.name: f.type for f in _SKETCH}}
+)
+
+
+class Candidates(NamedTuple):
+    """``groups`` is ``(group, node)`` for groups of two or more; ``sizes`` is ``(node, n_shingles)`` for all nodes."""
 
-def candidate_groups(texts: DataFrame, total_bytes: int, similarity: Similarity) -> DataFrame:
-    """``(group, node)`` for the groups of two or more among ``(node, text)``. A node may be in several."""
-    shared = stored(_shared_signatures(texts, total_bytes, similarity))
-    buckets = stored(shared.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("group")))
-    own_band = Window.partitionBy("node", F.col("signature").bitwiseAND(BAND_MASK))
-    commonness = F.row_number().over(own_band.orderBy(F.desc("holders"), "signature"))
-    ranked = shared.join(buckets, "signature").withColumn("commonness", commonness)
-    members = stored(ranked.where(F.col("commonness") > F.col("spare")).select("group", "node").distinct())
+    groups: DataFrame
+    sizes: DataFrame
 
-    leaders = stored(members.groupBy("node").agg(F.min("group")).toDF("group", "leader"))
+
+def find_candidates(texts: DataFrame, total_bytes: int, similarity: Similarity) -> Candidates:
+    """Group the rows ``(node, text)``. A node may be in several groups."""
+    with default_settings(texts.sparkSession, _CONSISTENT_RETRIES):
+        matches = stored(_matched_signatures(texts, total_bytes, similarity))
+    sketches = matches.where(F.col("node").isNotNull()).select(*_SKETCH.names)
+
+    # Signatures that rank alike and lead to the same bucket are only counted.
+    held = _shared_signatures(matches).groupBy("sketch", "holders", "first_holder").count()
+    commonness = F.sum("count").over(Window.partitionBy("sketch").orderBy(F.desc("holders"), "first_holder"))
+    probes = held.withColumn("commonness", commonness).join(sketches, "sketch").where("commonness > spare")
+    names = sketches.select(F.col("sketch").alias("first_holder"), F.col("node").alias("group"))
+    members = stored(probes.select("first_holder", "node").distinct().join(names, "first_holder"))
+
+    leaders = stored(members.groupBy("node").agg(F.min_by("group", "first_holder")).toDF("group", "leader"))
     for _ in range(_MERGE_STEPS):
         members = members.join(leaders, "group", "left").select(F.coalesce("leader", "group").alias("group"), "node")
     members = stored(members.distinct())
-    return members.join(stored(members.groupBy("group").count().where(F.col("count") > 1)), "group", "left_semi")
+    several = stored(members.groupBy("group").count().where(F.col("count") > 1))
+    return Candidates(members.join(several, "group", "left_semi"), sketches.select("node", "n_shingles").distinct())
+
+
+def _shared_signatures(matches: DataFrame) -> DataFrame:
+    """``(sketch, holders, first_holder)`` per shared signature of a sketch. Crowded ones are counted here."""
+    crowded = matches.where(F.col("signature").isNotNull()).select("signature", "sketch")
+    totals = crowded.groupBy("signature").agg(F.count("*").alias("holders"), F.min("sketch").alias("first_holder"))
+    counted = crowded.join(stored(totals), "signature").drop("signature")
+    return counted.unionByName(matches.where(F.col("holders").isNotNull()).select(*counted.columns))
 
 
-def _shared_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity) -> DataFrame:
+def _matched_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity) -> DataFrame:
     partitions = shuffle_partitions(texts.sparkSession)
     lanes = partitions * (total_bytes // (partitions * _LANE_BYTES) + 1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunk_slices(batch["text"], _LANE_BYTES):
-                distinct = dict(zip(batch["node"][rows].to_pylist(), batch["text"][rows].to_pylist(), strict=True))
-                yield from _pack_lanes(distinct, lanes, similarity)
+        number = TaskContext.get().partitionId() << 32
+        for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], _LANE_BYTES)):
+            distinct = dict(zip(chunk["node"].to_pylist(), chunk["text"].to_pylist(), strict=True))
+            sets = ((node, similarity.shingles(text)) for node, text in distinct.items())
+            sketches = ((node, len(each), band) for node, each in sets for band in similarity.signatures(each))
+            for some in batched(sketches, np.iinfo(np.int16).max):
+                yield from _pack_parcels(some, number, lanes)
+                number += len(some)
 
-    packed = texts.mapInArrow(sketch, _PACKED).repartitionById(partitions, "lane")
-    return packed.groupBy("lane").applyInArrow(_match_lane, "signature long, node long, spare int")
+    parcels = texts.mapInArrow(sketch, from_arrow_schema(_PARCELS)).repartitionById(partitions, "lane")
+    return parcels.groupBy("lane").applyInArrow(_match_lane, from_arrow_schema(_MATCHES))
 
 
-def _pack_lanes(texts: dict[int, bytes], lanes: int, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Deal the signatures of some texts to their lanes.
+def _pack_parcels(sketches: Sequence[tuple[int, int, Signatures]], first: int, lanes: int) -> Iterator[pa.RecordBatch]:
+    """Deal the signatures of some sketches to their lanes.
 
-    Two holders are enough to prove a signature shared. Further ones are marked and dealt by their node instead,
-    so that a passage in every document overloads no lane.
+    A signature that three of them hold is crowded. One holder tells its lane so, and the rest are dealt by their
+    sketch instead, so that a passage in every document overloads no lane.
     """
-    bands = [(node, *band) for node, text in texts.items() for band in similarity.signatures(similarity.shingles(text))]
-    if not bands:
-        return
-    nodes, values, spares = zip(*bands, strict=True)
-    lengths, signatures = [len(each) for each in values], np.concatenate(values)
-    nodes, spares = np.repeat(np.array(nodes, np.int64), lengths), np.repeat(np.array(spares, np.int32), lengths)
+    described = [(first + offset, node, size, band.spare) for offset, (node, size, band) in enumerate(sketches)]
+    yield pa.RecordBatch.from_pylist([{"lane": sketches[0][0] % lanes, "described": described}], _PARCELS)
 
+    values = [band.values for *_, band in sketches]
+    signatures = np.concatenate(values)
+    offsets = np.repeat(np.arange(len(values), dtype=np.int16), [len(each) for each in values])
     order = np.argsort(signatures)
-    ascending = signatures[order]
-    known_shared = np.zeros(len(order), bool)
-    known_shared[order[2:][ascending[2:] == ascending[:-2]]] = True
-    parcel = 2 * ((np.where(known_shared, nodes, signatures) >> 8) % lanes) + known_shared
+    starts = run_starts(signatures[order])
+    holders = np.diff(starts, append=len(order))
+    crowded = np.zeros(len(order), bool)
+    crowded[order[np.repeat(holders > 2, holders)]] = True
+    scattered = crowded.copy()
+    scattered[order[starts[holders > 2]]] = False
+    parcel = 2 * (np.where(scattered, offsets + np.int64(first), signatures) % lanes) + crowded
 
     order = np.argsort(parcel.astype(np.min_scalar_type(2 * lanes)), kind="stable")
-    parcel = parcel[order]
-    starts = run_starts(parcel)
-    lists = [pa.ListArray.from_arrays([*starts, len(order)], column[order]) for column in (signatures, nodes, spares)]
-    yield pa.record_batch(
-        [pa.array(parcel[starts] // 2, pa.int32()), pa.array(parcel[starts] % 2 == 1), *lists],
-        ["lane", "known_shared", "signature", "node", "spare"],
-    )
+    starts = run_starts(parcel[order])
+    lane, is_crowded = np.divmod(parcel[order[starts]], 2)
+    lists = [pa.ListArray.from_arrays([*starts, len(order)], column[order]) for column in (signatures, offsets)]
+    yield pa.record_batch([lane, is_crowded == 1, np.full(len(lane), first), *lists, [None] * len(lane)], _PARCELS)
 
 
 def _match_lane(lane: pa.Table) -> pa.Table:
-    """The holders of each signature that different nodes hold."""
-    signatures, nodes, spares = (pc.list_flatten(lane[name]).to_numpy() for name in ("signature", "node", "spare"))
-    shared = np.repeat(lane["known_shared"].to_numpy(), pc.list_value_length(lane["node"]).to_numpy())
+    """Three kinds of row: a sketch's description, its crowded ``signature``, or the ``holders`` of another of its."""
+    parcels = lane.filter(pc.is_valid(lane["signatures"]))
+    lengths = pc.list_value_length(parcels["signatures"]).to_numpy()
+    signatures, offsets = (pc.list_flatten(parcels[name]).to_numpy() for name in ("signatures", "offsets"))
     order = np.argsort(signatures)
-    starts, holders = run_starts(signatures[order]), nodes[order]
-    several = np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)
-    shared[order[np.repeat(several, np.diff(starts, append=len(order)))]] = True
-    found = pa.table({"signature": signatures[shared], "node": nodes[shared], "spare": spares[shared]})
-    return found.group_by(found.column_names, use_threads=False).aggregate([])
+    signatures = signatures[order]
+    sketches = (np.repeat(parcels["first_sketch"].to_numpy(), lengths) + offsets)[order]
+
+    starts = run_starts(signatures)
+    holders = np.diff(starts, append=len(order))
+    crowded = np.logical_or.reduceat(np.repeat(parcels["crowded"].to_numpy(), lengths)[order], starts)
+    shared = ~crowded & (holders > 1)
+    counted = {
+        "sketch": sketches[np.repeat(shared, holders)],
+        "holders": np.repeat(holders[shared], holders[shared]),
+        "first_holder": np.repeat(np.minimum.reduceat(sketches, starts)[shared], holders[shared]),
+    }
+    in_crowd = np.repeat(crowded, holders)
+    uncounted = {"sketch": sketches[in_crowd], "signature": signatures[in_crowd]}
+    described = pa.Table.from_struct_array(lane["described"].combine_chunks().flatten())
+    kinds = [_MATCHES.empty_table(), described, pa.table(uncounted), pa.table(counted)]
+    return pa.concat_tables(kinds, promote_options="default")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadwatch.llm.jaccard_candidates import candidate_groups
+from roadwatch.llm.jaccard_candidates import find_candidates
 from roadwatch.llm.parity_sketch import Similarity
 from roadwatch.llm.tables import stored
 from roadwatch.llm.texts import WORD_PATTERN, measure_texts, text_bytes, text_hash, unused_name, whole_text
@@ -37,14 +37,14 @@ _USUAL_SHINGLES = 2048
 class NearCopies(NamedTuple):
     """The result of the join.
 
-    ``texts`` has a row for each distinct text with a word: its hash ``node``, its smallest ``first_id``, and
-    ``component_id``, the smallest id that links reach from it. ``links`` has ``doc_id``, ``other_id`` and
-    ``jaccard`` for enough linked texts, named by their ``first_id``, to connect every component.
+    ``texts`` has a row for each distinct text with a word: its hash ``node``, ``n_shingles``, its smallest
+    ``first_id``, and the ``component_id`` and ``first_node`` of the first document that links reach from it.
+    ``links`` has ``doc_id``, ``other_id`` and ``jaccard`` for enough linked texts, named by their ``first_id``, to
+    connect every component.
     """
 
     texts: DataFrame
     links: DataFrame
-    similarity: Similarity
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), part_size: int = 512) -> NearCopies:
@@ -55,27 +55,27 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), part_si
     rows = docs.select("doc_id", _node().alias("node"), text_bytes().alias("text")).where(F.col("node").isNotNull())
     texts = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.sum(F.length("text")).alias("bytes"))
     texts, rows = stored(texts), rows.drop("doc_id")
-    members = candidate_groups(rows, texts.agg(F.sum("bytes")).first()[0] or 0, similarity)
-    links, labels = _Verifier(rows, members, similarity, part_size).run()
+    candidates = find_candidates(rows, texts.agg(F.sum("bytes")).first()[0] or 0, similarity)
+    links, labels = _Verifier(rows, candidates.groups, similarity, part_size).run()
 
-    texts = stored(_labelled(texts.drop("bytes"), labels))
+    texts = stored(_labelled(texts.drop("bytes").join(candidates.sizes, "node"), labels))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
     firsts = texts.groupBy("label").agg(first["first_id"].alias("component_id"), first["node"].alias("first_node"))
     ids = texts.select("node", "first_id")
     named = links.join(ids.toDF("a", "doc_id"), "a").join(ids.toDF("b", "other_id"), "b")
-    return NearCopies(
-        texts.join(stored(firsts), "label").drop("label"), named.select("doc_id", "other_id", "jaccard"), similarity
-    )
+    return NearCopies(texts.join(stored(firsts), "label").drop("label"), named.select("doc_id", "other_id", "jaccard"))
 
 
 def with_components(docs: DataFrame, copies: NearCopies) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, which is the document's own id if it is linked with nothing."""
-    similarity = copies.similarity
-    sizes = measure_texts(lambda text: (len(similarity.shingles(text)),), pa.struct([("n_shingles", pa.int64())]))
-    node, component = unused_name(docs, "node"), unused_name(docs, "component")
-    components = copies.texts.select("node", "component_id").toDF(node, component)
-    joined = docs.withColumns({**sizes, node: text_hash()}).join(components, node, "left")
-    return joined.withColumn("component_id", F.coalesce(component, "doc_id")).drop(node, component)
+    node, found = unused_name(docs, "node"), unused_name(docs, "component")
+    texts = copies.texts.select(F.col("node").alias(node), F.struct("n_shingles", "component_id").alias(found))
+    joined = docs.withColumn(node, text_hash()).join(texts, node, "left")
+    results = {
+        "n_shingles": F.coalesce(F.col(found)["n_shingles"], F.lit(0)),
+        "component_id": F.coalesce(F.col(found)["component_id"], "doc_id"),
+    }
+    return joined.withColumns(results).drop(node, found)
 
 
 def drop_near_copies(docs: DataFrame, copies: NearCopies) -> DataFrame:
@@ -93,8 +93,7 @@ class _Verifier:
 
     def __init__(self, rows: DataFrame, members: DataFrame, similarity: Similarity, part_size: int) -> None:
         self.similarity = similarity
-        nodes = members.select("node")
-        suspects = rows.join(F.broadcast(nodes) if fits_broadcast(nodes) else nodes, "node", "left_semi")
+        suspects = rows.join(_broadcast_if_small(members.select("node")), "node", "left_semi")
         fields = pa.struct([("shingles", pa.list_(pa.int64()))])
         shingles = measure_texts(lambda text: (similarity.shingles(text).view(np.int64),), fields)["shingles"]
         sets = suspects.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
@@ -125,7 +124,7 @@ class _Verifier:
 
     def _able_to_link(self, members: DataFrame) -> DataFrame:
         """Leave out members that couldn't reach the threshold even with the best partner that their group allows."""
-        held = members.join(self.sets, "node")
+        held = _broadcast_if_small(members).join(self.sets, "node")
         holders = held.select("group", "node", F.explode("shingles").alias("shingle")).groupBy("group", "shingle")
         lonely = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where(F.col("holders") == 1)
         own = lonely.groupBy("group", "node").agg(F.count("*").alias("own"))
@@ -148,7 +147,8 @@ class _Verifier:
         members = members.join(stored(cuts.where(F.col("stray_parts") > 0)), "group")
         is_stray, all_parts = F.col("label") != F.col("main_label"), F.col("stray_parts") + F.col("main_parts")
         draw = F.xxhash64("group", "node")
-        part = F.when(is_stray, F.pmod(draw, "stray_parts")).otherwise(F.col("stray_parts") + F.pmod(draw, "main_parts"))
+        main_part = F.col("stray_parts") + F.pmod(draw, "main_parts")
+        part = F.when(is_stray, F.pmod(draw, "stray_parts")).otherwise(main_part)
         meets = F.when(is_stray, all_parts).otherwise(F.col("stray_parts"))
         members = members.withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
         tile = F.least(part, "other") * all_parts + F.greatest(part, "other")
@@ -166,7 +166,7 @@ class _Verifier:
             found = [{"a": nodes[i], "b": nodes[j], "jaccard": jaccard, "root": labels[i]} for i, j, jaccard in links]
             return pa.Table.from_pylist(found, _LINK_SCHEMA)
 
-        grouped = tiles.join(self.sets, "node").groupBy("group", "tile")
+        grouped = _broadcast_if_small(tiles).join(self.sets, "node").groupBy("group", "tile")
         return stored(grouped.applyInArrow(link_tile, from_arrow_schema(_LINK_SCHEMA)))
 
 
@@ -175,12 +175,17 @@ def _node() -> Column:
     return F.when(whole_text().rlike(WORD_PATTERN), text_hash())
 
 
+def _broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Spare texts and shingles a shuffle if the count of the other side allows."""
+    return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
+
+
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def _connect(links: DataFrame) -> DataFrame:
-    """``(node, label)``. Tiles have merged most nodes already, so only roots that share a node need the graph search."""
+    """``(node, label)``. Tiles have merged most nodes, so only roots that share a node need the graph search."""
     roots = links.select(F.explode(F.array("a", "b", "root")).alias("node"), "root")
     labels = stored(roots.groupBy("node").agg(F.min("root").alias("label")))
     bridges = roots.join(labels, "node").where(F.col("root") != F.col("label")).select("root", "label").toDF("a", "b")

@@ -18,9 +18,6 @@ import numpy as np
 
 from roadwatch.llm.texts import scramble, window_hashes
 
-# The lowest bits of a signature tell apart the size bands of one set.
-BAND_MASK = 7
-
 _FIRST_BAND = 4
 
 # Blocks beyond those that the pigeonhole needs. They keep small sets from leaning on empty blocks.
@@ -30,6 +27,7 @@ _EXTRA_BLOCKS = 64
 class Signatures(NamedTuple):
     """The blocks of one set in one size band. Any ``spare`` of them may be ignored without losing a link."""
 
+    band: int
     values: np.ndarray
     spare: int
 
@@ -76,7 +74,7 @@ class Similarity:
                 empty = np.setdiff1d(np.arange(count, dtype=np.uint64), blocks)[: needed - len(blocks)]
                 blocks, parities = np.concatenate([blocks, empty]), np.concatenate([parities, np.zeros_like(empty)])
             values = scramble(parities + (blocks << 8) + np.uint64(band)).view(np.int64)
-            yield Signatures(values & ~BAND_MASK | band & BAND_MASK, len(values) - needed)
+            yield Signatures(band, values, len(values) - needed)
 
     def spanning_links(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> list[tuple[int, int, float]]:
         """Enough links ``(i, j, jaccard)`` to connect all that is connected among sets sorted by size.

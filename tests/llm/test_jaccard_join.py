@@ -4,9 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from roadwatch.llm.jaccard_candidates import candidate_groups
+from roadwatch.llm.jaccard_candidates import find_candidates
 from roadwatch.llm.jaccard_join import drop_near_copies, jaccard_join, with_components
-from roadwatch.llm.parity_sketch import BAND_MASK, Similarity, folded_sketches
+from roadwatch.llm.parity_sketch import Similarity, folded_sketches
 from roadwatch.llm.texts import text_bytes, text_hash
 from tests.llm.corpus import ODD_ROWS, document, documents, lower_case_words_of, prose, with_clashing_columns
 from tests.support.frames import bag
@@ -25,7 +25,7 @@ def components_by_all_pairs(rows, similarity=Similarity()):
         if common and 100 * common >= similarity.percent * (len(sets[i]) + len(sets[j]) - common):
             for member in (merged := groups[i] | groups[j]):
                 groups[member] = merged
-    firsts = (min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups)
+    firsts = (min({rows[member][0] for member in group} - {None}, default=None) for group in groups)
     return [(row[0], len(shingles), first) for row, shingles, first in zip(rows, sets, firsts, strict=True)]
 
 
@@ -77,7 +77,7 @@ def test_odd_rows(spark):
 def test_a_passage_in_every_text_makes_no_candidates(spark):
     docs = documents(spark, [document(seed, f"{prose(0, 50)} {prose(seed, 100)}") for seed in range(1, 300)])
     texts = docs.select(text_hash().alias("node"), text_bytes().alias("text"))
-    assert candidate_groups(texts, 1, Similarity()).count() == 0
+    assert find_candidates(texts, 1, Similarity()).groups.count() == 0
 
 
 @pytest.mark.parametrize("percent", [30, 75, 100])
@@ -91,5 +91,5 @@ def test_sets_exactly_at_the_threshold_pass_both_filters(percent, hash_bits):
         assert np.bitwise_count(sketches[0] ^ sketches[1]).sum() <= similarity.max_difference(size, len(larger))
 
         *_, ours = similarity.signatures(smaller)
-        (theirs,) = (band for band in similarity.signatures(larger) if not (band.values[0] ^ ours.values[0]) & BAND_MASK)
+        (theirs,) = (each for each in similarity.signatures(larger) if each.band == ours.band)
         assert len(np.intersect1d(ours.values, theirs.values)) > max(ours.spare, theirs.spare)
