@@ -34,9 +34,7 @@ _RAREST_HELD_WORD = 10_000_000
 # Words repeat, so counting larger chunks leaves less to shuffle.
 _CHUNK_BYTES = 8 << 20
 
-_PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, score double, other_words array<binary>"
-)
+_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, score double, other_words array<binary>"
 
 
 @dataclass(frozen=True)
@@ -101,7 +99,7 @@ def train_class_model(
     train_texts = docs.count()
     distinct_words, words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
 
-    frequent = vocabulary.where((F.col("count") > words // _RAREST_HELD_WORD) & (F.length("word") <= _LONGEST_HELD_WORD))
+    frequent = vocabulary.where(f"count > {words // _RAREST_HELD_WORD} AND length(word) <= {_LONGEST_HELD_WORD}")
     held = frequent.orderBy(F.desc("count"), "word").limit(held_words).toArrow()
     lexicon = Lexicon(held["word"].combine_chunks(), held["count"].to_numpy(), min(clustered_words, len(held)))
 
@@ -118,9 +116,9 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     - ``score``, the log10 probability of the text, and ``perplexity`` per token;
     - ``base_score``, the same under an add-one unigram model, as a yardstick.
     """
-    lexicon, classes, log_steps, smoothing, ends = (
-        model.lexicon, model.classes, model.log_steps, model.smoothing, model.train_texts
-    )
+    # The model holds a DataFrame, so only its parts can travel to the tasks.
+    lexicon, classes, log_steps = model.lexicon, model.classes, model.log_steps
+    smoothing, ends = model.smoothing, model.train_texts
 
     def score_held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score each text as if the words that the task doesn't hold were unknown, and list those."""
@@ -197,7 +195,8 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             yield pa.record_batch({"pair": pairs, "count": counts})
 
     pairs = texts.mapInArrow(count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    return pairs.selectExpr(f"int(pair DIV {lexicon.units}) AS unit", f"int(pair % {lexicon.units}) AS next_unit", "count")
+    units = f"int(pair DIV {lexicon.units}) AS unit", f"int(pair % {lexicon.units}) AS next_unit"
+    return pairs.selectExpr(*units, "count")
 
 
 def _outcomes_per_class(vocabulary: DataFrame, lexicon: Lexicon, clustering: Clustering) -> np.ndarray:

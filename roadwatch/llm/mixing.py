@@ -105,7 +105,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return taken.drop(key, turn).orderBy("position")
 
 
-def share_budget(sizes: Mapping[Source, int], weights: Weights, budget: Fraction, max_epochs: int) -> dict[Source, float]:
+def share_budget(sizes: Mapping[Source, int], weights: Weights, budget: Fraction, max_epochs: int) -> Weights:
     """Share the budget by weight. What a source can't supply in ``max_epochs`` is shared again among the rest."""
     shares = {name: Fraction(weights[name]) for name in sizes if weights.get(name, 0) > 0}
     targets = dict.fromkeys(sizes, 0.0)

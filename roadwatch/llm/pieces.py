@@ -54,8 +54,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
                 yield pa.StructArray.from_arrays([ids, pa.array(intact)], ["token_ids", "round_trip"])
 
     encoded = F.arrow_udf(encode_batches, "token_ids array<int>, round_trip boolean")(text_bytes())
-    ids = encoded["token_ids"]
-    return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": encoded["round_trip"]})
+    ids, round_trip = encoded["token_ids"], encoded["round_trip"]
+    return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip})
 
 
 def decode_ids(rows: DataFrame, model: bytes, ids: str = "token_ids") -> DataFrame:

@@ -5,7 +5,7 @@ and owners. A value that many owners hold was copied from documentation or is a
 value that few hold is probably real. That evidence also lets the scan report bare tokens, which a pattern
 alone can't tell from well-known identifiers.
 
-Everything here is a built-in Spark expression. No secret is shuffled or stored, only its hash and its place.
+Everything here is a built-in Spark expression. The intermediate tables hold hashes and places, never a secret.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import stored
 from roadwatch.llm.texts import text_bytes, unused_name, whole_text
+from roadwatch.scaling.reuse import prefilter
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,8 @@ KINDS = (
 )
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
 
+_SPAN = ("kind", "start", "end", "byte_start", "byte_end", "value_sha256", "repositories", "owners", "verdict")
+
 # Words that mark a value as one for the reader to replace.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|123456"
 _MIN_DISTINCT_CHARACTERS = 6
@@ -75,12 +78,15 @@ def scan_secrets(
         F.when(F.col("owners") >= example_owners, "example").when(F.col("made_up"), "placeholder").otherwise("live")
     )
     reported = spans.withColumn("verdict", verdict).where(F.col("certain") | (F.col("verdict") == "live"))
-    span = F.struct("kind", "start", "end", "byte_start", "byte_end", "value_sha256", "repositories", "owners", "verdict")
-    ordered = F.sort_array(F.collect_list(F.struct("start", "kind_order", span.alias("span"))))["span"]
+    ordered = F.sort_array(F.collect_list(F.struct("start", "kind_order", F.struct(*_SPAN).alias("span"))))["span"]
 
     key, found = unused_name(docs, "text_key"), unused_name(docs, "found")
     per_text = stored(reported.groupBy(F.col("text_key").alias(key)).agg(ordered.alias(found)))
-    joined = docs.withColumn(key, text_key).join(per_text, key, "left")
+    # Most texts hold no secret, and go round the join.
+    keyed, keys = docs.withColumn(key, text_key), per_text.select(key)
+    joined = prefilter(keyed, keys, keep_matches=False).unionByName(
+        prefilter(keyed, keys).join(per_text, key, "left"), allowMissingColumns=True
+    )
     return joined.withColumn("secrets", F.coalesce(found, F.array())).drop(key, found)
 
 
@@ -92,9 +98,11 @@ def redact_secrets(scanned: DataFrame, replacement: str = "[REDACTED]") -> DataF
     data = unused_name(scanned, "data")
     gap_starts = F.array_prepend(F.sort_array("secrets.byte_end"), 0)
     gap_ends = F.array_append(F.sort_array("secrets.byte_start"), F.length(data))
-    gaps = F.zip_with(
-        gap_starts, gap_ends, lambda start, end: F.when(start <= end, F.substr(data, start + 1, end - start).cast("string"))
-    )
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.when(start <= end, F.substr(data, start + 1, end - start).cast("string"))
+
+    gaps = F.zip_with(gap_starts, gap_ends, gap)
     redacted = F.when(F.size("secrets") > 0, F.array_join(gaps, replacement)).otherwise(F.col("text"))
     return scanned.withColumn(data, text_bytes()).withColumn("text", redacted).drop(data)
 

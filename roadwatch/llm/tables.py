@@ -44,6 +44,8 @@ def range_index(value: Column, bounds: Sequence, element_type: str) -> Column:
         return F.lit(0)
     table = array_literal(bounds, element_type)
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(table, below + step - 1) <= value, below + step).otherwise(below)
-    )
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(table, below + step - 1) <= value, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)

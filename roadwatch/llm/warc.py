@@ -11,7 +11,7 @@ open only what it lists. Executors reach the folder through ``pyarrow.fs``: a sh
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from hashlib import sha256
+from hashlib import file_digest, sha256
 from itertools import count, groupby
 from operator import itemgetter
 from os.path import abspath
@@ -191,12 +191,23 @@ def _write_shard(path: str, shard: int, pages: Iterable[dict], layout: ArchiveLa
                 digest.update(record)
                 size, written = size + len(record), written + 1
                 record = next(records, None)
-        system.move(draft, f"{folder}/{name}")
+        _commit(system, draft, f"{folder}/{name}", digest.digest())
         yield {"file": name, "shard": shard, "records": written, "bytes": size, "sha256": digest.hexdigest()}
         if record is None:
             return
 
 
+def _commit(system: FileSystem, draft: str, final: str, digest: bytes) -> None:
+    """Give a finished file its name. One that an earlier attempt left there must be the same, and is kept."""
+    if not system.get_file_info(final).is_file:
+        system.move(draft, final)
+        return
+    system.delete_file(draft)
+    with system.open_input_file(final) as earlier:
+        if file_digest(earlier, sha256).digest() != digest:
+            raise FileExistsError(f"{final} belongs to another archive")
+
+
 def _info_record(name: str, date: str) -> bytes:
     headers = {
         "WARC-Type": "warcinfo",

@@ -55,5 +55,6 @@ def test_with_no_language_or_a_single_one(spark):
 
 def test_held_out_accuracy(spark, recordings):
     tables = recordings / "sf0.01"
-    rows = document_languages(spark, tables).join(read_corpus_table(spark, tables), "doc_id").where("held_out").collect()
+    held_out = document_languages(spark, tables).where("held_out")
+    rows = held_out.join(read_corpus_table(spark, tables), "doc_id").collect()
     assert sum(row.lang == row.lang_pred for row in rows) / len(rows) > 0.98

@@ -38,8 +38,8 @@ def reasons(spark, references, *texts):
 def test_base_measures_match_their_definition(spark, references):
     rng = random.Random(1)
     noise = ["".join(rng.choices(["a ", "é\n", "#\r\n", "\n", " "], [9, 2, 1, 1, 1], k=size)) for size in range(120)]
-    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *(document(1, text) for text in noise)]), "kept", "n_words")
-    rows = apply_quality_rules(docs, references).collect()
+    docs = documents(spark, [*ODD_ROWS, *(document(1, text) for text in noise)])
+    rows = apply_quality_rules(with_clashing_columns(docs, "kept", "n_words"), references).collect()
     assert len(rows) == len(ODD_ROWS) + len(noise)
     for row in rows:
         measures = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed

@@ -34,7 +34,8 @@ def test_base_spans_match_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(1)
     parts = ["token", "API_key", "passwd", "ſecret", "=", ": ", '"', " ", "\n", "é\U0001f600", "abcde", "x"]
     parts += [HEX, HEX[1:], ACCESS, ACCESS[:-1], OPAQUE, "token=", "Secret = '"]
-    texts = ["".join(rng.choices(parts, k=30)) for _ in range(150)] + ["token=token = abcdefgh", "é token=abcdef " * 5000]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(150)]
+    texts += ["token=token = abcdefgh", "é token=abcdef " * 5000]
     rows = [*ODD_ROWS, *(document(doc_id % 140, text) for doc_id, text in enumerate(texts + texts[:5]))]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 

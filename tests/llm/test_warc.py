@@ -89,6 +89,8 @@ def test_a_run_that_failed_before_its_manifest_is_repeated_to_the_same_bytes(spa
         patched.setattr(Location, "move_to", crash)
         write_archive(pages, tmp_path.as_uri(), LAYOUT)
     assert not (tmp_path / "manifest").exists()
+    with pytest.raises(PythonException, match="another archive"):
+        write_archive(pages.limit(1), tmp_path.as_uri(), LAYOUT)
     write_archive(pages, tmp_path.as_uri(), LAYOUT)
     assert files_of(tmp_path) == files_of(archive)
     with pytest.raises(FileExistsError):
