@@ -52,7 +52,9 @@ def _passes_that_meet(section_alerts: DataFrame, within_s: int) -> DataFrame:
     Seconds that have the same alerts within reach can stand in for each other, so a pass gets the first of them.
     """
     passes = materialize(section_alerts.selectExpr("vid", *ROAD, "bigint(time1) AS time"))
-    seconds = passes.groupBy(*ROAD, "time").agg(F.count("*").alias("n"), F.min("vid").alias("lo"), F.max("vid").alias("hi"))
+    seconds = passes.groupBy(*ROAD, "time").agg(
+        F.count("*").alias("n"), F.min("vid").alias("lo"), F.max("vid").alias("hi")
+    )
     in_reach = Window.partitionBy(*ROAD).orderBy("time").rangeBetween(-within_s, within_s)
     reached = seconds.withColumns(
         {

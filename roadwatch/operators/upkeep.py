@@ -51,7 +51,8 @@ def retained_reports(reports: DataFrame, cutoff: int, rules: Rules = DEFAULT_RUL
     stops = materialize(stop_episodes(reports, rules.run_length))
     traversals = materialize(section_speed_alerts(reports, rules.section))
     alerted = stops.select(*TRACK).union(traversals.select(*TRACK))
-    due = complete_reports(reports.where(is_due)).withColumn("kept_for", F.when(is_speeding(rules.speed_limit_mph), SPEEDING))
+    own_reason = F.when(is_speeding(rules.speed_limit_mph), SPEEDING)
+    due = complete_reports(reports.where(is_due)).withColumn("kept_for", own_reason)
 
     involved = materialize(_keep_within(prefilter(due, alerted), traversals, TRACK, SECTION))
     judged = _keep_within(involved, stops, (*PASSAGE, "pos"), ACCIDENT)

@@ -68,7 +68,8 @@ class WindowJob(OnTimeJob):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # One query carries both, so reports are accounted for in the very micro-batch that aggregates them.
         windows = self._aggregate(self._timed(stream)).select(F.struct("*").alias("final_window"))
-        return {"windows": stream.unionByName(windows, allowMissingColumns=True).writeStream.foreachBatch(self._publish)}
+        both = stream.unionByName(windows, allowMissingColumns=True)
+        return {"windows": both.writeStream.foreachBatch(self._publish)}
 
     def _timed(self, stream: DataFrame) -> DataFrame:
         # The end signal moves the watermark past every window but its own, which is never published.

@@ -13,8 +13,8 @@ def standstill(start, reports=4, **fields):
     return [report(start + 30 * n, **fields) for n in range(reports)]
 
 
-def crossing(vid, start, seconds, metres):
-    return [report(start, vid, seg=52), report(start + seconds, vid, seg=56, pos=metres)]
+def crossing(vid, start, seconds, metres, lo=52):
+    return [report(start, vid, seg=lo), report(start + seconds, vid, seg=lo + 4, pos=metres)]
 
 
 def test_a_visit_survives_31_seconds_and_other_roads_but_not_32_or_leaving(spark):
@@ -48,7 +48,8 @@ def test_a_speeding_episode_ends_at_the_limit_or_after_32_seconds(spark):
 def test_the_quality_profile_counts_a_row_under_each_of_its_faults(spark):
     rows = [report(0, seg=0, pos=1608), report(0, seg=0, pos=1608, delay=9), report(0, seg=0, pos=1609)]
     rows += [report(1, seg=0, pos=-1)] * 2 + [report(2, seg=-1, pos=-1), report(3, spd=None), report(4, xway=None)]
-    assert bag(quality.feed_quality_profile(frame(spark, rows))) == bag([(0, 7, 1, 2, 1, 3, 3), (None, 1, 1, 0, 0, 0, 0)])
+    profile = quality.feed_quality_profile(frame(spark, rows))
+    assert bag(profile) == bag([(0, 7, 1, 2, 1, 3, 3), (None, 1, 1, 0, 0, 0, 0)])
 
 
 def test_an_interval_belongs_to_the_segment_where_it_began(spark):
@@ -66,7 +67,7 @@ def test_waiting_longer_can_make_and_unmake_alerts(spark):
 
 def test_sites_run_from_the_first_segment_to_the_last_and_rank_by_alerts(spark):
     trips = {1: (0, 804), 2: (95, 805), 3: (96, 900), 4: (7, 0)}
-    rows = [row for vid, (lo, metres) in trips.items() for row in (report(0, vid, seg=lo), report(30, vid, seg=lo + 4, pos=metres))]
+    rows = [row for vid, (lo, metres) in trips.items() for row in crossing(vid, 0, 30, metres, lo)]
     sites = tuning.section_siting_scan(frame(spark, rows)).select("lo", "traversals", "alerts", "site_rank")
     assert bag(sites) == bag([(95, 1, 1, 1), (0, 1, 0, 2), (7, 1, 0, 3)])
 
@@ -89,13 +90,15 @@ def test_a_check_is_flagged_from_the_first_second_of_a_standstill_to_its_last(sp
     accuracy = tuning.accident_rule_accuracy(
         frame(spark, standstill(0, 3)), frame(spark, checks, TABLE_SCHEMAS["patrol_checks"])
     )
-    assert bag(accuracy) == bag((n, 1, 1, 1, 1, 0.5, 0.5) if n <= 3 else (n, 0, 0, 2, 2, None, 0.0) for n in range(2, 11))
+    flagged, missed = (1, 1, 1, 1, 0.5, 0.5), (0, 0, 2, 2, None, 0.0)
+    assert bag(accuracy) == bag((length, *(flagged if length <= 3 else missed)) for length in range(2, 11))
 
 
 def test_the_approach_is_three_segments_and_five_minutes_on_each_side(spark):
     passing = [(699, 10, 1), (700, 12, 20), (999, 10, 40), (999, 13, 1), (999, 9, 1), (1000, 11, 6), (1300, 10, 1)]
     rows = standstill(1000, direction=1) + [report(time, 2, spd, direction=1, seg=seg) for time, seg, spd in passing]
-    assert bag(standstills.accident_traffic_impact(frame(spark, rows))) == bag([(1, 0, 10, 1, 0, 1000, 2, 30.0, 1, 6.0)])
+    impact = standstills.accident_traffic_impact(frame(spark, rows))
+    assert bag(impact) == bag([(1, 0, 10, 1, 0, 1000, 2, 30.0, 1, 6.0)])
 
 
 def test_slow_cells_join_by_their_sides_and_not_their_corners(spark):
@@ -109,14 +112,16 @@ def test_slow_cells_join_by_their_sides_and_not_their_corners(spark):
 def test_each_on_time_report_lies_in_ten_sliding_windows(spark):
     rows = [report(59, spd=91, delay=60), report(60, spd=90), report(0, spd=99, delay=61), report(9, spd=99, delay=-1)]
     both = [(0, start, 2, 1, 0.5) for start in range(-480, 1, 60)]
-    assert bag(replay(frame(spark, rows), SpeedingRate, 1).result()) == bag([(0, -540, 1, 1, 1.0), *both, (0, 60, 1, 0, 0.0)])
+    rates = replay(frame(spark, rows), SpeedingRate, deliveries=1).result()
+    assert bag(rates) == bag([(0, -540, 1, 1, 1.0), *both, (0, 60, 1, 0, 0.0)])
 
 
 def test_wrong_moves_skip_repeats_and_end_at_flicker_a_jump_or_a_silence(spark):
     way = [(0, 9000), (31, 8998), (31, 8998), (32, 8898), (33, 8897), (34, 8890), (35, 8789), (36, 8780), (68, 8770)]
     timed = [report(time, 2, seg=seg, pos=pos) for time, seg, pos in [(0, 56, 5000), (30, 52, 4000), (60, 51, 3000)]]
     touching = [*crossing(3, 0, 30, 900), report(40, 3, seg=57, pos=800), report(50, 3, seg=57, pos=700)]
-    episodes = movement.wrong_way_episodes(frame(spark, [*(report(time, pos=pos) for time, pos in way), *timed, *touching]))
+    rows = [report(time, pos=pos) for time, pos in way] + timed + touching
+    episodes = movement.wrong_way_episodes(frame(spark, rows))
     assert bag(episodes.drop("xway", "dir")) == bag(
         [(1, 0, 32, 9000, 8898, 2, 0), (2, 0, 60, 5000, 3000, 2, 1), (3, 30, 50, 900, 700, 2, 0)]
     )

@@ -103,7 +103,8 @@ def known_vehicles(spark, recordings):
 @pytest.mark.parametrize("kind", [SECTION, ACCIDENT])
 def test_untangled_vehicles_raise_their_true_alerts(known_vehicles, kind):
     known, untangled = known_vehicles
-    truth, found = (bag(detect(rows, kind).drop("vid")) for rows in (known, untangled.withColumn("vid", F.col("unit_id"))))
+    units = untangled.withColumn("vid", F.col("unit_id"))
+    truth, found = (bag(detect(rows, kind).drop("vid")) for rows in (known, units))
     assert (truth & found).total() >= 0.95 * max(truth.total(), found.total()) > 0
 
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import permutations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Row
@@ -98,8 +99,8 @@ def test_racing_groups(spark, few_passes):
 def test_a_dense_pack_is_matched_once_whatever_its_members_do_alone(spark, monkeypatch):
     pack = [(vid, 0, 0, 1000 * lap + (vid * (lap + 1)) % 31) for vid in range(500) for lap in range(15)]
     alone = [(vid, 1, 0, 100 * vid) for vid in range(500)]
-    links, with_component = [], racing.with_component
-    monkeypatch.setattr(racing, "with_component", lambda nodes, edges: links.append(edges) or with_component(nodes, edges))
+    monkeypatch.setattr(racing, "with_component", spy := Mock(wraps=racing.with_component))
     found = racing_groups(frame(spark, pack + alone, "vid long, xway long, dir int, time1 int"))
     assert bag(found) == bag((vid, 499, 0, 500) for vid in range(500))
-    assert links[0].count() == 0
+    _, links = spy.call_args.args
+    assert links.count() == 0
