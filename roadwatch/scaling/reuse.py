@@ -71,5 +71,5 @@ def prefilter(rows: DataFrame, keys: DataFrame, keep_matches: bool = True) -> Da
     )
     mask = first.bitwiseOR(second).bitwiseOR(third)
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    matches = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(bloom), matches, "left_semi" if keep_matches else "left_anti")
