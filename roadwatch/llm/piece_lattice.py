@@ -11,74 +11,112 @@ pieces are the encoding of their own text (Berglund and van der Merwe, 2023). So
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 # What a unigram model takes off its lowest score for a character that it has no piece for.
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_PAIRS = 1 << 17
+# The lattice forgets what it has worked out about pieces once that is this many facts.
+_REMEMBERED_FACTS = 1 << 20
+
+# Columns beyond this depth are computed afresh, which keeps the climb back from a huge word short.
+_LONGEST_SHARED_PREFIX = 256
+
+
+class _Memo(dict):
+    """Computes a missing value from its key, and keeps it."""
+
+    __slots__ = ("compute",)
+
+    def __init__(self, compute: Callable) -> None:
+        self.compute = compute
+
+    def __missing__(self, key: str) -> object:
+        value = self[key] = self.compute(key)
+        return value
 
 
 class PieceLattice:
-    """Segments words into the pieces of ``scores``. A character without a piece comes out on its own."""
+    """Segments words into the pieces of ``scores``. A character without a piece comes out on its own.
+
+    A column holds a prefix's best score, the last piece on that path, and the *context* of the prefix's longest
+    ending that begins a piece. A context is the arcs of two or more characters that end there, longest first, and
+    the context that each further character leads to.
+    """
 
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
         self._scores = scores
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self._best_arc = self._merged_arc if merges else self._likeliest_arc
-        self._merge_history = lru_cache(maxsize=None)(self._replay_merges)
-        self._may_follow = lru_cache(maxsize=_REMEMBERED_PAIRS)(self._stay_apart)
+        self._beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
+        self._extend = self._extend_by_merges if merges else self._extend_by_likelihood
+        self._histories = _Memo(self._replay_merges)
+        self._contexts, self._arcs, self._facts = _Memo(self._context), _Memo(self._arc), 0
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each of the distinct words with its pieces, in sorted order."""
-        # A column holds a prefix's best score, the last piece on that path, and its endings that begin a piece.
-        columns: list[tuple[float, str, list[str]]] = [(0.0, "", [])]
-        beginnings, best_arc, previous = self._beginnings, self._best_arc, ""
+        if self._facts > _REMEMBERED_FACTS:
+            self._contexts, self._arcs, self._facts = _Memo(self._context), _Memo(self._arc), 0
+        columns, extend, previous = [(0.0, "", self._contexts[""])], self._extend, ""
         for word in sorted(words):
-            shared = 0
-            for ours, theirs in zip(word, previous, strict=False):
-                if ours != theirs:
-                    break
-                shared += 1
+            while not word.startswith(previous):
+                previous = previous[:-1]
+            shared = len(previous)
             del columns[shared + 1 :]
-            endings = columns[-1][2]
-            for character in word[shared:]:
-                endings = [longer for ending in endings if (longer := ending + character) in beginnings]
-                endings.append(character)
-                columns.append(best_arc(columns, endings))
+            extend(columns, word[shared:])
             pieces, end = [], len(word)
             while end:
                 pieces.append(piece := columns[end][1])
                 end -= len(piece)
             pieces.reverse()
             yield word, pieces
-            previous = word
-
-    def _likeliest_arc(self, columns: list, endings: list[str]) -> tuple[float, str, list[str]]:
-        """The next column of a unigram model. Of equally likely last pieces, the longest wins."""
-        best, last = -math.inf, ""
-        for piece in endings:
-            score = self._scores.get(piece, self._unknown_score if len(piece) == 1 else -math.inf)
-            if (total := columns[-len(piece)][0] + score) > best:
-                best, last = total, piece
-        return best, last, endings
-
-    def _merged_arc(self, columns: list, endings: list[str]) -> tuple[float, str, list[str]]:
-        """The next column of a BPE model. Exactly one arc is allowed, so the last needs no test."""
-        for piece in endings[:-1]:
-            if piece in self._scores and self._may_follow(columns[-len(piece)][1], piece):
-                return 0.0, piece, endings
-        return 0.0, endings[-1], endings
+            previous = word[:_LONGEST_SHARED_PREFIX]
+
+    def _extend_by_likelihood(self, columns: list[tuple], characters: str) -> None:
+        """Add a unigram model's columns. Of equally likely last pieces, the longest wins."""
+        arcs, moves = columns[-1][2]
+        for character in characters:
+            arcs, moves = context = moves[character]
+            best, last = columns[-1][0] + self._scores.get(character, self._unknown_score), character
+            for piece, back, _ in reversed(arcs):
+                if (total := columns[back][0] + self._scores[piece]) >= best:
+                    best, last = total, piece
+            columns.append((best, last, context))
+
+    def _extend_by_merges(self, columns: list[tuple], characters: str) -> None:
+        """Add a BPE model's columns. Exactly one arc is allowed into each, so the single character needs no test."""
+        arcs, moves = columns[-1][2]
+        for last in characters:
+            arcs, moves = context = moves[last]
+            for piece, back, may_follow in arcs:
+                if may_follow[columns[back][1]]:
+                    last = piece
+                    break
+            columns.append((0.0, last, context))
+
+    def _context(self, ending: str) -> tuple[tuple, _Memo]:
+        pieces = (ending[start:] for start in range(len(ending) - 1))
+        return tuple(self._arcs[piece] for piece in pieces if piece in self._scores), _Memo(partial(self._move, ending))
+
+    def _move(self, ending: str, character: str) -> tuple[tuple, _Memo]:
+        self._facts += 1
+        ending += character
+        while ending not in self._beginnings:
+            ending = ending[1:]
+        return self._contexts[ending]
+
+    def _arc(self, piece: str) -> tuple[str, int, _Memo]:
+        """The piece, where its column of origin lies from the end, and which pieces it may follow."""
+        return piece, -len(piece), _Memo(partial(self._stay_apart, right=piece))
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces gives these two pieces. An empty ``left`` is a word's start.
 
         Both sides go through their own merges, best first, unless a merge across the seam ever outranks them.
         """
-        lefts, rights = self._merge_history(left), self._merge_history(right)
+        self._facts += 1
+        lefts, rights = self._histories[left], self._histories[right]
         if not rights or not left:
             return bool(rights)
         i = j = 0

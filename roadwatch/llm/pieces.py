@@ -10,7 +10,8 @@ Unigram and BPE models are supported if their pieces stay within words and they
 import os
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import groupby, islice
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from roadwatch.llm.texts import chunk_slices, prefer_small_batches, text_bytes
 
 MARK = "\u2581"
 
-# A task forgets the encodings of its words once it holds this many.
+# Once a task holds this many encoded words, it forgets the latest third. Frequent words are among the first met.
 _REMEMBERED_WORDS = 300_000
 
 _ID_BYTES = array("i").itemsize
@@ -100,16 +101,18 @@ class PieceCodec:
         # BPE models score their pieces by rank, unigram models by log probability.
         self._lattice = PieceLattice(scores, merges=all(score.is_integer() for score in scores.values()))
         self._added_space = b" " if self._model.normalize("a").startswith(MARK) else b""
-        # A line break that no piece holds ends a word too, which makes far fewer distinct words.
-        breaks = "\n" if self._byte_ids and not any("\n" in piece for piece in scores) else ""
-        self._split = re.compile(f"{MARK}*[^{MARK}{breaks}]+|{MARK}+|\n").findall
+        self._split = _word_pattern(scores, has_bytes=bool(self._byte_ids)).findall
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         marked = [self._split(self._model.normalize(text)) for text in texts]
         if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
+            self._words = dict(islice(self._words.items(), _REMEMBERED_WORDS * 2 // 3))
+        ids_of = self._packed_ids.__getitem__
         for word, pieces in self._lattice.segment(set().union(*marked).difference(self._words)):
-            self._words[word] = self._pack(pieces)
+            try:
+                self._words[word] = b"".join(map(ids_of, pieces))
+            except KeyError:
+                self._words[word] = b"".join(self._with_unknown_characters(pieces))
         packed = [b"".join(map(self._words.__getitem__, words)) for words in marked]
         offsets = np.cumsum([0, *map(len, packed)]) // _ID_BYTES
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
@@ -122,15 +125,21 @@ class PieceCodec:
         joined = pc.binary_join(surfaces, b"").to_pylist()
         return [text.removeprefix(self._added_space).decode(errors="replace") for text in joined]
 
-    def _pack(self, pieces: list[str]) -> bytes:
-        """The ids of a word's pieces. Unknown characters fall back to bytes, or else a run of them is one id."""
-        packed = list(map(self._packed_ids.get, pieces))
-        if None in packed:
-            known = [ids is not None for ids in packed]
-            for at in (at for at, is_known in enumerate(known) if not is_known):
-                if self._byte_ids:
-                    ids = [self._byte_ids[byte] for byte in pieces[at].encode()]
-                else:
-                    ids = [self._unknown] if at == 0 or known[at - 1] else []
-                packed[at] = array("i", ids).tobytes()
-        return b"".join(packed)
+    def _with_unknown_characters(self, pieces: list[str]) -> Iterator[bytes]:
+        """The packed ids of a word. Unknown characters fall back to bytes, or else a run of them is one id."""
+        for is_known, run in groupby(pieces, self._packed_ids.__contains__):
+            if is_known:
+                yield from map(self._packed_ids.get, run)
+            elif self._byte_ids:
+                yield array("i", map(self._byte_ids.get, "".join(run).encode())).tobytes()
+            else:
+                yield array("i", [self._unknown]).tobytes()
+
+
+def _word_pattern(pieces: Collection[str], has_bytes: bool) -> re.Pattern:
+    """Cuts before marks, and for fewer distinct words also at line breaks and punctuation that no piece spans."""
+    everything = " ".join(pieces)
+    breaks = "\n" if has_bytes and "\n" not in everything else ""
+    stops = "".join(stop for stop in ".,;:!?" if stop in pieces and not re.search(f"[a-z][{stop}]", everything))
+    before_stop = rf"\w++(?<=[a-z])(?=[{stops}])|" if stops else ""
+    return re.compile(f"{MARK}*+(?:{before_stop}[^{MARK}{breaks}]+)|{MARK}+|\n")

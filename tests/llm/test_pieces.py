@@ -4,7 +4,7 @@ from itertools import product
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from roadwatch.llm import pieces
+from roadwatch.llm import piece_lattice, pieces
 from roadwatch.llm.piece_lattice import PieceLattice
 from roadwatch.llm.pieces import PieceCodec, decode_ids, encode_texts, read_model
 from tests.llm.corpus import ODD_ROWS, document, documents, with_clashing_columns
@@ -57,10 +57,11 @@ def test_merge_paths_equal_plain_merging_even_with_tied_and_unordered_priorities
     }
 
 
-def test_ids_equal_the_librarys_while_the_word_cache_overflows(model, monkeypatch):
+def test_ids_equal_the_librarys_while_the_caches_overflow(model, monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(piece_lattice, "_REMEMBERED_FACTS", 50)
     library, codec, rng = SentencePieceProcessor(model_proto=model), PieceCodec(model), random.Random(1)
-    parts = [library.decode([rng.randrange(259, 32_000)]) for _ in range(300)] + [*"  \n\r\t▁=\U0001fae0\x00"] * 30
+    parts = [library.decode([rng.randrange(259, 32_000)]) for _ in range(300)] + [*"  \n\r\t▁=.,!\U0001fae0\x00"] * 30
     for _ in range(10):
         texts = ["".join(rng.choices(parts, k=size)) + " " * (size % 40) + "=" * size for size in range(80)]
         assert codec.encode(texts).to_pylist() == library.encode(texts)
