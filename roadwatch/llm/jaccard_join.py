@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadwatch.llm.jaccard_candidates import find_candidates
+from roadwatch.llm.link_components import connect, connect_further, labelled
 from roadwatch.llm.parity_sketch import Similarity
 from roadwatch.llm.tables import stored
 from roadwatch.llm.texts import WORD_PATTERN, measure_texts, text_bytes, text_hash, unused_name, whole_text
-from roadwatch.scaling.graphs import connected_components
 from roadwatch.scaling.reuse import fits_broadcast
 
 _LINK_SCHEMA = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64(), "root": pa.int64()})
@@ -58,7 +58,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), part_si
     candidates = find_candidates(rows, texts.agg(F.sum("bytes")).first()[0] or 0, similarity)
     links, labels = _Verifier(rows, candidates.groups, similarity, part_size).run()
 
-    texts = stored(_labelled(texts.drop("bytes").join(candidates.sizes, "node"), labels))
+    texts = stored(labelled(texts.drop("bytes").join(candidates.sizes, "node"), labels))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
     firsts = texts.groupBy("label").agg(first["first_id"].alias("component_id"), first["node"].alias("first_node"))
     ids = texts.select("node", "first_id")
@@ -93,6 +93,7 @@ class _Verifier:
 
     def __init__(self, rows: DataFrame, members: DataFrame, similarity: Similarity, part_size: int) -> None:
         self.similarity = similarity
+        self.task_bridges = part_size**2
         suspects = rows.join(_broadcast_if_small(members.select("node")), "node", "left_semi")
         fields = pa.struct([("shingles", pa.list_(pa.int64()))])
         shingles = measure_texts(lambda text: (similarity.shingles(text).view(np.int64),), fields)["shingles"]
@@ -106,13 +107,13 @@ class _Verifier:
         cuts = stored(self.members.groupBy("group").agg(F.ceil(F.sum("load")).alias("parts")))
         members = self.members.join(cuts, "group")
         links = self._verify(self._parts_with_anchors(members))
-        labels = _connect(links)
+        labels = connect(links, self.task_bridges)
         if not cuts.where(F.col("parts") > 1).isEmpty():
-            divided = stored(_labelled(members.where(F.col("parts") > 1).drop("parts"), labels))
+            divided = stored(labelled(members.where(F.col("parts") > 1).drop("parts"), labels))
             further = self._verify(self._strays_against_all(self._able_to_link(divided)))
             if not further.isEmpty():
                 links = links.unionByName(further)
-                labels = _connect(links)
+                labels = connect_further(labels, further, self.task_bridges)
         return links, labels
 
     @staticmethod
@@ -178,18 +179,3 @@ def _node() -> Column:
 def _broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Spare texts and shingles a shuffle if the count of the other side allows."""
     return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
-
-
-def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-
-def _connect(links: DataFrame) -> DataFrame:
-    """``(node, label)``. Tiles have merged most nodes, so only roots that share a node need the graph search."""
-    roots = links.select(F.explode(F.array("a", "b", "root")).alias("node"), "root")
-    labels = stored(roots.groupBy("node").agg(F.min("root").alias("label")))
-    bridges = roots.join(labels, "node").where(F.col("root") != F.col("label")).select("root", "label").toDF("a", "b")
-    if bridges.isEmpty():
-        return labels
-    merged = labels.join(connected_components(bridges).toDF("label", "merged"), "label", "left")
-    return stored(merged.select("node", F.coalesce("merged", "label").alias("label")))
