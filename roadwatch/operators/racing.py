@@ -88,10 +88,11 @@ def _convoys(passes: DataFrame, few_passes: int) -> DataFrame:
 def _joined_on_two_passes(leaders: DataFrame, within_s: int) -> DataFrame:
     """Links where two passes of ``a`` each meet a pass of ``b``, which may be the same one twice."""
     both = leaders.select("node", "itinerary", F.posexplode("itinerary").alias("index", "first")).selectExpr(
-        "node", "first", "explode(slice(itinerary, index + 1, size(itinerary))) AS second"
+        "node", "first", "posexplode(slice(itinerary, index + 1, size(itinerary))) AS (step, second)"
     )
-    left = both.where("first != second").toDF("a", "a_first", "a_second")
-    right = both.toDF("b", "b_first", "b_second")
+    # Two passes of a vehicle can have been given the same second, so only their places tell them apart.
+    left = both.where("step > 0").drop("step").toDF("a", "a_first", "a_second")
+    right = both.drop("step").toDF("b", "b_first", "b_second")
     for which in ("first", "second"):
         left = left.withColumn(which, _slots_near(f"a_{which}", within_s))
         right = right.withColumn(which, _slot(f"b_{which}", within_s))
