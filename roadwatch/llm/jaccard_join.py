@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roadwatch.llm.jaccard_candidates import find_candidates
 from roadwatch.llm.link_components import connect, connect_further, labelled
 from roadwatch.llm.parity_sketch import Similarity
-from roadwatch.llm.tables import stored
+from roadwatch.llm.tables import row_key, stored
 from roadwatch.llm.texts import WORD_PATTERN, measure_texts, text_bytes, text_hash, unused_name, whole_text
 from roadwatch.scaling.reuse import fits_broadcast
 
@@ -82,8 +82,8 @@ def drop_near_copies(docs: DataFrame, copies: NearCopies) -> DataFrame:
     """Keep one row of each component, the one with the smallest id. Texts without a word all stay."""
     key = unused_name(docs, "identity")
     firsts = copies.texts.where(F.col("node") == F.col("first_node"))
-    wanted = firsts.select(F.struct(F.col("first_id").alias("doc_id"), "node").alias(key))
-    keyed = docs.withColumn(key, F.struct("doc_id", text_hash().alias("node")))
+    wanted = firsts.select(row_key("first_id", "node").alias(key))
+    keyed = docs.withColumn(key, row_key("doc_id", text_hash()))
     kept = keyed.dropDuplicates([key]).join(wanted, key, "left_semi").drop(key)
     return kept.unionByName(docs.where(_node().isNull()))
 

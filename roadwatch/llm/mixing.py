@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import collect_at_most, shuffle_partitions, stored
+from roadwatch.llm.tables import collect_at_most, row_key, shuffle_partitions, stored
 from roadwatch.llm.texts import WORD_PATTERN, unused_name, whole_text
 from roadwatch.scaling.reuse import MAX_BROADCAST_ROWS
 
@@ -98,8 +98,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     Rows with the same id, source and text stand in for each other.
     """
     key, turn = unused_name(docs, "mix_key"), unused_name(docs, "turn")
-    turns = mix.turns.select(F.struct("doc_id", "shuffle_key").alias(key), F.struct("epoch", "position").alias(turn))
-    distinct = docs.withColumn(key, F.struct("doc_id", mix.shuffle_key.alias("shuffle_key"))).dropDuplicates([key])
+    turns = mix.turns.select(row_key("doc_id", "shuffle_key").alias(key), F.struct("epoch", "position").alias(turn))
+    distinct = docs.withColumn(key, row_key("doc_id", mix.shuffle_key)).dropDuplicates([key])
     taken = distinct.join(stored(turns), key)
     taken = taken.withColumns({name: F.col(turn)[name] for name in ("epoch", "position")})
     return taken.drop(key, turn).orderBy("position")

@@ -21,6 +21,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return written_table(rows)
 
 
+def row_key(doc_id: Column | str, content_hash: Column | str) -> Column:
+    """One value for an id, which may be null, and a hash.
+
+    Spark casts a struct key if its fields' nullability differs between the sides of a join, and then shuffles rows
+    again that were already partitioned by it. A string needs no cast.
+    """
+    return F.concat_ws(":", content_hash, doc_id)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that should be small. A larger one is an error, never a shortened list."""
     found = rows.limit(limit + 1).collect()
