@@ -2,11 +2,10 @@
 
     P(word | previous) = P(class of word | class of previous) * P(word | its class)
 
-Tokens are the lower-case words and then one end. The commonest words are clustered one by one. All others,
-unknown ones too, are clustered in pools that share an ending, so any word's class is known without a lookup.
-Words and pools together are the *units* of the clustering.
+Tokens are the lower-case words and then one end. Every word of the training texts is clustered by its own
+neighbours. A word that was never seen has none, and takes the class of a pool of words that share its ending.
 
-Emissions use the exact count of every word, so the vocabulary grows with the corpus and stays a table. Tasks hold
+Every word has its own class and exact count, so the vocabulary grows with the corpus and stays a table. Tasks hold
 a bounded number of frequent words, and only the others are joined, which also keeps hot words out of the shuffle.
 """
 
@@ -21,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import stored
-from roadwatch.llm.texts import chunk_slices, lower_case_words, prefer_small_batches, text_bytes
-from roadwatch.llm.word_classes import BOUNDARY, Clustering, cluster_units
+from roadwatch.llm.texts import lower_case_words, prefer_small_batches, text_bytes
+from roadwatch.llm.word_bigrams import BOUNDARY, text_chunks, with_ends
+from roadwatch.llm.word_classes import Clustering, classes_for_unseen, classified_words, cluster_words
 
 _ENDING_BYTES = 3
 _ENDING_POOLS = 1021
@@ -31,34 +31,31 @@ _ENDING_POOLS = 1021
 _LONGEST_HELD_WORD = 64
 _RAREST_HELD_WORD = 10_000_000
 
-# Words repeat, so counting larger chunks leaves less to shuffle.
-_CHUNK_BYTES = 8 << 20
-
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, score double, other_words array<binary>"
+_PARTIAL_SCORES = (
+    "doc_id long, n_tokens long, n_known long, log_counts double, score double, path binary, other_words array<binary>"
+)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words that every task holds, commonest first. The first ``clustered`` are units of their own."""
+    """What every task holds: frequent words with their counts and classes, and the class of each pool of endings."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
-
-    @property
-    def units(self) -> int:
-        return 1 + self.clustered + _ENDING_POOLS
+    classes: np.ndarray
+    pool_classes: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is held here, else 0."""
+        """Each word's class and count. One that isn't held here gets those of an unseen word."""
         place = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        units = 1 + np.where(place < self.clustered, place, self.clustered + _endings(words) % _ENDING_POOLS)
-        return units, np.append(self.counts, 0)[place]
+        classes, counts = np.append(self.classes, 0)[place], np.append(self.counts, 0)[place]
+        classes[counts == 0] = self.pool_classes[_ending_pools(words.filter(counts == 0))]
+        return classes, counts
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary`` is the table ``(word, count)``, without the end of a text.
+    """A trained model. ``vocabulary`` is the table ``(word, count, class)``, without the end of a text.
 
     ``log_steps[a, b]`` is log10 of P(class b | class a) over the emission denominator of b. A token's log10
     probability is that plus ``log10(count + smoothing)``.
@@ -66,7 +63,6 @@ class ClassModel:
 
     vocabulary: DataFrame
     lexicon: Lexicon
-    classes: np.ndarray
     log_steps: np.ndarray
     smoothing: float
     train_texts: int
@@ -74,15 +70,16 @@ class ClassModel:
     distinct_tokens: int
 
     def word_classes(self, words: list[str]) -> list[int]:
-        units, _ = self.lexicon.look_up(pa.array([word.encode().lower() for word in words], pa.binary()))
-        return self.classes[units].tolist()
+        wanted = [word.encode().lower() for word in words]
+        found = {bytes(row.word): row["class"] for row in self.vocabulary.where(F.col("word").isin(wanted)).collect()}
+        unseen, _ = self.lexicon.look_up(pa.array(wanted, pa.binary()))
+        return list(map(found.get, wanted, unseen.tolist()))
 
 
 def train_class_model(
     docs: DataFrame,
     classes: int = 32,
     sweeps: int = 5,
-    clustered_words: int = 3000,
     held_words: int = 300_000,
     smoothing: float = 0.5,
 ) -> ClassModel:
@@ -90,23 +87,27 @@ def train_class_model(
 
     ``held_words`` bounds a task's memory and doesn't change any score. Without texts, the model is uniform.
     """
-    if classes < 1 or smoothing <= 0 or held_words < clustered_words:
-        raise ValueError("the model needs a class, positive smoothing, and held_words of at least clustered_words")
+    if classes < 1 or smoothing <= 0 or held_words < 0:
+        raise ValueError("the model needs a class, positive smoothing, and held_words of at least 0")
     prefer_small_batches(docs.sparkSession)
-    texts = docs.select(text_bytes().alias("text"))
-    counted = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    train_texts = docs.count()
-    distinct_words, words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    clustering = cluster_words(docs.select(text_bytes().alias("text")), classes + 1, sweeps)
+    pool_classes = classes_for_unseen(clustering, _ending_pools, _ENDING_POOLS)
+    vocabulary = stored(classified_words(clustering))
+    class_sizes = np.zeros(classes + 1, np.int64)
+    for word_class, size in vocabulary.groupBy("class").count().collect():
+        class_sizes[word_class] = size
+    train_texts = int(clustering.transitions[BOUNDARY].sum())
+    distinct_words, words = int(class_sizes.sum()), int(clustering.transitions.sum()) - train_texts
 
     frequent = vocabulary.where(f"count > {words // _RAREST_HELD_WORD} AND length(word) <= {_LONGEST_HELD_WORD}")
     held = frequent.orderBy(F.desc("count"), "word").limit(held_words).toArrow()
-    lexicon = Lexicon(held["word"].combine_chunks(), held["count"].to_numpy(), min(clustered_words, len(held)))
+    lexicon = Lexicon(held["word"].combine_chunks(), held["count"].to_numpy(), held["class"].to_numpy(), pool_classes)
 
-    clustering = cluster_units(stored(_unit_bigrams(texts, lexicon)), lexicon.units, classes + 1, sweeps)
-    log_steps = _log_steps(clustering, _outcomes_per_class(vocabulary, lexicon, clustering), smoothing)
+    # A class emits its words, and "unknown" if it has a pool. The boundary's emits the end.
+    outcomes = class_sizes + np.isin(np.arange(classes + 1), [BOUNDARY, *pool_classes])
+    log_steps = _log_steps(clustering, outcomes, smoothing)
     totals = train_texts, words + train_texts, distinct_words + (train_texts > 0)
-    return ClassModel(vocabulary, lexicon, clustering.classes, log_steps, smoothing, *totals)
+    return ClassModel(vocabulary, lexicon, log_steps, smoothing, *totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -117,34 +118,50 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     - ``base_score``, the same under an add-one unigram model, as a yardstick.
     """
     # The model holds a DataFrame, so only its parts can travel to the tasks.
-    lexicon, classes, log_steps = model.lexicon, model.classes, model.log_steps
-    smoothing, ends = model.smoothing, model.train_texts
+    lexicon, log_steps, smoothing, ends = model.lexicon, model.log_steps, model.smoothing, model.train_texts
+    path_type = np.min_scalar_type(-len(log_steps))
 
     def score_held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score each text as if the words that the task doesn't hold were unknown, and list those."""
-        for chunk in _chunks(batches):
+        """Score the emissions as if the words that the task doesn't hold were unknown, and list those.
+
+        ``path`` has the class of every token, negated for the listed words.
+        """
+        for chunk in text_chunks(batches):
             words, owner = lower_case_words(chunk["text"])
-            units, word_counts = lexicon.look_up(words)
-            path = classes[_with_ends(units, owner, len(chunk), BOUNDARY)]
-            counts = _with_ends(word_counts, owner, len(chunk), ends)[1:]
+            classes, word_counts = lexicon.look_up(words)
+            path = with_ends(np.where(word_counts > 0, classes, -classes), owner, len(chunk), BOUNDARY)[1:]
+            counts = with_ends(word_counts, owner, len(chunk), ends)[1:]
             lengths = np.bincount(owner, minlength=len(chunk)) + 1
-            per_token = counts > 0, np.log10(counts + 1), log_steps[path[:-1], path[1:]] + np.log10(counts + smoothing)
+            per_token = counts > 0, np.log10(counts + 1), np.log10(counts + smoothing)
             sums = [np.add.reduceat(values, np.cumsum(lengths) - lengths) for values in per_token]
             offsets = np.searchsorted(owner[word_counts == 0], np.arange(len(chunk) + 1))
             others = pa.ListArray.from_arrays(offsets, words.filter(word_counts == 0))
-            names = ["doc_id", "n_tokens", "n_known", "log_counts", "score", "other_words"]
-            yield pa.record_batch([chunk["doc_id"], lengths, *sums, others], names)
+            paths = [part.tobytes() for part in np.split(path.astype(path_type), np.cumsum(lengths)[:-1])]
+            names = ["doc_id", "n_tokens", "n_known", "log_counts", "score", "path", "other_words"]
+            yield pa.record_batch([chunk["doc_id"], lengths, *sums, paths, others], names)
+
+    def score_steps(paths: pa.Array, amendments: pa.Array) -> pa.Array:
+        """Score the transitions, after giving the listed words that the vocabulary has their own classes."""
+        path = np.frombuffer(b"".join(paths.to_pylist()), path_type)
+        lengths = pc.binary_length(paths).to_numpy() // path.itemsize
+        starts, listed, path = np.cumsum(lengths) - lengths, np.flatnonzero(path < 0), np.abs(path)
+        places, classes = np.divmod(amendments.flatten().to_numpy(), len(log_steps))
+        amended = pc.list_value_length(amendments).fill_null(0).to_numpy()
+        path[listed[np.repeat(np.searchsorted(listed, starts), amended) + places]] = classes
+        return pa.array(np.add.reduceat(log_steps[np.roll(path, 1), path], starts))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     partial = texts.mapInArrow(score_held_words, _PARTIAL_SCORES)
     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
-    found = partial.select("row", F.explode("other_words").alias("word")).join(model.vocabulary, "word")
+    found = partial.select("row", F.posexplode("other_words").alias("place", "word")).join(model.vocabulary, "word")
     corrections = found.groupBy("row").agg(
         F.count("*").alias("more_known"),
         F.sum(F.log10(F.col("count") + 1)).alias("more_log_counts"),
         F.sum(F.log10(F.col("count") / smoothing + 1)).alias("more_score"),
+        F.collect_list(F.col("place").cast("long") * len(log_steps) + F.col("class")).alias("amendments"),
     )
-    log_counts, score = F.col("log_counts") + F.col("more_log_counts"), F.col("score") + F.col("more_score")
+    steps = F.arrow_udf(score_steps, "double")("path", "amendments")
+    log_counts, score = F.col("log_counts") + F.col("more_log_counts"), F.col("score") + F.col("more_score") + steps
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
     return (
         partial.join(corrections, "row", "left")
@@ -160,58 +177,15 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], _CHUNK_BYTES))
-
-
-def _endings(words: pa.Array) -> np.ndarray:
-    """The last bytes of each word as a number; a shorter word's first byte is repeated."""
+def _ending_pools(words: pa.Array) -> np.ndarray:
+    """The pool of each word, by its last bytes; a shorter word's first byte is repeated."""
     ends = np.cumsum(lengths := pc.binary_length(words).to_numpy())
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_buffer()
-    data, number = np.frombuffer(joined, np.uint8), np.zeros(len(words), np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
+    # The spare byte gives an empty last word something to read.
+    data, number = np.frombuffer(joined + b" ", np.uint8), np.zeros(len(words), np.int32)
     for back in range(1, _ENDING_BYTES + 1):
         number = number * 256 + data[ends - np.minimum(back, lengths)]
-    return number
-
-
-def _with_ends(per_word: np.ndarray, owner: np.ndarray, texts: int, end: int) -> np.ndarray:
-    """The values of the words as one sequence, with ``end`` before the first text and after each."""
-    sequence = np.full(len(per_word) + texts + 1, end, np.int64)
-    sequence[np.arange(1, len(per_word) + 1) + owner] = per_word
-    return sequence
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
-        yield pa.record_batch(lower_case_words(chunk["text"])[0].value_counts().flatten(), ["word", "count"])
-
-
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            words, owner = lower_case_words(chunk["text"])
-            path = _with_ends(lexicon.look_up(words)[0], owner, len(chunk), BOUNDARY)
-            pairs, counts = np.unique(path[:-1] * lexicon.units + path[1:], return_counts=True)
-            yield pa.record_batch({"pair": pairs, "count": counts})
-
-    pairs = texts.mapInArrow(count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    units = f"int(pair DIV {lexicon.units}) AS unit", f"int(pair % {lexicon.units}) AS next_unit"
-    return pairs.selectExpr(*units, "count")
-
-
-def _outcomes_per_class(vocabulary: DataFrame, lexicon: Lexicon, clustering: Clustering) -> np.ndarray:
-    """How many tokens each class can emit: its words, and "unknown" if it has a pool. The end has one too."""
-    classes = clustering.classes
-
-    def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(classes[lexicon.look_up(words)[0]])
-
-    outcomes = np.zeros(len(clustering.transitions))
-    outcomes[[BOUNDARY, *classes[-_ENDING_POOLS:]]] = 1
-    classified = vocabulary.select(F.arrow_udf(class_of, "long")("word").alias("class"))
-    for word_class, words in classified.groupBy("class").count().collect():
-        outcomes[word_class] += words
-    return outcomes
+    return number % _ENDING_POOLS
 
 
 def _log_steps(clustering: Clustering, outcomes: np.ndarray, smoothing: float) -> np.ndarray:

@@ -1,27 +1,37 @@
 """Exchange clustering of words by their neighbours (Kneser and Ney, 1993).
 
-In each sweep, Spark reduces the table of all bigram counts to one profile per unit: how often each class follows
-and precedes it. That is units times classes numbers, whatever the size of the corpus. Every unit in turn then
-moves to the class where it adds most to the likelihood. Neighbours keep their old classes until the next sweep,
-as in the distributed exchange of Uszkoreit and Brants (2008).
+In each sweep, Spark reduces the table of all bigram counts to one profile per word: how often each class follows
+and precedes it. Every word, however rare, then moves to the class where it adds most to the likelihood. Tasks need
+only the sums of the classes for that. Neighbours keep their old classes until the next sweep, as in the distributed
+exchange of Uszkoreit and Brants (2008).
+
+A heavy word shifts the sums by moving, so heavy words that moved at once would chase each other. They go first and
+in turn, and all others then move side by side. The result doesn't depend on how the tables are partitioned.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import array_literal
+from roadwatch.llm.word_bigrams import BOUNDARY, Block, count_bigrams, map_blocks, reassigned, word_blocks
+
+# A word is heavy if it makes up more than one in so many tokens, so there are fewer heavy words than this.
+_HEAVY_ONE_IN = 20_000
 
-# The unit that starts and ends every text. It has the class of the same number to itself.
-BOUNDARY = 0
+# A word's id is its block's number, followed by this many bits for its place in the block.
+_PLACE_BITS = 32
+_LIGHT_WORDS = -1
 
 
 class Clustering(NamedTuple):
-    """The class of each unit, and how often each class (row) is followed by each class (column)."""
+    """The table of blocks with each word's class, and how often each class (row) is followed by each (column)."""
 
-    classes: np.ndarray
+    blocks: DataFrame
     transitions: np.ndarray
 
     def log_likelihood(self) -> float:
@@ -29,50 +39,141 @@ class Clustering(NamedTuple):
         return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
 
 
-def cluster_units(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
-    """The likeliest clustering that ``sweeps`` sweeps find for ``(unit, next_unit, count)``.
+class _HeavyWords(NamedTuple):
+    ids: np.ndarray
+    classes: np.ndarray
+    profiles: np.ndarray
+
+
+def cluster_words(texts: DataFrame, classes: int, sweeps: int) -> Clustering:
+    """The likeliest clustering that ``sweeps`` sweeps find for the words of a binary column ``text``.
 
-    ``classes`` includes the boundary's. Units are visited by number, which should put frequent ones first.
+    ``classes`` includes the boundary's.
     """
-    assigned = np.concatenate([[BOUNDARY], 1 + np.arange(units - 1) % (classes - 1)])
-    tried = []
+    chunks = count_bigrams(texts)
+    tokens = chunks.agg(F.sum("tokens")).first()[0] or 0
+    blocks = first = word_blocks(chunks, tokens, classes)
+    heavy, _ = _summary(blocks, classes, tokens)
+    ids = heavy.ids[heavy.classes != BOUNDARY]
+    assign, tried = partial(_new_classes, ids, 1 + np.arange(len(ids)) % (classes - 1), None), []
     while True:
-        profiles = _profiles(bigrams, assigned, classes)
-        tried.append(Clustering(assigned, _class_sums(profiles, assigned)[:, :classes]))
-        if len(tried) > sweeps or np.array_equal(moved := _exchange(profiles, assigned), assigned):
+        blocks = reassigned(blocks, chunks, classes, assign)
+        heavy, sums = _summary(blocks, classes, tokens)
+        settled = bool(tried) and np.array_equal(tried[-1].transitions, sums[:, :classes])
+        tried.append(Clustering(blocks.join(first.select("block", "words"), "block"), sums[:, :classes]))
+        if settled or len(tried) > sweeps:
             return max(tried, key=Clustering.log_likelihood)
-        assigned = moved
+        assign = partial(_new_classes, heavy.ids, *_exchange_in_turn(heavy.profiles, heavy.classes, sums))
 
 
-def _profiles(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """One row per unit: its counts by the class of the next token, then by the class of the previous one."""
-    class_of, width = array_literal(assigned.tolist(), "int"), 2 * classes
-    followed = F.col("unit") * width + F.get(class_of, "next_unit")
-    preceded = F.col("next_unit") * width + classes + F.get(class_of, "unit")
-    cells = bigrams.select(F.explode(F.array(followed, preceded)).alias("cell"), "count")
-    cell, total = cells.groupBy("cell").sum("count").toArrow().columns
-    return np.bincount(cell.to_numpy(), total.to_numpy(), len(assigned) * width).reshape(-1, width)
+def classified_words(clustering: Clustering) -> DataFrame:
+    """The table ``(word, count, class)``, without the end of a text."""
 
+    def listed(row: dict, block: Block) -> dict:
+        real = block.classes != BOUNDARY
+        return {"word": _words(row).filter(real), "count": block.word_counts()[real], "class": block.classes[real]}
 
-def _exchange(profiles: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    """Take each unit out of its class and put it into the best one, the lowest in a tie."""
-    assigned, sums = assigned.copy(), _class_sums(profiles, assigned)
-    fits = _fit(sums)
-    for unit in np.flatnonzero(profiles.any(axis=1) & (assigned != BOUNDARY)):
-        old = assigned[unit]
-        sums[old] -= profiles[unit]
-        fits[old] = _fit(sums[old])
-        with_unit = _fit(sums + profiles[unit])
-        assigned[unit] = new = 1 + (with_unit - fits)[1:].argmax()
-        sums[new] += profiles[unit]
-        fits[new] = with_unit[new]
+    return map_blocks(clustering.blocks, listed, "word binary, count long, class long")
+
+
+def classes_for_unseen(clustering: Clustering, pool_of: Callable[[pa.Array], np.ndarray], pools: int) -> np.ndarray:
+    """For each pool, the class that best predicts the neighbours of its once-seen words, which resemble new ones.
+
+    Pools without such words take the classes in turn.
+    """
+    sums = np.hstack([clustering.transitions, clustering.transitions.T])
+    classes, width = sums.shape
+
+    def pooled(row: dict, block: Block) -> dict:
+        cells = np.repeat(pool_of(_words(row)).astype(np.int64) * width, block.widths) + block.columns
+        once = (block.word_counts() == 1) & (block.classes != BOUNDARY)
+        cells, counts = np.unique(cells[np.repeat(once, block.widths)], return_counts=True)
+        return {"cell": cells, "count": counts}
+
+    counted = map_blocks(clustering.blocks, pooled, "cell long, count long")
+    cell, total = counted.groupBy("cell").sum("count").toArrow().columns
+    profiles = np.bincount(cell.to_numpy(), total.to_numpy(), pools * width).reshape(pools, width)
+    fits = profiles @ np.log((sums + 1) / (sums + 1).sum(axis=1, keepdims=True)).T
+    return 1 + np.where(profiles.any(axis=1), fits[:, 1:].argmax(axis=1), np.arange(pools) % (classes - 1))
+
+
+def _words(row: dict) -> pa.Array:
+    return pa.array(row["words"].split(b" "), pa.binary())
+
+
+def _summary(blocks: DataFrame, classes: int, tokens: int) -> tuple[_HeavyWords, np.ndarray]:
+    """The heavy words, commonest first, and for each class the sum of the profiles of all its words."""
+    width, most_light = 2 * classes, tokens // _HEAVY_ONE_IN
+
+    def cells_of(row: dict, block: Block) -> dict:
+        places = np.repeat(np.arange(len(block.widths)), block.widths)
+        cells, heavy = block.classes[places] * width + block.columns, (block.word_counts() > most_light)[places]
+        light = np.bincount(cells, np.where(heavy, 0, block.counts)).astype(np.int64)
+        return {
+            "id": np.append((row["block"] << _PLACE_BITS) + places[heavy], np.full(len(light), _LIGHT_WORDS)),
+            "cell": np.append(cells[heavy], np.arange(len(light))),
+            "count": np.append(block.counts[heavy], light),
+        }
+
+    counted = map_blocks(blocks.select("block", "arrays"), cells_of, "id long, cell long, count long")
+    ids, cells, counts = (column.to_numpy() for column in counted.groupBy("id", "cell").sum("count").toArrow().columns)
+    sums, heavy = np.bincount(cells, counts, classes * width).reshape(classes, width), ids != _LIGHT_WORDS
+    ids, firsts, words = np.unique(ids[heavy], return_index=True, return_inverse=True)
+    profiles = np.zeros((len(ids), width))
+    profiles[words, cells[heavy] % width] = counts[heavy]
+    order = np.argsort(-profiles.sum(axis=1), kind="stable")
+    return _HeavyWords(ids[order], cells[heavy][firsts[order]] // width, profiles[order]), sums
+
+
+def _new_classes(
+    heavy_ids: np.ndarray, heavy_classes: np.ndarray, sums: np.ndarray | None, number: int, block: Block
+) -> np.ndarray:
+    """Heavy words get the classes chosen for them. The others move, unless there are no sums yet."""
+    assigned = block.classes.copy() if sums is None else _exchange_at_once(block, sums)
+    here = heavy_ids >> _PLACE_BITS == number
+    assigned[heavy_ids[here] - (number << _PLACE_BITS)] = heavy_classes[here]
     return assigned
 
 
-def _class_sums(profiles: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    sums = np.zeros((profiles.shape[1] // 2, profiles.shape[1]))
-    np.add.at(sums, assigned, profiles)
-    return sums
+def _exchange_in_turn(profiles: np.ndarray, assigned: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take each word out of its class and put it into the best one, the lowest in a tie. Gives the new sums too."""
+    assigned, sums = assigned.copy(), sums.copy()
+    fits = _fit(sums)
+    for word in np.flatnonzero(assigned != BOUNDARY):
+        old = assigned[word]
+        sums[old] -= profiles[word]
+        fits[old] = _fit(sums[old])
+        with_word = _fit(sums + profiles[word])
+        assigned[word] = new = 1 + (with_word - fits)[1:].argmax()
+        sums[new] += profiles[word]
+        fits[new] = with_word[new]
+    return assigned, sums
+
+
+def _exchange_at_once(block: Block, sums: np.ndarray) -> np.ndarray:
+    """The class that each word would take if its turn came first."""
+    width, starts, word_counts = sums.shape[1], block.starts(), block.word_counts()
+    class_counts = sums.sum(axis=1) / 2
+    without = sums[np.repeat(block.classes, block.widths), block.columns] - block.counts
+    staying = np.add.reduceat(_growth(without, block.counts), starts)
+    staying -= 2 * _growth(class_counts[block.classes] - word_counts, word_counts)
+
+    # Most counts are small and recur, so logarithms are taken for the distinct ones only.
+    cells, cell_of = _distinct(block.counts * width + block.columns)
+    totals, total_of = _distinct(word_counts)
+    best, assigned = np.full(len(starts), -np.inf), block.classes.copy()
+    for target in range(1, len(sums)):
+        gains = np.add.reduceat(_growth(sums[target, cells % width], cells // width)[cell_of], starts)
+        gains -= 2 * _growth(class_counts[target], totals)[total_of]
+        np.copyto(gains, staying, where=block.classes == target)
+        assigned[gains > best] = target
+        np.maximum(best, gains, out=best)
+    return np.where(block.classes == BOUNDARY, BOUNDARY, assigned)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
 
 
 def _fit(sums: np.ndarray) -> np.ndarray:
@@ -80,5 +181,9 @@ def _fit(sums: np.ndarray) -> np.ndarray:
     return _x_log_x(sums).sum(axis=-1) - 2 * _x_log_x(sums.sum(axis=-1) / 2)
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

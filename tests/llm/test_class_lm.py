@@ -21,14 +21,14 @@ def tokens_of(text):
 
 
 def test_scores_equal_a_model_counted_by_hand_though_tasks_hold_few_words(spark):
-    model = train_class_model(documents(spark, TRAINING), classes=5, sweeps=2, clustered_words=30, held_words=60)
+    model = train_class_model(documents(spark, TRAINING), classes=5, sweeps=2, held_words=60)
     counts = Counter(token for row in TRAINING for token in tokens_of(row[1]))
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
 
     words = sorted({word for row in TRAINING + UNSEEN for word in lower_case_words_of(row[1])})
     class_of = {END: 0, **dict(zip(words, model.word_classes(words), strict=True))}
     steps = Counter(pairwise(class_of[token] for token in [END, *(t for row in TRAINING for t in tokens_of(row[1]))]))
-    tokens, mass = Counter(), Counter(dict.fromkeys(model.classes[31:].tolist(), 0.5))
+    tokens, mass = Counter(), Counter(dict.fromkeys(model.lexicon.pool_classes.tolist(), 0.5))
     for token, count in counts.items():
         tokens[class_of[token]] += count
         mass[class_of[token]] += count + 0.5
@@ -60,6 +60,22 @@ def test_exchange_finds_the_parts_of_speech_of_a_toy_grammar(spark):
     assert right.perplexity * 10 < wrong.perplexity
 
 
+def test_rare_words_with_one_ending_are_told_apart_by_their_own_neighbours(spark):
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(4000)] for kind in "nv")
+    texts = [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs, strict=True)] * 3
+    model = train_class_model(documents(spark, [document(*row) for row in enumerate(texts)]), classes=4)
+    assert not set(model.word_classes(nouns[::40])) & set(model.word_classes(verbs[::40]))
+
+
+def test_classes_depend_neither_on_partitions_nor_on_the_words_that_tasks_hold(spark, monkeypatch):
+    docs = documents(spark, TRAINING)
+    plain = train_class_model(docs, classes=5, sweeps=2)
+    monkeypatch.setattr("roadwatch.llm.word_bigrams._TOKENS_PER_BLOCK", 1000)
+    spread = train_class_model(docs.repartition(7), classes=5, sweeps=2, held_words=0)
+    assert sorted(plain.vocabulary.collect()) == sorted(spread.vocabulary.collect())
+    assert bag(score_texts(docs, plain).drop("perplexity")) == bag(score_texts(docs, spread).drop("perplexity"))
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     model = train_class_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
