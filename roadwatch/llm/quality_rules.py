@@ -62,7 +62,10 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Thresholds. The distances hold for long texts, and ``noise_allowance`` widens them for shorter ones."""
+    """Thresholds. The distances hold for long texts, and ``noise_allowance`` widens them for shorter ones.
+
+    A text with none of a language's common words gets no allowance on its word distance from that language.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -210,7 +213,9 @@ class _Judge:
             seen = Counter(filter(self.known.__contains__, text.lower().split()))
             shares = np.array([seen.get(word, 0) for word in self.vocabulary]) / n_words
             by_words = jensen_shannon_distance(self._with_rest(shares * self.is_common), self.words)
-            word_excess = by_words / self._limit(rules.max_word_distance, self.is_common.sum(axis=1) + 1, n_words)
+            widened = self._limit(rules.max_word_distance, self.is_common.sum(axis=1) + 1, n_words)
+            # Chance explains an uneven mix of a language's common words, but not the lack of all of them.
+            word_excess = by_words / np.where(self.is_common @ shares > 0, widened, rules.max_word_distance)
         nearest = np.maximum(character_excess, word_excess).argmin()
         broken = None
         if character_excess[nearest] > 1:

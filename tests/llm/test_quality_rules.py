@@ -63,6 +63,21 @@ def test_a_text_too_short_to_compare_gets_the_benefit_of_the_doubt(spark, refere
     assert reasons(spark, references, " ".join(KEYWORDS.split()[:49])) == [None]
 
 
+def test_a_text_without_common_words_goes_as_soon_as_it_is_long_enough_to_compare(spark):
+    # Made up for the test: languages in which 16 common words hold a fifth of the text, and keyword lists.
+    keywords = words_of(KEYWORDS.lower().replace(".", ""))
+    common = {name: [name + letter for letter in "abcdefghijklmnop"] for name in ("en", "de")}
+    rows = [
+        document(seed, " ".join([*words, *[word for word in prose(seed, 200).split() if len(word) > 5][:64]]), name)
+        for name, words in common.items()
+        for seed in range(20)
+    ]
+    references = learn_references(documents(spark, rows))
+    lists = [" ".join(keywords[:length]) for length in (49, 50, 80, 110)]
+    assert reasons(spark, references, *lists) == [None, *["unusual_words"] * 3]
+    assert reasons(spark, references, " ".join(common["en"][:8] + keywords[:42])) == [None]
+
+
 def test_neither_a_flood_of_copies_nor_a_huge_text_becomes_the_norm(spark):
     flood = [document(1, SHOUTING)] * 200 + [document(2, SHOUTING * 500)]
     references = learn_references(documents(spark, CLEAN + flood))
