@@ -25,13 +25,11 @@ from roadwatch.llm.texts import (
     text_bytes,
     text_hash,
 )
+from roadwatch.scaling.reuse import lookup_table
 
 # Every task holds all references, so a language column with more values than this is refused.
 MAX_LANGUAGES = 500
 
-# This many of the most copied texts count once in the references. Any other holds under 0.1% of the rows.
-_MOST_COPIED = 1000
-
 # A text's weight in a reference. Shares of it are whole numbers, so their sums don't depend on the order.
 _VOTE = 1 << 26
 
@@ -89,8 +87,7 @@ def learn_references(
         F.col(language).cast("string").alias("language"), text_bytes().alias("text"), text_hash().alias("text_hash")
     )
     copies = texts.groupBy("text_hash").agg(F.count("*").alias("copies"))
-    most_copied = copies.orderBy(F.desc("copies"), "text_hash").limit(_MOST_COPIED)
-    texts = texts.join(F.broadcast(most_copied), "text_hash", "left").fillna({"copies": 1})
+    texts = texts.join(lookup_table(copies.where("copies > 1")), "text_hash", "left").fillna({"copies": 1})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -84,6 +84,21 @@ def test_neither_a_flood_of_copies_nor_a_huge_text_becomes_the_norm(spark):
     assert reasons(spark, references, prose(9), SHOUTING) == [None, "unusual_characters"]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_every_group_of_copies_votes_once_however_many_there_are(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("roadwatch.scaling.reuse.MAX_BROADCAST_ROWS", broadcast_rows)
+    english, german, spanish = (
+        [document(seed, prose(seed, 24, language), language) for seed in range(texts)]
+        for language, texts in (("en", 1100), ("de", 12), ("es", 5))
+    )
+    once = learn_references(documents(spark, english + german + spanish))
+    copied = learn_references(documents(spark, english * 3 + german + german[:4] + spanish * 2))
+    assert [reference.language for reference in copied] == ["de", "en"]
+    for found, expected in zip(copied, once, strict=True):
+        assert found.characters == pytest.approx(expected.characters, abs=1e-5)
+        assert sorted(found.common_words.values()) == pytest.approx(sorted(expected.common_words.values()), abs=1e-5)
+
+
 def test_jensen_shannon_distance():
     others = np.array([[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]])
     assert jensen_shannon_distance(others[0], others) == pytest.approx([0, 0.557923, 1])
