@@ -44,7 +44,8 @@ KINDS = (
 )
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
 
-_SPAN = ("kind", "start", "end", "byte_start", "byte_end", "value_sha256", "repositories", "owners", "verdict")
+_PLACE = ("start", "end", "byte_start", "byte_end")
+_SPAN = ("kind", *_PLACE, "value_sha256", "repositories", "owners", "verdict", "match_start")
 
 # Words that mark a value as one for the reader to replace.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|123456"
@@ -62,6 +63,8 @@ def scan_secrets(
     - ``example`` if at least ``example_owners`` owners hold it;
     - otherwise ``placeholder`` if it looks made up, and ``live`` if it doesn't.
 
+    Those places are the secret's own. Its whole match begins at ``match_start``: for an assignment, with the name.
+
     Matches of one kind are leftmost and don't overlap, but different kinds may. Certain kinds are reported with
     any verdict, since a leaked key gets copied too. The others are reported if live and not inside a certain span.
     A null owner or repository counts as one more value, and repeated rows add nothing to the counts.
@@ -141,6 +144,7 @@ def _matches(order: int, kind: SecretKind) -> Column:
             index.alias("index"),
             (F.length(piece["before"]) + F.length(piece["match"])).alias("step"),
             (F.octet_length(piece["before"]) + F.octet_length(piece["match"])).alias("byte_step"),
+            F.length(piece["match"]).alias("match_length"),
             piece["value"].alias("value"),
             (F.length(piece["value"]) >= kind.min_length).alias("long_enough"),
         ),
@@ -154,6 +158,7 @@ def _placed(candidates: DataFrame) -> DataFrame:
     spans = (
         distinct.withColumns({"end": F.sum("step").over(so_far), "byte_end": F.sum("byte_step").over(so_far)})
         .withColumns({"start": F.col("end") - F.col("length"), "byte_start": F.col("byte_end") - F.col("length")})
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .where("long_enough")
     )
     earlier = Window.partitionBy("text_key").orderBy("start", "kind_order").rowsBetween(Window.unboundedPreceding, -1)

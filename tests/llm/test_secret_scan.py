@@ -22,7 +22,7 @@ BASE_RULES = [
 
 def base_spans(text):
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(BASE_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -51,6 +51,14 @@ def test_base_spans_match_plain_regular_expressions(spark, tmp_path):
         assert sha256(",".join(base).encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, [document(1, f'\U0001f600 Token = "{HEX}" passwd=short')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    assert secret_report(spark, tmp_path).first()[:6] == (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)
+    assert redact_secrets(scan_secrets(docs)).first().text == '\U0001f600 Token = "[REDACTED]" passwd=short'
+
+
 def test_ownership_separates_copied_examples_from_live_values(spark):
     copied = [document(number, f"{number} {ACCESS} {OPAQUE}", source=f"owner{number}") for number in range(5)]
     own = [document(10 + number, f"{HEX} {OPAQUE[::-1]} {number}", source=None) for number in range(50)]
