@@ -17,6 +17,7 @@ from roadwatch.operators.reports import complete_reports, gap_before
 from roadwatch.rules import RADAR_SECTION, SEGMENT_COUNT, Section
 from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.reuse import lookup_table
+from roadwatch.scaling.slicing import tasks_for_copying
 from roadwatch.scaling.timeline import Timeline, following, previous
 from roadwatch.schema import FULL_TIME_ORDER, REPORT_FIELDS, TIME_ORDER, TRACK
 
@@ -109,7 +110,8 @@ def section_speed_alerts(
 def multi_section_traversals(reports: DataFrame, sections: DataFrame) -> DataFrame:
     """Timed traversals of every ``(section_id, lo, hi, limit_mph, max_gap)``, with its id and limit.
 
-    Reports are shuffled once, and only then copied to the sections that cover their segment.
+    Reports are shuffled once, and only then copied to the sections that cover their segment. The number of
+    tasks follows the reports and their copies, so more of either makes more tasks rather than larger ones.
     """
 
     def on_road(seg: str) -> Column:
@@ -118,11 +120,14 @@ def multi_section_traversals(reports: DataFrame, sections: DataFrame) -> DataFra
 
     slots = lookup_table(sections.withColumn("slot", F.explode(F.sequence(on_road("lo"), on_road("hi")))))
     covers = (on_road("seg") == F.col("slot")) & F.col("seg").between(F.col("lo"), F.col("hi"))
-    tracks = track_timeline(reports).with_previous("time", "seg")
+    copies = slots.groupBy("slot").count().agg(F.max("count")).first()[0] or 0
+    tracks = Timeline.of(complete_reports(reports), TRACK, TIME_ORDER, 1, tasks=tasks_for_copying(reports, copies))
+    tracks = tracks.with_previous("time", "seg").with_following("seg")
     inside = tracks.transform(lambda rows: rows.join(slots, covers), split_by=["section_id"])
 
-    # A report between the ends matters only if it opens a visit.
-    telling = inside.where(at_either_end() | ~_continues_visit())
+    # A report between the ends matters only if it opens a visit, and a visit of one report can't be timed.
+    stays_inside = following("seg").between(F.col("lo"), F.col("hi"))
+    telling = inside.where(F.when(_continues_visit(), at_either_end()).otherwise(stays_inside))
     visits = summarize_visits(telling, limit_mph=run.greatest("limit_mph"))
     return visits.where(F.isnotnull("avg_spd")).select("section_id", "limit_mph", *SECTION_ALERT_FIELDS)
 

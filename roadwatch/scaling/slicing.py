@@ -12,6 +12,7 @@ least that many on each side.
 
 import json
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,11 @@ MIN_SLICE_ROWS = 100_000
 SLICE_COUNT_SETTING = "spark.roadwatch.sliceCount"
 MAX_DEFAULT_SLICE_COUNT = 50_000
 
+# How many rows a task is given by a step that copies them after its shuffle, the copies included.
+TASK_ROWS_SETTING = "spark.roadwatch.taskRows"
+TASK_ROWS = 2_000_000
+_MAX_TASKS = 100_000
+
 # Several slices per shuffle partition even out their hashing. Nothing is cut until one key fills that many.
 _SLICES_PER_PARTITION = 4
 
@@ -54,13 +60,23 @@ class _Cuts(NamedTuple):
     too_many_ties: bool
 
 
+def tasks_for_copying(rows: DataFrame, copies: int) -> int:
+    """How many tasks the rows need if each is copied up to that many times after the shuffle.
+
+    Adaptive execution sizes tasks by the shuffled bytes, and so can't see the copies coming.
+    """
+    spark = rows.sparkSession
+    needed = ceil(rows.count() * (1 + copies) / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return max(spark.sparkContext.defaultParallelism, min(needed, _MAX_TASKS))
+
+
 def slice_oversized_keys(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int, max_key_rows: int | None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int, max_key_rows: int | None, tasks: int | None
 ) -> Sliced | None:
     """Cut the keys that would overload a task; ``None`` if there are none."""
     if max_key_rows is not None and max_key_rows <= _SLICES_PER_PARTITION * _min_slice_rows(rows):
         return None
-    cuts = _find_cuts(rows, key, order, reach)
+    cuts = _find_cuts(rows, key, order, reach, tasks)
     if cuts is None:
         return None
     if cuts.too_many_ties:
@@ -68,16 +84,19 @@ def slice_oversized_keys(
         tied = materialize(rows.where(cuts.oversized).withColumn("_tie", F.rand()))
         rows = tied.unionByName(rows.where(~cuts.oversized).withColumn("_tie", F.lit(0.0)))
         order = (*order, "_tie")
-        cuts = _find_cuts(rows, key, order, reach)
+        cuts = _find_cuts(rows, key, order, reach, tasks)
         if cuts is None:
             return None
     return Sliced(_assign_slices(rows, [*key, *order], cuts), tuple(order), cuts.oversized)
 
 
-def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int) -> _Cuts | None:
+def _find_cuts(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int, tasks: int | None
+) -> _Cuts | None:
     """Sample the rows in one scan, at the rate that the smallest slices need, and thin it out for larger ones."""
     conf, min_rows = rows.sparkSession.conf, _min_slice_rows(rows)
-    usual_count = min(_SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS_SETTING)), MAX_DEFAULT_SLICE_COUNT)
+    partitions = tasks or int(conf.get(SHUFFLE_PARTITIONS_SETTING))
+    usual_count = min(_SLICES_PER_PARTITION * partitions, MAX_DEFAULT_SLICE_COUNT)
     slices = int(conf.get(SLICE_COUNT_SETTING, str(usual_count)))
     step = max(min(_SAMPLES_PER_SLICE, min_rows), 2 * reach + 1)
 

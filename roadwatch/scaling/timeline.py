@@ -47,15 +47,23 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int = 0, max_key_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        reach: int = 0,
+        max_key_rows: int | None = None,
+        tasks: int | None = None,
     ) -> Timeline:
         """Arrange the rows. They are scanned once for oversized keys, so materialize them if they are costly.
 
         A caller that has counted its rows can give ``max_key_rows``, which spares small input that scan.
+        ``tasks`` fixes over how many tasks the keys and slices are spread, which is otherwise left to Spark.
         """
-        sliced = slice_oversized_keys(rows, key, order, reach, max_key_rows)
+        sliced = slice_oversized_keys(rows, key, order, reach, max_key_rows, tasks)
         rows, order, oversized = sliced or (rows, tuple(order), None)
-        return cls(rows, tuple(key), order, reach, oversized)
+        timeline = cls(rows, tuple(key), order, reach, oversized)
+        return replace(timeline, _overlapping=rows.repartition(tasks, *timeline._partition)) if tasks else timeline
 
     @property
     def is_sliced(self) -> bool:
@@ -119,19 +127,24 @@ class Timeline:
         if self.is_sliced:
             place += F.expr(f"shiftleft(coalesce({SLICE}, 0), 32)")
         number = F.sum(_opens(continues)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-        grouped = self.rows.withColumns({name: number, PLACE: place}).groupBy(*self._partition, name)
+
+        def per_run(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
+            return rows.withColumns({name: number, PLACE: place}).groupBy(*self._partition, name).agg(*aggregates)
+
+        whole = [measure.whole(column) for column, measure in measures.items()]
         if not self.is_sliced:
-            return grouped.agg(*(measure.whole(column) for column, measure in measures.items()))
+            return per_run(self.rows, whole)
 
         # A slice's run 0 began in an earlier slice, so adding the runs before gives both pieces one number.
-        pieces = materialize(grouped.agg(*(part for column, m in measures.items() for part in m.of_piece(column))))
-        cut = pieces.where(self._oversized)
+        # Only the pieces of cut keys are stored. Spark parts them from the other keys before the shuffle.
+        of_piece = [part for column, measure in measures.items() for part in measure.of_piece(column)]
+        cut = materialize(per_run(self.rows.where(self._oversized), of_piece))
         merged = (
             self._carry_over(cut, cut, {name: (F.col(name) > 0).cast("long")}, F.sum, _plus)
             .groupBy(*self.key, name)
             .agg(*(measure.merged(column) for column, measure in measures.items()))
         )
-        return merged.unionByName(pieces.where(~self._oversized).select(*merged.columns))
+        return merged.unionByName(per_run(self.rows.where(~self._oversized), whole).select(*merged.columns))
 
     @property
     def _partition(self) -> list[str]:
