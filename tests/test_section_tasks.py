@@ -1,6 +1,6 @@
 """How the radar for many sections shares out its work. All input is made up for the tests."""
 
-from roadwatch.operators import tuning
+from roadwatch.operators import sections, tuning
 from roadwatch.scaling.slicing import TASK_ROWS_SETTING
 from roadwatch.session import setting
 from tests.support.frames import bag, frame, report
@@ -19,3 +19,12 @@ def test_the_siting_scan_takes_more_tasks_for_more_reports(spark):
         tasks = tasks_of(spark, lambda: found.extend(tuning.section_siting_scan(fast_trips(spark, 4000)).collect()))
     assert bag(found) == bag((0, 0, lo, 4000, 4000, lo + 1) for lo in range(6))
     assert 0 < max(task.rows_from_shuffle for task in tasks) < 2000
+
+
+def test_overlapping_sections_leave_a_task_fewer_reports_to_copy(spark):
+    radars = spark.range(29).selectExpr("id AS section_id", "2 AS lo", "6 AS hi", "60D AS limit_mph", "31 AS max_gap")
+    reports, found = fast_trips(spark, 1000), []
+    with setting(spark, TASK_ROWS_SETTING, "6000"):
+        tasks = tasks_of(spark, lambda: found.extend(sections.multi_section_alerts(reports, radars).collect()))
+    assert bag(row[:4] for row in found) == bag((radar, 60, 180, vid) for radar in range(29) for vid in range(1000))
+    assert 0 < max(task.rows_from_shuffle for task in tasks) < 500
