@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadwatch.scaling.reuse import prefilter
+from roadwatch.session import default_settings
 from roadwatch.sources.locations import Location
 
 _PREFIX = "batch="
 
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 class BatchTable:
     """An append-only table; Parquet unless ``file_format`` says otherwise.
@@ -48,7 +51,7 @@ class BatchTable:
         if self._batch(number).exists():
             return False
         draft = self.folder.draft()
-        rows.to(self.schema).write.save(draft.path, self._format, partitionBy=self._partitions or None)
+        write_partitioned(rows.to(self.schema), draft.path, self._partitions, self._format)
         draft.move_to(self._batch(number))
         self._written.add(number)
         return True
@@ -166,6 +169,16 @@ class KeyedTable:
         return copies[-1:], [number for number in changes if number > max(copies, default=-1)]
 
 
+def write_partitioned(rows: DataFrame, path: str, partitions: Sequence[str], file_format: str = "parquet") -> None:
+    """Write the rows into a folder per value of ``partitions``, if there are any, as they come.
+
+    By default each task would first sort all its rows by folder, in memory many times the size of its input file.
+    Here it keeps a file open per folder instead, and sorts what is left only if it meets too many folders.
+    """
+    with default_settings(rows.sparkSession, _OPEN_FILES_PER_TASK if partitions else {}):
+        rows.write.save(path, file_format, partitionBy=list(partitions) or None)
+
+
 def superseded_handovers(folder: Location) -> list[str]:
     """The batches of a ``Handover`` that no micro-batch, new or repeated, will read again."""
     return [(folder / f"{_PREFIX}{number}").path for number in _batch_numbers(folder)[:-2]]

@@ -10,6 +10,7 @@ from roadwatch.sources.batch_tables import BatchTable, Handover, KeyedTable
 from roadwatch.sources.locations import Location
 from roadwatch.sources.tables import read_archive, read_table
 from tests.support.frames import bag, frame, physical_plan, report, shuffled_rows
+from tests.support.tasks import tasks_of
 
 SCHEMA = "key int, value int"
 
@@ -111,3 +112,12 @@ def test_untouched_reports_are_neither_shuffled_nor_read_for_a_merge(spark, tmp_
         assert re.search(r"PartitionFilters: \[[^\]]*hour_start", physical_plan(archive.touched_by(backfill)))
         archive.merge(backfill)
         assert max(shuffled_rows(archive.read())) < 10
+
+
+def test_an_archive_is_divided_into_hours_without_holding_its_rows_in_memory(spark, tmp_path):
+    rows = [report(number % 24 * 3600, vid=number) for number in range(240)]
+    archive = ReportArchive(spark, str(tmp_path))
+    tasks = tasks_of(spark, lambda: archive.create(frame(spark, rows)))
+    assert {task.memory for task in tasks if task.rows_written} == {0}
+    assert len(list(tmp_path.rglob("hour_start=*"))) == 24
+    assert bag(archive.read()) == bag((*row, "kept") for row in rows)
