@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.session import scratch_folder
+from roadwatch.sources.batch_tables import write_partitioned
 from roadwatch.sources.locations import Location
 from roadwatch.sources.report_files import write_lines
 from roadwatch.streaming.file_feed import FileFeedJob
@@ -33,7 +34,7 @@ def replay[Job: StreamingJob](
     if isinstance(job, FileFeedJob):
         write_lines(_with_delivery(recording, "file_id", deliveries), staged.path, "delivery")
     else:
-        _with_delivery(recording, "received", deliveries).write.partitionBy("delivery").parquet(staged.path)
+        write_partitioned(_with_delivery(recording, "received", deliveries), staged.path, ["delivery"])
 
     inbox.create_folder()
     names = [name for number in range(deliveries) if (staged / (name := f"delivery={number}")).exists()]

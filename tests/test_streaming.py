@@ -19,6 +19,7 @@ from roadwatch.streaming import live_feed, windows
 from roadwatch.streaming.file_feed import DistinctReportLoader, FileAlerts
 from roadwatch.streaming.replay import replay
 from tests.support.frames import bag, frame, physical_plan, report, run_sql
+from tests.support.tasks import tasks_of
 from tests.support.worked_examples import alert_lines, input_lines
 
 
@@ -336,3 +337,10 @@ def test_a_live_command_passes_its_settings_on(spark, feed_for):
     folders = ["--input", str(feed.inbox), "--output", str(feed.output)]
     main(["live-accidents", *folders, "--delay-s", "100", "--run-length", "2", "--final"], spark)
     assert feed.job().result().count() == 1
+
+
+def test_a_recording_is_divided_into_deliveries_without_holding_its_rows_in_memory(spark):
+    recording, jobs = frame(spark, [report(number * 37 % 300, spd=95) for number in range(300)]), []
+    tasks = tasks_of(spark, lambda: jobs.append(replay(recording, live_feed.LiveSpeedingAlerts)))
+    assert {task.memory for task in tasks if task.rows_written} == {0}
+    assert bag(jobs[0].result()) == bag((time, 1, 0, 95) for time in range(300))
