@@ -19,7 +19,7 @@ from roadwatch.operators.traffic import CELL_SECONDS
 from roadwatch.rules import MAX_GAP_S, RADAR_SECTION, SPEED_LIMIT_MPH, Section
 from roadwatch.scaling.reuse import cached
 from roadwatch.schema import FULL_TIME_ORDER, SEGMENT, TRACK
-from roadwatch.sources.batch_tables import BatchTable
+from roadwatch.sources.batch_tables import BatchTable, Handover
 from roadwatch.streaming.job import END_OF_INPUT
 from roadwatch.streaming.live_feed import OnTimeJob
 
@@ -37,13 +37,44 @@ class WindowJob(OnTimeJob):
     and it is set aside as ``overtaken``.
     """
 
-    uses_state_store = True
-
     def run(self, final: bool = False) -> None:
         super().run(final)
         if final:
             self.state.put_json("closed.json", END_OF_INPUT)
 
+    @abstractmethod
+    def _window_end(self) -> Column:
+        """The second at which the first window that a report goes into ends."""
+
+    def _start(self, **trigger: Any) -> list[StreamingQuery]:
+        if (self.state / "closed.json").exists():
+            raise RuntimeError(f"every window in {self.output_path} is closed; new input needs a new output folder")
+        return super()._start(**trigger)
+
+    def _admit(self, rows: DataFrame, number: int, watermark: int) -> DataFrame:
+        """Account for a micro-batch. Returns its on-time reports whose windows end after the watermark."""
+        fault = F.coalesce(feed_fault(self.delay_s), F.when(self._window_end() <= watermark, "overtaken"))
+        admitted, tally = self._screen(rows, number, fault)
+        own = _END_S - _ORIGIN_S if tally["final"] else tally["newest"]
+        newest = max(time for time in (own, self._newest_time(number - 1)) if time is not None)
+        self._counts.put_json(f"{number}.json", tally | {"newest": newest})
+        return admitted
+
+    def _watermark_after(self, number: int) -> int:
+        """The windows that end at or before this second are final, given the batches up to and including that one."""
+        return self._newest_time(number) - self.delay_s - 1
+
+    def _newest_time(self, number: int) -> int:
+        """The greatest time of an on-time report, or of the end signal, up to and including that batch."""
+        return self._counts.get_json(f"{number}.json")["newest"] if number >= 0 else -_ORIGIN_S
+
+
+@dataclass(kw_only=True)
+class StateStoreWindowJob(WindowJob):
+    """Leaves the open windows to a watermarked aggregation in Spark's state store."""
+
+    uses_state_store = True
+
     def result(self) -> DataFrame:
         return self._windows.read()
 
@@ -51,20 +82,11 @@ class WindowJob(OnTimeJob):
     def _aggregate(self, reports: DataFrame) -> DataFrame:
         """The windows over a stream of reports with a watermarked ``event_time``."""
 
-    @abstractmethod
-    def _window_end(self) -> Column:
-        """The second at which the first window that a report goes into ends."""
-
     @cached_property
     def _windows(self) -> BatchTable:
         windows = self._aggregate(self._timed(self._source().withColumn(END_OF_INPUT, F.lit(False))))
         return BatchTable(self.output / "windows", windows.schema.toNullable().toDDL())
 
-    def _start(self, **trigger: Any) -> list[StreamingQuery]:
-        if (self.state / "closed.json").exists():
-            raise RuntimeError(f"every window in {self.output_path} is closed; new input needs a new output folder")
-        return super()._start(**trigger)
-
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # One query carries both, so reports are accounted for in the very micro-batch that aggregates them.
         windows = self._aggregate(self._timed(stream)).select(F.struct("*").alias("final_window"))
@@ -80,49 +102,68 @@ class WindowJob(OnTimeJob):
         return timed.withWatermark("event_time", f"{self.delay_s + 1} seconds")
 
     def _publish(self, rows: DataFrame, number: int) -> None:
-        # Spark drops what ends at or before the previous batch's watermark, which follows the batch before that.
-        watermark = self._newest_time(number - 2) - self.delay_s - 1
-        fault = F.coalesce(feed_fault(self.delay_s), F.when(self._window_end() <= watermark, "overtaken"))
         with cached(rows):
-            _, tally = self._screen(rows.where("final_window IS NULL"), number, fault)
-            newest = max(time for time in (tally["newest"], self._newest_time(number - 1)) if time is not None)
-            self._counts.put_json(f"{number}.json", tally | {"newest": newest})
+            # Spark drops what ends at or before the previous batch's watermark, which follows the batch before that.
+            self._admit(rows.where("final_window IS NULL"), number, self._watermark_after(number - 2))
             self._windows.append(number, rows.where("final_window IS NOT NULL").select("final_window.*"))
 
-    def _newest_time(self, number: int) -> int:
-        """The greatest time of an on-time report up to and including that batch."""
-        return self._counts.get_json(f"{number}.json")["newest"] if number >= 0 else -_ORIGIN_S
-
 
 @dataclass(kw_only=True)
 class SegmentTraffic(WindowJob):
-    """Reports, exact distinct vehicles, mean speed and speeding alerts per segment and window."""
+    """Reports, exact distinct vehicles, mean speed and speeding alerts per segment and window.
+
+    Counting vehicles takes a row for each in every segment and window. Spark's state store would write, scan and
+    delete all of those rows. Here a micro-batch sums up the windows that it closes, and hands on only the others.
+    """
 
     window_s: int = CELL_SECONDS
     limit_mph: int = SPEED_LIMIT_MPH
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        cell = "xway bigint, dir int, seg int, window_start bigint"
+        per_vehicle = f"{cell}, vid bigint, reports bigint, total_spd bigint, speeding_alerts bigint"
+        figures = f"{cell}, reports bigint, vehicles bigint, mean_spd double, speeding_alerts bigint"
+        self._open = Handover(self.handovers / "open_windows", per_vehicle)
+        self._windows = BatchTable(self.output / "windows", figures)
+
+    def result(self) -> DataFrame:
+        return self._windows.read()
+
     def _window_end(self) -> Column:
         return floor_to("time", self.window_s) + self.window_s
 
-    def _aggregate(self, reports: DataFrame) -> DataFrame:
-        # Streams have no distinct count, and a set per segment would be unbounded: count vehicles' rows.
-        per_vehicle = reports.groupBy(*SEGMENT, "vid", _window("event_time", self.window_s)).agg(
-            F.count("*").alias("reports"),
-            F.sum("spd").alias("total_spd"),
-            F.count_if(is_speeding(self.limit_mph)).alias("speeding_alerts"),
-        )
-        measures = {
-            "reports": F.sum("reports"),
-            "vehicles": F.count("*"),
-            "mean_spd": F.sum("total_spd") / F.sum("reports"),
-            "speeding_alerts": F.sum("speeding_alerts"),
-        }
-        cells = per_vehicle.groupBy(*SEGMENT, "window").agg(*(value.alias(name) for name, value in measures.items()))
-        return cells.select(*SEGMENT, _window_start(), *measures)
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"windows": stream.writeStream.foreachBatch(self._publish)}
+
+    def _publish(self, rows: DataFrame, number: int) -> None:
+        cell = [*SEGMENT, "window_start"]
+        shares = {"reports": F.lit(1), "total_spd": F.col("spd"), "speeding_alerts": wide(is_speeding(self.limit_mph))}
+
+        def per_vehicle(sightings: DataFrame) -> DataFrame:
+            return sightings.groupBy(*cell, "vid").agg(*(F.sum(name).alias(name) for name in shares))
+
+        earlier = self._open.received_by(number)
+        with cached(rows):
+            reports = self._admit(rows, number, self._watermark_after(number - 1))
+            placed = reports.withColumns({"window_start": floor_to("time", self.window_s), **shares})
+            sightings = placed.select(*earlier.columns).unionByName(earlier)
+            is_final = F.col("window_start") + self.window_s <= self._watermark_after(number)
+            self._open.leave(number, per_vehicle(sightings.where(~is_final)))
+
+            # A set of vehicles per segment would be unbounded, so their rows are counted.
+            cells = per_vehicle(sightings.where(is_final)).groupBy(*cell)
+            figures = cells.agg(
+                F.sum("reports").alias("reports"),
+                F.count("*").alias("vehicles"),
+                (F.sum("total_spd") / F.sum("reports")).alias("mean_spd"),
+                F.sum("speeding_alerts").alias("speeding_alerts"),
+            )
+            self._windows.append(number, figures)
 
 
 @dataclass(kw_only=True)
-class SpeedingRate(WindowJob):
+class SpeedingRate(StateStoreWindowJob):
     """Each highway's share of speeding reports over a sliding window."""
 
     window_s: int = 600
@@ -151,7 +192,7 @@ class SpeedingRate(WindowJob):
 
 
 @dataclass(kw_only=True)
-class SilentVehicles(WindowJob):
+class SilentVehicles(StateStoreWindowJob):
     """Announces each track that misses its next report, with the place where it was last heard."""
 
     max_gap: int = MAX_GAP_S

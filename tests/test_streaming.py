@@ -344,3 +344,14 @@ def test_a_recording_is_divided_into_deliveries_without_holding_its_rows_in_memo
     tasks = tasks_of(spark, lambda: jobs.append(replay(recording, live_feed.LiveSpeedingAlerts)))
     assert {task.memory for task in tasks if task.rows_written} == {0}
     assert bag(jobs[0].result()) == bag((time, 1, 0, 95) for time in range(300))
+
+
+def test_segment_traffic_keeps_only_the_vehicles_of_open_windows(feed_for):
+    feed = feed_for(windows.SegmentTraffic)
+    closed = (0, 0, 10, 0, 3, 2, 60.0, 1)
+    first = [report(0, vid=1), report(30, vid=1, spd=35), report(9, vid=2, spd=95), report(400, vid=3)]
+    assert bag(feed.send(*first)) == bag([closed])
+    assert feed.remembered("open_windows", "true") == {3}
+    published = feed.send(report(430, vid=3, spd=110), report(440, vid=4), final=True)
+    assert bag(published) == bag([closed, (0, 0, 10, 300, 3, 2, 70.0, 1)])
+    assert feed.remembered("open_windows", "true") == set()
