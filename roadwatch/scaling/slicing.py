@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -32,7 +32,7 @@ MIN_SLICE_ROWS = 100_000
 SLICE_COUNT_SETTING = "spark.roadwatch.sliceCount"
 MAX_DEFAULT_SLICE_COUNT = 50_000
 
-# How many rows a task is given by a step that copies them after its shuffle, the copies included.
+# How many rows a task is given by a step that sizes its own tasks, copies made after the shuffle included.
 TASK_ROWS_SETTING = "spark.roadwatch.taskRows"
 TASK_ROWS = 2_000_000
 _MAX_TASKS = 100_000
@@ -60,13 +60,27 @@ class _Cuts(NamedTuple):
     too_many_ties: bool
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+def tasks_for_sorting(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks that many rows need; ``None`` if Spark's own choice gives enough.
+
+    Adaptive execution merges small shuffle partitions, but never divides the large ones of a window or a grouping.
+    """
+    needed = min(ceil(rows / task_rows(spark)), _MAX_TASKS)
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+    return needed if needed > usual else None
+
+
 def tasks_for_copying(rows: DataFrame, copies: int) -> int:
     """How many tasks the rows need if each is copied up to that many times after the shuffle.
 
     Adaptive execution sizes tasks by the shuffled bytes, and so can't see the copies coming.
     """
     spark = rows.sparkSession
-    needed = ceil(rows.count() * (1 + copies) / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    needed = ceil(rows.count() * (1 + copies) / task_rows(spark))
     return max(spark.sparkContext.defaultParallelism, min(needed, _MAX_TASKS))
 
 

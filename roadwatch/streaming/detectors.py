@@ -20,6 +20,7 @@ from roadwatch.operators.sections import too_fast, visits_with_endings
 from roadwatch.rules import Section
 from roadwatch.scaling import run_measures as run
 from roadwatch.scaling.reuse import prefilter
+from roadwatch.scaling.slicing import tasks_for_sorting
 from roadwatch.scaling.timeline import Timeline, following, previous
 from roadwatch.schema import PASSAGE, TIME_ORDER, TRACK
 from roadwatch.sources.batch_tables import BatchTable, Handover
@@ -51,6 +52,11 @@ class MicroBatch:
     final: bool
     horizon: int | None = None
 
+    @property
+    def tasks(self) -> int | None:
+        """Over how many tasks a backlog is spread. A report counts twice, since a task also holds what it leads to."""
+        return tasks_for_sorting(self.reports.sparkSession, 2 * self.size)
+
     def has_passed(self, second: Column) -> Column:
         """Whether no report up to and including that second can still come. Null stands for "ever"."""
         if self.final or self.horizon is None:
@@ -64,7 +70,7 @@ class MicroBatch:
         )
         rows = self.reports.withColumn("turn", F.lit(0)).unionByName(earlier, allowMissingColumns=True)
         order = ["turn", *(column for column in self.order if column not in key)]
-        return Timeline.of(rows, key, order, reach, max_key_rows=self.size)
+        return Timeline.of(rows, key, order, reach, max_key_rows=self.size, tasks=self.tasks)
 
 
 class SectionRadar:
