@@ -152,7 +152,9 @@ class AccidentDetector:
             return self._windows.received_by(batch.number)
         history = self._history.read_numbered(range(batch.number)).where(_covering_ids(batch.reports))
         touched = prefilter(history.where("memory IS NOT NULL"), batch.reports.select(*PASSAGE))
-        return touched.groupBy(*PASSAGE).agg(F.max_by("memory", "batch").alias("memory"))
+        # Grouping first would sort each task's whole share of the history, which holds a passage only once per batch.
+        spread = touched.repartition(batch.tasks, *PASSAGE) if batch.tasks else touched.repartition(*PASSAGE)
+        return spread.groupBy(*PASSAGE).agg(F.max_by("memory", "batch").alias("memory"))
 
 
 class StopTracker:

@@ -15,6 +15,7 @@ class Task(NamedTuple):
     memory: int
     rows_from_shuffle: int
     rows_written: int
+    rows_read: int
 
 
 def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[Task]:
@@ -42,6 +43,7 @@ def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[Task]:
             task["Peak Execution Memory"],
             task["Shuffle Read Metrics"]["Total Records Read"],
             task["Output Metrics"]["Records Written"],
+            task["Input Metrics"]["Records Read"],
         )
         for task in metrics
     ]

@@ -3,8 +3,11 @@
 import pytest
 
 from roadwatch.scaling.slicing import TASK_ROWS_SETTING
+from roadwatch.schema import TIME_ORDER
 from roadwatch.session import SHUFFLE_PARTITIONS_SETTING, setting
+from roadwatch.sources.locations import Location
 from roadwatch.streaming import live_feed
+from roadwatch.streaming.detectors import AccidentDetector, MicroBatch
 from roadwatch.streaming.replay import replay
 from tests.support.frames import bag, frame, report
 from tests.support.tasks import tasks_of
@@ -35,3 +38,19 @@ def test_a_backlog_of_passages_is_ordered_in_more_tasks(spark):
     alerts, tasks = run_backlog(spark, rows, live_feed.LiveAccidentAlerts, idle_s=120)
     assert bag(alerts) == bag((0, 90, vid, 0, 10, 0, 0) for vid in range(300))
     assert 0 < max(task.rows_from_shuffle for task in tasks) <= TASK_ROWS
+
+
+def test_the_history_of_a_backlog_is_recalled_in_more_tasks(spark, tmp_path):
+    state = Location(spark, str(tmp_path))
+    detector = AccidentDetector(state / "handovers", state / "history", run_length=2)
+
+    def advance(number):
+        reports = frame(spark, [report(30 * number, vid) for vid in range(900)] * 2)
+        return detector.advance(MicroBatch(number, reports, 1800, TIME_ORDER, final=False)).collect()
+
+    advance(0)
+    alerts = []
+    tasks = tasks_of(spark, lambda: alerts.extend(advance(1)))
+    assert bag(alerts) == bag((time1, 30, vid, 0, 10, 0, 0) for time1 in (0, 30) for vid in range(900))
+    # Only the ranges of ids and the Bloom filter, both bounded in size, are each put together by one task.
+    assert sum(task.rows_from_shuffle > TASK_ROWS for task in tasks) == 2
