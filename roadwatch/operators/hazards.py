@@ -14,7 +14,9 @@ from roadwatch.schema import ROAD
 WARNING_RANGE_M = 3000
 
 
-def nearest_ahead(vehicles: DataFrame, obstacles: DataFrame, key: Sequence[str], reach_m: int) -> DataFrame:
+def nearest_ahead(
+    vehicles: DataFrame, obstacles: DataFrame, key: Sequence[str], reach_m: int, tasks: int | None = None
+) -> DataFrame:
     """The vehicles that have another's obstacle 1 to ``reach_m`` metres ahead, with the nearest such.
 
     Both tables have ``vid, dir, pos`` and the key. An obstacle's other columns break ties, the greater
@@ -26,7 +28,7 @@ def nearest_ahead(vehicles: DataFrame, obstacles: DataFrame, key: Sequence[str],
         *key, "_behind", F.struct("_behind", *details, "vid").alias("_obstacle")
     )
     # A vehicle's null obstacle sorts it before the obstacles at its own position, which aren't ahead of it.
-    road = interleave(vehicles.withColumn("_behind", -progress()), marks, key, ["_behind", "_obstacle"])
+    road = interleave(vehicles.withColumn("_behind", -progress()), marks, key, ["_behind", "_obstacle"], tasks)
     road = road.with_earlier_max(_nearest=F.col("_obstacle"))
     # Where the nearest is the vehicle's own, it needs the last one before its own obstacles began.
     road = road.with_running_max(_next_best=F.expr("if(_nearest.vid != _obstacle.vid, _nearest, NULL)"))
@@ -39,14 +41,19 @@ def nearest_ahead(vehicles: DataFrame, obstacles: DataFrame, key: Sequence[str],
 
 
 def accident_warnings(
-    reports: DataFrame, alerts: DataFrame, range_m: int = WARNING_RANGE_M, fresh_s: int = MAX_GAP_S
+    reports: DataFrame,
+    alerts: DataFrame,
+    range_m: int = WARNING_RANGE_M,
+    fresh_s: int = MAX_GAP_S,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One warning per distinct sighting with another vehicle's fresh accident alert on the road ahead.
 
     An alert is fresh from the second in which it was raised until ``fresh_s`` seconds later.
+    ``tasks`` fixes over how many tasks the roads are swept, which is otherwise left to Spark.
     """
     seconds = F.explode(F.sequence(wide("time2"), wide("time2") + fresh_s))
     obstacles = alerts.select("vid", *ROAD, "pos", "time2").distinct().withColumn("second", seconds).drop("time2")
     vehicles = complete_reports(reports).select("vid", *ROAD, "pos", wide("time").alias("second"))
-    warned = nearest_ahead(vehicles, obstacles, [*ROAD, "second"], range_m)
+    warned = nearest_ahead(vehicles, obstacles, [*ROAD, "second"], range_m, tasks)
     return warned.selectExpr("int(second) AS time", "vid", *ROAD, "pos", "int(distance_m) AS distance_m").distinct()

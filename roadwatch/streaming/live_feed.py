@@ -224,7 +224,8 @@ class AccidentWarnings(EventOrderJob):
         earlier = self._fresh.received_by(batch.number)
         alerts = earlier.unionByName(self._detector.advance(batch).select(*earlier.columns))
         self._fresh.leave(batch.number, alerts.where(~batch.has_passed(wide("time2") + self.fresh_s)))
-        self._warnings.append(batch.number, accident_warnings(batch.reports, alerts, self.range_m, self.fresh_s))
+        warnings = accident_warnings(batch.reports, alerts, self.range_m, self.fresh_s, batch.tasks)
+        self._warnings.append(batch.number, warnings)
 
 
 @dataclass(kw_only=True)

@@ -54,3 +54,12 @@ def test_the_history_of_a_backlog_is_recalled_in_more_tasks(spark, tmp_path):
     assert bag(alerts) == bag((time1, 30, vid, 0, 10, 0, 0) for time1 in (0, 30) for vid in range(900))
     # Only the ranges of ids and the Bloom filter, both bounded in size, are each put together by one task.
     assert sum(task.rows_from_shuffle > TASK_ROWS for task in tasks) == 2
+
+
+def test_the_roads_of_a_backlog_are_swept_for_warnings_in_more_tasks(spark):
+    stopped = [report(time, vid=1000, pos=5000) for time in (0, 30, 60, 90)]
+    passing = [report(time, vid, pos=3000 + time) for time in range(120) for vid in range(10)]
+    warnings, tasks = run_backlog(spark, stopped + passing, live_feed.AccidentWarnings)
+    expected = ((time, vid, 0, 0, 3000 + time, 2000 - time) for time in range(90, 120) for vid in range(10))
+    assert bag(warnings) == bag(expected)
+    assert 0 < max(task.rows_from_shuffle for task in tasks) <= TASK_ROWS
