@@ -169,14 +169,16 @@ class KeyedTable:
         return copies[-1:], [number for number in changes if number > max(copies, default=-1)]
 
 
-def write_partitioned(rows: DataFrame, path: str, partitions: Sequence[str], file_format: str = "parquet") -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, partitions: Sequence[str], file_format: str = "parquet", **options: int | str
+) -> None:
     """Write the rows into a folder per value of ``partitions``, if there are any, as they come.
 
     By default each task would first sort all its rows by folder, in memory many times the size of its input file.
     Here it keeps a file open per folder instead, and sorts what is left only if it meets too many folders.
     """
     with default_settings(rows.sparkSession, _OPEN_FILES_PER_TASK if partitions else {}):
-        rows.write.save(path, file_format, partitionBy=list(partitions) or None)
+        rows.write.save(path, file_format, partitionBy=list(partitions) or None, **options)
 
 
 def superseded_handovers(folder: Location) -> list[str]:

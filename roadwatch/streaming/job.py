@@ -33,6 +33,9 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Reports take over ten times their size on disk while they are sorted.
+_SORTED_INPUT_DEFAULTS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 @dataclass
 class StreamingJob(ABC):
@@ -53,6 +56,9 @@ class StreamingJob(ABC):
     # Whether it aggregates in Spark's state store, whose number of partitions is fixed by the first run.
     uses_state_store: ClassVar[bool] = False
 
+    # Whether its aggregation makes each task sort all the reports that it reads.
+    sorts_input: ClassVar[bool] = False
+
     @property
     def output(self) -> Location:
         return Location(self.spark, self.output_path)
@@ -71,9 +77,9 @@ class StreamingJob(ABC):
         if final and self.holds_back:
             if self._may_need_several_batches:
                 # The signal would otherwise join the first of several micro-batches.
-                self._await(self._start(availableNow=True))
+                self._catch_up()
             (self.state / "signals").put_json(f"{uuid.uuid4().hex}.json", END_OF_INPUT)
-        self._await(self._start(availableNow=True))
+        self._catch_up()
 
     def start(self, every_s: float = 30) -> list[StreamingQuery]:
         """Keep looking for new files in the background, until the returned queries are stopped."""
@@ -101,6 +107,11 @@ class StreamingJob(ABC):
         """Whether any micro-batch can hold a signal."""
         return bool((self.state / "signals").names())
 
+    def _catch_up(self) -> None:
+        # A file source divides each batch by the session's current settings, not by those its query started with.
+        with default_settings(self.spark, _SORTED_INPUT_DEFAULTS if self.sorts_input else {}):
+            self._await(self._start(availableNow=True))
+
     def _start(self, **trigger: Any) -> list[StreamingQuery]:
         self._claim_output()
         stream = self._source().withColumn(END_OF_INPUT, F.lit(False))

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.scaling.slicing import task_rows
 from roadwatch.session import scratch_folder
 from roadwatch.sources.batch_tables import write_partitioned
 from roadwatch.sources.locations import Location
@@ -18,6 +19,9 @@ from roadwatch.streaming.job import StreamingJob
 
 DELIVERIES = 3
 
+# Tasks can't share a Parquet row group, so a file of reports holds only a part of what one task may take.
+_FILES_PER_TASK = 4
+
 
 def replay[Job: StreamingJob](
     recording: DataFrame, job_type: Callable[..., Job], deliveries: int = DELIVERIES, **settings: object
@@ -34,7 +38,8 @@ def replay[Job: StreamingJob](
     if isinstance(job, FileFeedJob):
         write_lines(_with_delivery(recording, "file_id", deliveries), staged.path, "delivery")
     else:
-        write_partitioned(_with_delivery(recording, "received", deliveries), staged.path, ["delivery"])
+        reports = _with_delivery(recording, "received", deliveries)
+        write_partitioned(reports, staged.path, ["delivery"], maxRecordsPerFile=task_rows(spark) // _FILES_PER_TASK)
 
     inbox.create_folder()
     names = [name for number in range(deliveries) if (staged / (name := f"delivery={number}")).exists()]

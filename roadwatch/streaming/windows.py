@@ -198,6 +198,8 @@ class SilentVehicles(StateStoreWindowJob):
     max_gap: int = MAX_GAP_S
     section: Section = RADAR_SECTION
 
+    sorts_input = True
+
     def _window_end(self) -> Column:
         return wide("time") + self.max_gap + 0.5
 

@@ -6,7 +6,7 @@ from roadwatch.scaling.slicing import TASK_ROWS_SETTING
 from roadwatch.schema import TIME_ORDER
 from roadwatch.session import SHUFFLE_PARTITIONS_SETTING, setting
 from roadwatch.sources.locations import Location
-from roadwatch.streaming import live_feed
+from roadwatch.streaming import live_feed, windows
 from roadwatch.streaming.detectors import AccidentDetector, MicroBatch
 from roadwatch.streaming.replay import replay
 from tests.support.frames import bag, frame, report
@@ -63,3 +63,10 @@ def test_the_roads_of_a_backlog_are_swept_for_warnings_in_more_tasks(spark):
     expected = ((time, vid, 0, 0, 3000 + time, 2000 - time) for time in range(90, 120) for vid in range(10))
     assert bag(warnings) == bag(expected)
     assert 0 < max(task.rows_from_shuffle for task in tasks) <= TASK_ROWS
+
+
+def test_a_task_merges_the_sessions_of_only_a_part_of_a_backlog(spark):
+    rows = [report(30 * step, vid, pos=step) for step in range(60) for vid in range(20)]
+    silences, tasks = run_backlog(spark, rows, windows.SilentVehicles)
+    assert bag(silences) == bag((vid, 0, 0, 1770, 1801, 10, 59, 50, False) for vid in range(20))
+    assert 0 < max(task.rows_read + task.rows_from_shuffle for task in tasks) <= TASK_ROWS
