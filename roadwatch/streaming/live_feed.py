@@ -67,6 +67,7 @@ class VehiclePositions(LiveFeedJob):
     """Keeps each vehicle's latest complete report and its number of reports. A late one never wins."""
 
     uses_state_store = True
+    sorts_input = True
 
     def __post_init__(self) -> None:
         schema = ARCHIVE_SCHEMA.replace("received int", "reports bigint")

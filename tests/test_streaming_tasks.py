@@ -70,3 +70,10 @@ def test_a_task_merges_the_sessions_of_only_a_part_of_a_backlog(spark):
     silences, tasks = run_backlog(spark, rows, windows.SilentVehicles)
     assert bag(silences) == bag((vid, 0, 0, 1770, 1801, 10, 59, 50, False) for vid in range(20))
     assert 0 < max(task.rows_read + task.rows_from_shuffle for task in tasks) <= TASK_ROWS
+
+
+def test_a_task_picks_the_latest_positions_from_only_a_part_of_a_backlog(spark):
+    rows = [report(30 * step, vid, pos=step) for step in range(60) for vid in range(20)]
+    positions, tasks = run_backlog(spark, rows, live_feed.VehiclePositions)
+    assert bag(positions) == bag((1770, vid, 50, 0, 1, 0, 10, 59, 60) for vid in range(20))
+    assert 0 < max(task.rows_read + task.rows_from_shuffle for task in tasks) <= TASK_ROWS
