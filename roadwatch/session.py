@@ -1,9 +1,11 @@
 """The Spark session, and the shared folder in which jobs keep intermediate data."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,10 @@ _JOB_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# How many open blocks of ``default_settings`` rely on each setting of each session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def job_session(name: str) -> SparkSession:
     """The session that spark-submit configured."""
@@ -53,12 +59,25 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply, for the block, those settings that the session has no value of its own for."""
-    with ExitStack() as applied:
-        for name, value in defaults.items():
-            if spark.conf.get(name, None) is None:
-                applied.enter_context(setting(spark, name, value))
+    """Apply, for the block, those settings that the session has no value of its own for.
+
+    Blocks of several threads may overlap. A setting then stays until the last of them ends.
+    """
+    with _defaults_lock:
+        used = [name for name in defaults if _default_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in used:
+            if not _default_users[spark, name]:
+                spark.conf.set(name, defaults[name])
+            _default_users[spark, name] += 1
+    try:
         yield
+    finally:
+        with _defaults_lock:
+            for name in used:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

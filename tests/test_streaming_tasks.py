@@ -1,10 +1,12 @@
 """How the streaming jobs share out a backlog. All input is made up for the tests."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from roadwatch.scaling.slicing import TASK_ROWS_SETTING
 from roadwatch.schema import TIME_ORDER
-from roadwatch.session import SHUFFLE_PARTITIONS_SETTING, setting
+from roadwatch.session import SHUFFLE_PARTITIONS_SETTING, default_settings, setting
 from roadwatch.sources.locations import Location
 from roadwatch.streaming import live_feed, windows
 from roadwatch.streaming.detectors import AccidentDetector, MicroBatch
@@ -77,3 +79,13 @@ def test_a_task_picks_the_latest_positions_from_only_a_part_of_a_backlog(spark):
     positions, tasks = run_backlog(spark, rows, live_feed.VehiclePositions)
     assert bag(positions) == bag((1770, vid, 50, 0, 1, 0, 10, 59, 60) for vid in range(20))
     assert 0 < max(task.rows_read + task.rows_from_shuffle for task in tasks) <= TASK_ROWS
+
+
+def test_a_job_that_ends_leaves_its_defaults_to_one_that_still_runs(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {name: "64"}))
+        with default_settings(spark, {name: "64"}):
+            first.close()
+            assert spark.conf.get(name, None) == "64"
+    assert spark.conf.get(name, None) is None
