refresh_alerts_after_backfill: share passes over the archive

Symptom: Storing an archive's alerts and refreshing them after a backfill read the archive 13 times.
Evidence: On 6 million reports the refresh rebuilt the merged archive for each of the three kinds of alert, and the section and accident detectors each sampled and shuffled all of it.
Fix: The kinds of alert now share their passes. One read of the merged archive finds the reports that all three need, and one sample and one shuffle by track serve both ordered detectors. Oversized tracks are split off and still sliced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1419 -> 1199 s, shuffle 3.18 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 5.38 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 546 -> 504 MB; at 6 GB of input CPU 5737 -> 5412 s, shuffle 25.22 -> 15.51 GB, spill 0.00 -> 0.00 GB, read 57.25 -> 32.78 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 508 -> 738 MB; with hot keys, at 1 GB of input CPU 1462 -> 1195 s, shuffle 3.19 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 5.33 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 621 -> 520 MB.

@@ -4,6 +4,7 @@ Each step writes only what it changes, in one atomic batch, and works out from t
 is still to do. A run that was stopped anywhere is finished by running it again. Run one at a time.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import reduce
 
@@ -17,7 +18,8 @@ from roadwatch.operators.backfill import READING, backfill_changes
 from roadwatch.operators.reports import complete_reports
 from roadwatch.rules import DEFAULT_RULES, Rules, Section
 from roadwatch.scaling.reuse import materialize, prefilter
-from roadwatch.schema import ARCHIVE_SCHEMA, PASSAGE, TRACK
+from roadwatch.scaling.slicing import split_off_oversized_keys
+from roadwatch.schema import ARCHIVE_SCHEMA, PASSAGE, REPORT_FIELDS, TIME_ORDER, TRACK
 from roadwatch.sources.batch_tables import BatchTable, KeyedTable
 from roadwatch.sources.locations import Location
 
@@ -111,7 +113,7 @@ class AlertArchive(_Stored):
         self._folder.put_json("rules.json", asdict(rules))
         if self.rules != rules:
             raise ValueError(f"{self._folder.path} was begun with {self.rules}")
-        lines = self._lines(dict.fromkeys(KINDS, reports)).groupBy(*self._LINE).agg(F.count("*").alias("copies"))
+        lines = self._lines(reports).groupBy(*self._LINE).agg(F.count("*").alias("copies"))
         self._table.create(lines.withColumn("count_before", F.lit(0)))
 
     def refresh(self, versions: DataFrame, reports: DataFrame) -> DataFrame:
@@ -121,21 +123,28 @@ class AlertArchive(_Stored):
         and stored alerts pass the same prefilter, so a scope that it lets through by chance comes out unchanged.
         """
         scopes = materialize(versions.select(F.explode(F.array(*map(_scope, KINDS))).alias("scope")))
-        nearby = {kind: materialize(prefilter(reports.withColumn("scope", _scope(kind)), scopes)) for kind in KINDS}
+        per_kind = F.array(*(F.struct(F.lit(kind).alias("kind"), _scope(kind).alias("scope")) for kind in KINDS))
+        nearby = materialize(prefilter(reports.select(*REPORT_FIELDS, F.inline(per_kind)), scopes).drop("scope"))
+        after = self._lines(nearby, is_for=lambda kind: F.col("kind") == kind)
         before = prefilter(self._table.read(), scopes)
-        changed = materialize(differing_counts(self._LINE, count_before=before, count_after=self._lines(nearby)))
+        changed = materialize(differing_counts(self._LINE, count_before=before, count_after=after))
         self._apply(changed.withColumnRenamed("count_after", "copies"))
         return changed.drop("vid", "scope")
 
     def read(self) -> DataFrame:
         return self._table.read().where("copies > 0").select("kind", "value", "vid", "copies")
 
-    def _lines(self, reports_by_kind: dict[str, DataFrame]) -> DataFrame:
+    def _lines(self, reports: DataFrame, is_for: Callable[[str], Column] = lambda kind: F.lit(True)) -> DataFrame:
+        """The alerts of every kind, each from the reports that ``is_for`` picks for that kind."""
         rules = self.rules
-        lines = (
-            format_alerts(detect(reports, kind, rules).withColumn("scope", _scope(kind)), kind, "scope")
-            for kind, reports in reports_by_kind.items()
-        )
+        found = [(SPEEDING, detect(reports.where(is_for(SPEEDING)), SPEEDING, rules))]
+        # A passage lies within one track, so reports that are grouped by track suit both of the other detectors.
+        found += [
+            (kind, detect(part.grouped.where(is_for(kind)), kind, rules, max_key_rows=part.max_key_rows))
+            for part in split_off_oversized_keys(complete_reports(reports), TRACK, TIME_ORDER)
+            for kind in (SECTION, ACCIDENT)
+        ]
+        lines = (format_alerts(alerts.withColumn("scope", _scope(kind)), kind, "scope") for kind, alerts in found)
         return reduce(DataFrame.unionByName, lines)
 
 

@@ -25,9 +25,12 @@ ACCIDENT_ALERT_FIELDS = ("time1", "time2", "vid", "xway", "seg", "dir", "pos")
 PASSAGE_ORDER = ("time", "pos")
 
 
-def passage_timeline(reports: DataFrame, reach: int, order: Sequence[str] = PASSAGE_ORDER) -> Timeline:
-    """Each passage's complete reports, in the given order."""
-    return Timeline.of(complete_reports(reports), PASSAGE, [name for name in order if name not in PASSAGE], reach)
+def passage_timeline(
+    reports: DataFrame, reach: int, order: Sequence[str] = PASSAGE_ORDER, max_key_rows: int | None = None
+) -> Timeline:
+    """Each passage's complete reports, in the given order. ``max_key_rows`` is as in ``Timeline.of``."""
+    within = [name for name in order if name not in PASSAGE]
+    return Timeline.of(complete_reports(reports), PASSAGE, within, reach, max_key_rows)
 
 
 def long_passages(reports: DataFrame, min_reports: int) -> DataFrame:
@@ -63,10 +66,14 @@ def recent_reports(reports: DataFrame, size: int = ACCIDENT_RUN_LENGTH) -> DataF
 
 
 def accident_alerts(
-    reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH, order: Sequence[str] = PASSAGE_ORDER
+    reports: DataFrame,
+    run_length: int = ACCIDENT_RUN_LENGTH,
+    order: Sequence[str] = PASSAGE_ORDER,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """One alert per window of ``run_length`` equal positions. Windows overlap, so a long stop repeats."""
-    return alerting_windows(passage_timeline(reports, run_length - 1, order)).select(*ACCIDENT_ALERT_FIELDS)
+    passages = passage_timeline(reports, run_length - 1, order, max_key_rows)
+    return alerting_windows(passages).select(*ACCIDENT_ALERT_FIELDS)
 
 
 def accident_alerts_without_repeats(reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH) -> DataFrame:

@@ -19,14 +19,23 @@ ALERT_FIELDS = {SPEEDING: SPEEDING_ALERT_FIELDS, SECTION: SECTION_ALERT_FIELDS,
 KINDS = tuple(ALERT_FIELDS)
 
 
-def detect(reports: DataFrame, kind: str, rules: Rules = DEFAULT_RULES, order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """The alerts of one kind, taking each vehicle's reports in the given order."""
+def detect(
+    reports: DataFrame,
+    kind: str,
+    rules: Rules = DEFAULT_RULES,
+    order: Sequence[str] = TIME_ORDER,
+    max_key_rows: int | None = None,
+) -> DataFrame:
+    """The alerts of one kind, taking each vehicle's reports in the given order.
+
+    ``max_key_rows`` is as in ``Timeline.of``.
+    """
     if kind == SPEEDING:
         return speeding_alerts(reports, rules.speed_limit_mph)
     if kind == SECTION:
-        return section_speed_alerts(reports, rules.section, order)
+        return section_speed_alerts(reports, rules.section, order, max_key_rows)
     if kind == ACCIDENT:
-        return accident_alerts(reports, rules.run_length, order)
+        return accident_alerts(reports, rules.run_length, order, max_key_rows)
     raise ValueError(f"unknown kind of alert {kind!r}; expected one of {KINDS}")
 
 

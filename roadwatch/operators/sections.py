@@ -26,9 +26,14 @@ SECTION_ALERT_FIELDS = ("time1", "time2", "vid", "xway", "dir", "avg_spd")
 log = logging.getLogger(__name__)
 
 
-def track_timeline(reports: DataFrame, order: Sequence[str] = TIME_ORDER, reach: int = 1) -> Timeline:
-    """Each vehicle's complete reports on one side of a highway, in the given order."""
-    return Timeline.of(complete_reports(reports), TRACK, order, reach)
+def track_timeline(
+    reports: DataFrame, order: Sequence[str] = TIME_ORDER, reach: int = 1, max_key_rows: int | None = None
+) -> Timeline:
+    """Each vehicle's complete reports on one side of a highway, in the given order.
+
+    ``max_key_rows`` is as in ``Timeline.of``.
+    """
+    return Timeline.of(complete_reports(reports), TRACK, order, reach, max_key_rows)
 
 
 def inside_section(tracks: Timeline, section: Section, bridged: Column | None = None) -> Timeline:
@@ -93,18 +98,24 @@ def section_visits(reports: DataFrame, section: Section = RADAR_SECTION) -> Data
 
 
 def section_traversals(
-    reports: DataFrame, section: Section = RADAR_SECTION, order: Sequence[str] = TIME_ORDER
+    reports: DataFrame,
+    section: Section = RADAR_SECTION,
+    order: Sequence[str] = TIME_ORDER,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """The visits that touch both ends of the section, with their start, end and average speed."""
-    visits = summarize_visits(inside_section(track_timeline(reports, order), section))
+    visits = summarize_visits(inside_section(track_timeline(reports, order, max_key_rows=max_key_rows), section))
     return visits.where(F.isnotnull("time2")).select(*TRACK, "visit", "time1", "pos1", "time2", "pos2", "avg_spd")
 
 
 def section_speed_alerts(
-    reports: DataFrame, section: Section = RADAR_SECTION, order: Sequence[str] = TIME_ORDER
+    reports: DataFrame,
+    section: Section = RADAR_SECTION,
+    order: Sequence[str] = TIME_ORDER,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """One alert per traversal whose average speed is above the section's limit."""
-    return too_fast(section_traversals(reports, section, order), section)
+    return too_fast(section_traversals(reports, section, order, max_key_rows), section)
 
 
 def multi_section_traversals(reports: DataFrame, sections: DataFrame) -> DataFrame:

@@ -43,6 +43,9 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 100
 _SEED = 1
 
+# As ``max_key_rows``, says that the oversized keys have been taken out already.
+_NOTHING_TO_CUT = 0
+
 
 class Sliced(NamedTuple):
     """Rows with ``SLICE`` and ``OVERLAP``, the order they were cut in, and a test for the keys that were cut."""
@@ -52,6 +55,14 @@ class Sliced(NamedTuple):
     oversized: Column
 
 
+class Part(NamedTuple):
+    """All the ``rows`` of some keys. A timeline takes them as ``grouped``, together with ``max_key_rows``."""
+
+    rows: DataFrame
+    grouped: DataFrame
+    max_key_rows: int | None
+
+
 class _Cuts(NamedTuple):
     """Sorted rows, three per cut: the start of its overlap, the cut itself, and the end of its overlap."""
 
@@ -104,6 +115,19 @@ def slice_oversized_keys(
     return Sliced(_assign_slices(rows, [*key, *order], cuts), tuple(order), cuts.oversized)
 
 
+def split_off_oversized_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[Part]:
+    """Prepare rows, with one sample, for several timelines whose keys all include ``key``.
+
+    The first part holds the ordinary keys. Its timelines need no sample, and those of one query that read the same
+    columns share one shuffle. Any oversized keys are stored as a second part, which each timeline slices its own way.
+    """
+    cuts = _find_cuts(rows, key, order, reach=0, tasks=None)
+    if cuts is None:
+        return [Part(rows, rows.repartition(*key), _NOTHING_TO_CUT)]
+    ordinary, oversized = rows.where(~cuts.oversized), materialize(rows.where(cuts.oversized))
+    return [Part(ordinary, ordinary.repartition(*key), _NOTHING_TO_CUT), Part(oversized, oversized, None)]
+
+
 def _find_cuts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int, tasks: int | None
 ) -> _Cuts | None:

@@ -49,6 +49,7 @@ SLICED = [
     "multi_section_alerts",
     "posted_limit_alerts",
     "recent_reports",
+    "refresh_alerts_after_backfill",
     "report_file_audit",
     "secondary_accident_chains",
     "section_occupancy",

@@ -121,3 +121,27 @@ def test_an_archive_is_divided_into_hours_without_holding_its_rows_in_memory(spa
     assert {task.memory for task in tasks if task.rows_written} == {0}
     assert len(list(tmp_path.rglob("hour_start=*"))) == 24
     assert bag(archive.read()) == bag((*row, "kept") for row in rows)
+
+
+def test_the_kinds_of_alert_share_their_passes_over_the_archive(spark, tmp_path):
+    rows = [report(30 * step, vid, spd=90 + step % 2, pos=step) for vid in range(1000) for step in (0, 2, 4, 6, 7)]
+    backfill = frame(spark, [report(0, spd=99, delay=9000)])
+
+    def passes(action):
+        return sum(task.rows_read for task in tasks_of(spark, action)) // len(rows)
+
+    assert passes(lambda: create_store(frame(spark, rows), tmp_path)) == 3
+    assert passes(lambda: apply_backfill(backfill, tmp_path)) == 3
+
+
+def test_a_refresh_counts_repeats_once_each_and_ignores_incomplete_reports(spark, tmp_path):
+    # Made up for the test: a report that was sent three times counts for every kind of alert.
+    resent = [report(0, spd=95, seg=52)] * 3
+    incomplete = [report(10, None, spd=95), report(10, xway=None, spd=95), report(10, lane=None, seg=52, pos=5)]
+    create_store(frame(spark, resent + incomplete), tmp_path)
+    assert apply_backfill(frame(spark, []), tmp_path).count() == 0
+
+    late = [report(20, spd=96, seg=52, delay=9000), report(40, seg=56, pos=2000, delay=9000), *incomplete]
+    assert bag(apply_backfill(frame(spark, late * 2), tmp_path)) == bag(
+        [("speeding", "20,1,0,96", 0, 1), ("section", "0,40,1,0,0,111.85", 0, 1), ("accident", "0,20,1,0,52,0,0", 0, 1)]
+    )
