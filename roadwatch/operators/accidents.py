expire_reports_job: find all evidence in one pass by track

Symptom: An expiry read about eight rows for every row of the archive.
Evidence: On 6 million reports the standstill and section detectors each sampled and shuffled everything, both evidence lookups sampled their input again, and the filter for recent rows could not be pushed down to Parquet.
Fix: One sample finds the oversized tracks for all four ordered steps, and both detectors read one shuffle by track, each in tasks of its own. The filter for recent rows now lets Parquet skip the old ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1020 -> 874 s, shuffle 3.11 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.29 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 512 -> 441 MB; at 6 GB of input CPU 3794 -> 3300 s, shuffle 18.61 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 42.30 -> 26.26 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 474 -> 405 MB; with hot keys, at 1 GB of input CPU 916 -> 838 s, shuffle 3.03 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 4.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 587 -> 487 MB.

@@ -83,10 +83,13 @@ def accident_alerts_without_repeats(reports: DataFrame, run_length: int = ACCIDE
     return alerting_windows(passages).select(*ACCIDENT_ALERT_FIELDS)
 
 
-def stop_episodes(reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH) -> DataFrame:
+def stop_episodes(
+    reports: DataFrame, run_length: int = ACCIDENT_RUN_LENGTH, max_key_rows: int | None = None
+) -> DataFrame:
     """One row per standstill: a whole run of at least ``run_length`` equal positions."""
+    passages = passage_timeline(reports, reach=2, max_key_rows=max_key_rows)
     # Nearly every report starts a run. Those rows are left out, since the next one knows their time.
-    unmoved = passage_timeline(reports, reach=2).with_previous("time", "pos").where(previous("pos") == F.col("pos"))
+    unmoved = passages.with_previous("time", "pos").where(previous("pos") == F.col("pos"))
     episodes = unmoved.summarize_runs(
         "episode",
         continues=previous("pos", 2) == F.col("pos"),

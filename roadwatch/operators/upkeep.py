@@ -1,8 +1,9 @@
 """Deciding which archived reports are fit to use, and which old ones must be kept."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.measures import floor_div, is_speeding
@@ -14,8 +15,10 @@ from roadwatch.operators.sections import section_speed_alerts
 from roadwatch.rules import DEFAULT_RULES, SEGMENT_COUNT, SEGMENT_METRES, Rules
 from roadwatch.scaling.ranges import interleave, probe_rows
 from roadwatch.scaling.reuse import materialize, prefilter
+from roadwatch.scaling.slicing import Part, split_off_oversized_keys
 from roadwatch.scaling.timeline import Timeline, previous
-from roadwatch.schema import PASSAGE, REPORT_FIELDS, TRACK
+from roadwatch.schema import PASSAGE, REPORT_FIELDS, TIME_ORDER, TRACK
+from roadwatch.session import default_settings
 
 CLEAN, RECENT = "clean", "recent"
 
@@ -48,21 +51,51 @@ def retained_reports(reports: DataFrame, cutoff: int, rules: Rules = DEFAULT_RUL
     old report stays if it is part of a standstill, lies within a section alert, or shows speeding.
     """
     is_due = (F.col("kept_for") == RECENT) & (F.col("received") < cutoff)
-    stops = materialize(stop_episodes(reports, rules.run_length))
-    traversals = materialize(section_speed_alerts(reports, rules.section))
-    alerted = stops.select(*TRACK).union(traversals.select(*TRACK))
-    own_reason = F.when(is_speeding(rules.speed_limit_mph), SPEEDING)
-    due = complete_reports(reports.where(is_due)).withColumn("kept_for", own_reason)
+    # Unlike a null-safe comparison of ``is_due``, this lets Parquet's statistics skip the old rows.
+    stays = ~is_due | F.col("kept_for").isNull() | F.col("received").isNull()
+    parts = split_off_oversized_keys(complete_reports(reports), TRACK, TIME_ORDER)
+    return reduce(DataFrame.unionByName, (_evidence(part, is_due, rules) for part in parts), reports.where(stays))
 
-    involved = materialize(_keep_within(prefilter(due, alerted), traversals, TRACK, SECTION))
-    judged = _keep_within(involved, stops, (*PASSAGE, "pos"), ACCIDENT)
-    evidence = judged.unionByName(prefilter(due, alerted, keep_matches=False)).where(F.isnotnull("kept_for"))
-    return reports.where(~is_due.eqNullSafe(True)).unionByName(evidence)
 
+def _evidence(tracks: Part, is_due: Column, rules: Rules) -> DataFrame:
+    """The due reports of some whole tracks that an alert needs, with what each is ``kept_for``."""
+    spans = _alert_spans(tracks, rules)
+    stops, traversals = (spans.where(F.col("kind") == kind) for kind in (ACCIDENT, SECTION))
+    alerted = spans.select(*TRACK)
+    due = tracks.rows.where(is_due).withColumn("kept_for", F.when(is_speeding(rules.speed_limit_mph), SPEEDING))
 
-def _keep_within(reports: DataFrame, spans: DataFrame, key: Sequence[str], reason: str) -> DataFrame:
+    involved = _keep_within(prefilter(due, alerted), traversals, TRACK, SECTION, tracks.max_key_rows)
+    if tracks.max_key_rows is None:
+        # Slicing will read these rows more than once.
+        involved = materialize(involved)
+    judged = _keep_within(involved, stops, (*PASSAGE, "pos"), ACCIDENT, tracks.max_key_rows)
+    return judged.unionByName(prefilter(due, alerted, keep_matches=False)).where(F.isnotnull("kept_for"))
+
+
+def _alert_spans(tracks: Part, rules: Rules) -> DataFrame:
+    """Standstills and section alerts by ``kind``, stored by one query so that both detectors read one shuffle."""
+    stops = stop_episodes(tracks.grouped, rules.run_length, tracks.max_key_rows)
+    traversals = section_speed_alerts(tracks.grouped, rules.section, max_key_rows=tracks.max_key_rows)
+    spans = stops.select(*PASSAGE, "pos", "time1", "time2", F.lit(ACCIDENT).alias("kind")).unionByName(
+        traversals.select(*TRACK, "time1", "time2", F.lit(SECTION).alias("kind")), allowMissingColumns=True
+    )
+    # Each detector gets the tasks that it would have alone. Spark would otherwise run both sorts of a partition in
+    # one task, and divide the cores between the two when it merges small partitions.
+    spark = spans.sparkSession
+    own_tasks = {
+        "spark.sql.unionOutputPartitioning": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    with default_settings(spark, own_tasks):
+        return materialize(spans)
+
+
+def _keep_within(
+    reports: DataFrame, spans: DataFrame, key: Sequence[str], reason: str, max_key_rows: int | None
+) -> DataFrame:
     """Set ``kept_for`` on the reports whose time lies in a span of their key."""
     starts = spans.selectExpr(*key, "time1 AS time", "time2")
-    placed = probe_rows(interleave(reports, starts, key, ["time"]).with_running_max(time2=F.col("time2")))
+    timeline = interleave(reports, starts, key, ["time"], max_key_rows=max_key_rows)
+    placed = probe_rows(timeline.with_running_max(time2=F.col("time2")))
     kept_for = F.when(F.col("time") <= F.col("time2"), reason).otherwise(F.col("kept_for"))
     return placed.withColumn("kept_for", kept_for).select(*reports.columns)

@@ -18,16 +18,22 @@ _IS_PROBE = "_is_probe"
 
 
 def interleave(
-    probes: DataFrame, marks: DataFrame, key: Sequence[str], order: Sequence[str], tasks: int | None = None
+    probes: DataFrame,
+    marks: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    tasks: int | None = None,
+    max_key_rows: int | None = None,
 ) -> Timeline:
     """Put two tables on one timeline, a mark before the probes that it ties with.
 
-    Columns that only one table has are null in the other's rows. ``tasks`` is as in ``Timeline.of``.
+    Columns that only one table has are null in the other's rows. ``tasks`` and ``max_key_rows`` are as in
+    ``Timeline.of``.
     """
     rows = probes.withColumn(_IS_PROBE, F.lit(True)).unionByName(
         marks.withColumn(_IS_PROBE, F.lit(False)), allowMissingColumns=True
     )
-    return Timeline.of(rows, key, (*order, _IS_PROBE), tasks=tasks)
+    return Timeline.of(rows, key, (*order, _IS_PROBE), max_key_rows=max_key_rows, tasks=tasks)
 
 
 def probe_rows(timeline: Timeline) -> DataFrame:

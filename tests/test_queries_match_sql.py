@@ -45,6 +45,7 @@ SLICED = [
     "accident_alerts_without_repeats",
     "accident_traffic_impact",
     "allowed_delay_sweep",
+    "expire_reports_job",
     "incident_clusters",
     "multi_section_alerts",
     "posted_limit_alerts",
