@@ -5,30 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.measures import progress, wide
+from roadwatch.functions.measures import floor_div, progress, wide
 from roadwatch.operators.reports import complete_reports
 from roadwatch.rules import MAX_GAP_S
-from roadwatch.scaling.ranges import interleave, probe_rows
+from roadwatch.scaling.ranges import interleave, near_spans, probe_rows
+from roadwatch.scaling.slicing import tasks_by_row_count
 from roadwatch.schema import ROAD
 
 WARNING_RANGE_M = 3000
 
 
 def nearest_ahead(
-    vehicles: DataFrame, obstacles: DataFrame, key: Sequence[str], reach_m: int, tasks: int | None = None
+    vehicles: DataFrame,
+    obstacles: DataFrame,
+    key: Sequence[str],
+    reach_m: int,
+    tasks: int | None = None,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """The vehicles that have another's obstacle 1 to ``reach_m`` metres ahead, with the nearest such.
 
     Both tables have ``vid, dir, pos`` and the key. An obstacle's other columns break ties, the greater
     winning, and come back in the struct ``ahead`` beside ``distance_m``. The road is swept once against
-    the direction of travel, so no vehicle is paired with more than one obstacle.
+    the direction of travel, so no vehicle is paired with more than one obstacle. ``tasks`` and ``max_key_rows``
+    are as in ``Timeline.of``.
     """
     details = [column for column in obstacles.columns if column not in (*key, "vid", "pos")]
     marks = obstacles.withColumn("_behind", -progress()).select(
         *key, "_behind", F.struct("_behind", *details, "vid").alias("_obstacle")
     )
     # A vehicle's null obstacle sorts it before the obstacles at its own position, which aren't ahead of it.
-    road = interleave(vehicles.withColumn("_behind", -progress()), marks, key, ["_behind", "_obstacle"], tasks)
+    order = ["_behind", "_obstacle"]
+    road = interleave(vehicles.withColumn("_behind", -progress()), marks, key, order, tasks, max_key_rows)
     road = road.with_earlier_max(_nearest=F.col("_obstacle"))
     # Where the nearest is the vehicle's own, it needs the last one before its own obstacles began.
     road = road.with_running_max(_next_best=F.expr("if(_nearest.vid != _obstacle.vid, _nearest, NULL)"))
@@ -50,10 +58,25 @@ def accident_warnings(
     """One warning per distinct sighting with another vehicle's fresh accident alert on the road ahead.
 
     An alert is fresh from the second in which it was raised until ``fresh_s`` seconds later.
-    ``tasks`` fixes over how many tasks the roads are swept, which is otherwise left to Spark.
+    ``tasks`` fixes over how many tasks the roads are swept, which otherwise follows the number of rows.
+    The alerts are read more than once, so store them if they are costly.
     """
     seconds = F.explode(F.sequence(wide("time2"), wide("time2") + fresh_s))
     obstacles = alerts.select("vid", *ROAD, "pos", "time2").distinct().withColumn("second", seconds).drop("time2")
-    vehicles = complete_reports(reports).select("vid", *ROAD, "pos", wide("time").alias("second"))
-    warned = nearest_ahead(vehicles, obstacles, [*ROAD, "second"], range_m, tasks)
+    nearby = _near_alerts(complete_reports(reports), alerts, range_m, fresh_s)
+    vehicles = nearby.select("vid", *ROAD, "pos", wide("time").alias("second"))
+    # No road has more rows in a second than all roads together. Unless those are many, the sweep needs no sample.
+    per_second = reports.select("time").union(alerts.select(seconds)).groupBy("time").count()
+    total, busiest = per_second.agg(F.sum("count"), F.max("count")).first()
+    tasks = tasks or tasks_by_row_count(reports.sparkSession, total or 0)
+    warned = nearest_ahead(vehicles, obstacles, [*ROAD, "second"], range_m, tasks, busiest or 0)
     return warned.selectExpr("int(second) AS time", "vid", *ROAD, "pos", "int(distance_m) AS distance_m").distinct()
+
+
+def _near_alerts(reports: DataFrame, alerts: DataFrame, range_m: int, fresh_s: int) -> DataFrame:
+    """The reports that a fresh alert can concern, and some around them, found without shuffling the reports."""
+    # With stretches as long as the range, a vehicle in range is in the alert's stretch or in the one before.
+    stretch = floor_div(progress(), max(range_m, 1))
+    approaches = alerts.withColumn("_stretch", F.explode(F.array(stretch - 1, stretch)))
+    placed, raised = reports.withColumn("_stretch", stretch), wide("time2")
+    return near_spans(approaches, placed, [*ROAD, "_stretch"], raised, raised + fresh_s, [fresh_s + 1])

@@ -95,6 +95,15 @@ def tasks_for_copying(rows: DataFrame, copies: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(needed, _MAX_TASKS))
 
 
+def tasks_by_row_count(spark: SparkSession, rows: int) -> int:
+    """One task per smallest slice worth making, up to the number of shuffle partitions.
+
+    Adaptive execution merges partitions by their compressed size, and so overfills tasks with rows that are much alike.
+    """
+    slices = ceil(rows / int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+    return max(1, min(slices, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))))
+
+
 def slice_oversized_keys(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int, max_key_rows: int | None, tasks: int | None
 ) -> Sliced | None:

@@ -117,6 +117,7 @@ class AccidentDetector:
         self._idle_s = idle_s
         self._windows = Handover(handovers / "windows", schema)
         self._history = BatchTable(history, schema)
+        self._recalled = Handover(handovers / "recalled", f"{_PASSAGE_SCHEMA}, {memory}")
 
     def advance(self, batch: MicroBatch) -> DataFrame:
         """The alerts whose last report is in this batch."""
@@ -154,7 +155,9 @@ class AccidentDetector:
         touched = prefilter(history.where("memory IS NOT NULL"), batch.reports.select(*PASSAGE))
         # Grouping first would sort each task's whole share of the history, which holds a passage only once per batch.
         spread = touched.repartition(batch.tasks, *PASSAGE) if batch.tasks else touched.repartition(*PASSAGE)
-        return spread.groupBy(*PASSAGE).agg(F.max_by("memory", "batch").alias("memory"))
+        latest = spread.groupBy(*PASSAGE).agg(F.max_by("memory", "batch").alias("memory"))
+        # A timeline samples its rows before it orders them. Storing these spares it a second search of the history.
+        return self._recalled.leave(batch.number, latest)
 
 
 class StopTracker:

@@ -215,17 +215,19 @@ class AccidentWarnings(EventOrderJob):
         super().__post_init__()
         sighting = "vid bigint, xway bigint, dir int, pos int"
         self._detector = AccidentDetector(self.handovers, self.state / "history", self.run_length, self.idle_s)
-        self._fresh = Handover(self.handovers / "fresh_alerts", f"{sighting}, time2 int")
+        self._fresh = Handover(self.handovers / "fresh_alerts", f"{sighting}, time2 int, expired boolean")
         self._warnings = BatchTable(self.output / "warnings", f"time int, {sighting}, distance_m int")
 
     def result(self) -> DataFrame:
         return self._warnings.read()
 
     def _consume(self, batch: MicroBatch) -> None:
-        earlier = self._fresh.received_by(batch.number)
+        earlier = self._fresh.received_by(batch.number).where("expired IS NOT TRUE").drop("expired")
         alerts = earlier.unionByName(self._detector.advance(batch).select(*earlier.columns))
-        self._fresh.leave(batch.number, alerts.where(~batch.has_passed(wide("time2") + self.fresh_s)))
-        warnings = accident_warnings(batch.reports, alerts, self.range_m, self.fresh_s, batch.tasks)
+        # Alerts that expire in this batch are stored too, so that they are picked from the detector's state only once.
+        expired = batch.has_passed(wide("time2") + self.fresh_s)
+        stored = self._fresh.leave(batch.number, alerts.withColumn("expired", expired))
+        warnings = accident_warnings(batch.reports, stored, self.range_m, self.fresh_s, batch.tasks)
         self._warnings.append(batch.number, warnings)
 
 

@@ -59,6 +59,7 @@ SLICED = [
     "section_visit_outcomes",
     "section_visits",
     "stream_accident_alerts",
+    "stream_accident_warnings",
     "stream_section_speed_alerts",
     "stream_stop_status",
     "with_event_time",
